@@ -1,0 +1,170 @@
+"""Exact parsing, listing and editing of schemaless JSON objects, without leaving the JVM.
+
+`from_json` on its own is too forgiving for dirty exports: it ignores text after the document,
+rewrites numbers (`1.50` becomes `1.5`), and returns an object and a string that holds one as
+the same text. So each document is prepared in two ways before it is parsed:
+
+* Strings and numbers are tagged with a colon, `"abc"` as `":abc"` and `1.50` as `"1.50:"`. Every
+  value then arrives as a *token* whose first character tells its kind, with its text intact.
+* The document is put in a list before an end mark, which is reached only if nothing trails it.
+
+`with_object` parses a column once, and the other functions take the name of the parsed column.
+Of repeated members the last counts. NaN and the infinities are numbers. To read a few known
+members, `json_members` is faster.
+"""
+
+import json
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from opsflow.operators.columns import sql_literal, with_computed_once
+
+_STRING_BODY = r'(?>[^"\\]*)(?:\\.[^"\\]*)*+'
+_NUMBER = r"-?+(?:(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+|Infinity)|NaN"
+_NEXT_STRING_OR_NUMBER = rf'\G((?>[^"0123456789NI-]*))(?:"({_STRING_BODY})"|({_NUMBER})(?!\s*+:))'
+_TAGGED_STRING_OR_NUMBER = rf'("):({_STRING_BODY}")|"([^":]++):"'
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "error",
+}
+
+
+def with_object(rows: DataFrame, source: Column | str, name: str) -> DataFrame:
+    """Add the parsed column `name`; it is null unless `source` is exactly one JSON object.
+
+    It holds the members' tagged `names` and their `tokens`, last member first.
+    """
+    framed = with_computed_once(rows, "_frame", _parse_framed(source, "map<string,string>"))
+    parsed = F.expr(
+        """if(_frame.error IS NULL AND size(_frame.items) = 2 AND _frame.items[1]['end'] = '',
+              named_struct('names', reverse(map_keys(_frame.items[0])),
+                           'tokens', reverse(map_values(_frame.items[0]))),
+              NULL)"""
+    )
+    return with_computed_once(framed, name, parsed).drop("_frame")
+
+
+def with_kind(rows: DataFrame, source: str, name: str) -> DataFrame:
+    """Add the kind of the one JSON value in `source`; null if the text is not valid JSON."""
+    framed = with_computed_once(rows, "_frame", _parse_framed(source, "string"))
+    valid = F.expr(
+        """_frame.error IS NULL AND size(_frame.items) = 2 AND _frame.items[1] = '{"end":""}'"""
+    )
+    found = F.when(valid, token_kind(F.get("_frame.items", 0)))
+    return framed.withColumn(name, found).drop("_frame")
+
+
+def members(parsed: str, lower_case: bool = False) -> Column:
+    """All top-level members, as an array of `name` and `token`.
+
+    With `lower_case`, names that differ only in case are repeats of one member.
+    """
+    name = "lower(substr(tagged, 2))" if lower_case else "substr(tagged, 2)"
+    return F.expr(
+        f"""transform(
+            array(transform({parsed}.names, tagged -> {name})),
+            names -> filter(
+                zip_with(names, {parsed}.tokens, (name, token) -> struct(name, token)),
+                (member, place) -> array_position(names, member.name) = place + 1))[0]"""
+    )
+
+
+def token_kind(token: Column) -> Column:
+    """A token's kind: 'object', 'array', 'string', 'number', 'boolean' or 'null'."""
+    first = F.substring(token, 1, 1)
+    return (
+        F.when(first.isNull(), "null")
+        .when(first == ":", "string")
+        .when(first == "{", "object")
+        .when(first == "[", "array")
+        .when(first.isin("t", "f"), "boolean")
+        .otherwise("number")
+    )
+
+
+def token_sql(parsed: str, path: str) -> str:
+    """SQL for the token at a dotted member path; null if the member is absent or null."""
+    name, *inner_names = path.split(".")
+    token = _lookup(parsed, sql_literal(f":{name}"))
+    for inner in inner_names:
+        token = f"from_json({token}, '`:{inner}` string').`:{inner}`"
+    return token
+
+
+def token_text_sql(token: str) -> str:
+    """SQL for a string's content or a number's or boolean's literal; null for other tokens."""
+    return f"""CASE WHEN startswith({token}, ':') THEN substr({token}, 2)
+                    WHEN substr({token}, 1, 1) NOT IN ('{{', '[') THEN replace({token}, ':', '')
+               END"""
+
+
+def quote(content: str) -> Column:
+    """The JSON string, or JSON null, for the text in column `content`."""
+    return F.expr(_quoted(content))
+
+
+def copied(parsed: str, names: Sequence[str], absent: object = None) -> Column:
+    """Entries for `object_of`: the named members unchanged, with `absent` for missing ones."""
+    token = _lookup(parsed, "':' || name")
+    return F.expr(
+        f"""transform({_array(names)}, name -> {_quoted("name")} || ':' || if(
+            array_contains({parsed}.names, ':' || name),
+            {_as_json(token)},
+            {sql_literal(json.dumps(absent))}))"""
+    )
+
+
+def all_except(parsed: str, names: Sequence[str]) -> Column:
+    """Entries for `object_of`: every member but the named ones, in document order."""
+    return F.expr(
+        f"""reverse(array_compact(zip_with({parsed}.names, {parsed}.tokens, (name, token) -> if(
+            array_contains({_array(names)}, substr(name, 2)),
+            NULL,
+            {_quoted("substr(name, 2)")} || ':' || {_as_json("token")}))))"""
+    )
+
+
+def entries(values: Mapping[str, object]) -> Column:
+    """Entries for `object_of`, from Python constants and from columns of JSON text."""
+
+    def entry(name: str, value: object) -> Column:
+        if isinstance(value, Column):
+            return F.concat(F.lit(f"{json.dumps(name)}:"), value)
+        return F.lit(f"{json.dumps(name)}:{json.dumps(value)}")
+
+    return F.array(*(entry(name, value) for name, value in values.items()))
+
+
+def object_of(*entry_lists: Column) -> Column:
+    """The text of the JSON object with the given entries."""
+    return F.concat(F.lit("{"), F.array_join(F.concat(*entry_lists), ","), F.lit("}"))
+
+
+def _parse_framed(source: Column | str, item_type: str) -> Column:
+    # No document can forge the end mark, since every string in a document gets a tag.
+    tagged = F.regexp_replace(source, _NEXT_STRING_OR_NUMBER, '$1"$3:$2"')
+    framed = F.concat(F.lit('{"items":['), tagged, F.lit(',{"end":""}]}'))
+    return F.from_json(framed, f"items array<{item_type}>, error string", _STRICT)
+
+
+def _lookup(parsed: str, tagged_name: str) -> str:
+    return f"get({parsed}.tokens, int(array_position({parsed}.names, {tagged_name})) - 1)"
+
+
+def _as_json(token: str) -> str:
+    return f"""CASE WHEN startswith({token}, ':') THEN {_quoted(f"substr({token}, 2)")}
+                    WHEN substr({token}, 1, 1) IN ('{{', '[')
+                        THEN regexp_replace({token}, r'{_TAGGED_STRING_OR_NUMBER}', '$1$2$3')
+                    ELSE coalesce(replace({token}, ':', ''), 'null')
+               END"""
+
+
+def _quoted(content: str) -> str:
+    return f"trim(BOTH '[]' FROM to_json(array({content})))"
+
+
+def _array(items: Sequence[str]) -> str:
+    return f"array({', '.join(map(sql_literal, items))})"
