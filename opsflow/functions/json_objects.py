@@ -32,14 +32,18 @@ _STRICT = {
 }
 
 
-def with_object(rows: DataFrame, source: Column | str, name: str) -> DataFrame:
+def with_object(
+    rows: DataFrame, source: Column | str, name: str, numbers_as_strings: bool = False
+) -> DataFrame:
     """Add the parsed column `name`; it is null unless `source` is exactly one JSON object.
 
     It holds the members' tagged `names` and their `tokens`, last member first.
     """
-    framed = with_computed_once(rows, "_frame", _parse_framed(source, "map<string,string>"))
+    frame = _parse_framed(source, "map<string,string>", numbers_as_strings)
+    framed = with_computed_once(rows, "_frame", frame)
     parsed = F.expr(
-        """if(_frame.error IS NULL AND size(_frame.items) = 2 AND _frame.items[1]['end'] = '',
+        """if(_frame.error IS NULL AND size(_frame.items) = 2 AND _frame.items[1]['end'] = ''
+                  AND _frame.items[0] IS NOT NULL,
               named_struct('names', reverse(map_keys(_frame.items[0])),
                            'tokens', reverse(map_values(_frame.items[0]))),
               NULL)"""
@@ -143,9 +147,10 @@ def object_of(*entry_lists: Column) -> Column:
     return F.concat(F.lit("{"), F.array_join(F.concat(*entry_lists), ","), F.lit("}"))
 
 
-def _parse_framed(source: Column | str, item_type: str) -> Column:
+def _parse_framed(source: Column | str, item_type: str, numbers_as_strings: bool = False) -> Column:
+    tag = '$1":$2$3"' if numbers_as_strings else '$1"$3:$2"'
+    tagged = F.regexp_replace(source, _NEXT_STRING_OR_NUMBER, tag)
     # No document can forge the end mark, since every string in a document gets a tag.
-    tagged = F.regexp_replace(source, _NEXT_STRING_OR_NUMBER, '$1"$3:$2"')
     framed = F.concat(F.lit('{"items":['), tagged, F.lit(',{"end":""}]}'))
     return F.from_json(framed, f"items array<{item_type}>, error string", _STRICT)
 

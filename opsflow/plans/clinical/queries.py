@@ -12,13 +12,13 @@ from opsflow.plans.clinical import (
     growing,
     identity,
     long_stay,
+    matching,
     monitoring,
     naming,
     patients,
     samples,
     visits,
 )
-from opsflow.sinks.store import Store
 from opsflow.sources.tables import read_table
 from opsflow.storage import scratch_folder
 
@@ -109,11 +109,7 @@ def patient_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def patient_fuzzy_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patients matched by names, birth dates and addresses alone, under a stored, learnt model."""
-    keys = identity.match_keys(_messages(spark, data_dir))
-    groups = identity.alike_groups(keys)
-    with Store(spark, scratch_folder(spark, "match-model")).commit() as commit:
-        model = commit.write("model", identity.learn_match_model(groups))
-    return identity.likely_matches(keys, groups, model)
+    return matching.match_patients(_messages(spark, data_dir), scratch_folder(spark, "match-model"))
 
 
 def distinct_patients_estimate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,8 +12,9 @@ from opsflow.functions.json_members import text, texts
 from opsflow.operators.filters import drop_patterns
 from opsflow.operators.ordering import number_rows
 from opsflow.sinks.exports import read_tsv, write_tsv
-from opsflow.sinks.files import read_files, write_files
-from opsflow.sources.documents import DATA, NAME, collection
+from opsflow.sinks.files import write_files
+from opsflow.sources.binary_files import read_files
+from opsflow.sources.documents import DATA, NAME, collection, document_name
 
 # The columns of a user list, and their headings in the files.
 USER_HEADINGS = {
@@ -84,6 +85,8 @@ def export_users(
     users = org_users(documents)
     if org_id is not None:
         users = users.where(F.col("org_id") == org_id)
+        if documents.where(F.col(NAME) == document_name("orgs", org_id)).isEmpty():
+            return UserExport(users)
     export = F.format_string(f"{epoch or int(time.time()):d}_%s_users", "org_id")
     headed = users.withColumn("export", export).drop("org_id").withColumnsRenamed(USER_HEADINGS)
     # Rebalancing gives a small organisation one file, and splits a large one over many tasks.

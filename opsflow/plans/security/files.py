@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from opsflow.functions import crypto
 from opsflow.operators.columns import with_computed_once
-from opsflow.sinks.files import read_files, write_files
+from opsflow.sinks.files import write_files
+from opsflow.sources.binary_files import read_files
 
 RESTORED, DAMAGED = "restored", "damaged"
 

@@ -1,0 +1,134 @@
+"""Both JSON readers against Python's parser, on generated and deliberately corrupted documents."""
+
+import json
+import random
+import re
+
+import pytest
+
+from opsflow.functions import json_members, json_objects
+from tests.support import rows_of, table
+
+SCALARS = r"""0 -0 7 -12 1.50 5.0 1e3 1E+400 99999999999999999999 9223372036854775807 NaN Infinity
+              -Infinity true false null "" "7" "-3" "5:" ":5" "?" "{}" "[1]" "true" "a\"b" "\\"
+              "\u007b" "é\n" "😀" "1.5" "end" """.split()
+JUNK = ['"', "'", ",", ":", "]", "}", "{", "1", "-", ".", "e", "N", "\\", "\t", " ", ',{"end":""}]}']
+KINDS = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}
+
+
+class Number(str):
+    """A number as it was spelt."""
+
+
+def generate(rng: random.Random, depth: int = 0) -> str:
+    if depth > 2 or rng.random() < 0.05 + 0.45 * depth:
+        return rng.choice(SCALARS)
+    values = [generate(rng, depth + 1) for _ in range(rng.randrange(4))]
+    if rng.random() < 0.2:
+        return f"[{', '.join(values)}]"
+    return " {" + ",".join(f'"{rng.choice("aabc:")}" :{value}' for value in values) + "}\n"
+
+
+def corrupt(rng: random.Random, document: str) -> str:
+    place = rng.randrange(len(document) + 1)
+    return document[:place] + rng.choice(["", *JUNK]) + rng.choice(["", document[place:]])
+
+
+def parse(document: str | None) -> tuple[bool, object]:
+    try:
+        numbers = dict.fromkeys(["parse_int", "parse_float", "parse_constant"], Number)
+        return True, json.loads(document, **numbers)
+    except (TypeError, ValueError):
+        return False, None
+
+
+def member(value: object, path: str) -> object:
+    for name in path.split("."):
+        value = value.get(name) if isinstance(value, dict) else None
+    return value
+
+
+def as_text(value: object) -> str | None:
+    return json.dumps(value) if isinstance(value, bool) else value if isinstance(value, str) else None
+
+
+def as_integer(value: object) -> int | None:
+    fits = re.fullmatch(r"-?[0-9]+", as_text(value) or "") and -(2**63) <= int(value) < 2**63
+    return int(value) if fits else None
+
+
+def as_string(value: object) -> str | None:
+    return value if type(value) is str else None
+
+
+@pytest.fixture(scope="module")
+def texts() -> list[str | None]:
+    rng = random.Random(7)
+    valid = [generate(rng) for _ in range(2500)]
+    return [None, "", "{1:2}", *valid, *(corrupt(rng, document) for document in valid)]
+
+
+@pytest.fixture(scope="module")
+def numbered(spark, texts):
+    return table(spark, "place int, data string", list(enumerate(texts)))
+
+
+def test_validity_and_kind(numbered, texts):
+    found = rows_of(json_objects.with_kind(numbered, "data", "kind"), "place", "kind")
+    for (_, kind), document in zip(found, texts, strict=True):
+        valid, value = parse(document)
+        assert kind == (KINDS.get(type(value), "number") if valid else None), document
+
+
+def test_typed_members(numbered, texts):
+    read = json_members.read(
+        numbered,
+        "data",
+        is_object=json_members.is_object(),
+        has=json_members.has("b"),
+        text=json_members.text("a"),
+        string=json_members.string("a"),
+        integer=json_members.integer("a"),
+        deep_text=json_members.text("b.a"),
+        deep_integer=json_members.integer("b.a.a"),
+        strings=json_members.strings("c"),
+    )
+    for (_, _, *found), document in zip(rows_of(read), texts, strict=True):
+        value = parse(document)[1]
+        listed = member(value, "c")
+        assert found == [
+            isinstance(value, dict),
+            isinstance(value, dict) and "b" in value,
+            as_text(member(value, "a")),
+            as_string(member(value, "a")),
+            as_integer(member(value, "a")),
+            as_text(member(value, "b.a")),
+            as_integer(member(value, "b.a.a")),
+            list(map(as_string, listed)) if isinstance(listed, list) else None,
+        ], document
+
+
+def test_editing_keeps_the_other_members_as_they_were(numbered, texts):
+    edited = json_objects.object_of(
+        json_objects.all_except("body", ["b", "c"]),
+        json_objects.copied("body", ["b"], absent="none"),
+        json_objects.entries({"c": json_objects.quote("data"), "fixed": [False]}),
+    )
+    objects = json_objects.with_object(numbered, "data", "body").dropna(subset="body")
+
+    def spelt(document: str) -> object:
+        numbers = dict.fromkeys(["parse_int", "parse_float", "parse_constant"], lambda n: ("n", n))
+        return json.loads(document, **numbers)
+
+    found = rows_of(objects.select("place", edited))
+    assert len(found) > 1500
+    for place, result in found:
+        expected = {"b": "none", **spelt(texts[place]), "c": texts[place], "fixed": [False]}
+        assert spelt(result) == expected
+
+
+def test_long_strings_are_read_whole(spark):
+    essay = 'a "quoted" line\n' * 50_000
+    rows = table(spark, "data string", [(json.dumps({"x": float("nan"), "essay": essay}),)])
+    read = json_members.read(rows, "data", essay=json_members.text("essay"))
+    assert rows_of(read, "essay") == [(essay,)]

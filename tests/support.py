@@ -1,16 +1,23 @@
 """Helpers that several test modules share."""
 
 import datetime as dt
+import json
 import math
 import os
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from opsflow.sources.documents import ROOT
+from opsflow.sources.tables import SCHEMAS
+
 
 def sample_dir(name: str) -> str:
     """One folder of sample tables."""
@@ -24,6 +31,44 @@ def table(spark: SparkSession, schema: str, rows: list) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(layout)), layout)
 
 
+def input_table(spark: SparkSession, name: str, rows: list) -> DataFrame:
+    """Rows in the schema of one of the input tables."""
+    return table(spark, SCHEMAS[name], rows)
+
+
+def documents(spark: SparkSession, by_path: Mapping[str, object]) -> DataFrame:
+    """A document export. A dict is stored as JSON, and text or None as it is."""
+    rows = [
+        (ROOT + path, path.split("/")[-1], json.dumps(data) if isinstance(data, dict) else data)
+        for path, data in by_path.items()
+    ]
+    return input_table(spark, "store_documents", rows)
+
+
+def sample_rows(data_dir: str, name: str) -> list[dict]:
+    """A sample table as plain Python rows."""
+    return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
+
+
+@contextmanager
+def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in changed}
+    try:
+        for name, value in changed.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def evaluate(spark: SparkSession, function, values: list, kind: str = "string") -> list:
+    """A column function's result for each value."""
+    numbered = table(spark, f"place int, value {kind}", list(enumerate(values)))
+    return [result for _, result in rows_of(numbered.select("place", function(numbered.value)))]
+
+
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The sorted rows as tuples of plain values, with instants as UTC wall times."""
     if isinstance(result, DataFrame):
@@ -37,6 +82,11 @@ def utc(text: str) -> dt.datetime:
     return dt.datetime.fromisoformat(text).replace(tzinfo=dt.timezone.utc)
 
 
+def wall(text: str) -> dt.datetime:
+    """An ISO wall time, as `rows_of` returns instants."""
+    return dt.datetime.fromisoformat(text)
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL with every table of a folder as a view."""
     with duckdb.connect() as connection:
