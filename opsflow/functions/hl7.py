@@ -39,14 +39,18 @@ def value(code: str) -> Column:
     segment, field_no, component_no = position
     named = f"if(startswith(`{segment}`, '{segment.upper()}|'), `{segment}`, NULL)"
     field = rf"get(split({named}, r'\|'), {field_no})"
-    last_filled = rf"(?s)\A(?:.*~)?(?:[^~^]*+\^){{{component_no - 1}}}+([^~^]++)"
-    # Few fields repeat, and the others are read twice as fast without the pattern.
+
+    def component_of(repetition: str) -> str:
+        return rf"get(split({repetition}, r'\^'), {component_no - 1})"
+
+    # Few fields repeat. Spark shares the splits of the first branch among a segment's values.
+    in_last = component_of(f"substring_index({field}, '~', -1)")
+    in_each = f"transform(split({field}, '~'), repetition -> {component_of('repetition')})"
     return F.expr(
-        rf"""nullif(
-            if(contains({field}, '~'),
-               regexp_extract({field}, r'{last_filled}', 1),
-               get(split({field}, r'\^'), {component_no - 1})),
-            '')"""
+        f"""CASE WHEN {in_last} <> '' THEN {in_last}
+                 WHEN contains({field}, '~')
+                     THEN try_element_at(filter({in_each}, part -> part <> ''), -1)
+            END"""
     )
 
 

@@ -13,23 +13,31 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from opsflow.functions.json_objects import token_sql, token_text_sql, with_object
-from opsflow.operators.columns import sql_literal, with_computed_once
+from opsflow.functions.json_objects import object_sql, token_sql, token_text_sql
+from opsflow.functions.sql_text import sql_let, sql_literal
+from opsflow.operators.columns import with_computed_once
 
-# Stands in a member's `reading` for the column that holds its token.
+# Stands for the member's token in a `reading`.
 _TOKEN = "<token>"
 
 
+class _Finder(NamedTuple):
+    """SQL for one token: from the variant `_tree` ('?' if it cannot tell), and from `exact`."""
+
+    quick: str
+    exact: str
+
+
 class Member(NamedTuple):
-    """A dotted path, and SQL that turns the token found there into the wanted value."""
+    """Where a member's token is found, and SQL that turns the token into the wanted value."""
 
-    path: str | None
+    finder: _Finder
     reading: str
 
 
 def text(path: str) -> Member:
-    """A string's content, or a number's or boolean's literal."""
-    return Member(path, token_text_sql(_TOKEN))
+    """A string's content, or a number's or boolean's literal, at a dotted path."""
+    return Member(_at(path), token_text_sql(_TOKEN))
 
 
 def texts(**paths: str) -> dict[str, Member]:
@@ -39,68 +47,63 @@ def texts(**paths: str) -> dict[str, Member]:
 
 def string(path: str) -> Member:
     """A string's content."""
-    return Member(path, _string_sql(_TOKEN))
+    return Member(_at(path), _string_sql(_TOKEN))
 
 
 def integer(path: str) -> Member:
     """A 64-bit integer, written as a number or as a string of digits."""
-    digits = r"(?<=\A:)-?\d++\z|\A-?\d++(?=:?\z)"
-    return Member(path, f"try_cast(regexp_substr({_TOKEN}, r'{digits}') AS bigint)")
+    digits = rf"regexp_substr({_TOKEN}, r'(?<=\A:)-?\d++\z|\A-?\d++(?=:)')"
+    return Member(_at(path), f"try_cast(if(contains({_TOKEN}, ':'), {digits}, {_TOKEN}) AS bigint)")
 
 
 def strings(path: str) -> Member:
     """A list as an array, with null for each element that is not a string."""
     elements = f"from_json(if(startswith({_TOKEN}, '['), {_TOKEN}, NULL), 'array<string>')"
-    return Member(path, f"transform({elements}, element -> {_string_sql('element')})")
+    return Member(_at(path), f"transform({elements}, element -> {_string_sql('element')})")
 
 
 def is_object() -> Member:
     """Whether the document is exactly one JSON object. Never null."""
-    return Member(None, "_exact IS NOT NULL OR _quick IS NOT NULL")
+    return Member(_Finder("'true'", "'true'"), f"{_TOKEN} IS NOT NULL")
 
 
 def has(name: str) -> Member:
     """Whether a top-level member is present, even if null."""
-    in_variant = f"_quick IS NOT NULL AND try_variant_get(_tree, {_variant_path(name)}) IS NOT NULL"
-    in_exact = f"array_contains(_exact.names, {sql_literal(':' + name)})"
-    return Member(None, f"coalesce({in_exact}, {in_variant})")
+    quick = f"string(try_variant_get(_tree, {_variant_path(name)}) IS NOT NULL)"
+    exact = f"string(array_contains(exact.names, {sql_literal(':' + name)}))"
+    return Member(_Finder(quick, exact), f"{_TOKEN} <=> 'true'")
 
 
 def read(rows: DataFrame, source: str, **wanted: Member) -> DataFrame:
     """Add one column for each keyword, read from the JSON text in column `source`."""
-    paths = list(dict.fromkeys(member.path for member in wanted.values() if member.path))
+    finders = list(dict.fromkeys(member.finder for member in wanted.values()))
+    quick, exact = (f"array({', '.join(tokens)})" for tokens in zip(*finders))
 
     # The end mark is reached only if nothing trails the document, and is a hash of the whole text.
-    framed = f"'[' || {source} || ',' || xxhash64({source}) || ']'"
-    whole_object = rf"""try_variant_get(_tree, '$[1]', 'bigint') = xxhash64({source})
-                        AND startswith(trim(LEADING ' \t\r\n' FROM {source}), '{{')"""
-    quick = f"cast(array({', '.join(map(_quick_token_sql, paths))}) AS array<string>)"
-    unsure = f"""_tree IS NULL OR array_contains(_quick, '?')
+    tree = f"try_parse_json('[' || {source} || ',' || xxhash64({source}) || ']')"
+    is_whole = f"try_variant_get(_tree, '$[1]', 'bigint') = xxhash64({source})"
+    quick = f"if(startswith({source}, '{{') AND {is_whole}, {quick}, NULL)"
+    unsure = f"""_quick IS NULL OR array_contains(_quick, '?')
                  OR (array_contains(_quick, '0') AND contains({source}, '-0'))"""
+    exact = sql_let("exact", object_sql("_unsure"), f"if(exact IS NULL, NULL, {exact})")
 
-    parsed = with_computed_once(rows, "_tree", F.expr(f"try_parse_json({framed})"))
-    parsed = with_computed_once(parsed, "_quick", F.expr(f"if({whole_object}, {quick}, NULL)"))
-    parsed = with_object(parsed, F.expr(f"if({unsure}, {source}, NULL)"), "_exact")
-    tokens = ", ".join(
-        f"if(_exact IS NULL, _quick[{place}], {token_sql('_exact', path)})"
-        for place, path in enumerate(paths)
-    )
-    parsed = with_computed_once(parsed, "_tokens", F.expr(f"array({tokens})"))
-
-    def reading(member: Member) -> str:
-        place = paths.index(member.path) if member.path else None
-        return member.reading.replace(_TOKEN, f"_tokens[{place}]")
-
-    columns = {name: F.expr(reading(member)) for name, member in wanted.items()}
-    return parsed.withColumns(columns).drop("_tree", "_quick", "_exact", "_tokens")
+    parsed = with_computed_once(rows, "_tree", F.expr(tree))
+    parsed = with_computed_once(parsed, "_quick", F.expr(quick))
+    parsed = parsed.withColumn("_unsure", F.expr(f"if({unsure}, {source}, NULL)"))
+    parsed = with_computed_once(parsed, "_tokens", F.expr(f"if(_unsure IS NULL, _quick, {exact})"))
+    columns = {
+        name: F.expr(member.reading.replace(_TOKEN, f"_tokens[{finders.index(member.finder)}]"))
+        for name, member in wanted.items()
+    }
+    return parsed.withColumns(columns).drop("_tree", "_quick", "_unsure", "_tokens")
 
 
-def _quick_token_sql(path: str) -> str:
-    """The token at `path` as far as the variant can tell, else '?'."""
+def _at(path: str) -> _Finder:
     kind = f"schema_of_variant(try_variant_get(_tree, {_variant_path(path)}))"
     shown = f"try_variant_get(_tree, {_variant_path(path)}, 'string')"
     tag = f"try_element_at(map('STRING', ':', 'BIGINT', '', 'BOOLEAN', ''), {kind})"
-    return f"coalesce({tag} || {shown}, if({shown} IS NULL, NULL, '?'))"
+    quick = f"coalesce({tag} || {shown}, if({shown} IS NULL, NULL, '?'))"
+    return _Finder(quick, token_sql("exact", path))
 
 
 def _variant_path(path: str) -> str:

@@ -19,46 +19,40 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from opsflow.operators.columns import sql_literal, with_computed_once
+from opsflow.functions.sql_text import sql_let, sql_literal
+from opsflow.operators.columns import with_computed_once
 
 _STRING_BODY = r'(?>[^"\\]*)(?:\\.[^"\\]*)*+'
 _NUMBER = r"-?+(?:(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+|Infinity)|NaN"
 _NEXT_STRING_OR_NUMBER = rf'\G((?>[^"0123456789NI-]*))(?:"({_STRING_BODY})"|({_NUMBER})(?!\s*+:))'
 _TAGGED_STRING_OR_NUMBER = rf'("):({_STRING_BODY}")|"([^":]++):"'
-_STRICT = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "error",
-}
+_STRICT = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+                 'columnNameOfCorruptRecord', 'error')"""
 
 
 def with_object(
-    rows: DataFrame, source: Column | str, name: str, numbers_as_strings: bool = False
+    rows: DataFrame, source: str, name: str, numbers_as_strings: bool = False
 ) -> DataFrame:
-    """Add the parsed column `name`; it is null unless `source` is exactly one JSON object.
+    """Add the parsed column `name`; it is null unless `source` is exactly one JSON object."""
+    return with_computed_once(rows, name, F.expr(object_sql(source, numbers_as_strings)))
 
-    It holds the members' tagged `names` and their `tokens`, last member first.
-    """
-    frame = _parse_framed(source, "map<string,string>", numbers_as_strings)
-    framed = with_computed_once(rows, "_frame", frame)
-    parsed = F.expr(
-        """if(_frame.error IS NULL AND size(_frame.items) = 2 AND _frame.items[1]['end'] = ''
-                  AND _frame.items[0] IS NOT NULL,
-              named_struct('names', reverse(map_keys(_frame.items[0])),
-                           'tokens', reverse(map_values(_frame.items[0]))),
-              NULL)"""
-    )
-    return with_computed_once(framed, name, parsed).drop("_frame")
 
+def object_sql(source: str, numbers_as_strings: bool = False) -> str:
+    """SQL for a parsed object: its members' tagged `names` and their `tokens`, last one first."""
+    parsed = """if(
+        frame.error IS NULL AND size(frame.items) = 2 AND frame.items[1]['end'] = ''
+            AND frame.items[0] IS NOT NULL,
+        named_struct('names', reverse(map_keys(frame.items[0])),
+                     'tokens', reverse(map_values(frame.items[0]))),
+        NULL)"""
+    return sql_let("frame", _framed(source, "map<string,string>", numbers_as_strings), parsed)
 
-def with_kind(rows: DataFrame, source: str, name: str) -> DataFrame:
-    """Add the kind of the one JSON value in `source`; null if the text is not valid JSON."""
-    framed = with_computed_once(rows, "_frame", _parse_framed(source, "string"))
-    valid = F.expr(
-        """_frame.error IS NULL AND size(_frame.items) = 2 AND _frame.items[1] = '{"end":""}'"""
-    )
-    found = F.when(valid, token_kind(F.get("_frame.items", 0)))
-    return framed.withColumn(name, found).drop("_frame")
+
+def kind_of(source: str) -> Column:
+    """The kind of the one JSON value in column `source`; null if the text is not valid JSON."""
+    valid = """frame.error IS NULL AND size(frame.items) = 2 AND frame.items[1] = '{"end":""}'"""
+    kind = f"if({valid}, {token_kind_sql('frame.items[0]')}, NULL)"
+    return F.expr(sql_let("frame", _framed(source, "string"), kind))
 
 
 def members(parsed: str, lower_case: bool = False) -> Column:
@@ -67,26 +61,20 @@ def members(parsed: str, lower_case: bool = False) -> Column:
     With `lower_case`, names that differ only in case are repeats of one member.
     """
     name = "lower(substr(tagged, 2))" if lower_case else "substr(tagged, 2)"
-    return F.expr(
-        f"""transform(
-            array(transform({parsed}.names, tagged -> {name})),
-            names -> filter(
-                zip_with(names, {parsed}.tokens, (name, token) -> struct(name, token)),
-                (member, place) -> array_position(names, member.name) = place + 1))[0]"""
-    )
-
-
-def token_kind(token: Column) -> Column:
-    """A token's kind: 'object', 'array', 'string', 'number', 'boolean' or 'null'."""
-    first = F.substring(token, 1, 1)
-    return (
-        F.when(first.isNull(), "null")
-        .when(first == ":", "string")
-        .when(first == "{", "object")
-        .when(first == "[", "array")
-        .when(first.isin("t", "f"), "boolean")
-        .otherwise("number")
-    )
+    last_of_each_name = f"""filter(
+        zip_with(names, {parsed}.tokens, (name, token) -> struct(name, token)),
+        (member, place) -> array_position(names, member.name) = place + 1)"""
+    names = f"transform({parsed}.names, tagged -> {name})"
+    return F.expr(sql_let("names", names, last_of_each_name))
+
+
+def token_kind_sql(token: str) -> str:
+    """SQL for a token's kind: 'object', 'array', 'string', 'number', 'boolean' or 'null'."""
+    return f"""CASE coalesce(left({token}, 1), 'n')
+                   WHEN ':' THEN 'string' WHEN '{{' THEN 'object' WHEN '[' THEN 'array'
+                   WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' WHEN 'n' THEN 'null'
+                   ELSE 'number'
+               END"""
 
 
 def token_sql(parsed: str, path: str) -> str:
@@ -147,12 +135,12 @@ def object_of(*entry_lists: Column) -> Column:
     return F.concat(F.lit("{"), F.array_join(F.concat(*entry_lists), ","), F.lit("}"))
 
 
-def _parse_framed(source: Column | str, item_type: str, numbers_as_strings: bool = False) -> Column:
+def _framed(source: str, item_type: str, numbers_as_strings: bool = False) -> str:
     tag = '$1":$2$3"' if numbers_as_strings else '$1"$3:$2"'
-    tagged = F.regexp_replace(source, _NEXT_STRING_OR_NUMBER, tag)
+    tagged = f"regexp_replace({source}, r'{_NEXT_STRING_OR_NUMBER}', '{tag}')"
     # No document can forge the end mark, since every string in a document gets a tag.
-    framed = F.concat(F.lit('{"items":['), tagged, F.lit(',{"end":""}]}'))
-    return F.from_json(framed, f"items array<{item_type}>, error string", _STRICT)
+    return f"""from_json('{{"items":[' || {tagged} || ',{{"end":""}}]}}',
+                         'items array<{item_type}>, error string', {_STRICT})"""
 
 
 def _lookup(parsed: str, tagged_name: str) -> str:

@@ -10,16 +10,6 @@ from pyspark.sql import functions as F
 from opsflow.functions.text import CUT_NAME_BYTES, MAX_NAME_BYTES
 
 
-def quoted(name: str) -> str:
-    """A column name that Spark takes literally, dots and backticks included."""
-    return "`" + name.replace("`", "``") + "`"
-
-
-def sql_literal(content: str) -> str:
-    """Text as a SQL string literal."""
-    return "'" + content.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly or random column so that it is evaluated once per row.
 

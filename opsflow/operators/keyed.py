@@ -18,6 +18,14 @@ def lookup(
     return rows.join(table.hint("rebalance"), on if isinstance(on, str) else list(on), how)
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition a few small rows that each stand for much work.
+
+    Adaptive execution goes by size and would merge them into one task, unless given a number.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row of each key that is greatest in the `order` columns, nulls being least."""
     return _one_per_key(rows, keys, order, F.max_by)

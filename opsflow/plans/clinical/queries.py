@@ -45,7 +45,8 @@ def hl7_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hl7_repetition_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered columns that it would take to keep every repetition."""
-    return naming.repetition_usage(_messages(spark, data_dir), _dictionary(spark, data_dir))
+    messages, dictionary = _messages(spark, data_dir), _dictionary(spark, data_dir)
+    return naming.column_usage(messages, dictionary, per_repetition=True)
 
 
 def patient_backlog_catchup(spark: SparkSession, data_dir: str) -> DataFrame:

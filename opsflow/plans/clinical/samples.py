@@ -1,11 +1,13 @@
 """Invented envelopes in bulk, for load tests of the clinical jobs."""
 
+import string
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opsflow.functions.times import SECONDS_PER_DAY, wall_time
+from opsflow.operators.keyed import spread
 from opsflow.plans.clinical.messages import ENVELOPE_MEMBERS
 from opsflow.sinks.exports import json_array
 
@@ -18,19 +20,15 @@ ENVELOPES_PER_FILE = 5_000
 _SYLLABLES = "BA DEN FI GOR HAL JU KEM LO MAR NI OST PEL RUN SA TOV ULM VEK WYN YAR ZED".split()
 _FIRST_CREATION_SECOND = 1_640_995_200
 
-# Each segment's format, and the invented values that fill it.
+# Each segment, with the names of the invented values that fill it.
 _SEGMENTS = {
-    "MSH": ("MSH|^~\\&|SAMPLE|%s|||%s||ADT^%s^ADT_A01|%s|P|2.3", "town stamp event message_no"),
-    "EVN": ("EVN|%s|%s||REG|S%s^%s^%s", "event stamp postal_code town street"),
-    "PID": (
-        "PID|1||%s^^^SAMPLE^MR||%s^%s||%s|%s|||%s %s ST^^%s^%s^%s^USA^P",
-        "id last_name first_name birth sex house street town state postal_code",
-    ),
-    "PV1": (
-        f"PV1|1|%s|WARD^%s^A^%s{'|' * 16}%s{'|' * 25}%s",
-        "patient_class house town visitNumber stamp",
-    ),
-    "IN1": (f"IN1|1|PLAN%s||%s MUTUAL{'|' * 12}%s^%s", "house street last_name first_name"),
+    "MSH": "MSH|^~\\&|SAMPLE|{town}|||{stamp}||ADT^{event}^ADT_A01|{message_no}|P|2.3",
+    "EVN": "EVN|{event}|{stamp}||REG|S{postal_code}^{town}^{street}",
+    "PID": "PID|1||{id}^^^SAMPLE^MR||{last_name}^{first_name}||{birth}|{sex}|||"
+    "{house} {street} ST^^{town}^{state}^{postal_code}^USA^P",
+    "PV1": "PV1|1|{patient_class}|WARD^{house}^A^{town}||||||||||||||||{visitNumber}"
+    "|||||||||||||||||||||||||{stamp}",
+    "IN1": "IN1|1|PLAN{house}||{street} MUTUAL||||||||||||{last_name}^{first_name}",
 }
 
 
@@ -41,14 +39,10 @@ def sample_envelopes(counts: DataFrame, seed: int) -> DataFrame:
     """
     file_no = F.explode(F.expr(f"sequence(0L, (count - 1) div {ENVELOPES_PER_FILE})"))
     files = counts.where("count > 0").withColumn("file_no", file_no)
-    # The number is explicit because adaptive execution would merge these few rows into one task.
-    tasks = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     first = F.col("file_no") * ENVELOPES_PER_FILE + 1
-    numbers = F.sequence(first, F.least(first + ENVELOPES_PER_FILE - 1, "count"))
-    numbered = files.repartition(tasks, "feed", "file_no").withColumn("message_no", F.explode(numbers))
-    segments = {
-        name: F.format_string(layout, *values.split()) for name, (layout, values) in _SEGMENTS.items()
-    }
+    numbers = F.explode(F.sequence(first, F.least(first + ENVELOPES_PER_FILE - 1, "count")))
+    numbered = spread(files, "feed", "file_no").withColumn("message_no", numbers)
+    segments = {name: _filled_in(template) for name, template in _SEGMENTS.items()}
     envelopes = numbered.withColumns(_invented_values(seed)).withColumns(segments)
     envelope_json = F.to_json(F.struct(*ENVELOPE_MEMBERS, "IN1")).alias("envelope_json")
     return envelopes.select("feed", "file_no", "message_no", envelope_json)
@@ -66,6 +60,13 @@ def write_samples(counts: DataFrame, seed: int, output: str) -> DataFrame:
     return envelopes.drop("file_no")
 
 
+def _filled_in(template: str) -> Column:
+    pieces = []
+    for text, name, *_ in string.Formatter().parse(template):
+        pieces += [F.lit(text), F.col(name).cast("string")] if name else [F.lit(text)]
+    return F.concat(*pieces)
+
+
 def _invented_values(seed: int) -> dict[str, Column]:
     def draw(purpose: str, least: int, greatest: int) -> Column:
         hashed = f"xxhash64({seed:d}L, '{purpose}', feed, message_no)"

@@ -10,9 +10,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from opsflow.functions.sql_text import quoted, sql_literal
 from opsflow.functions.text import is_filled
 from opsflow.functions.times import iso_to_epoch_ms
-from opsflow.operators.columns import quoted, sql_literal
 from opsflow.operators.filters import first_failed_rule
 from opsflow.operators.ordering import number_rows
 from opsflow.sinks.exports import JSON_OPTIONS, json_array

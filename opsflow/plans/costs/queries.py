@@ -19,9 +19,12 @@ LEDGER_TABLE = "costs"
 
 def cost_ledger_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all responses into a new ledger and return it as stored."""
-    ledger = Ledger(spark, scratch_folder(spark, "ledger"))
-    ledger.load(read_table(spark, data_dir, "cost_responses"))
-    return ledger.rows()
+    return _loaded_ledger(spark, data_dir).rows()
+
+
+def cost_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all responses into a new ledger and return the rows that it refused, with reasons."""
+    return _loaded_ledger(spark, data_dir).quarantine().drop("period_no", "amount")
 
 
 def daily_service_spend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,5 +71,11 @@ def spend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.forecast(_ledger(spark, data_dir))
 
 
+def _loaded_ledger(spark: SparkSession, data_dir: str) -> Ledger:
+    ledger = Ledger(spark, scratch_folder(spark, "ledger"))
+    ledger.load(read_table(spark, data_dir, "cost_responses"))
+    return ledger
+
+
 def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger_rows(read_table(spark, data_dir, "cost_responses"))

@@ -3,24 +3,34 @@
 from opsflow.plans.inventory.sql import COMPUTE_INSTANCES
 from opsflow.plans.sql import strict_date
 
-COST_LEDGER_LOAD = rf"""
-WITH periods AS (
-    SELECT run_timestamp, account_id, unnest(results_by_time) AS period
-    FROM (SELECT DISTINCT ON (response_id) * FROM cost_responses)
-), cost_groups AS (
-    SELECT run_timestamp, account_id, period.time_period.start_date, unnest(period.cost_groups) AS g
-    FROM periods
-), entries AS (
-    SELECT run_timestamp, account_id, {strict_date("start_date")} AS time_period,
-           g.group_keys[1] AS service, g.group_keys[2] AS usage_type,
-           unnest(['AmortizedCost', 'BlendedCost', 'UnblendedCost']) AS cost_type,
-           unnest([g.metrics.amortized_cost.amount, g.metrics.blended_cost.amount,
-                   g.metrics.unblended_cost.amount]) AS amount
-    FROM cost_groups
-), typed AS (
-    SELECT * REPLACE (try_cast(trim(amount) AS DECIMAL(28, 10)) AS amount) FROM entries
-    WHERE regexp_full_match(amount, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *'))
-SELECT * FROM typed WHERE service <> 'Tax' AND COLUMNS(*) IS NOT NULL
+_ENTRIES = rf"""(
+    WITH periods AS (
+        SELECT response_id, run_timestamp, account_id, unnest(results_by_time) AS period
+        FROM (SELECT DISTINCT ON (response_id) * FROM cost_responses)
+    ), cost_groups AS (
+        SELECT * EXCLUDE (period), period.time_period.start_date, unnest(period.cost_groups) AS g
+        FROM periods
+    ), entries AS (
+        SELECT response_id, run_timestamp, account_id, {strict_date("start_date")} AS time_period,
+               g.group_keys[1] AS service, g.group_keys[2] AS usage_type,
+               unnest(['AmortizedCost', 'BlendedCost', 'UnblendedCost']) AS cost_type,
+               unnest([g.metrics.amortized_cost.amount, g.metrics.blended_cost.amount,
+                       g.metrics.unblended_cost.amount]) AS written
+        FROM cost_groups)
+    SELECT *, CASE WHEN regexp_full_match(written, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
+                   THEN try_cast(trim(written) AS DECIMAL(28, 10)) END AS amount
+    FROM entries WHERE service IS DISTINCT FROM 'Tax')"""
+
+COST_LEDGER_LOAD = f"""
+SELECT * EXCLUDE (response_id, written) FROM {_ENTRIES} WHERE COLUMNS(*) IS NOT NULL
+"""
+
+COST_QUARANTINE = f"""
+SELECT * EXCLUDE (written, amount),
+       CASE WHEN time_period IS NULL THEN 'bad_date' WHEN service IS NULL THEN 'no_service'
+            WHEN usage_type IS NULL THEN 'no_usage_type' WHEN written IS NULL THEN 'no_amount'
+            WHEN amount IS NULL THEN 'bad_amount' END AS reason
+FROM {_ENTRIES} WHERE reason IS NOT NULL
 """
 
 DAILY_SERVICE_SPEND = f"""

@@ -10,7 +10,7 @@ from opsflow.storage import materialize
 
 def json_validity(documents: DataFrame) -> DataFrame:
     """Whether each document's text is exactly one JSON value, and of which kind."""
-    checked = json_objects.with_kind(documents, DATA, "json_kind")
+    checked = documents.withColumn("json_kind", json_objects.kind_of(DATA))
     return checked.select(NAME, F.isnotnull("json_kind").alias("is_valid"), "json_kind")
 
 
@@ -25,7 +25,7 @@ def schema_profile(documents: DataFrame) -> DataFrame:
         .groupBy(
             "collection_name",
             F.col("member.name").alias("member_name"),
-            json_objects.token_kind(F.col("member.token")).alias("json_kind"),
+            F.expr(json_objects.token_kind_sql("member.token")).alias("json_kind"),
         )
         .agg(F.count("*").alias("documents"))
     )

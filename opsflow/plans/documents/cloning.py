@@ -3,6 +3,7 @@
 Everything is read from the state before the job, so clones do not chain.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +14,7 @@ from opsflow.functions.json_objects import all_except, copied, entries, object_o
 from opsflow.operators.filters import first_failed_rule
 from opsflow.operators.keyed import last_per_key
 from opsflow.plans.documents.state import commit_upsert, with_existed
-from opsflow.sinks.store import Commit, Store
+from opsflow.sinks.store import Store
 from opsflow.sources.documents import (
     DATA,
     DOCUMENT_COLUMNS,
@@ -59,32 +60,42 @@ class Cloned:
     skipped: DataFrame
 
 
-def clone_profiles(documents: DataFrame, output: str, replace_users: bool = True) -> Cloned:
-    """Carry out the `cloneRequests` documents and store the next state.
+def requested_pairs(documents: DataFrame) -> DataFrame:
+    """The `target_id` and `donor_id` of every `cloneRequests` document."""
+    donor_id = json_members.text("donorId")
+    requests = collection(documents, "cloneRequests/{target_id}", donor_id=donor_id)
+    return requests.select("target_id", "donor_id")
+
+
+def drawn_pairs(targets: DataFrame, donor_ids: Sequence[str], seed: int) -> DataFrame:
+    """Each distinct `target_id` with one of the donors, drawn the same way for the same seed."""
+    draw = F.pmod(F.xxhash64(F.lit(seed), "target_id"), len(donor_ids)).cast("int")
+    donor_id = F.get(F.lit(list(donor_ids)), draw)
+    return targets.select("target_id").distinct().withColumn("donor_id", donor_id)
+
+
+def clone_profiles(
+    documents: DataFrame, output: str, pairs: DataFrame | None = None, replace_users: bool = True
+) -> Cloned:
+    """Clone the given pairs, or else the requested ones, and store the next state.
 
     Without `replace_users`, only the children are written.
     """
-    requests = materialize(clone_requests(documents), "clone-requests")
+    pairs = requested_pairs(documents) if pairs is None else pairs
+    requests = materialize(_with_users(pairs, documents), "clone-requests")
     with Store(documents.sparkSession, output).commit() as commit:
         skipped = requests.dropna(subset="missing").select("target_id", "donor_id", "missing")
         profiles = commit.write("profiles", overlay_profiles(requests.where(F.isnull("missing"))))
-        children = _write_children(commit, documents, profiles)
+        children = commit.write("children", copy_children(documents, profiles))
         written = children.select(*DOCUMENT_COLUMNS)
         if replace_users:
             written = written.unionByName(profiles.select(*DOCUMENT_COLUMNS))
         commit_upsert(commit, documents, written)
-        return Cloned(profiles, children, commit.write("skipped_requests", skipped))
+        skipped = commit.write("skipped_requests", skipped)
+    return Cloned(profiles, with_existed(children, documents, "replaced"), skipped)
 
 
-def clone_requests(documents: DataFrame) -> DataFrame:
-    """Each request with both users' JSON, and which side is `missing` or unreadable, if any."""
-    requests = collection(
-        documents, "cloneRequests/{target_id}", donor_id=json_members.text("donorId")
-    )
-    return with_users(requests.select("target_id", "donor_id"), documents)
-
-
-def with_users(pairs: DataFrame, documents: DataFrame) -> DataFrame:
+def _with_users(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     """Add the JSON of the users `target_id` and `donor_id`, and the side that is `missing`."""
     users = collection(documents, "users/{user_id}")
     for side in ("target", "donor"):
@@ -184,8 +195,3 @@ def copy_children(documents: DataFrame, profiles: DataFrame) -> DataFrame:
         document_name("users", *map(F.col, place)),
         object_of(all_except("source", list(renewed)), entries(renewed)),
     ).drop("subcollection", "source_data", "source", "context")
-
-
-def _write_children(commit: Commit, documents: DataFrame, profiles: DataFrame) -> DataFrame:
-    children = commit.write("children", copy_children(documents, profiles))
-    return with_existed(children, documents, "replaced")

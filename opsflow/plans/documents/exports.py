@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from opsflow.functions import json_members
 from opsflow.functions.json_members import text, texts
-from opsflow.operators.filters import drop_patterns
+from opsflow.operators.filters import drop_patterns, keep_values
 from opsflow.operators.ordering import number_rows
-from opsflow.sinks.exports import read_tsv, write_tsv
+from opsflow.sinks.exports import read_tsv_per_key, write_tsv_per_key
 from opsflow.sinks.files import write_files
 from opsflow.sources.binary_files import read_files
-from opsflow.sources.documents import DATA, NAME, collection, document_name
+from opsflow.sources.documents import DATA, NAME, collection, find_documents
 
 # The columns of a user list, and their headings in the files.
 USER_HEADINGS = {
@@ -37,14 +37,10 @@ HOUSEKEEPING_WORDS = """Feedback weekdayCheckIn tos onboarding top high shout fo
 
 @dataclass(frozen=True)
 class UserExport:
-    """The exported users as the files hold them, so with '' for every null."""
+    """The exported users as the files hold them, with '' for null, and their number per org."""
 
     users: DataFrame
-
-    @property
-    def users_per_org(self) -> DataFrame:
-        """The number of users exported for each organisation."""
-        return self.users.groupBy("org_id").agg(F.count("*").alias("users"))
+    users_per_org: DataFrame
 
 
 @dataclass(frozen=True)
@@ -81,32 +77,24 @@ def org_users(documents: DataFrame) -> DataFrame:
 def export_users(
     documents: DataFrame, output: str, org_id: str | None = None, epoch: int | None = None
 ) -> UserExport:
-    """Write the users of one or all orgs to `output/export=<epoch>_<org>_users`, fully quoted."""
-    users = org_users(documents)
-    if org_id is not None:
-        users = users.where(F.col("org_id") == org_id)
-        if documents.where(F.col(NAME) == document_name("orgs", org_id)).isEmpty():
-            return UserExport(users)
-    export = F.format_string(f"{epoch or int(time.time()):d}_%s_users", "org_id")
-    headed = users.withColumn("export", export).drop("org_id").withColumnsRenamed(USER_HEADINGS)
-    # Rebalancing gives a small organisation one file, and splits a large one over many tasks.
-    write_tsv(headed.hint("rebalance", "export"), output, quote_all=True, partition_by=["export"])
-    stored = read_tsv(documents.sparkSession, output, headed.schema).fillna("")
-    stored_org = F.regexp_extract("export", r"(?s)\A\d+_(.*)_users\z", 1).alias("org_id")
-    columns = (F.col(heading).alias(name) for name, heading in USER_HEADINGS.items())
-    return UserExport(stored.select(stored_org, *columns))
+    """Write the users of one or all orgs to `output/<epoch>_<org>_users.csv`, fully quoted."""
+    users = keep_values(org_users(documents), F.col("org_id"), None if org_id is None else [org_id])
+    name = F.format_string(f"{epoch or int(time.time()):d}_%s_users", "org_id")
+    files = write_tsv_per_key(users, "org_id", name, USER_HEADINGS, output)
+    return UserExport(
+        read_tsv_per_key(files, "org_id", list(USER_HEADINGS), output),
+        files.groupBy("org_id").agg(F.sum("rows").alias("users")),
+    )
 
 
 def export_matching(
     documents: DataFrame, output: str, subcollection: str, word: str, user_id: str | None = None
 ) -> DocumentExport:
     """Write the users' documents whose id contains `word` to `output/<user>/<id>.doc`."""
-    children = collection(documents, "users/{user_id}/{subcollection}/{child_id}")
-    wanted = (F.col("subcollection") == subcollection) & F.col("child_id").contains(word)
-    if user_id is not None:
-        wanted &= F.col("user_id") == user_id
+    found = find_documents(documents, f"users/{{user_id}}/{subcollection}/{{child_id}}", {}, word)
+    found = keep_values(found, F.col("user_id"), None if user_id is None else [user_id])
     matches = json_members.read(
-        children.where(wanted), DATA, readable=json_members.is_object(), label=text("label")
+        found, DATA, readable=json_members.is_object(), label=text("label")
     ).withColumn("file_name", F.concat("child_id", F.lit(".doc")))
     files = matches.where("readable").select(
         "user_id",

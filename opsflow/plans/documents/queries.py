@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from opsflow.plans.documents import audit, cloning, exports, removal, state, users
-from opsflow.sources.documents import NAME, collection
+from opsflow.sources.documents import NAME, collection, find_documents
 from opsflow.sources.tables import read_table
 from opsflow.storage import scratch_folder
 
@@ -61,6 +61,11 @@ def manager_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     return users.manager_chains(_documents(spark, data_dir))
 
 
+def manager_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The user documents whose role is manager."""
+    return find_documents(_documents(spark, data_dir), "users/{user_id}", {"role": "manager"})
+
+
 def org_user_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export every organisation's users, and return them as the files hold them."""
     return exports.export_users(_documents(spark, data_dir), _output(spark)).users

@@ -128,6 +128,11 @@ SELECT user_id, coalesce(ending, 'cycle') AS chain_status, top_user_id, depth
 FROM members LEFT JOIN chains USING (user_id)
 """
 
+MANAGER_DOCUMENTS = f"""
+SELECT document_name, document_id, document_data, piece[2] AS user_id FROM {_USERS}
+WHERE {json_text("role")} = 'manager'
+"""
+
 ORG_USER_EXPORT = f"""
 WITH orgs AS (
     SELECT piece[2] AS org_id, {json_text("name")} AS org_name FROM {_ORGS}

@@ -1,6 +1,9 @@
 """Messages waiting for a remote service, and the record of their delivery."""
 
+import hashlib
 from collections.abc import Callable, Iterator
+from urllib.error import HTTPError
+from urllib.request import Request, urlopen
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -76,6 +79,22 @@ class Outbox:
         return joined.fillna({"runs_sent": 0, "delivered": False})
 
 
+def http_sender(url: str, timeout_seconds: float = 60) -> Sender:
+    """A sender that posts each payload as JSON, under a key that is the same for every repeat."""
+
+    def post(message_no: int, payload: str) -> int:
+        body = payload.encode()
+        key = f"{message_no}-{hashlib.sha256(body).hexdigest()[:16]}"
+        request = Request(url, body, {"Content-Type": "application/json", "Idempotency-Key": key})
+        try:
+            with urlopen(request, timeout=timeout_seconds) as response:
+                return response.status
+        except HTTPError as refusal:
+            return refusal.code
+
+    return post
+
+
 def _attempt(send: Sender, message_no: int, payload: str) -> dict:
     try:
         return {"message_no": message_no, "status": send(message_no, payload)}

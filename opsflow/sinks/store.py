@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from opsflow.operators.columns import quoted
+from opsflow.functions.sql_text import quoted
 from opsflow.storage import create_marker, empty_table, list_names
 
 Schema = StructType | str

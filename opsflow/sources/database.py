@@ -14,10 +14,14 @@ SETTING_PREFIX = "spark.opsflow.database."
 
 @dataclass(frozen=True)
 class Database:
-    """A JDBC URL, with further options of Spark's JDBC source such as `user` and `password`."""
+    """A JDBC URL, with further options of Spark's JDBC source such as `user` and `password`.
+
+    A read or write opens at most `connections` at a time.
+    """
 
     url: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    connections: int = 16
 
     @classmethod
     def from_settings(cls, spark: SparkSession) -> "Database | None":
@@ -27,8 +31,8 @@ class Database:
             for name, value in spark.conf.getAll.items()
             if name.startswith(SETTING_PREFIX)
         }
-        url = options.pop("url", None)
-        return cls(url, options) if url else None
+        url, connections = options.pop("url", None), options.pop("connections", cls.connections)
+        return cls(url, options, int(connections)) if url else None
 
     def dialect(self, spark: SparkSession):
         """Spark's description of this database's SQL."""
@@ -48,7 +52,8 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
     url = f"jdbc:derby:memory:opsflow_{uuid.uuid4().hex}"
     java.sql.DriverManager.getConnection(f"{url};create=true").close()
     try:
-        yield Database(url)
+        # Derby locks whole pages, so parallel connections only slow it down.
+        yield Database(url, connections=1)
     finally:
         # Derby reports a successful drop as an exception.
         with suppress(Py4JJavaError):
@@ -61,18 +66,17 @@ def read_query(spark: SparkSession, database: Database, query: str) -> DataFrame
 
 
 def read_database_table(
-    spark: SparkSession, database: Database, table: str, split_by: str | None = None, parts: int = 8
+    spark: SparkSession, database: Database, table: str, split_by: str | None = None
 ) -> DataFrame:
-    """A whole table, read in `parts` ranges of the number or date column `split_by` if given."""
+    """A whole table, read in parallel ranges of the number or date column `split_by` if given."""
     quote = database.dialect(spark).quoteIdentifier
     reader = _reader(spark, database).option("dbtable", quote(table))
-    if split_by:
+    if split_by and database.connections > 1:
         bounds = f"SELECT min({quote(split_by)}) AS lo, max({quote(split_by)}) AS hi"
         low, high = read_query(spark, database, f"{bounds} FROM {quote(table)}").first()
         if low is not None:
-            reader = reader.options(
-                partitionColumn=split_by, lowerBound=low, upperBound=high, numPartitions=parts
-            )
+            reader = reader.options(partitionColumn=split_by, lowerBound=low, upperBound=high)
+            reader = reader.option("numPartitions", database.connections)
     return reader.load()
 
 

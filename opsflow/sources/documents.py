@@ -5,6 +5,7 @@ An export has one row per document: its full path `document_name`, the last piec
 """
 
 import re
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,6 +42,18 @@ def collection(documents: DataFrame, pattern: str, **members: json_members.Membe
     return found.withColumns(captured)
 
 
+def find_documents(
+    documents: DataFrame, pattern: str, where: Mapping[str, str], id_contains: str = ""
+) -> DataFrame:
+    """The documents at a path pattern whose id contains a word and whose members have values."""
+    by_id = documents.where(F.substring_index(NAME, "/", -1).contains(id_contains))
+    members = {f"_member_{place}": json_members.text(path) for place, path in enumerate(where)}
+    found = collection(by_id, pattern, **members)
+    for name, value in zip(members, where.values()):
+        found = found.where(F.col(name) == value)
+    return found.drop(*members)
+
+
 def document_name(*pieces: Column | str) -> Column:
     """The full name of the document at a path. Text stands for itself, not for a column."""
     return F.concat(F.lit(ROOT), F.concat_ws("/", *map(F.lit, pieces)))

@@ -26,7 +26,8 @@ def generate(rng: random.Random, depth: int = 0) -> str:
     values = [generate(rng, depth + 1) for _ in range(rng.randrange(4))]
     if rng.random() < 0.2:
         return f"[{', '.join(values)}]"
-    return " {" + ",".join(f'"{rng.choice("aabc:")}" :{value}' for value in values) + "}\n"
+    members = ",".join(f'"{rng.choice("aabc:")}" :{value}' for value in values)
+    return rng.choice(["", "", " "]) + "{" + members + "}\n"
 
 
 def corrupt(rng: random.Random, document: str) -> str:
@@ -74,7 +75,7 @@ def numbered(spark, texts):
 
 
 def test_validity_and_kind(numbered, texts):
-    found = rows_of(json_objects.with_kind(numbered, "data", "kind"), "place", "kind")
+    found = rows_of(numbered.select("place", json_objects.kind_of("data")))
     for (_, kind), document in zip(found, texts, strict=True):
         valid, value = parse(document)
         assert kind == (KINDS.get(type(value), "number") if valid else None), document

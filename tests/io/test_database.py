@@ -1,3 +1,4 @@
+from dataclasses import replace
 from decimal import Decimal
 
 import pytest
@@ -32,7 +33,7 @@ def test_appending_adds_missing_columns_and_matches_by_name(spark, database):
 def test_replacing_and_reading_in_ranges(spark, database):
     append_rows(spark.range(100, 103), database, "numbers")
     replace_rows(spark.range(50), database, "numbers")
-    stored = read_database_table(spark, database, "numbers", split_by="id", parts=4)
+    stored = read_database_table(spark, replace(database, connections=4), "numbers", split_by="id")
     assert rows_of(stored) == [(number,) for number in range(50)]
 
 

@@ -3,6 +3,7 @@ import datetime as dt
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from opsflow.sinks import exports
@@ -15,13 +16,28 @@ from tests.support import evaluate, rows_of, table
 AWKWARD_TEXTS = ["a\tb", 'say "hi"', '"', " padded ", "two\nlines", "cr\r\nlf\r", "é😀", "\\", "#x"]
 
 
-@pytest.mark.parametrize("quote_all", [False, True])
-def test_tab_separated_text_survives_for_spark_and_for_other_readers(spark, output, quote_all):
+def texts_in(folder: str, heading: str) -> list[str]:
+    texts = []
+    for path in sorted(Path(folder).glob("*.csv")):
+        with path.open(newline="", encoding="utf-8") as file:
+            texts += [row[heading] for row in csv.DictReader(file, delimiter="\t")]
+    return texts
+
+
+def test_tab_separated_text_survives_for_other_readers(spark, output):
     rows = table(spark, "text string, other string", [(text, "x") for text in AWKWARD_TEXTS])
-    exports.write_tsv(rows.coalesce(1), output, quote_all)
-    assert rows_of(exports.read_tsv(spark, output, rows.schema)) == rows_of(rows)
-    with next(Path(output).glob("*.csv")).open(newline="", encoding="utf-8") as file:
-        assert [row["text"] for row in csv.DictReader(file, delimiter="\t")] == AWKWARD_TEXTS
+    exports.write_tsv(rows, output)
+    assert texts_in(output, "text") == AWKWARD_TEXTS
+
+
+def test_a_large_key_is_dealt_out_over_several_named_files(spark, output):
+    keyed = [("large", text, "") for text in AWKWARD_TEXTS * 5] + [("small", "", "")]
+    rows = table(spark, "key string, text string, other string", keyed)
+    headings = {"text": "Text", "other": "Other"}
+    files = exports.write_tsv_per_key(rows, "key", F.col("key"), headings, output, rows_per_file=30)
+    assert rows_of(files, "path") == [("large.2.csv",), ("large.csv",), ("small.csv",)]
+    assert sorted(texts_in(output, "Text")) == sorted(text for _, text, _ in keyed)
+    assert rows_of(exports.read_tsv_per_key(files, "key", list(headings), output)) == sorted(keyed)
 
 
 def test_named_files_stay_inside_their_folder_and_apart(spark, tmp_path, output):

@@ -143,8 +143,7 @@ def test_user_lists_are_named_per_org_and_fully_quoted(spark, tmp_path, output):
         },
     )
     assert rows_of(exports.export_users(export, output, epoch=17).users_per_org) == [("o=1", 1)]
-    (file,) = Path(output).glob("*17_o*1_users/*.csv")
-    header, line = file.read_text().splitlines()
+    header, line = Path(output, "17_o=1_users.csv").read_text().splitlines()
     assert header.startswith('"Org_Name"\t"User_Id"\t') and header.count("\t") == 9
     assert line == '"Oak"\t"a"\t"A\t""B"""' + '\t""' * 6 + '\t"user_never_logged_in"'
     assert exports.export_users(export, str(tmp_path / "none"), "gone").users.count() == 0

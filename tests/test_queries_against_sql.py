@@ -1,26 +1,19 @@
 """Every query that has a statement in DuckDB SQL returns the same rows on the sample tables."""
 
 from importlib import import_module
+from importlib.util import find_spec
 
 import pytest
 
+from opsflow.catalog import all_queries
 from tests.support import assert_matches_sql
 
-PACKAGES = [
-    *(
-        f"opsflow.plans.{name}"
-        for name in "clinical contacts costs courses documents inventory projects registry rosters".split()
-    ),
-    "opsflow.streaming",
-]
-
 
 def _cases():
-    for package in PACKAGES:
-        queries, sql = import_module(f"{package}.queries"), import_module(f"{package}.sql")
-        for name, query in vars(queries).items():
-            if name.islower() and callable(query) and hasattr(sql, name.upper()):
-                yield pytest.param(query, getattr(sql, name.upper()), id=name)
+    for name, query in all_queries().items():
+        sql_module = query.__module__.removesuffix("queries") + "sql"
+        if find_spec(sql_module) and (sql := getattr(import_module(sql_module), name.upper(), None)):
+            yield pytest.param(query, sql, id=name)
 
 
 @pytest.mark.parametrize(("query", "sql"), list(_cases()))
