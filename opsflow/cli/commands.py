@@ -348,6 +348,14 @@ def replay_registry(
     return clients.newest_first(clients.replay(registry, log, output)).orderBy("list_position")
 
 
+@_command
+def touch_clients(
+    spark: SparkSession, registry: DataFrame, log: DataFrame, output: str
+) -> DataFrame:
+    """Bring each client's last use up to date from a request log."""
+    return clients.touch_last_used(registry, log, output).groupBy("changed").count()
+
+
 @_command
 def stream_feeds(
     spark: SparkSession, sources: dict[str, str], output: str, every: str | None = None
@@ -366,12 +374,20 @@ def stream(
     every: str | None = None,
     files_per_batch: int = 1000,
 ) -> None:
-    """Run a streaming job on the files added to its input table, periodically or until caught up."""
+    """Run a streaming job on its input table's new files, periodically or until caught up."""
     job_type, table = _choose(TABLE_STREAMS, job)
     arriving = stream_table(spark, data, table, files_per_batch)
     job_type(spark, output).start(arriving, every).awaitTermination()
 
 
+@_command
+def finish_rate_limit(spark: SparkSession, output: str) -> DataFrame:
+    """Decide the requests that a stopped rate-limit stream left waiting, and close it for good."""
+    job = RateLimiter(spark, output)
+    job.finish()
+    return job.decisions().groupBy("decision").count()
+
+
 def _choose(choices: dict, name: str):
     if name not in choices:
         raise SystemExit(f"{name!r} is not one of: {', '.join(sorted(choices))}")

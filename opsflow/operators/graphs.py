@@ -5,7 +5,6 @@ plans stay short and a lost executor repeats one pass at most. No node's neighbo
 gathered in one row: a hub is pre-aggregated, or split by adaptive execution when joined.
 """
 
-import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -14,7 +13,9 @@ from pyspark.sql import functions as F
 from opsflow.operators.columns import union_by_name
 from opsflow.storage import materialize, materialize_counting
 
-_HOPS_PER_PASS = 4
+_PATH_ENDS = ["origin", "node"]
+_SHORTCUTS_PER_EDGE = 4
+_SHORTCUTS_FOR_ANY_GRAPH = 1_000_000
 _PASSES_PER_TABLE = 16
 
 
@@ -71,12 +72,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     itself and its neighbours has the least hash, which shrinks the graph by a constant factor
     whatever its shape (Bögeholz, Brand and Todor, "In-database connected component analysis").
     """
-    merges = []
-    edges, remaining = materialize_counting(_simple_edges(edges), "edges")
-    for pass_no in itertools.count():
-        merges.append(materialize(_least_neighbours(edges, pass_no), "merges"))
-        if remaining:
-            edges, remaining = materialize_counting(_contracted(edges, merges[-1]), "edges")
+    edges, merges = materialize(_simple_edges(edges), "edges"), []
+    while True:
+        merges.append(materialize(_least_neighbours(edges, pass_no=len(merges)), "merges"))
+        edges, remaining = materialize_counting(_contracted(edges, merges[-1]), "edges")
         if not remaining:
             break
     labels = merges.pop()
@@ -112,31 +111,56 @@ def _contracted(edges: DataFrame, merge: DataFrame) -> DataFrame:
     return _simple_edges(edges)
 
 
-def reachable(origins: DataFrame, edges: DataFrame) -> DataFrame:
+def reachable(origins: DataFrame, edges: DataFrame, max_shortcuts: int | None = None) -> DataFrame:
     """Every `node` that each `origin` reaches along `source`-`target` edges, itself included.
 
     `steps` is the length of the shortest path. The search is breadth-first from all origins at
-    once, and looks up what it has seen before only every few hops.
+    once, along shortcuts that cover all paths up to a stride. The stride doubles with each pass
+    as long as that adds at most `max_shortcuts`, by default a few per edge. So long chains take
+    few passes, while a dense graph, which is shallow anyway, is searched step by step.
     """
-    edges = materialize(edges.select("source", "target").toDF("node", "next").distinct(), "edges")
-    start = origins.select("origin", F.col("origin").alias("node"), F.lit(0).alias("steps"))
+    direct = edges.selectExpr("source AS node", "target AS next", "1 AS length").distinct()
+    shortcuts, edge_count = materialize_counting(direct, "shortcuts")
+    if max_shortcuts is None:
+        max_shortcuts = max(_SHORTCUTS_PER_EDGE * edge_count, _SHORTCUTS_FOR_ANY_GRAPH)
+    start = origins.selectExpr("origin", "origin AS node", "0 AS steps")
     frontier, open_paths = materialize_counting(start, "reached")
-    found, walked = [frontier], 0
+    found, walked, stride, may_double = [frontier], 0, 1, True
     while open_paths:
-        walked += _HOPS_PER_PASS
-        unseen = _walk(frontier, edges).join(union_by_name(found), ["origin", "node"], "left_anti")
-        unseen, open_paths = materialize_counting(unseen, "reached", F.col("steps") == walked)
-        frontier = unseen.where(F.col("steps") == walked)
-        found.append(unseen)
+        if walked and may_double:
+            may_double = _doubling_size(shortcuts, stride) <= max_shortcuts
+            if may_double:
+                shortcuts = materialize(_doubled(shortcuts, stride), "shortcuts")
+                stride *= 2
+        walked += stride
+        at_the_edge = F.col("steps") == walked
+        unseen = _onward(frontier, shortcuts).join(union_by_name(found), _PATH_ENDS, "left_anti")
+        unseen, open_paths = materialize_counting(unseen, "reached", at_the_edge)
+        frontier, found = unseen.where(at_the_edge), [*found, unseen]
         if len(found) == _PASSES_PER_TABLE:
             found = [materialize(union_by_name(found), "reached")]
     return union_by_name(found)
 
 
-def _walk(frontier: DataFrame, edges: DataFrame) -> DataFrame:
-    hops = []
-    for _ in range(_HOPS_PER_PASS):
-        onward = frontier.join(edges, "node")
-        frontier = onward.selectExpr("origin", "next AS node", "steps + 1 AS steps").distinct()
-        hops.append(frontier)
-    return union_by_name(hops).groupBy("origin", "node").agg(F.min("steps").alias("steps"))
+def _onward(paths: DataFrame, shortcuts: DataFrame) -> DataFrame:
+    longer = paths.join(shortcuts, "node")
+    return _shortest(longer.selectExpr("origin", "next AS node", "steps + length AS steps"))
+
+
+def _shortest(paths: DataFrame) -> DataFrame:
+    return paths.groupBy(*_PATH_ENDS).agg(F.min("steps").alias("steps"))
+
+
+def _doubled(shortcuts: DataFrame, stride: int) -> DataFrame:
+    paths = shortcuts.toDF("origin", "node", "steps")
+    longer = _onward(paths.where(F.col("steps") == stride), shortcuts)
+    return _shortest(paths.union(longer)).where("origin <> node").toDF(*shortcuts.columns)
+
+
+def _doubling_size(shortcuts: DataFrame, stride: int) -> float:
+    """The rows that the join in `_doubled` would give, worked out from node degrees alone."""
+    ends = shortcuts.selectExpr(
+        f"stack(2, next, double(length = {stride}), 0d, node, 0d, 1d) AS (node, arrives, leaves)"
+    )
+    through = ends.groupBy("node").agg((F.sum("arrives") * F.sum("leaves")).alias("paths"))
+    return through.agg(F.sum("paths")).first()[0] or 0.0

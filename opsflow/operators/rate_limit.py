@@ -42,7 +42,10 @@ def apply_rate_limit(requests: DataFrame, window_seconds: int) -> DataFrame:
     window = window_seconds * MICROS_PER_SECOND
     order = ("key", "time", "request_id")
     timed = requests.selectExpr(
-        "key", "request_id", "unix_micros(requested_at) AS time", "int(max_requests) AS max_requests"
+        "key",
+        "request_id",
+        "unix_micros(requested_at) AS time",
+        "int(max_requests) AS max_requests",
     )
     ordered = timed.repartitionByRange(*order).sortWithinPartitions(*order)
     sliced = checkpoint(ordered.withColumn("slice", F.spark_partition_id()))

@@ -26,13 +26,14 @@ def identity_clusters(messages: DataFrame) -> DataFrame:
         .agg(F.min("node").alias("target"), F.count("*").alias("holders"))
         .where("holders > 1")
     )
-    links = lookup(held, least_holders, "identifier", "inner").selectExpr("node AS source", "target")
+    links = lookup(held, least_holders, "identifier", "inner").withColumnRenamed("node", "source")
     members = materialize(connected_components(links), "components")
     clusters = members.groupBy("component").agg(
         F.min("node").alias("least"), F.count("*").alias("size")
     )
     linked = lookup(members, clusters, "component", "inner")
-    return holdings.select("node").distinct().join(linked, "node", "left").selectExpr(
+    everyone = holdings.select("node").distinct().join(linked, "node", "left")
+    return everyone.selectExpr(
         "node.*",
         "coalesce(least, node).tenantid AS cluster_tenantid",
         "coalesce(least, node).patientid AS cluster_patientid",

@@ -66,8 +66,11 @@ def match_patients(messages: DataFrame, model_path: str, threshold: float = 0.5)
 def comparisons(messages: DataFrame) -> DataFrame:
     """Each patient's agreement pattern with the least patient of every group that it is in."""
     records = materialize(_records(messages), "records")
-    sides = (records.selectExpr(f"patient AS {side}_id", f"struct(*) AS {side}") for side in "ab")
-    pairs = _candidates(records).join(next(sides), "a_id").join(next(sides), "b_id")
+    pairs = (
+        _candidates(records)
+        .join(records.selectExpr("patient AS a_id", "struct(*) AS a"), "a_id")
+        .join(records.selectExpr("patient AS b_id", "struct(*) AS b"), "b_id")
+    )
     return pairs.selectExpr(
         "a_id.*",
         "b_id.tenantid AS match_tenantid",
@@ -113,5 +116,6 @@ def _candidates(records: DataFrame) -> DataFrame:
     groups = keyed.groupBy("key_no", "key").agg(
         F.min("a_id").alias("b_id"), F.count("*").alias("size")
     )
-    pairs = lookup(keyed, groups.where("size > 1"), ["key_no", "key"], "inner").where("a_id <> b_id")
-    return pairs.groupBy("a_id", "b_id").agg(F.expr("int(log10(min(size))) AS crowd"))
+    pairs = lookup(keyed, groups.where("size > 1"), ["key_no", "key"], "inner")
+    crowd = F.log10(F.min("size")).cast("int").alias("crowd")
+    return pairs.where("a_id <> b_id").groupBy("a_id", "b_id").agg(crowd)

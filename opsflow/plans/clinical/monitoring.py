@@ -1,5 +1,7 @@
 """How much the feeds deliver and how late. Repeated envelopes count as deliveries."""
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ SKETCH_BITS = 15
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 10_000
 QUANTILES = {"lag_p50": 0.5, "lag_p90": 0.9, "lag_p99": 0.99}
-LATE_AFTER = "1 hour"
+LATE_AFTER = dt.timedelta(hours=1)
 
 
 def distinct_patients(messages: DataFrame) -> DataFrame:
@@ -62,7 +64,7 @@ def hourly_volume(messages: DataFrame) -> DataFrame:
     hour = F.window(F.coalesce("created_at", "landed_at"), "1 hour")
     counts = timed.groupBy("feed", hour).agg(
         F.count("*").alias("deliveries"),
-        F.expr(f"count_if(landed_at > created_at + INTERVAL {LATE_AFTER})").alias("late_deliveries"),
+        F.count_if(F.col("landed_at") > F.col("created_at") + LATE_AFTER).alias("late_deliveries"),
         F.count_if(F.isnull("created_at")).alias("undated"),
     )
     return counts.selectExpr(

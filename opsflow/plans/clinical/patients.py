@@ -61,8 +61,9 @@ class PatientMaster:
             """CASE WHEN NOT known THEN 'inserted' WHEN quiet THEN 'untouched'
                     WHEN winner.stored THEN 'stale' ELSE 'updated' END AS outcome"""
         )
+        master = merged.select(*PATIENT, "winner.*", outcome).drop("stored")
         with self._store.commit() as commit:
-            return commit.write("master", merged.select(*PATIENT, "winner.*", outcome).drop("stored"))
+            return commit.write("master", master)
 
 
 def referrals(messages: DataFrame, backlog_dump: DataFrame) -> DataFrame:

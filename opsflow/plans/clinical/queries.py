@@ -19,7 +19,7 @@ from opsflow.plans.clinical import (
     samples,
     visits,
 )
-from opsflow.sources.tables import read_table
+from opsflow.sources.tables import read_for_parsing, read_table
 from opsflow.storage import scratch_folder
 
 # What landed or was admitted before this day is history; the rest is new.
@@ -30,7 +30,7 @@ SAMPLE_SEED = 1
 
 def hl7_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every component of every repetition of every message."""
-    return components.components(_messages(spark, data_dir), ["object_key"])
+    return components.components(_spread_messages(spark, data_dir), ["object_key"])
 
 
 def hl7_unparsable_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,8 +51,9 @@ def hl7_repetition_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def patient_backlog_catchup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the backlog into per-feed tables, and return their filled cells as stored."""
-    dump, output = read_table(spark, data_dir, "adt_backlog"), scratch_folder(spark, "backlog")
-    return backlog.catch_up(dump, _dictionary(spark, data_dir), output).cells()
+    dump = read_for_parsing(spark, data_dir, "adt_backlog")
+    tables = backlog.catch_up(dump, _dictionary(spark, data_dir), scratch_folder(spark, "backlog"))
+    return tables.cells()
 
 
 def patient_table_growth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,18 +74,18 @@ def patient_master_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def new_patient_referrals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patients of the served states who are in the live feeds but not in the backlog."""
-    dump = read_table(spark, data_dir, "adt_backlog")
+    dump = read_for_parsing(spark, data_dir, "adt_backlog")
     return patients.referrals(_messages(spark, data_dir), dump)
 
 
 def patient_address_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each patient's addresses as validity periods."""
-    return patients.address_history(_messages(spark, data_dir))
+    return patients.address_history(_spread_messages(spark, data_dir))
 
 
 def visit_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per hospital visit, with its length of stay."""
-    return visits.episodes(_messages(spark, data_dir))
+    return visits.episodes(_spread_messages(spark, data_dir))
 
 
 def readmissions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,9 +134,13 @@ def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "adt_messages")
 
 
+def _spread_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_for_parsing(spark, data_dir, "adt_messages")
+
+
 def _dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "hl7_dictionary")
 
 
 def _stays(spark: SparkSession, data_dir: str) -> DataFrame:
-    return visits.inpatient_stays(_messages(spark, data_dir))
+    return visits.inpatient_stays(_spread_messages(spark, data_dir))

@@ -7,7 +7,7 @@ epoch milliseconds.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from opsflow.functions.sql_text import quoted, sql_literal
@@ -21,6 +21,7 @@ from opsflow.storage import materialize_counting
 
 EMAIL_COLUMN = "technical_contact_email"
 RECORD_ID = "record_id"
+DATE_MARK = "_date"
 
 # The CRM takes fewer than 1000 contacts per call. Larger exports go in batches of 900.
 SINGLE_BATCH_LIMIT = 1000
@@ -39,20 +40,43 @@ class ContactSync:
 def contact_properties(
     export: DataFrame, key: str = EMAIL_COLUMN, honor_offset: bool = False
 ) -> DataFrame:
-    """One row per contact with an email and property, marking each `bad_date`."""
+    """One row per contact with an email and property, as text, marking each `bad_date`."""
+    names = _property_names(export, key)
+    pairs = ", ".join(f"{sql_literal(name)}, string({quoted(name)})" for name in names)
+    stacked = export.where(F.isnotnull(quoted(key))).selectExpr(
+        RECORD_ID, f"{quoted(key)} AS email", f"stack({len(names)}, {pairs}) AS (property, given)"
+    )
+    given = F.col("given")
+    is_date = F.col("property").contains(DATE_MARK) & is_filled(given)
+    value = F.when(is_date, iso_to_epoch_ms(given, honor_offset).cast("string")).otherwise(given)
+    return (
+        stacked.withColumn("property_value", value)
+        .withColumn("bad_date", is_date & F.isnull("property_value"))
+        .drop("given")
+    )
 
-    def as_row(name: str) -> str:
-        value, bad = f"string({quoted(name)})", "false"
-        if _is_date(name):
-            value = f"if({value} = '', '', string({quoted(_in_millis(name))}))"
-            bad = quoted(_unreadable(name))
-        return f"{sql_literal(name)}, {value}, {bad}"
 
-    rows = [as_row(name) for name in _properties(export, key)]
-    return _with_millis(export, key, honor_offset).where(F.isnotnull(quoted(key))).selectExpr(
+def contact_documents(export: DataFrame, key: str, honor_offset: bool = False) -> DataFrame:
+    """Each record's `email`, dates in milliseconds, `contact_json` and any `reject_reason`."""
+    email = F.col(quoted(key)).alias("email")
+    properties, dates, faults = [], [], {"no_email": F.isnull(quoted(key))}
+    for name in _property_names(export, key):
+        # A variant lets one array hold numbers beside strings.
+        value = F.expr(f"cast({quoted(name)} AS variant)")
+        if DATE_MARK in name:
+            text = F.expr(f"string({quoted(name)})")
+            millis = iso_to_epoch_ms(text, honor_offset)
+            value = F.coalesce(millis.cast("variant"), value)
+            dates.append(millis.alias(name.replace(DATE_MARK, "_ms")))
+            faults[f"bad_{name}"] = is_filled(text) & millis.isNull()
+        properties.append(F.struct(F.lit(name).alias("property"), value.alias("value")))
+    contact = F.struct(email, F.array(*properties).alias("properties"))
+    return export.select(
         RECORD_ID,
-        f"{quoted(key)} AS email",
-        f"stack({len(rows)}, {', '.join(rows)}) AS (property, property_value, bad_date)",
+        email,
+        *dates,
+        F.to_json(contact, JSON_OPTIONS).alias("contact_json"),
+        first_failed_rule(faults).alias("reject_reason"),
     )
 
 
@@ -63,26 +87,11 @@ def sync_contacts(
 
     Records without an email or with an unreadable date go to the outbox's `rejected` table.
     """
-    names = _properties(export, key)
-    dates = [name for name in names if _is_date(name)]
-    faults = {
-        "no_email": F.isnull(quoted(key)),
-        **{f"bad_{name}": F.col(quoted(_unreadable(name))) for name in dates},
-    }
-    checked = _with_millis(export, key, honor_offset).withColumn("_reason", first_failed_rule(faults))
-    checked, accepted = materialize_counting(checked, "contacts", F.isnull("_reason"))
-    batched = assign_batches(checked.where(F.isnull("_reason")), accepted)
-    contacts = batched.select(
-        RECORD_ID,
-        "batch_no",
-        "batch_position",
-        F.col(quoted(key)).alias("email"),
-        *(F.col(quoted(_in_millis(name))).alias(name.replace("_date", "_ms")) for name in dates),
-        _contact_json(key, names).alias("contact_json"),
-    )
-    rejected = checked.dropna(subset="_reason").selectExpr(
-        *map(quoted, export.columns), "_reason AS reject_reason"
-    )
+    is_accepted = F.isnull("reject_reason")
+    records = contact_documents(export, key, honor_offset)
+    records, accepted = materialize_counting(records, "contacts", is_accepted)
+    contacts = assign_batches(records.where(is_accepted).drop("reject_reason"), accepted)
+    rejected = records.where(~is_accepted)
     outbox = Outbox(export.sparkSession, outbox_path)
     outbox.fill(_payloads(contacts), rejected=rejected)
     return ContactSync(outbox, contacts, rejected)
@@ -91,11 +100,12 @@ def sync_contacts(
 def assign_batches(contacts: DataFrame, total: int) -> DataFrame:
     """Add the `batch_no` and `batch_position`, both from 1, of each of `total` contacts."""
     size = SINGLE_BATCH_LIMIT if total < SINGLE_BATCH_LIMIT else BATCH_SIZE
-    place = {
-        "batch_no": F.expr(f"(_position - 1) div {size} + 1"),
-        "batch_position": F.expr(f"int((_position - 1) % {size} + 1)"),
-    }
-    return number_rows(contacts, [RECORD_ID], "_position").withColumns(place).drop("_position")
+    return number_rows(contacts, [RECORD_ID], "position").selectExpr(
+        RECORD_ID,
+        f"(position - 1) div {size} + 1 AS batch_no",
+        f"int((position - 1) % {size} + 1) AS batch_position",
+        *map(quoted, contacts.drop(RECORD_ID).columns),
+    )
 
 
 def delivery_report(outbox: Outbox) -> DataFrame:
@@ -103,49 +113,13 @@ def delivery_report(outbox: Outbox) -> DataFrame:
     return outbox.status().withColumnRenamed("message_no", "batch_no")
 
 
-def _properties(export: DataFrame, key: str) -> list[str]:
+def _property_names(export: DataFrame, key: str) -> list[str]:
     for needed in (key, RECORD_ID):
         if needed not in export.columns:
             raise ValueError(f"the export has no column {needed!r}")
     return [name for name in export.columns if name not in (key, RECORD_ID)]
 
 
-def _is_date(name: str) -> bool:
-    return "_date" in name
-
-
-def _in_millis(name: str) -> str:
-    return f"_{name}_ms"
-
-
-def _unreadable(name: str) -> str:
-    return f"_{name}_unreadable"
-
-
-def _with_millis(export: DataFrame, key: str, honor_offset: bool) -> DataFrame:
-    dates = {
-        name: F.col(quoted(name)).cast("string") for name in _properties(export, key) if _is_date(name)
-    }
-    millis = {_in_millis(name): iso_to_epoch_ms(text, honor_offset) for name, text in dates.items()}
-    unreadable = {
-        _unreadable(name): is_filled(text) & F.isnull(quoted(_in_millis(name)))
-        for name, text in dates.items()
-    }
-    return export.withColumns(millis).withColumns(unreadable)
-
-
-def _contact_json(key: str, names: list[str]) -> Column:
-    def as_pair(name: str) -> str:
-        # A variant lets one array hold numbers beside strings.
-        value = f"cast({quoted(name)} AS variant)"
-        if _is_date(name):
-            value = f"coalesce(cast({quoted(_in_millis(name))} AS variant), {value})"
-        return f"named_struct('property', {sql_literal(name)}, 'value', {value})"
-
-    properties = F.expr(f"array({', '.join(map(as_pair, names))})").alias("properties")
-    return F.to_json(F.struct(F.col(quoted(key)).alias("email"), properties), JSON_OPTIONS)
-
-
 def _payloads(contacts: DataFrame) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("batch_position", "contact_json")))
     return contacts.groupBy(F.col("batch_no").alias("message_no")).agg(

@@ -89,12 +89,11 @@ def lessons(
         **{name: integer(f"{LESSON_TIMES[name]}._seconds") for name in times},
         **quiz,
     )
-    optional = [wall_time(from_epoch_seconds(F.col(name)), LOCAL_ZONE).alias(name) for name in times]
+    typed = {name: wall_time(from_epoch_seconds(F.col(name)), LOCAL_ZONE) for name in times}
     if scored:
-        optional.append(rounded_ratio(F.col("correct"), F.col("total"), 2).cast(SCORE).alias("score"))
-    return only_lessons(workflows, is_open=F.col("activity_kind") == OPEN).select(
-        NAME, "activity_kind", "student_id", "lesson_key", course_label(), *optional
-    )
+        typed["score"] = rounded_ratio(F.col("correct"), F.col("total"), 2).cast(SCORE)
+    kept = only_lessons(workflows, is_open=F.col("activity_kind") == OPEN).withColumns(typed)
+    return kept.select(NAME, "activity_kind", "student_id", "lesson_key", course_label(), *typed)
 
 
 def only_lessons(workflows: DataFrame, is_open: Column) -> DataFrame:

@@ -52,7 +52,11 @@ def _net_of_students(cells: DataFrame, mean: float, penalty: float) -> DataFrame
         (F.sum("n") + penalty).alias("weight"), F.sum("excess").alias("own_excess")
     )
     return lookup(cells, students, "student_id", "inner").selectExpr(
-        "student_id", "lesson_key", "n", "n / sqrt(weight) AS w", "excess - n * own_excess / weight AS b"
+        "student_id",
+        "lesson_key",
+        "n",
+        "n / sqrt(weight) AS w",
+        "excess - n * own_excess / weight AS b",
     )
 
 
@@ -73,7 +77,8 @@ def _solve_directly(cells: DataFrame, system: DataFrame) -> DataFrame:
         yield pa.record_batch({"place": places, "product": products.ravel()[places]})
 
     # A student's list has at most one entry per lesson.
-    students = cells.groupBy("student_id").agg(F.collect_list(F.struct("lesson_key", "w")).alias("taken"))
+    lessons_taken = F.collect_list(F.struct("lesson_key", "w")).alias("taken")
+    students = cells.groupBy("student_id").agg(lessons_taken)
     partial_sums = students.mapInArrow(sum_products, "place bigint, product double")
     places, products = partial_sums.groupBy("place").sum("product").toArrow().columns
     matrix = np.diag(known["diagonal"].to_numpy())

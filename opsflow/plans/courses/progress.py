@@ -75,7 +75,8 @@ def progress_report(
         return first_per_key(sequence, [key], ["seq", NAME]).selectExpr(*columns)
 
     spellings = first_entry_by("alias", "alias AS course", "name AS proper_name", "seq")
-    counts = lookup(school_course_counts(documents, catalog, as_of), spellings, "course").selectExpr(
+    counts = school_course_counts(documents, catalog, as_of)
+    counts = lookup(counts, spellings, "course").selectExpr(
         "school_name",
         "if(seq IS NULL, course, proper_name) AS course",
         "completers",

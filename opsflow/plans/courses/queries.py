@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from opsflow.plans.courses import activity, completion, difficulty, progress
-from opsflow.sources.tables import read_table
+from opsflow.sources.tables import read_for_parsing, read_table
 from opsflow.storage import scratch_folder
 
 AS_OF = dt.date(2021, 3, 1)
@@ -14,13 +14,13 @@ ENVIRONMENT = "Production"
 
 def student_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every student, classified as active, deactivated or never active."""
-    students = activity.students(_documents(spark, data_dir))
+    students = activity.students(read_table(spark, data_dir, "store_documents"))
     return activity.with_status(students, AS_OF).drop("deactivated_at")
 
 
 def active_students_by_school(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored head count, run against a view of the export's students."""
-    students = activity.students(_documents(spark, data_dir), activity.SCHOOL)
+    students = activity.students(read_table(spark, data_dir, "store_documents"), activity.SCHOOL)
     students.createOrReplaceGlobalTempView("students")
     try:
         return activity.active_students_report(spark, "global_temp", AS_OF)
@@ -62,7 +62,7 @@ def lesson_difficulty_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "store_documents")
+    return read_for_parsing(spark, data_dir, "store_documents")
 
 
 def _exports(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

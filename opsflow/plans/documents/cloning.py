@@ -173,7 +173,8 @@ def copy_children(documents: DataFrame, profiles: DataFrame) -> DataFrame:
         has_workflow=json_members.has("workflowInstanceId"),
         workflow=json_members.text("workflowInstanceId"),
     ).where("readable")
-    copies = readable.withColumn("rekeyed", rekey(F.col("child_id"), F.col("target_id"))).selectExpr(
+    rekeyed = readable.withColumn("rekeyed", rekey(F.col("child_id"), F.col("target_id")))
+    copies = rekeyed.selectExpr(
         "target_id",
         "subcollection",
         "coalesce(rekeyed, child_id) AS new_id",

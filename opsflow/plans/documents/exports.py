@@ -112,7 +112,8 @@ def export_matching(
 
 def workflow_labels(catalog: DataFrame, ignored: Sequence[str] = HOUSEKEEPING_WORDS) -> DataFrame:
     """The distinct labels of the shared workflows, numbered in the order of their first keys."""
-    workflows = collection(catalog, "globalWorkflows/{key}", label=text("states.main.mobileFlow.label"))
+    label = text("states.main.mobileFlow.label")
+    workflows = collection(catalog, "globalWorkflows/{key}", label=label)
     labelled = drop_patterns(workflows, F.col("key"), ignored).dropna(subset="label")
     labels = labelled.groupBy("label").agg(
         F.count("*").alias("workflows"), F.min("key").alias("first_key")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from opsflow.plans.documents import audit, cloning, exports, removal, state, users
 from opsflow.sources.documents import NAME, collection, find_documents
-from opsflow.sources.tables import read_table
+from opsflow.sources.tables import read_for_parsing, read_table
 from opsflow.storage import scratch_folder
 
 SEARCHED_SUBCOLLECTION, SEARCH_WORD = "actions", "Risk"
@@ -18,7 +18,8 @@ def clone_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clone_child_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy each donor's child documents to its target, and list the copies."""
-    cloned = cloning.clone_profiles(_documents(spark, data_dir), _output(spark), replace_users=False)
+    documents = _documents(spark, data_dir)
+    cloned = cloning.clone_profiles(documents, _output(spark), replace_users=False)
     return cloned.children.select(
         NAME, "source_name", "target_id", "new_id", "workflow_instance_id", "replaced"
     )
@@ -26,7 +27,7 @@ def clone_child_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def employee_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshot of each readable user that lesson documents carry."""
-    everyone = collection(_documents(spark, data_dir), "users/{user_id}")
+    everyone = collection(read_for_parsing(spark, data_dir, "store_documents"), "users/{user_id}")
     return cloning.with_context(everyone, "user_id").select("user_id", "context").dropna()
 
 
@@ -84,12 +85,12 @@ def workflow_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_json_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document is valid JSON, and of which kind."""
-    return audit.json_validity(_documents(spark, data_dir))
+    return audit.json_validity(read_for_parsing(spark, data_dir, "store_documents"))
 
 
 def collection_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members, and their kinds, that the documents of each collection have."""
-    return audit.schema_profile(_documents(spark, data_dir))
+    return audit.schema_profile(read_for_parsing(spark, data_dir, "store_documents"))
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:

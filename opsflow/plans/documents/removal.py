@@ -78,8 +78,7 @@ def delete_listed_users(documents: DataFrame, output: str) -> DataFrame:
     with Store(documents.sparkSession, output).commit() as commit:
         removed = commit.write("removed", listed_users(documents))
         commit_delete(commit, documents, removed)
-    children = _children(documents).join(removed, "user_id", "left_semi")
-    counts = children.groupBy("user_id").agg(F.count("*").alias("children_left"))
+    counts = _children(documents).groupBy("user_id").agg(F.count("*").alias("children_left"))
     return removed.drop(NAME).join(counts, "user_id", "left").fillna({"children_left": 0})
 
 
@@ -89,8 +88,12 @@ def orphans(documents: DataFrame) -> DataFrame:
     without_user = _children(documents).join(users, "user_id", "left_anti")
     orgs = collection(documents, "orgs/{org_id}")
     without_org = owned_documents(documents).join(orgs, "org_id", "left_anti")
-    return without_user.selectExpr(NAME, "'no_user' AS reason", "user_id AS missing_id").union(
-        without_org.selectExpr(NAME, "if(org_id <> '', 'no_org', 'no_org_id')", "nullif(org_id, '')")
+    org_reason = "if(org_id <> '', 'no_org', 'no_org_id') AS reason"
+    return union_by_name(
+        [
+            without_user.selectExpr(NAME, "'no_user' AS reason", "user_id AS missing_id"),
+            without_org.selectExpr(NAME, org_reason, "nullif(org_id, '') AS missing_id"),
+        ]
     )
 
 

@@ -121,11 +121,12 @@ def seed_users(
 
 
 def manager_chains(documents: DataFrame) -> DataFrame:
-    """Each user's topmost existing manager, and whether the chain is complete, broken or a cycle."""
+    """Each user's topmost manager, and whether the chain is complete, broken or a cycle."""
     users = collection(documents, "users/{node}", parent=text("managerId"))
     users = materialize(users.selectExpr("node", "nullif(parent, '') AS parent"), "users")
     tops = users.selectExpr("node AS root", "parent AS lost_manager").dropna()
-    return climb(users).join(tops, "root", "left").selectExpr(
+    chains = climb(users).join(tops, "root", "left")
+    return chains.selectExpr(
         "node AS user_id",
         """CASE WHEN root IS NULL THEN 'cycle' WHEN lost_manager IS NULL THEN 'complete'
                 ELSE 'broken' END AS chain_status""",

@@ -19,7 +19,8 @@ _DATABASE_INSTANCES = f"""(
 COMPUTE_INVENTORY_REPORT = f"""
 SELECT profile_name, region_name,
        row_number() OVER (PARTITION BY profile_name, region_name ORDER BY
-           launch_time DESC NULLS LAST, instance_id NULLS LAST, response_id, place) AS list_position,
+           launch_time DESC NULLS LAST, instance_id NULLS LAST, response_id, place
+       ) AS list_position,
        instance_id, instance_type, key_name, launch_time, state_name, public_ip, private_ip, tags
 FROM {COMPUTE_INSTANCES} WHERE state_name IN ('running', 'stopped')
 """

@@ -103,7 +103,8 @@ def with_progress(rows: DataFrame) -> DataFrame:
     """
     accepted = rows.where(F.isnull("reject_reason"))
     mean = rounded_mean(F.when(~_is_own_row(), F.col("percent_done")), 0).cast("int")
-    epics = accepted.groupBy("project").agg(mean.alias("mean"), F.bool_or(_is_own_row()).alias("own"))
+    has_own_row = F.bool_or(_is_own_row())
+    epics = accepted.groupBy("project").agg(mean.alias("mean"), has_own_row.alias("own"))
     progress = materialize(
         epics.selectExpr(
             "project",

@@ -1,6 +1,6 @@
 """Changes to the client registry. Each job commits the next `registry` table of a store."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opsflow.functions.one_time_codes import secret_or_new
@@ -71,12 +71,12 @@ def replay(registry: DataFrame, log: DataFrame, output: str) -> DataFrame:
     creates = events.where("creates").join(last_events, "client_name")
     effective = creates.where(F.isnull("deleted") | (moment > F.col("deleted")))
     winners = first_per_key(effective, ["client_name"], REQUEST_ORDER)
-    newcomers = winners.join(survivors.select("client_name"), "client_name", "left_anti").withColumn(
-        "last_used_at", F.when(F.col("used") > moment, F.col("used.requested_at"))
-    )
+    newcomers = winners.join(survivors.select("client_name"), "client_name", "left_anti")
+    used_since = F.when(F.col("used") > moment, F.col("used.requested_at"))
+    added = _new_clients(newcomers, registry, last_used_at=used_since)
     kept = survivors.withColumn("last_used_at", F.greatest("last_used_at", "used.requested_at"))
-    kept = kept.select(*REGISTRY_COLUMNS)
-    return _store(kept.unionByName(_new_clients(newcomers, registry), True), output)
+    clients = kept.select(*REGISTRY_COLUMNS).unionByName(added, allowMissingColumns=True)
+    return _store(clients, output)
 
 
 def newest_first(registry: DataFrame) -> DataFrame:
@@ -111,7 +111,8 @@ def _registry_events(log: DataFrame) -> DataFrame:
     """The requests that can affect the registry, under the name that they affect."""
     requests = requests_to(log, "create", "import_qr", "delete", "new_code")
     is_create, is_import = F.col("endpoint") == "create", F.col("endpoint") == "import_qr"
-    secret = F.when(is_create, F.col("given_secret")).when(is_import, imported_secret()["totp_secret"])
+    scanned_secret = imported_secret()["totp_secret"]
+    secret = F.when(is_create, F.col("given_secret")).when(is_import, scanned_secret)
     named = requests.where(first_failed_rule(name_violations()).isNull()).withColumns(
         {"creates": is_create | is_import, "totp_secret": secret}
     )
@@ -125,7 +126,9 @@ def _registry_events(log: DataFrame) -> DataFrame:
     )
 
 
-def _new_clients(requests: DataFrame, registry: DataFrame) -> DataFrame:
+def _new_clients(
+    requests: DataFrame, registry: DataFrame, last_used_at: Column | None = None
+) -> DataFrame:
     """Registry rows for granted requests, with ids that continue those of the registry."""
     greatest_id = F.coalesce(registry.agg(F.max("client_id")).scalar(), F.lit(0))
     return number_rows(requests, REQUEST_ORDER, "position").select(
@@ -134,7 +137,7 @@ def _new_clients(requests: DataFrame, registry: DataFrame) -> DataFrame:
         secret_or_new(F.col("totp_secret")).alias("totp_secret"),
         F.col("requested_at").alias("created_at"),
         F.col("request_id").alias("created_by"),
-        *(["last_used_at"] if "last_used_at" in requests.columns else []),
+        F.lit(last_used_at).cast("timestamp").alias("last_used_at"),
     )
 
 

@@ -12,7 +12,8 @@ WITH checked AS (
            if(failed_rules = [], trim(client_name, ' '), NULL) AS stored_name
     FROM {_REQUESTS} WHERE endpoint = 'create'
 ), ranked AS (
-    SELECT *, row_number() OVER (PARTITION BY stored_name ORDER BY requested_at, request_id) AS turn,
+    SELECT *,
+           row_number() OVER (PARTITION BY stored_name ORDER BY requested_at, request_id) AS turn,
            stored_name IN (SELECT client_name FROM otp_registry) AS taken
     FROM checked)
 SELECT request_id,

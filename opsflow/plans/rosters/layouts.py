@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opsflow.functions.text import split_person_name
+from opsflow.operators.columns import with_computed_once
 from opsflow.operators.filters import first_failed_rule
 from opsflow.plans.rosters.sheets import MASTER_COLUMNS, cell
 
@@ -57,7 +58,8 @@ def _from_email(
 LAYOUTS = {
     "layout_a": Layout(("Name", "Loc", "Job Title", "Email", "Org Level 1"), _from_full_name),
     "layout_b": Layout(
-        ("Email ID", "First Name", "Last Name", "Job Title", "Group", "Supervisor Name"), _from_email
+        ("Email ID", "First Name", "Last Name", "Job Title", "Group", "Supervisor Name"),
+        _from_email,
     ),
 }
 
@@ -85,15 +87,19 @@ def conform(rows: DataFrame, layouts: Mapping[str, Layout] = LAYOUTS) -> DataFra
         names = (*ROSTER_COLUMNS, "reject_reason")
         return F.struct(*(given.get(name, missing).alias(name) for name in names))
 
-    by_layout = (F.when(F.col("layout") == name, roster_row(how)) for name, how in layouts.items())
     usable = rows.where((F.col("row_no") > 1) & (_status(layouts) == OK))
-    return usable.select("sheet_id", "row_no", "org_name", F.inline(F.array(F.coalesce(*by_layout))))
+    conformed = with_computed_once(usable, "roster", _by_layout(layouts, roster_row))
+    return conformed.select("sheet_id", "row_no", "org_name", "roster.*")
+
+
+def _by_layout(layouts: Mapping[str, Layout], value_of: Callable[[Layout], Column]) -> Column:
+    """The value for each row's own layout; null for an unknown one."""
+    choices = (F.when(F.col("layout") == name, value_of(layouts[name])) for name in layouts)
+    return F.coalesce(*choices)
 
 
 def _status(layouts: Mapping[str, Layout]) -> Column:
-    needed = F.coalesce(
-        *(F.when(F.col("layout") == name, F.lit(list(how.headings))) for name, how in layouts.items())
-    )
+    needed = _by_layout(layouts, lambda layout: F.lit(list(layout.headings)))
     faults = {
         "unknown_layout": needed.isNull(),
         "unreadable": F.col("sheet_status") == "unreadable",

@@ -9,20 +9,23 @@ from opsflow.functions import crypto
 from opsflow.sinks.store import Store
 
 
-def store_encrypted(rows: DataFrame, columns: Sequence[str], hex_key: str, output: str) -> DataFrame:
+def store_encrypted(
+    rows: DataFrame, columns: Sequence[str], hex_key: str, output: str, mode: str = crypto.CBC
+) -> DataFrame:
     """Store a table with `<column>_sealed` in place of each named column; returns it as stored."""
     key = crypto.key_column(rows.sparkSession, hex_key)
-    sealed = {f"{name}_sealed": crypto.seal(F.col(name).cast("string"), key) for name in columns}
+    for name in columns:
+        rows = rows.withColumn(f"{name}_sealed", crypto.seal(F.col(name).cast("string"), key, mode))
     with Store(rows.sparkSession, output).commit() as commit:
-        return commit.write("encrypted", rows.withColumns(sealed).drop(*columns))
+        return commit.write("encrypted", rows.drop(*columns))
 
 
-def with_decrypted(rows: DataFrame, columns: Sequence[str], hex_key: str) -> DataFrame:
+def with_decrypted(
+    rows: DataFrame, columns: Sequence[str], hex_key: str, mode: str = crypto.CBC
+) -> DataFrame:
     """Add `<column>_restored` for each sealed column; null where it cannot be decrypted."""
     key = crypto.key_column(rows.sparkSession, hex_key)
-    return rows.withColumns(
-        {
-            f"{name}_restored": crypto.unseal(F.col(f"{name}_sealed"), key).cast("string")
-            for name in columns
-        }
-    )
+    for name in columns:
+        restored = crypto.unseal(F.col(f"{name}_sealed"), key, mode)
+        rows = rows.withColumn(f"{name}_restored", restored.cast("string"))
+    return rows

@@ -34,7 +34,8 @@ def rotate_key(documents: DataFrame, output: str, old_key: str, new_key: str) ->
     """
     key = crypto.key_column(documents.sparkSession, new_key)
     pins = decrypt_pins(documents, old_key)
-    resealed = with_computed_once(pins.where("status = 'ok'"), "new", crypto.seal(F.col("pin"), key))
+    readable = pins.where("status = 'ok'")
+    resealed = with_computed_once(readable, "new", crypto.seal(F.col("pin"), key))
     encoded = resealed.withColumns(
         {
             "new_pin": crypto.to_base64(F.col("new")),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from opsflow.functions import crypto
 from opsflow.plans.security import columns, files, pins
-from opsflow.sources.tables import read_table
+from opsflow.sources.tables import read_for_parsing, read_table
 from opsflow.storage import scratch_folder
 
 SAMPLE_KEY = "0123456789abcdef" * 4
@@ -34,7 +34,7 @@ def encrypt_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encrypt_patient_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the messages with their identifying columns encrypted, and decrypt those again."""
-    messages, key = read_table(spark, data_dir, "adt_messages"), current_key(spark)
+    messages, key = read_for_parsing(spark, data_dir, "adt_messages"), current_key(spark)
     output = scratch_folder(spark, "encrypted")
     stored = columns.store_encrypted(messages, IDENTIFYING_COLUMNS, key, output)
     return columns.with_decrypted(stored, IDENTIFYING_COLUMNS, key).selectExpr(
@@ -55,6 +55,6 @@ def decrypt_pins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rotate_pin_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Re-encrypt all stored PINs under the new key."""
-    documents, output = read_table(spark, data_dir, "store_documents"), scratch_folder(spark, "pins")
+    documents = read_table(spark, data_dir, "store_documents")
     new_key = spark.conf.get("spark.opsflow.secret.newKey", SAMPLE_NEW_KEY)
-    return pins.rotate_key(documents, output, current_key(spark), new_key)
+    return pins.rotate_key(documents, scratch_folder(spark, "pins"), current_key(spark), new_key)

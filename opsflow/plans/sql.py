@@ -5,7 +5,8 @@ ROOT = "db/main/documents/"
 
 def strict_date(text: str) -> str:
     """A valid `yyyy-MM-dd` as a date, else null."""
-    return rf"CASE WHEN regexp_full_match({text}, '\d{{4}}-\d\d-\d\d') THEN try_cast({text} AS DATE) END"
+    return rf"""CASE WHEN regexp_full_match({text}, '\d{{4}}-\d\d-\d\d')
+                     THEN try_cast({text} AS DATE) END"""
 
 
 def json_text(path: str, document: str = "body") -> str:
@@ -31,8 +32,9 @@ def json_object(text: str) -> str:
 
 
 def documents_at(path_pattern: str, table: str = "store_documents") -> str:
-    """The documents whose path fits a pattern in which `*` is one piece, with `piece` and `body`."""
+    """The documents at a path in which `*` is any one piece, with `piece` and `body`."""
     return f"""(
-        SELECT *, string_split(document_name, '/')[4:] AS piece, {json_object("document_data")} AS body
+        SELECT *, string_split(document_name, '/')[4:] AS piece,
+               {json_object("document_data")} AS body
         FROM {table}
         WHERE regexp_full_match(document_name, '{ROOT}{path_pattern.replace("*", "[^/]+")}'))"""

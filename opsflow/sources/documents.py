@@ -31,8 +31,7 @@ def collection(documents: DataFrame, pattern: str, **members: json_members.Membe
         placeholder = _PLACEHOLDER.fullmatch(piece)
         if placeholder:
             captured[placeholder[1]] = F.expr(f"get(split({NAME}, '/'), {depth + place})")
-        choices = placeholder[2] if placeholder else piece
-        shapes.append(f"(?:{'|'.join(map(re.escape, choices.split('|')))})" if choices else "[^/]++")
+        shapes.append(_piece_shape(placeholder[2] if placeholder else piece))
     # The prefix reaches the Parquet reader, which skips the row groups of other collections.
     prefix = ROOT + pattern.partition("{")[0]
     name = F.col(NAME)
@@ -68,3 +67,7 @@ def as_documents(rows: DataFrame, name: Column, data: Column) -> DataFrame:
     """Add the three document columns to rows that describe documents to be written."""
     values = (name, F.substring_index(name, "/", -1), data)
     return rows.withColumns(dict(zip(DOCUMENT_COLUMNS, values)))
+
+
+def _piece_shape(choices: str | None) -> str:
+    return f"(?:{'|'.join(map(re.escape, choices.split('|')))})" if choices else "[^/]++"

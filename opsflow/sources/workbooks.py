@@ -66,7 +66,9 @@ def read_sheet(workbook: bytes | None, sheet_name: str) -> tuple[str, dict[int,
             sheet_part, strings_part = _find_parts(archive, sheet_name)
             if sheet_part is None:
                 return "no_sheet", {}
-            shared = [_rich_text(item) for item in _elements(archive, strings_part, "si")]
+            shared = []
+            if strings_part in archive.namelist():
+                shared = [_rich_text(item) for item in _elements(archive, strings_part, "si")]
             return "ok", dict(_rows(_elements(archive, sheet_part, "row"), shared))
     except _DAMAGE:
         return "unreadable", {}
@@ -79,8 +81,8 @@ def _beside_their_files(files: pa.RecordBatch, rows: list[tuple]) -> pa.RecordBa
     return pa.RecordBatch.from_arrays([*repeated, *columns], [*files.column_names, *_SHEET_TYPES])
 
 
-def _find_parts(archive: zipfile.ZipFile, sheet_name: str) -> tuple[str | None, str | None]:
-    parts, strings_part = {}, None
+def _find_parts(archive: zipfile.ZipFile, sheet_name: str) -> tuple[str | None, str]:
+    parts, strings_part = {}, "xl/sharedStrings.xml"
     for link in _elements(archive, "xl/_rels/workbook.xml.rels", "Relationship"):
         part = posixpath.normpath(posixpath.join("xl", link.attrib["Target"])).lstrip("/")
         parts[link.attrib["Id"]] = part
@@ -90,14 +92,10 @@ def _find_parts(archive: zipfile.ZipFile, sheet_name: str) -> tuple[str | None,
         if sheet.get("name") == sheet_name:
             attributes = {_local_name(name): value for name, value in sheet.items()}
             return parts[attributes["id"]], strings_part
-    return None, None
+    return None, strings_part
 
 
-def _elements(
-    archive: zipfile.ZipFile, part: str | None, name: str
-) -> Iterator[ElementTree.Element]:
-    if part is None:
-        return
+def _elements(archive: zipfile.ZipFile, part: str, name: str) -> Iterator[ElementTree.Element]:
     with archive.open(part) as xml:
         for _, element in ElementTree.iterparse(xml):
             if element.tag.endswith(name) and _local_name(element.tag) == name:

@@ -4,7 +4,7 @@ import atexit
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager, suppress
+from contextlib import closing, contextmanager, suppress
 from contextvars import ContextVar
 
 from py4j.protocol import Py4JError
@@ -30,6 +30,17 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def row_group_count(spark: SparkSession, path: str) -> int | None:
+    """How many tasks can share the Parquet file at `path`; None if it is a folder."""
+    file_system, location = _locate(spark, path)
+    if not file_system.getFileStatus(location).isFile():
+        return None
+    parquet = spark._jvm.org.apache.parquet.hadoop
+    file = parquet.util.HadoopInputFile.fromPath(location, file_system.getConf())
+    with closing(parquet.ParquetFileReader.open(file)) as reader:
+        return reader.getRowGroups().size()
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if it exists."""
     file_system, location = _locate(spark, path)

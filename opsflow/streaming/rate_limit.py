@@ -22,7 +22,7 @@ _DECISIONS = f"{_REQUEST_SCHEMA}, decision string"
 class RateLimiter(StreamJob):
     """Decides requests in the order in which they were made, though they arrive as logged.
 
-    The stream must be in `logged_at` order. A request waits until the log has moved `MAX_DELAY`
+    The stream is read in `logged_at` order. A request waits until the log has moved `MAX_DELAY`
     past it, since no earlier one can come after that. One that took longer to be logged is 'late'
     and affects no other.
 
@@ -41,9 +41,12 @@ class RateLimiter(StreamJob):
         return with_limits(stream).select(*_REQUEST, "logged_at")
 
     def apply(self, batch: DataFrame, commit: Commit) -> None:
-        known = self.store.read_latest("waiting", _WAITING).unionByName(batch)
-        known = materialize(known.distinct(), "requests")
-        log_time = F.timestamp_micros(F.lit(known.agg(F.max(F.unix_micros("logged_at"))).first()[0]))
+        waiting = self.store.read_latest("waiting", _WAITING)
+        # The log's time never runs backwards: a row that comes out of order is logged now.
+        arrived = batch.withColumn("logged_at", F.greatest("logged_at", _log_time(waiting)))
+        once = waiting.union(arrived).groupBy(*_REQUEST).agg(F.min("logged_at").alias("logged_at"))
+        known = materialize(once, "requests")
+        log_time = _log_time(known)
         settled_before = log_time - MAX_DELAY
         # Rows of the newest log time wait too, as their copies may come in the next batch.
         is_due = (F.col("requested_at") < settled_before) & (F.col("logged_at") < log_time)
@@ -78,5 +81,10 @@ class RateLimiter(StreamJob):
         return on_time.union(due.where(_is_late()).selectExpr(*_REQUEST, "'late'"))
 
 
+def _log_time(requests: DataFrame) -> Column:
+    (newest,) = requests.agg(F.max(F.unix_micros("logged_at"))).first()
+    return F.timestamp_micros(F.lit(newest))
+
+
 def _is_late() -> Column:
     return F.col("logged_at") > F.col("requested_at") + MAX_DELAY

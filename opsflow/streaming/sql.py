@@ -1,6 +1,13 @@
 """What the streams hold once they have caught up, stated in DuckDB SQL."""
 
-from opsflow.plans.clinical.sql import HAS_PATIENT, LANDED_AT, NEWEST_FIRST, SEGMENTS, clock_time, hl7
+from opsflow.plans.clinical.sql import (
+    HAS_PATIENT,
+    LANDED_AT,
+    NEWEST_FIRST,
+    SEGMENTS,
+    clock_time,
+    hl7,
+)
 from opsflow.plans.costs.sql import COST_LATEST_PER_DAY
 
 _MISNAMED = ", ".join(

@@ -1,6 +1,7 @@
 """Plain, one-row-at-a-time versions of jobs that several test modules check against."""
 
 from collections import defaultdict
+from operator import itemgetter
 
 
 def rate_limit(requests: list[tuple], window) -> dict:
@@ -16,9 +17,5 @@ def rate_limit(requests: list[tuple], window) -> dict:
 
 def limited_requests(log: list[dict]) -> list[tuple]:
     """The distinct requests of a log, as `rate_limit` takes them."""
-    return list(
-        {
-            (r["client_ip"], r["requested_at"], r["request_id"], {"token": 10}.get(r["endpoint"], 100))
-            for r in log
-        }
-    )
+    identity = itemgetter("client_ip", "requested_at", "request_id")
+    return list({(*identity(row), 10 if row["endpoint"] == "token" else 100) for row in log})

@@ -12,7 +12,7 @@ from tests.support import rows_of, table
 SCALARS = r"""0 -0 7 -12 1.50 5.0 1e3 1E+400 99999999999999999999 9223372036854775807 NaN Infinity
               -Infinity true false null "" "7" "-3" "5:" ":5" "?" "{}" "[1]" "true" "a\"b" "\\"
               "\u007b" "é\n" "😀" "1.5" "end" """.split()
-JUNK = ['"', "'", ",", ":", "]", "}", "{", "1", "-", ".", "e", "N", "\\", "\t", " ", ',{"end":""}]}']
+JUNK = [*"\"',:]}{1-.eN\\\t ", ',{"end":""}]}']
 KINDS = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}
 
 
@@ -50,7 +50,9 @@ def member(value: object, path: str) -> object:
 
 
 def as_text(value: object) -> str | None:
-    return json.dumps(value) if isinstance(value, bool) else value if isinstance(value, str) else None
+    if isinstance(value, bool):
+        return json.dumps(value)
+    return value if isinstance(value, str) else None
 
 
 def as_integer(value: object) -> int | None:

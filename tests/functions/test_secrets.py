@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from opsflow.functions import crypto, one_time_codes
-from tests.support import evaluate
+from tests.support import evaluate, plan_of
 
 # NIST SP 800-38A, F.2.5 (CBC-AES256): key, IV and first block.
 NIST_KEY = "603deb1015ca71be2b73aef0857d77811f352c073b6108d72d9810a30914dff4"
@@ -50,12 +50,17 @@ def test_equal_values_are_sealed_under_different_ivs(spark):
     assert len({value[:16] for value in sealed}) == 3
 
 
-def test_the_key_is_not_in_the_plan(spark, capsys):
+def test_gcm_detects_a_wrong_key(spark):
+    key, wrong_key = crypto.key_column(spark, NIST_KEY), crypto.key_column(spark, "ab" * 32)
+    sealed = crypto.seal(F.col("id").cast("string"), key, crypto.GCM)
+    opened = (F.count(crypto.unseal(sealed, tried, crypto.GCM)) for tried in (key, wrong_key))
+    assert tuple(spark.range(2000).agg(*opened).first()) == (2000, 0)
+
+
+def test_the_key_is_not_in_the_plan(spark):
     sealed = spark.range(1).select(crypto.seal(F.lit("x"), crypto.key_column(spark, NIST_KEY)))
     sealed.collect()
-    sealed.explain(extended=True)
-    sealed.explain(mode="formatted")
-    assert NIST_KEY not in capsys.readouterr().out.lower()
+    assert NIST_KEY not in (plan_of(sealed, "extended") + plan_of(sealed, "formatted")).lower()
 
 
 @pytest.mark.parametrize("key", ["", "ab" * 16, "g" * 64, "ab" * 32 + "\n"])
@@ -65,8 +70,8 @@ def test_malformed_keys_are_refused(spark, key):
 
 
 def test_base64_is_standard_and_on_one_line(spark):
-    decoded = evaluate(spark, crypto.from_base64, ["QQ==", "QQ", "QQ=\n", "Q===", "_-8=", "QQ==QQ=="])
-    assert decoded == [b"A", None, None, None, None, None]
+    texts = ["QQ==", "QQ", "QQ=\n", "Q===", "_-8=", "QQ==QQ=="]
+    assert evaluate(spark, crypto.from_base64, texts) == [b"A", None, None, None, None, None]
     long_value = bytes(range(200))
     encoded = evaluate(spark, crypto.to_base64, [long_value], "binary")
     assert encoded == [base64.b64encode(long_value).decode()]

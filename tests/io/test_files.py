@@ -82,7 +82,8 @@ def test_an_outbox_carries_on_after_failures_and_resends_only_those(spark, outpu
     Outbox(spark, output).fill(messages)
     Outbox(spark, output).deliver(unreliable)
     restarted = Outbox(spark, output)
-    assert rows_of(restarted.status()) == [(1, 1, None, False), (2, 1, 400, False), (3, 1, 302, True)]
+    first_run = [(1, 1, None, False), (2, 1, 400, False), (3, 1, 302, True)]
+    assert rows_of(restarted.status()) == first_run
     restarted.deliver(lambda *_: 200)
     assert rows_of(restarted.status()) == [(1, 2, 200, True), (2, 2, 200, True), (3, 1, 302, True)]
     with pytest.raises(FileExistsError):

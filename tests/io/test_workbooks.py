@@ -7,7 +7,8 @@ from tests.support import rows_of, table
 
 HANDWRITTEN_PARTS = {
     "xl/workbook.xml": """<workbook xmlns="urn:main" xmlns:r="urn:links"><sheets>
-        <sheet name="Notes" r:id="first"/><sheet name="Sheet1" r:id="second"/></sheets></workbook>""",
+        <sheet name="Notes" r:id="first"/><sheet name="Sheet1" r:id="second"/>
+        </sheets></workbook>""",
     "xl/_rels/workbook.xml.rels": """<Relationships>
         <Relationship Id="first" Type="x/worksheet" Target="worksheets/sheet1.xml"/>
         <Relationship Id="second" Type="x/worksheet" Target="/xl/worksheets/other.xml"/>

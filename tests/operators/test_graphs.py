@@ -1,6 +1,8 @@
 import random
 from collections import Counter, defaultdict
 
+import pytest
+
 from opsflow.operators import graphs
 from tests.support import rows_of, table
 
@@ -51,12 +53,14 @@ def test_a_graph_without_edges_has_no_components(spark):
     assert rows_of(graphs.connected_components(table(spark, "source int, target int", []))) == []
 
 
-def test_reachable_nodes_have_their_shortest_distance(spark):
-    edges = [(node, (node + 1) % 19) for node in range(19)] + [(2, 9), (2, 9), (5, 5), (30, 31)]
-    origins = [0, 3, 31]
+@pytest.mark.parametrize(("ring", "max_shortcuts"), [(300, None), (19, 0)])
+def test_reachable_nodes_have_their_shortest_distance(spark, ring, max_shortcuts):
+    edges = [(node, (node + 1) % ring) for node in range(ring)] + [(2, 9), (2, 9), (5, 5), (-1, -2)]
+    origins = [0, 3, -2]
     found = graphs.reachable(
         table(spark, "origin int", [(origin,) for origin in origins]),
         table(spark, "source int, target int", edges),
+        max_shortcuts,
     )
-    expected = [(origin, *reach) for origin in origins for reach in distances(origin, edges).items()]
+    expected = [(start, *reach) for start in origins for reach in distances(start, edges).items()]
     assert rows_of(found) == sorted(expected)

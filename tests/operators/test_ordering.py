@@ -38,4 +38,5 @@ def test_numbering_within_groups_equals_a_plain_window(skewed):
 def test_the_last_seen_value_is_carried_over_slices_without_one(skewed):
     earlier = Window.partitionBy("key").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
     plain = skewed.withColumn("seen", F.last("mark", ignorenulls=True).over(earlier))
-    assert rows_of(ordering.with_last_seen(skewed, ["key"], ["id"], "mark", "seen")) == rows_of(plain)
+    sliced = ordering.with_last_seen(skewed, ["key"], ["id"], "mark", "seen")
+    assert rows_of(sliced) == rows_of(plain)

@@ -13,7 +13,8 @@ START = utc("2024-01-01")
 
 def decide(spark, requests: list[tuple]) -> dict:
     decided = apply_rate_limit(table(spark, SCHEMA, requests), window_seconds=60)
-    return {row[0]: row[1:] for row in rows_of(decided, "request_id", "recent_admitted", "admitted")}
+    rows = rows_of(decided, "request_id", "recent_admitted", "admitted")
+    return {request_id: (recent, admitted) for request_id, recent, admitted in rows}
 
 
 def test_rejected_requests_do_not_count_and_the_window_is_half_open(spark):

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from opsflow.operators import columns, filters, keyed
-from tests.support import evaluate, rows_of, settings, table
+from tests.support import evaluate, plan_of, rows_of, settings, table
 
 
 def test_renaming_columns(spark):
@@ -53,8 +53,9 @@ def test_keyed_changes(spark):
     assert rows_of(marked) == [("a", 1, False), ("b", 1, True)]
 
 
-def test_a_hot_key_is_split_when_looked_up_in_an_aggregate(spark, capsys):
-    rows = spark.range(0, 60_000, 1, 12).selectExpr("if(id % 2 = 0, 0, id) AS key", "md5(string(id))")
+def test_a_hot_key_is_split_when_looked_up_in_an_aggregate(spark):
+    numbers = spark.range(0, 60_000, 1, 12)
+    rows = numbers.selectExpr("if(id % 2 = 0, 0, id) AS key", "md5(string(id))")
     tiny_partitions = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
@@ -63,5 +64,4 @@ def test_a_hot_key_is_split_when_looked_up_in_an_aggregate(spark, capsys):
     with settings(spark, tiny_partitions):
         joined = keyed.lookup(rows, rows.groupBy("key").count(), "key")
         assert len(joined.collect()) == 60_000
-        joined.explain()
-    assert "skew=true" in capsys.readouterr().out
+    assert "skew=true" in plan_of(joined)

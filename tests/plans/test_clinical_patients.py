@@ -64,7 +64,8 @@ def test_address_periods_run_on_across_weeks(spark):
             city = rng.choice("XYZ") if rng.random() < moves_often else city
             timeline.append((city, time))
             for stated in ("OUTVOTED", city, ""):
-                rows.append(message(patientid=patient, updatedat=str(time), pid=pid("", f"^^{stated}")))
+                details = pid(address=f"^^{stated}")
+                rows.append(message(patientid=patient, updatedat=str(time), pid=details))
         runs = [next(run) for _, run in itertools.groupby(timeline, key=lambda entry: entry[0])]
         ends = [start for _, start in runs[1:]] + [None]
         expected += [(patient, n, *run, end) for n, (run, end) in enumerate(zip(runs, ends), 1)]
@@ -110,7 +111,8 @@ def test_the_census_counts_an_admission_at_midnight_but_not_a_discharge(spark):
 
 
 def test_identifiers_chain_patients_but_placeholders_do_not(spark):
-    held = {"a": "1^^^X", "b": "1^^^X~2^^^Y", "c": "2^^^Y~999999999^^^Z", "d": "1^^^Y~999999999^^^Z"}
+    unknown = "999999999^^^Z"
+    held = {"a": "1^^^X", "b": "1^^^X~2^^^Y", "c": f"2^^^Y~{unknown}", "d": f"1^^^Y~{unknown}"}
     rows = [message(patientid=patient, pid=pid(ids=ids)) for patient, ids in held.items()]
     clusters = identity.identity_clusters(messages_of(spark, rows))
     found = rows_of(clusters, "patientid", "cluster_patientid", "cluster_size")
@@ -155,7 +157,7 @@ def test_long_stay_predictions_are_no_worse_than_the_rate_per_service(spark):
         service_of[tenant, visit] = service
         for group in {service, None} if is_past else ():
             outcomes[group].append(long)
-    scored = [row for row in rows_of(queries.long_stay_model(spark, data_dir)) if row[2] is not None]
+    scored = rows_of(queries.long_stay_model(spark, data_dir).dropna(subset="long_stay"))
     rates = [fmean(outcomes[service_of[row[:2]]] or outcomes[None]) for row in scored]
     baseline = fmean((rate - row[2]) ** 2 for rate, row in zip(rates, scored))
     assert len(scored) > 200
@@ -165,7 +167,8 @@ def test_long_stay_predictions_are_no_worse_than_the_rate_per_service(spark):
 @pytest.mark.parametrize("history", [[], [stay("old", "202301010000", "202301020000")]])
 def test_long_stay_predictions_with_little_or_no_history(spark, output, history):
     stays = visits.inpatient_stays(messages_of(spark, [*history, stay("new", "202310020000")]))
-    ((_, visit, long, probability),) = rows_of(long_stay.predict_long_stays(stays, "2023-10-01", output))
+    predicted = long_stay.predict_long_stays(stays, "2023-10-01", output)
+    ((_, visit, long, probability),) = rows_of(predicted)
     assert (visit, long) == ("new", None)
     assert probability == 0.5 if not history else 0 <= probability < 0.5
 
@@ -185,7 +188,10 @@ def test_distinct_patient_estimates_are_close(spark, data_dir):
 
 def test_repeating_and_reordering_rows_leaves_a_large_estimate_alone(spark):
     many = spark.range(0, 100_000, 1, 1).selectExpr(
-        "'f' AS feed", "timestamp_seconds(0) AS landed_at", "'t' AS tenantid", "string(id) AS patientid",
+        "'f' AS feed",
+        "timestamp_seconds(0) AS landed_at",
+        "'t' AS tenantid",
+        "string(id) AS patientid",
         "'' AS updatedat",
     )
     once = rows_of(monitoring.distinct_patients(many), "patients_estimate")
@@ -196,11 +202,13 @@ def test_repeating_and_reordering_rows_leaves_a_large_estimate_alone(spark):
 
 def test_lag_quantiles_stand_close_to_their_rank(spark, data_dir):
     lag = f"floor(epoch({sql.LANDED_AT} - {sql.clock_time('createdat')}))"
-    per_feed = f"SELECT feed, list(lag ORDER BY lag) FROM (SELECT feed, {lag} AS lag FROM adt_messages)"
-    exact = dict(rows_of(run_sql(f"{per_feed} WHERE lag IS NOT NULL GROUP BY feed", data_dir)))
+    per_feed = f"""SELECT feed, list_sort(list({lag})) FROM adt_messages
+                   WHERE {lag} IS NOT NULL GROUP BY feed"""
+    exact = dict(rows_of(run_sql(per_feed, data_dir)))
     for feed, count, *quantiles, worst in rows_of(queries.feed_lag_quantiles(spark, data_dir)):
         lags = exact.pop(feed)
         assert (count, worst) == (len(lags), lags[-1])
         for share, found in zip((0.5, 0.9, 0.99), quantiles):
-            assert found in lags[math.floor((share - 0.002) * count) - 1 : math.ceil((share + 0.002) * count)]
+            first, last = math.floor((share - 0.002) * count), math.ceil((share + 0.002) * count)
+            assert found in lags[first - 1 : last]
     assert not exact

@@ -18,7 +18,8 @@ def test_a_contact_keeps_its_types_nulls_and_empty_values(spark, output):
         (4, "", None, None, None, None),
     ]
     result = sync.sync_contacts(table(spark, EXPORT, rows), output, key="mail")
-    assert rows_of(result.rejected, "record_id", "reject_reason") == [(2, "no_email"), (3, "bad_end_date")]
+    rejected = rows_of(result.rejected, "record_id", "reject_reason")
+    assert rejected == [(2, "no_email"), (3, "bad_end_date")]
     ((payload,),) = rows_of(result.outbox.messages(), "payload")
     first, second = json.loads(payload)
     assert first == {
@@ -36,7 +37,8 @@ def test_a_contact_keeps_its_types_nulls_and_empty_values(spark, output):
 @pytest.mark.usefixtures("many_partitions")
 @pytest.mark.parametrize("sizes", [[], [999], [900, 100], [900, 900, 1]])
 def test_batches_are_bounded_and_in_export_order(spark, output, sizes):
-    export = spark.range(sum(sizes)).selectExpr("-7 * id AS record_id", "string(id) AS mail", "1 AS n")
+    numbers = spark.range(sum(sizes))
+    export = numbers.selectExpr("-7 * id AS record_id", "string(id) AS mail", "1 AS n")
     outbox = sync.sync_contacts(export, output, key="mail").outbox
     batches = [json.loads(text) for _, text in rows_of(outbox.messages(), "message_no", "payload")]
     assert list(map(len, batches)) == sizes

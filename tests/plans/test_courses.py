@@ -49,9 +49,10 @@ def test_student_status(spark):
 
 def test_housekeeping_is_no_lesson_and_reports_count_only_when_finished(spark):
     keys = ("laptop", "demo1", "a_demo", "reports1", "unregistered1")
-    export = {f"users/s/{kind}/{key}": lesson("A", key) for kind in ("history", "actions") for key in keys}
-    found = rows_of(activity.lessons(documents(spark, export)), "lesson_key", "activity_kind", "course")
-    assert found == [
+    kinds = ("history", "actions")
+    export = {f"users/s/{kind}/{key}": lesson("A", key) for kind in kinds for key in keys}
+    found = activity.lessons(documents(spark, export))
+    assert rows_of(found, "lesson_key", "activity_kind", "course") == [
         ("a_demo", "actions", "A"),
         ("a_demo", "history", "A"),
         ("reports1", "history", "A"),
@@ -89,7 +90,8 @@ def test_the_current_course_is_the_one_that_the_fewest_completed(spark, catalog)
 
 
 def test_the_digest_is_one_json_message_that_only_status_200_delivers(spark, output):
-    columns = "school_name string, course string, next_course string, courses_left int, num_days_left int"
+    columns = """school_name string, course string, next_course string, courses_left int,
+                 num_days_left int"""
     report = table(spark, columns, [('St. "Mary"', "C", None, 1, 2)])
     outbox = progress.post_digest(progress.digest_blocks(report, "Trial"), output, lambda *_: 202)
     ((payload,),) = rows_of(outbox.messages(), "payload")
@@ -117,6 +119,7 @@ def test_lesson_effects_minimise_the_penalised_error(spark, max_direct):
 
     rows = [(str(who), str(what), score) for who, what, score in attempts]
     ignored = [("0", "0", Decimal("1.5")), ("0", "unscored", None)]
-    history = table(spark, "student_id string, lesson_key string, score decimal(22,2)", rows + ignored)
+    columns = "student_id string, lesson_key string, score decimal(22,2)"
+    history = table(spark, columns, rows + ignored)
     found = rows_of(difficulty.lesson_difficulty(history, max_direct=max_direct))
     assert [row[2] for row in found] == pytest.approx(scores.mean() + effects[students:], abs=1e-9)

@@ -109,7 +109,8 @@ def test_seeded_employees_report_to_their_orgs_new_manager(spark, tmp_path, outp
         assert (manager.role, manager.manager_id, manager.manager) == ("manager", "", "")
         assert re.fullmatch("[A-Za-z0-9]{20}", manager.user_id)
         assert re.fullmatch("QA_F_[A-Za-z0-9]{8} QA_L_[A-Za-z0-9]{8}", manager.full_name)
-        assert {(e.manager_id, e.manager) for e in employees} == {(manager.user_id, manager.full_name)}
+        for employee in employees:
+            assert (employee.manager_id, employee.manager) == (manager.user_id, manager.full_name)
     document = json.loads(stored(spark, output)[f"users/{accounts[0].user_id}"])
     assert len(document) == 26 and document["companyName"] == "Oak"
 

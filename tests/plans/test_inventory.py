@@ -56,8 +56,9 @@ def test_nothing_is_written_without_instances(spark, output):
 
 
 def test_any_of_repeated_tags_may_match_but_all_conditions_must(spark):
-    twice_named = instance("a", ("Name", "first"), ("Name", "web-1"), ("Name", ""), ("env", "stage"))
-    listed = instances.compute_instances(pages(spark, north=[twice_named, instance("b", ("Name", "web-2"))]))
+    renamed = instance("a", ("Name", "first"), ("Name", "web-1"), ("Name", ""), ("env", "stage"))
+    without_env = instance("b", ("Name", "web-2"))
+    listed = instances.compute_instances(pages(spark, north=[renamed, without_env]))
     found = instances.filter_by_tags(listed, {"Name": "web-*", "env": "stage"})
     assert rows_of(instances.summarize(found)) == [("a", "", "N/A", "N/A", "running")]
     assert rows_of(instances.addresses(found), "instance_name") == [("first",)]

@@ -57,8 +57,9 @@ def test_every_run_replaces_the_task_table(spark, output):
 
 
 def test_only_leaves_count_towards_the_tree_mean(spark):
-    tree = [issue("E1", "GONE", 99), issue("T1", "E1", 99), issue("T2", "T1", 10), issue("T3", "E1")]
-    assert rows_of(hierarchy.tree_rollup(issues(spark, *tree, issue("T9", "T9", 5)))) == [
+    tree = [issue("E1", "GONE", 99), issue("T1", "E1", 99), issue("T2", "T1", 10)]
+    tracker = issues(spark, *tree, issue("T3", "E1"), issue("T9", "T9", 5))
+    assert rows_of(hierarchy.tree_rollup(tracker)) == [
         ("E1", "E1", 0, 3, 10.0),
         ("T1", "E1", 1, 1, 10.0),
         ("T2", "E1", 2, 0, 10.0),
@@ -70,4 +71,5 @@ def test_only_leaves_count_towards_the_tree_mean(spark):
 def test_an_epic_never_blocks_itself(spark):
     done = issue("T1", blockers=["T2", "GONE"], status_name="Done")
     tracker = issues(spark, issue("E1", blockers=["T1"]), done, issue("T2", blockers=["E1"]))
-    assert rows_of(hierarchy.epic_blockers(tracker)) == [("E1", "T1", 1, False), ("E1", "T2", 2, True)]
+    blockers = rows_of(hierarchy.epic_blockers(tracker))
+    assert blockers == [("E1", "T1", 1, False), ("E1", "T2", 2, True)]

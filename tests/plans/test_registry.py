@@ -15,8 +15,8 @@ START = utc("2024-01-01")
 
 
 def request(request_id: int, endpoint: str, name: str | None, second: int = 0, **columns) -> dict:
-    at = START + dt.timedelta(seconds=second)
-    return dict(request_id=request_id, requested_at=at, endpoint=endpoint, client_name=name, **columns)
+    moment = {"requested_at": START + dt.timedelta(seconds=second), "request_id": request_id}
+    return {**moment, "endpoint": endpoint, "client_name": name, **columns}
 
 
 def registry_of(spark, *names: str):
@@ -38,7 +38,8 @@ def test_enrolment_validates_and_gives_each_free_name_to_its_first_request(spark
         request(5, "create", "@" * 101, given_secret="1"),
         request(6, "create", None),
     ]
-    outcomes = clients.enrol(registry_of(spark, "Old"), input_table(spark, "otp_requests", log), output)
+    requests = input_table(spark, "otp_requests", log)
+    outcomes = clients.enrol(registry_of(spark, "Old"), requests, output)
     assert rows_of(outcomes) == [
         (1, "conflict", [], "New One", "New_One", False),
         (2, "created", [], "New One", "New_One", True),
@@ -47,7 +48,8 @@ def test_enrolment_validates_and_gives_each_free_name_to_its_first_request(spark
         (5, "invalid", ["name_length", "name_characters", "secret"], None, None, False),
         (6, "invalid", ["name_length"], None, None, False),
     ]
-    *given, made = rows_of(stored_registry(spark, output), "client_id", "client_name", "totp_secret")
+    stored = stored_registry(spark, output)
+    *given, made = rows_of(stored, "client_id", "client_name", "totp_secret")
     assert given == [(1, "Old", "SECRET22"), (2, "old", "OWN2")]
     assert made[:2] == (3, "New One") and re.fullmatch("[A-Z2-7]{32}", made[2])
 
@@ -108,7 +110,8 @@ def plain_code(secret: str | None, second: int) -> str | None:
 
 
 def test_sample_logins_are_audited_like_one_at_a_time(spark, data_dir):
-    secrets = {row["client_name"]: row["totp_secret"] for row in sample_rows(data_dir, "otp_registry")}
+    registry = sample_rows(data_dir, "otp_registry")
+    secrets = {row["client_name"]: row["totp_secret"] for row in registry}
     expected = set()
     for login in sample_rows(data_dir, "otp_requests"):
         if login["endpoint"] == "login":

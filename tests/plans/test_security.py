@@ -52,22 +52,23 @@ def test_every_sample_workbook_is_sealed_under_its_own_iv(spark, data_dir):
 def test_sample_patient_columns_are_restored_exactly(spark, data_dir):
     messages = sorted(sample_rows(data_dir, "adt_messages"), key=lambda row: row["object_key"])
     found = queries.encrypt_patient_columns(spark, data_dir)
-    assert rows_of(found, "object_key", "pid_restored", "dob_restored", "pid_sealed_bytes") == [
-        (m["object_key"], m["pid"], m["dob"], None if m["pid"] is None else sealed_size(m["pid"].encode()))
-        for m in messages
-    ]
+    restored = rows_of(found, "object_key", "pid_restored", "dob_restored", "pid_sealed_bytes")
+    for (_, pid, dob, size), original in zip(restored, messages, strict=True):
+        assert (pid, dob) == (original["pid"], original["dob"])
+        assert size == (None if pid is None else sealed_size(pid.encode()))
 
 
 def test_the_stored_table_lacks_the_clear_columns(spark, output):
     rows = table(spark, "id int, name string", [(1, "Sam")])
-    assert columns.store_encrypted(rows, ["name"], SAMPLE_KEY, output).columns == ["id", "name_sealed"]
+    stored = columns.store_encrypted(rows, ["name"], SAMPLE_KEY, output)
+    assert stored.columns == ["id", "name_sealed"]
 
 
 def test_only_non_empty_strings_are_pins(spark):
     # These PINs are deliberately malformed for the test.
     given = {"a": "not base64", "b": "QUJD", "c": 1234, "d": "", "e": {"pin": "x"}}
-    export = documents(spark, {f"users/{user}": {"employeePin": pin} for user, pin in given.items()})
-    found = rows_of(pins.decrypt_pins(export, SAMPLE_KEY), "user_id", "status")
+    export = {f"users/{user}": {"employeePin": pin} for user, pin in given.items()}
+    found = rows_of(pins.decrypt_pins(documents(spark, export), SAMPLE_KEY), "user_id", "status")
     assert found == [("a", "bad_encoding"), ("b", "short_iv")]
 
 

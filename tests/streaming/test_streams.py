@@ -50,11 +50,15 @@ def routes(job: DeadLetters):
     return job.routed().select("object_key", "feed", "destination", "reason", "bad_segments")
 
 
+def current_patients(job: PatientUpserts):
+    return job.patients.read().drop("id")
+
+
 @pytest.mark.parametrize(
     ("job_type", "name", "result", "statement"),
     [
         (DeadLetters, "adt_messages", routes, sql.DEAD_LETTER_STREAM),
-        (PatientUpserts, "adt_messages", lambda job: job.patients.read().drop("id"), sql.PATIENT_UPSERT_STREAM),
+        (PatientUpserts, "adt_messages", current_patients, sql.PATIENT_UPSERT_STREAM),
         (FeedVolume, "adt_messages", lambda job: job.counts.read(), sql.FEED_VOLUME_STREAM),
         (DailySpend, "cost_responses", DailySpend.spend, sql.COST_SPEND_STREAM),
     ],
@@ -103,7 +107,7 @@ def expected_decisions(log: list[dict]) -> list[tuple]:
     late = [row for row in log if row["logged_at"] - row["requested_at"] > dt.timedelta(minutes=10)]
     on_time = brute_force.limited_requests([row for row in log if row not in late])
     decided = brute_force.rate_limit(on_time, dt.timedelta(seconds=60))
-    decisions = {key: "admitted" if admitted else "rejected" for key, (_, admitted) in decided.items()}
+    decisions = {key: "admitted" if passed else "rejected" for key, (_, passed) in decided.items()}
     return sorted({**decisions, **{row["request_id"]: "late" for row in late}}.items())
 
 
@@ -116,10 +120,11 @@ def test_rate_limiting_across_batches_that_cut_through_bursts_and_copies(spark,
     rng, log = random.Random(6), []
     for request_id in range(1500):
         at = utc("2024-01-01") + dt.timedelta(seconds=rng.randrange(2400) if request_id else 0)
+        delay = dt.timedelta(seconds=rng.choice([0, 45, 600, 601]) if request_id else 0)
         row = {
             "request_id": request_id,
             "requested_at": at,
-            "logged_at": at + dt.timedelta(seconds=rng.choice([0, 45, 600, 601]) * bool(request_id)),
+            "logged_at": at + delay,
             "client_ip": rng.choice(["busy", None]) if request_id else "idle",
             "endpoint": "token",
         }
@@ -134,3 +139,13 @@ def test_rate_limiting_across_batches_that_cut_through_bursts_and_copies(spark,
     job.finish()
     job.finish()
     assert rows_of(job.decisions(), "request_id", "decision") == expected_decisions(log)
+
+
+def test_a_request_that_arrives_behind_the_log_is_late(spark, tmp_path, output):
+    times = [utc("2024-01-01 12:00"), utc("2024-01-01 11:00"), utc("2024-01-01 11:55")]
+    log = [(number, at, at, "address", "get") for number, at in enumerate(times)]
+    rows = input_table(spark, "otp_requests", log).toArrow()
+    job = run_in_parts(spark, RateLimiter, output, tmp_path, "otp_requests", [rows[:1], rows[1:]])
+    job.finish()
+    decisions = rows_of(job.decisions(), "request_id", "decision")
+    assert decisions == [(0, "admitted"), (1, "late"), (2, "admitted")]

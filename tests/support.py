@@ -1,11 +1,12 @@
 """Helpers that several test modules share."""
 
 import datetime as dt
+import io
 import json
 import math
 import os
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -77,6 +78,13 @@ def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     return sorted(zip(*values), key=_sort_key)
 
 
+def plan_of(rows: DataFrame, mode: str = "simple") -> str:
+    """What `explain` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain(mode=mode)
+    return printed.getvalue()
+
+
 def utc(text: str) -> dt.datetime:
     """The instant of an ISO wall time in UTC."""
     return dt.datetime.fromisoformat(text).replace(tzinfo=dt.timezone.utc)

@@ -1,21 +1,44 @@
 """Every query that has a statement in DuckDB SQL returns the same rows on the sample tables."""
 
+import re
 from importlib import import_module
 from importlib.util import find_spec
 
 import pytest
 
 from opsflow.catalog import all_queries
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, plan_of
+
+# Operators that pair all rows, run Python row by row, or sort a whole table in one task.
+UNSCALABLE = re.compile(
+    r"CartesianProduct|NestedLoopJoin|BatchEvalPython|Sort .*\n.*Exchange SinglePartition"
+)
 
 
 def _cases():
     for name, query in all_queries().items():
         sql_module = query.__module__.removesuffix("queries") + "sql"
-        if find_spec(sql_module) and (sql := getattr(import_module(sql_module), name.upper(), None)):
-            yield pytest.param(query, sql, id=name)
+        statements = vars(import_module(sql_module)) if find_spec(sql_module) else {}
+        if name.upper() in statements:
+            yield pytest.param(query, statements[name.upper()], id=name)
+
+
+@pytest.fixture
+def written_plans(spark, monkeypatch) -> list[str]:
+    """The plan of everything that is written while a test runs."""
+    plans, table_type = [], type(spark.range(0))
+    writer_of = table_type.write.fget
+
+    def record(rows):
+        plans.append(plan_of(rows))
+        return writer_of(rows)
+
+    monkeypatch.setattr(table_type, "write", property(record))
+    return plans
 
 
 @pytest.mark.parametrize(("query", "sql"), list(_cases()))
-def test_query_matches_its_sql(spark, data_dir, query, sql):
-    assert_matches_sql(query(spark, data_dir), sql, data_dir)
+def test_query_matches_its_sql_with_scalable_plans(spark, data_dir, written_plans, query, sql):
+    result = query(spark, data_dir)
+    assert_matches_sql(result, sql, data_dir)
+    assert not UNSCALABLE.search("\n".join([*written_plans, plan_of(result)]))
