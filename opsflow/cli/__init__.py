@@ -21,21 +21,23 @@ ROWS_SHOWN = 50
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    """Run one command and show the first rows of its report."""
+    """Run one command, and write its report or show the first rows."""
     options = vars(build_parser().parse_args(arguments))
-    command = options.pop("command")
+    command, report_path = options.pop("command"), options.pop("report")
     spark = spark or build_session(f"opsflow {command.__name__}")
     with scratch_scope(spark):
         kinds = {name: _kind_of(hint) for name, hint in typing.get_type_hints(command).items()}
         values = {name: _value(spark, kinds[name], given) for name, given in options.items()}
         report = command(spark, **values)
-        if report is not None:
+        if report is not None and report_path:
+            report.write.parquet(report_path)
+        elif report is not None:
             report.show(ROWS_SHOWN, truncate=80)
 
 
 def build_parser() -> argparse.ArgumentParser:
     """A parser with one subcommand per command."""
-    parser = argparse.ArgumentParser("opsflow", description=__doc__.partition("\n\n")[2])
+    parser = argparse.ArgumentParser("opsflow", description="Run one Spark job.")
     subcommands = parser.add_subparsers(required=True, metavar="command")
     for command in commands.ALL:
         summary = inspect.getdoc(command)
@@ -46,11 +48,13 @@ def build_parser() -> argparse.ArgumentParser:
 
 def _add_options(parser: argparse.ArgumentParser, command: Callable) -> None:
     parser.set_defaults(command=command)
+    parser.add_argument("--report", help="write the whole report to this new Parquet folder")
     _, *parameters = inspect.signature(command).parameters.values()
     for parameter in parameters:
         form = {
             bool: {"action": "store_true"},
             int: {"type": int},
+            DataFrame: {"metavar": "TABLE", "help": "a Parquet path, or <store>#<table>"},
             list: {"nargs": "+"},
             dict: {"nargs": "+", "metavar": "NAME=VALUE", "type": _pair},
         }.get(_kind_of(parameter.annotation), {})

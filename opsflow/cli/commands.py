@@ -49,10 +49,9 @@ def _command(function: Callable) -> Callable:
 
 
 @_command
-def query(spark: SparkSession, name: str, data: str, output: str | None = None) -> DataFrame | None:
-    """Run a ready-made query on a folder of tables, and show it or write it as Parquet."""
-    result = _choose(all_queries(), name)(spark, data)
-    return result.write.parquet(output) if output else result
+def query(spark: SparkSession, name: str, data: str) -> DataFrame:
+    """Run a ready-made query on a folder of tables."""
+    return _choose(all_queries(), name)(spark, data)
 
 
 @_command

@@ -49,18 +49,22 @@ AGREEMENT = {
 
 # `crowd` is the order of magnitude of the group. Placeholder names agree with whole crowds.
 PATTERN = [*AGREEMENT, "crowd"]
+HELD_OUT_PERCENT = 20
 
 
 def match_patients(messages: DataFrame, model_path: str, threshold: float = 0.5) -> DataFrame:
     """Learn and store the model, and return the comparisons that it takes for one person.
 
-    The new finds are those that are not `already_linked` by a chain of identifiers.
+    The new finds are those that are not `already_linked` by a chain of identifiers. Some persons
+    are held out of learning, and the store's `evaluation` table tells how well they are matched.
     """
     compared = materialize(comparisons(messages), "comparisons")
+    is_match = F.col("probability") >= threshold
     with Store(messages.sparkSession, model_path).commit() as commit:
-        model = commit.write("model", learn(compared))
-    likely = model.where(F.col("probability") >= threshold)
-    return compared.join(likely, PATTERN).select(*compared.columns, "probability")
+        model = commit.write("model", learn(compared.where("NOT held_out")))
+        scored = compared.join(model, PATTERN, "left").select(*compared.columns, "probability")
+        commit.write("evaluation", _evaluation(scored.where("held_out"), is_match))
+    return scored.where(is_match).drop("held_out")
 
 
 def comparisons(messages: DataFrame) -> DataFrame:
@@ -78,6 +82,7 @@ def comparisons(messages: DataFrame) -> DataFrame:
         *(f"{level} AS {name}" for name, level in AGREEMENT.items()),
         "crowd",
         "a.person = b.person AS already_linked",
+        f"pmod(xxhash64(a.person), 100) < {HELD_OUT_PERCENT} AS held_out",
     )
 
 
@@ -91,6 +96,15 @@ def learn(compared: DataFrame, doubt: float = 2.0) -> DataFrame:
     return compared.groupBy(*PATTERN).agg(confirmed.alias("probability"))
 
 
+def _evaluation(scored: DataFrame, is_match: Column) -> DataFrame:
+    confirmed = F.count_if(is_match & F.col("already_linked"))
+    return scored.agg(
+        F.count("*").alias("comparisons"),
+        F.try_divide(confirmed, F.count_if(is_match)).alias("precision"),
+        F.try_divide(confirmed, F.count_if("already_linked")).alias("recall"),
+    )
+
+
 def _records(messages: DataFrame) -> DataFrame:
     """Each `patient` as its newest message describes it, and the `person` that it belongs to."""
 

@@ -17,6 +17,8 @@ from opsflow.storage import materialize
 SPLIT_COURSE = "Some Course Name"
 SPLIT_AT = "2020-11-16 10:00:00"
 
+_SCHOOL_COURSE = ["school_id", "course"]
+
 
 def lessons_per_course(catalog: DataFrame) -> DataFrame:
     """The `number_of_lessons` that the catalog has for each course."""
@@ -74,28 +76,35 @@ def course_completion(documents: DataFrame, catalog: DataFrame, as_of: dt.date |
     )
 
 
+def course_groups(documents: DataFrame, students: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The `completers` and `current_students` per school id, school name and course.
+
+    A count is null, not 0, where nobody has a finished, or an open, lesson of the course.
+    """
+    lessons = activity.lessons(documents, times=["time_completed"], scored=False)
+    counts = (
+        "sum(int(course_status = 'complete')) FILTER (WHERE has_finished) AS completers",
+        "sum(1) FILTER (WHERE has_open) AS current_students",
+    )
+    groups = student_courses(lessons, students, catalog).groupBy(*SCHOOL, "course")
+    return materialize(groups.agg(*map(F.expr, counts)), "course-groups")
+
+
 def school_course_counts(
     documents: DataFrame, catalog: DataFrame, as_of: dt.date | str
 ) -> DataFrame:
     """Per school and course, how many active students completed it and how many are on it now.
 
-    A count is null, not 0, where nobody has a finished, or an open, lesson of the course. The two
-    counts are matched by school id, so a school with two spellings is listed under each.
+    The two counts are matched by school id, so every spelling of a school's name among the
+    completers is paired with every one among the current students. The row takes the former.
     """
     students = materialize(active_students(documents, as_of), "students")
-    lessons = activity.lessons(documents, times=["time_completed"], scored=False)
-    groups = student_courses(lessons, students, catalog).groupBy(*SCHOOL, "course").agg(
-        F.expr("sum(int(course_status = 'complete')) FILTER (WHERE has_finished) AS completers"),
-        F.expr("sum(1) FILTER (WHERE has_open) AS current_students"),
-    )
-    groups = materialize(groups, "school-courses")
+    groups = course_groups(documents, students, catalog)
     history = groups.dropna(subset="completers").drop("current_students")
     current = groups.dropna(subset="current_students").drop("completers")
-    paired = history.join(
-        current.withColumnRenamed("school_name", "current_name"), ["school_id", "course"], "full"
-    )
+    current = current.withColumnRenamed("school_name", "current_name")
     head_counts = students.groupBy("school_id").agg(F.count("*").alias("active_students"))
-    return lookup(paired, head_counts, "school_id").select(
+    return lookup(history.join(current, _SCHOOL_COURSE, "full"), head_counts, "school_id").select(
         "school_id",
         F.coalesce("school_name", "current_name").alias("school_name"),
         "course",
@@ -103,3 +112,28 @@ def school_course_counts(
         "current_students",
         "active_students",
     )
+
+
+def lowest_counts(groups: DataFrame) -> DataFrame:
+    """The rows of `school_course_counts` that can be a school's lowest, without forming all pairs.
+
+    Named completers need only the fewest current students of their school and course. Current
+    students show under their own name beside nameless completers, or where there are none at all.
+    """
+    across_names = groups.groupBy(*_SCHOOL_COURSE).agg(
+        F.min("current_students").alias("fewest_current"),
+        F.max("completers").alias("any_completers"),
+        F.max(F.when(F.isnull("school_name"), F.col("completers"))).alias("nameless_completers"),
+    )
+    beside = lookup(groups, across_names, _SCHOOL_COURSE)
+    history = (
+        beside.dropna(subset="completers")
+        .where("school_name IS NOT NULL OR fewest_current IS NULL")
+        .withColumn("current_students", F.col("fewest_current"))
+    )
+    current = (
+        beside.dropna(subset="current_students")
+        .where("nameless_completers IS NOT NULL OR any_completers IS NULL")
+        .withColumn("completers", F.col("nameless_completers"))
+    )
+    return history.union(current).select(*groups.columns)

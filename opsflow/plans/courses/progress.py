@@ -10,7 +10,7 @@ from opsflow.functions.json_members import integer, texts
 from opsflow.operators.filters import drop_values
 from opsflow.operators.keyed import first_per_key, lookup
 from opsflow.operators.ordering import number_rows
-from opsflow.plans.courses.completion import school_course_counts
+from opsflow.plans.courses.completion import active_students, course_groups, lowest_counts
 from opsflow.sinks.outbox import Outbox, Sender
 from opsflow.sources.documents import NAME, collection, collection_name
 from opsflow.storage import materialize
@@ -75,8 +75,8 @@ def progress_report(
         return first_per_key(sequence, [key], ["seq", NAME]).selectExpr(*columns)
 
     spellings = first_entry_by("alias", "alias AS course", "name AS proper_name", "seq")
-    counts = school_course_counts(documents, catalog, as_of)
-    counts = lookup(counts, spellings, "course").selectExpr(
+    groups = course_groups(documents, active_students(documents, as_of), catalog)
+    counts = lookup(lowest_counts(groups), spellings, "course").selectExpr(
         "school_name",
         "if(seq IS NULL, course, proper_name) AS course",
         "completers",

@@ -21,7 +21,7 @@ def student_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def active_students_by_school(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored head count, run against a view of the export's students."""
     students = activity.students(read_table(spark, data_dir, "store_documents"), activity.SCHOOL)
-    students.createOrReplaceGlobalTempView("students")
+    students.createGlobalTempView("students")
     try:
         return activity.active_students_report(spark, "global_temp", AS_OF)
     finally:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from opsflow.plans.costs.ledger import ledger_rows
 from opsflow.plans.costs.reports import TOTAL, newest_run_per_day, service_totals_per_run
 from opsflow.sinks.store import Commit, MergedTable
+from opsflow.streaming.deduplication import first_arrivals
 from opsflow.streaming.job import StreamJob
 
 _KEY = ("account_id", "time_period", "service", "run_timestamp")
@@ -25,8 +26,7 @@ class DailySpend(StreamJob):
         self._totals = MergedTable(self.store, "totals", _TOTALS, _add_up_newest_runs)
 
     def apply(self, batch: DataFrame, commit: Commit) -> None:
-        pages = self.not_yet_in("pages", batch.dropDuplicates(["response_id"]), key="response_id")
-        commit.write("pages", pages.select("response_id"))
+        pages = first_arrivals(batch, commit, key="response_id", scope="run_timestamp")
         self._totals.update(commit, service_totals_per_run(ledger_rows(pages)))
 
     def spend(self) -> DataFrame:

@@ -89,6 +89,25 @@ def test_the_current_course_is_the_one_that_the_fewest_completed(spark, catalog)
     ]
 
 
+def test_the_lowest_counts_are_found_without_pairing_all_spellings(spark, catalog):
+    rng, export = random.Random(9), {}
+    for number in range(400):
+        school = rng.randrange(40)
+        name = rng.choice([None, f"{school} one", f"{school} two", f"{school} three"])
+        export[f"users/{number}"] = student(str(school) if school else None, schoolName=name)
+        for kind in rng.sample(["history", "actions"], rng.choice([1, 2])):
+            export[f"users/{number}/{kind}/1"] = lesson(rng.choice(["A", "A", "B", None]), "a1")
+    export = documents(spark, export)
+
+    def lowest(counts):
+        rows = rows_of(counts, "school_name", "course", "completers", "current_students")
+        return {row[:2]: row[2:] for row in reversed(rows)}
+
+    groups = completion.course_groups(export, completion.active_students(export, AS_OF), catalog)
+    all_pairs = completion.school_course_counts(export, catalog, AS_OF)
+    assert lowest(completion.lowest_counts(groups)) == lowest(all_pairs)
+
+
 def test_the_digest_is_one_json_message_that_only_status_200_delivers(spark, output):
     columns = """school_name string, course string, next_course string, courses_left int,
                  num_days_left int"""
