@@ -9,7 +9,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from opsflow.catalog import all_queries
-from opsflow.plans.clinical import backlog, feed, nightly, patients, samples
+from opsflow.plans.clinical import backlog, feed, growing, nightly, patients, samples
 from opsflow.plans.contacts import sync
 from opsflow.plans.costs import reports
 from opsflow.plans.costs.ledger import AMORTIZED, COST_TYPES, Ledger
@@ -62,6 +62,15 @@ def load_feeds(
     return feed.load_feeds(sources, dictionary, output, Database.from_settings(spark)).rows_stored
 
 
+@_command
+def load_all_segments(
+    spark: SparkSession, sources: dict[str, str], dictionary: DataFrame, output: str
+) -> DataFrame:
+    """Append the JSON envelopes in each feed's folder to a table whose columns follow the data."""
+    database = Database.from_settings(spark)
+    return growing.load_all_segments(sources, dictionary, output, database=database).catalog()
+
+
 @_command
 def load_days(
     spark: SparkSession,

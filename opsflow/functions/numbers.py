@@ -30,6 +30,6 @@ def rounded_ratio(numerator: Column, denominator: Column, places: int) -> Column
 def rounded_mean(value: Column, places: int) -> Column:
     """Aggregate: the mean of values with up to two decimal places, rounded half up.
 
-    `avg` first rounds to four more places, which can tip a large group over the half.
+    `avg` keeps only four more places, which can tip a large group over the half.
     """
     return F.round(F.try_divide(F.sum(value).cast("decimal(28,2)"), F.count(value)), places)

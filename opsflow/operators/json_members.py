@@ -13,9 +13,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from opsflow.functions.json_objects import object_sql, token_sql, token_text_sql
 from opsflow.functions.sql_text import sql_let, sql_literal
 from opsflow.operators.columns import with_computed_once
+from opsflow.operators.json_objects import object_sql, token_sql, token_text_sql
 
 # Stands for the member's token in a `reading`.
 _TOKEN = "<token>"

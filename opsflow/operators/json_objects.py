@@ -24,7 +24,9 @@ from opsflow.operators.columns import with_computed_once
 
 _STRING_BODY = r'(?>[^"\\]*)(?:\\.[^"\\]*)*+'
 _NUMBER = r"-?+(?:(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+|Infinity)|NaN"
+# Groups: what lies since the previous match, then a string's body or a number that is no key.
 _NEXT_STRING_OR_NUMBER = rf'\G((?>[^"0123456789NI-]*))(?:"({_STRING_BODY})"|({_NUMBER})(?!\s*+:))'
+# Groups: the two halves of a string around its tag, or a number without its tag and quotes.
 _TAGGED_STRING_OR_NUMBER = rf'("):({_STRING_BODY}")|"([^":]++):"'
 _STRICT = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
                  'columnNameOfCorruptRecord', 'error')"""
@@ -61,9 +63,11 @@ def members(parsed: str, lower_case: bool = False) -> Column:
     With `lower_case`, names that differ only in case are repeats of one member.
     """
     name = "lower(substr(tagged, 2))" if lower_case else "substr(tagged, 2)"
-    last_of_each_name = f"""filter(
-        zip_with(names, {parsed}.tokens, (name, token) -> struct(name, token)),
-        (member, place) -> array_position(names, member.name) = place + 1)"""
+    every = f"zip_with(names, {parsed}.tokens, (name, token) -> struct(name, token))"
+    last_of_each_name = f"""if(
+        size(array_distinct(names)) = size(names),
+        {every},
+        filter({every}, (member, place) -> array_position(names, member.name) = place + 1))"""
     names = f"transform({parsed}.names, tagged -> {name})"
     return F.expr(sql_let("names", names, last_of_each_name))
 

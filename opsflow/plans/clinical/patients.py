@@ -17,8 +17,6 @@ RECORD_SCHEMA = """tenantid string, patientid string, object_key string, id stri
                    updated_at timestamp, last_name string, first_name string, city string,
                    state string"""
 
-_SECONDS_PER_WEEK = 7 * SECONDS_PER_DAY
-
 
 def patient_records(messages: DataFrame) -> DataFrame:
     """What each message says about its patient."""
@@ -79,17 +77,17 @@ def referrals(messages: DataFrame, backlog_dump: DataFrame) -> DataFrame:
 def address_history(messages: DataFrame) -> DataFrame:
     """Each patient's addresses as numbered periods that neither overlap nor leave gaps.
 
-    Moves are found week by week, and the weeks are then stitched together from a one-row summary
+    Moves are found day by day, and the days are then stitched together from a one-row summary
     of each. A patient has one address per second at most, which bounds every window.
     """
-    moves = _moves_within_weeks(_addresses_over_time(messages))
-    periods = moves.join(_stitched_weeks(moves), [*PATIENT, "week"])
+    moves = _moves_within_days(_addresses_over_time(messages))
+    periods = moves.join(_stitched_days(moves), [*PATIENT, "day"])
     return periods.where("move_no > carried_over").selectExpr(
         *PATIENT,
         "int(versions_before + move_no - carried_over) AS version_no",
         "address.*",
         "updated_at AS valid_from",
-        "coalesce(next_move, next_week_move) AS valid_to",
+        "coalesce(next_move, later_move) AS valid_to",
     )
 
 
@@ -103,24 +101,24 @@ def _addresses_over_time(messages: DataFrame) -> DataFrame:
     return last_per_key(usable, [*PATIENT, "updated_at"], ["object_key"]).drop("object_key")
 
 
-def _moves_within_weeks(addresses: DataFrame) -> DataFrame:
-    """Each week's first address, and every change of address within the week."""
-    in_week = Window.partitionBy(*PATIENT, "week").orderBy("updated_at")
+def _moves_within_days(addresses: DataFrame) -> DataFrame:
+    """Each day's first address, and every change of address within the day."""
+    in_day = Window.partitionBy(*PATIENT, "day").orderBy("updated_at")
     return (
-        addresses.withColumn("week", F.floor(F.unix_seconds("updated_at") / _SECONDS_PER_WEEK))
-        .withColumn("before", F.lag("address").over(in_week))
+        addresses.withColumn("day", F.floor(F.unix_seconds("updated_at") / SECONDS_PER_DAY))
+        .withColumn("before", F.lag("address").over(in_day))
         .where("address IS DISTINCT FROM before")
-        .withColumn("move_no", F.row_number().over(in_week))
-        .withColumn("next_move", F.lead("updated_at").over(in_week))
+        .withColumn("move_no", F.row_number().over(in_day))
+        .withColumn("next_move", F.lead("updated_at").over(in_day))
     )
 
 
-def _stitched_weeks(moves: DataFrame) -> DataFrame:
-    """Per week: whether its first address is only `carried_over`, and what lies around it."""
-    forward = Window.partitionBy(*PATIENT).orderBy("week")
+def _stitched_days(moves: DataFrame) -> DataFrame:
+    """Per day: whether its first address is only `carried_over`, and what lies around it."""
+    forward = Window.partitionBy(*PATIENT).orderBy("day")
     earlier = forward.rowsBetween(Window.unboundedPreceding, -1)
-    later = earlier.orderBy(F.desc("week"))
-    weeks = moves.groupBy(*PATIENT, "week").agg(
+    later = earlier.orderBy(F.desc("day"))
+    days = moves.groupBy(*PATIENT, "day").agg(
         F.min_by("address", "move_no").alias("opening"),
         F.max_by("address", "move_no").alias("closing"),
         F.count("*").alias("moves"),
@@ -130,10 +128,10 @@ def _stitched_weeks(moves: DataFrame) -> DataFrame:
     carried_over = F.col("opening").eqNullSafe(F.lag("closing").over(forward)).cast("int")
     real_moves = F.expr("moves - carried_over")
     first_real_move = F.expr("if(carried_over = 1, second_move, first_move)")
-    return weeks.withColumn("carried_over", carried_over).select(
+    return days.withColumn("carried_over", carried_over).select(
         *PATIENT,
-        "week",
+        "day",
         "carried_over",
         F.coalesce(F.sum(real_moves).over(earlier), F.lit(0)).alias("versions_before"),
-        F.last(first_real_move, ignorenulls=True).over(later).alias("next_week_move"),
+        F.last(first_real_move, ignorenulls=True).over(later).alias("later_move"),
     )

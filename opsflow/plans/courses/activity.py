@@ -7,10 +7,10 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opsflow.functions.json_members import integer, texts
 from opsflow.functions.numbers import rounded_ratio
 from opsflow.functions.times import as_day, from_epoch_seconds, midnight, wall_time
 from opsflow.operators.filters import drop_patterns
+from opsflow.operators.json_members import integer, texts
 from opsflow.sources.documents import NAME, collection
 from opsflow.sources.reports import run_stored_report
 

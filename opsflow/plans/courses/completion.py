@@ -5,8 +5,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from opsflow.functions.json_members import text
 from opsflow.functions.numbers import rounded_mean
+from opsflow.operators.json_members import text
 from opsflow.operators.keyed import lookup
 from opsflow.plans.courses import activity
 from opsflow.plans.courses.activity import ACTIVE, FINISHED, SCHOOL, SCORE

@@ -6,8 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from opsflow.functions.json_members import integer, texts
 from opsflow.operators.filters import drop_values
+from opsflow.operators.json_members import integer, texts
 from opsflow.operators.keyed import first_per_key, lookup
 from opsflow.operators.ordering import number_rows
 from opsflow.plans.courses.completion import active_students, course_groups, lowest_counts

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from opsflow.functions import json_objects
+from opsflow.operators import json_objects
 from opsflow.sources.documents import DATA, NAME, collection_name
 from opsflow.storage import materialize
 

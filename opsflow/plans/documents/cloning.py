@@ -9,9 +9,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from opsflow.functions import json_members, json_objects
-from opsflow.functions.json_objects import all_except, copied, entries, object_of, quote
+from opsflow.operators import json_members, json_objects
 from opsflow.operators.filters import first_failed_rule
+from opsflow.operators.json_objects import all_except, copied, entries, object_of, quote
 from opsflow.operators.keyed import last_per_key
 from opsflow.plans.documents.state import commit_upsert, with_existed
 from opsflow.sinks.store import Store

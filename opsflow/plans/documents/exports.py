@@ -7,9 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from opsflow.functions import json_members
-from opsflow.functions.json_members import text, texts
+from opsflow.operators import json_members
 from opsflow.operators.filters import drop_patterns, keep_values
+from opsflow.operators.json_members import text, texts
 from opsflow.operators.ordering import number_rows
 from opsflow.sinks.exports import read_tsv_per_key, write_tsv_per_key
 from opsflow.sinks.files import write_files

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from opsflow.functions.json_members import strings, text, texts
 from opsflow.operators.columns import union_by_name
+from opsflow.operators.json_members import strings, text, texts
 from opsflow.operators.keyed import with_presence
 from opsflow.plans.documents.state import commit_delete
 from opsflow.sinks.store import Store

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opsflow.functions.json_members import integer, string
 from opsflow.functions.text import is_filled
 from opsflow.operators.filters import first_failed_rule
+from opsflow.operators.json_members import integer, string
 from opsflow.operators.keyed import delete, last_per_key, upsert
 from opsflow.sinks.store import Commit, Store
 from opsflow.sources.documents import (

@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from opsflow.functions.json_members import text
-from opsflow.functions.json_objects import entries, object_of, quote
 from opsflow.functions.text import seeded_code
 from opsflow.operators.filters import keep_values
 from opsflow.operators.graphs import climb
+from opsflow.operators.json_members import text
+from opsflow.operators.json_objects import entries, object_of, quote
 from opsflow.plans.documents.state import commit_upsert
 from opsflow.sinks.store import Store
 from opsflow.sources.documents import (

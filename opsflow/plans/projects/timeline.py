@@ -31,6 +31,10 @@ class Timeline:
     tasks: DataFrame
     rejected: DataFrame
 
+    def in_chart_order(self) -> DataFrame:
+        """The tasks as a chart stacks its bars from the bottom, so with each epic last."""
+        return self.tasks.orderBy("project", F.desc("row_num"))
+
 
 def open_epics(issues: DataFrame, project_keys: Sequence[str] | None = None) -> DataFrame:
     """The epics that are not done, of the given tracker projects or of all."""

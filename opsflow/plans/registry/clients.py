@@ -70,7 +70,8 @@ def replay(registry: DataFrame, log: DataFrame, output: str) -> DataFrame:
     survivors = registry.join(last_events, "client_name", "left").where(F.isnull("deleted"))
     creates = events.where("creates").join(last_events, "client_name")
     effective = creates.where(F.isnull("deleted") | (moment > F.col("deleted")))
-    winners = first_per_key(effective, ["client_name"], REQUEST_ORDER)
+    # Without the rebalance, Spark keeps a hot name unsplit in the join to save this shuffle.
+    winners = first_per_key(effective.hint("rebalance"), ["client_name"], REQUEST_ORDER)
     newcomers = winners.join(survivors.select("client_name"), "client_name", "left_anti")
     used_since = F.when(F.col("used") > moment, F.col("used.requested_at"))
     added = _new_clients(newcomers, registry, last_used_at=used_since)

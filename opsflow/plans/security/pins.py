@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from opsflow.functions import crypto, json_members, json_objects
+from opsflow.functions import crypto
+from opsflow.operators import json_members, json_objects
 from opsflow.operators.columns import with_computed_once
 from opsflow.plans.documents.state import commit_upsert
 from opsflow.sinks.store import Store

@@ -11,6 +11,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording a Python call site per column expression dominates planning of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streams and graph passes repeat more generated code than the default of 100 entries holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }

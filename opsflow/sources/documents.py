@@ -10,7 +10,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from opsflow.functions import json_members
+from opsflow.operators import json_members
 
 ROOT = "db/main/documents/"
 NAME, DATA = "document_name", "document_data"

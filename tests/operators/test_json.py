@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from opsflow.functions import json_members, json_objects
+from opsflow.operators import json_members, json_objects
 from tests.support import rows_of, table
 
 SCALARS = r"""0 -0 7 -12 1.50 5.0 1e3 1E+400 99999999999999999999 9223372036854775807 NaN Infinity

@@ -55,12 +55,12 @@ def test_a_late_older_message_does_not_overwrite_the_master(spark, output):
     assert rows_of(master.read()) == merged_once
 
 
-def test_address_periods_run_on_across_weeks(spark):
+def test_address_periods_run_on_across_days(spark):
     rng, rows, expected = random.Random(11), [], []
     for patient, moves_often in (("a", 0.5), ("b", 0.05)):
         time, city, timeline = wall("2023-01-01"), "X", []
         for _ in range(150):
-            time += dt.timedelta(days=rng.choice([1, 1, 2, 20]))
+            time += dt.timedelta(hours=rng.choice([3, 3, 7, 70]))
             city = rng.choice("XYZ") if rng.random() < moves_often else city
             timeline.append((city, time))
             for stated in ("OUTVOTED", city, ""):

@@ -47,6 +47,7 @@ def test_completion_rolls_up_one_level(spark, output):
         ("E3", 2, "T3", 21, None),
     ]
     assert set(rows_of(published.tasks, "task_finish")) == {(dt.date(2023, 2, 1),)}
+    assert [row.task for row in published.in_chart_order().head(4)] == ["T1", "T1", "E2", "E1"]
     assert rows_of(published.rejected) == [("E1", "E3", "no_start"), ("E3", "E3", "no_start")]
 
 
