@@ -69,10 +69,14 @@ def is_misnamed(segment: str) -> Column:
     return (F.col(segment) != "") & ~is_named(segment)
 
 
+def fields(segment: str) -> Column:
+    """A segment's fields, as an array that starts with its name; null if it is misnamed."""
+    return F.split(F.when(is_named(segment), F.col(segment)), r"\|")
+
+
 def repetitions(segment: str, field_no: int) -> Column:
     """All repetitions of one field, as an array."""
-    fields = F.split(F.when(is_named(segment), F.col(segment)), r"\|")
-    return F.split(F.get(fields, field_no), "~")
+    return F.split(F.get(fields(segment), field_no), "~")
 
 
 def components(repetition: Column) -> Column:
@@ -80,13 +84,19 @@ def components(repetition: Column) -> Column:
     return F.split(repetition, r"\^")
 
 
-def merged_components(field: Column) -> Column:
-    """A field's components, each from the last repetition that fills it."""
+def merged_components(field: str) -> Column:
+    """The components of the field in a column, each from the last repetition that fills it."""
+    return F.expr(_merged_sql(field))
+
+
+def merged_fields(all_fields: str) -> Column:
+    """`merged_components` of each field in an array column. For many values this beats `value`."""
+    return F.expr(f"transform({all_fields}, field -> if(field = '', NULL, {_merged_sql('field')}))")
 
-    def overlay(merged: Column, repetition: Column) -> Column:
-        return F.zip_with(
-            merged, components(repetition), lambda old, new: F.when(new != "", new).otherwise(old)
-        )
 
-    merged = F.aggregate(F.split(field, "~"), F.array().cast("array<string>"), overlay)
-    return F.when(field.contains("~"), merged).otherwise(components(field))
+def _merged_sql(field: str) -> str:
+    return rf"""if(
+        contains({field}, '~'),
+        aggregate(split({field}, '~'), cast(array() AS array<string>), (merged, repetition) ->
+            zip_with(merged, split(repetition, r'\^'), (old, new) -> if(new <> '', new, old))),
+        split({field}, r'\^'))"""

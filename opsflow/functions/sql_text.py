@@ -4,6 +4,8 @@ A long expression built from `Column` objects costs a call to the JVM for each o
 takes seconds for a wide table. The same expression as text costs one.
 """
 
+from collections.abc import Iterable
+
 
 def quoted(name: str) -> str:
     """A column name that Spark takes literally, dots and backticks included."""
@@ -15,6 +17,11 @@ def sql_literal(content: str) -> str:
     return "'" + content.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def sql_array(items: Iterable[str], item_type: str = "string") -> str:
+    """An array of SQL expressions, which has its type even when empty."""
+    return f"cast(array({', '.join(items)}) AS array<{item_type}>)"
+
+
 def sql_let(name: str, value: str, body: str) -> str:
     """`body`, in which `name` stands for `value` evaluated once."""
     return f"transform(array({value}), {name} -> {body})[0]"

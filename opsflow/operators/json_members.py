@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from opsflow.functions.sql_text import sql_let, sql_literal
+from opsflow.functions.sql_text import sql_array, sql_let, sql_literal
 from opsflow.operators.columns import with_computed_once
 from opsflow.operators.json_objects import object_sql, token_sql, token_text_sql
 
@@ -77,7 +77,7 @@ def has(name: str) -> Member:
 def read(rows: DataFrame, source: str, **wanted: Member) -> DataFrame:
     """Add one column for each keyword, read from the JSON text in column `source`."""
     finders = list(dict.fromkeys(member.finder for member in wanted.values()))
-    quick, exact = (f"array({', '.join(tokens)})" for tokens in zip(*finders))
+    quick, exact = map(sql_array, zip(*finders))
 
     # The end mark is reached only if nothing trails the document, and is a hash of the whole text.
     tree = f"try_parse_json('[' || {source} || ',' || xxhash64({source}) || ']')"

@@ -19,7 +19,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from opsflow.functions.sql_text import sql_let, sql_literal
+from opsflow.functions.sql_text import sql_array, sql_let, sql_literal
 from opsflow.operators.columns import with_computed_once
 
 _STRING_BODY = r'(?>[^"\\]*)(?:\\.[^"\\]*)*+'
@@ -106,7 +106,7 @@ def copied(parsed: str, names: Sequence[str], absent: object = None) -> Column:
     """Entries for `object_of`: the named members unchanged, with `absent` for missing ones."""
     token = _lookup(parsed, "':' || name")
     return F.expr(
-        f"""transform({_array(names)}, name -> {_quoted("name")} || ':' || if(
+        f"""transform({sql_array(map(sql_literal, names))}, name -> {_quoted("name")} || ':' || if(
             array_contains({parsed}.names, ':' || name),
             {_as_json(token)},
             {sql_literal(json.dumps(absent))}))"""
@@ -117,7 +117,7 @@ def all_except(parsed: str, names: Sequence[str]) -> Column:
     """Entries for `object_of`: every member but the named ones, in document order."""
     return F.expr(
         f"""reverse(array_compact(zip_with({parsed}.names, {parsed}.tokens, (name, token) -> if(
-            array_contains({_array(names)}, substr(name, 2)),
+            array_contains({sql_array(map(sql_literal, names))}, substr(name, 2)),
             NULL,
             {_quoted("substr(name, 2)")} || ':' || {_as_json("token")}))))"""
     )
@@ -161,7 +161,3 @@ def _as_json(token: str) -> str:
 
 def _quoted(content: str) -> str:
     return f"trim(BOTH '[]' FROM to_json(array({content})))"
-
-
-def _array(items: Sequence[str]) -> str:
-    return f"array({', '.join(map(sql_literal, items))})"

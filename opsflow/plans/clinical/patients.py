@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from opsflow.functions import hl7
 from opsflow.functions.times import SECONDS_PER_DAY
+from opsflow.operators.columns import with_computed_once
 from opsflow.operators.keyed import first_per_key, last_per_key
 from opsflow.plans.clinical.backlog import known_patients
 from opsflow.plans.clinical.messages import PATIENT, RECENCY, STATE, about_patients, in_states
 from opsflow.sinks.store import Store
+from opsflow.storage import materialize
 
 NAME = {"last_name": "PID-5.1", "first_name": "PID-5.2"}
 ADDRESS = {"street": "PID-11.1", "city": "PID-11.3", "state": STATE, "postal_code": "PID-11.5"}
@@ -80,7 +82,7 @@ def address_history(messages: DataFrame) -> DataFrame:
     Moves are found day by day, and the days are then stitched together from a one-row summary
     of each. A patient has one address per second at most, which bounds every window.
     """
-    moves = _moves_within_days(_addresses_over_time(messages))
+    moves = materialize(_moves_within_days(_addresses_over_time(messages)), "moves")
     periods = moves.join(_stitched_days(moves), [*PATIENT, "day"])
     return periods.where("move_no > carried_over").selectExpr(
         *PATIENT,
@@ -92,12 +94,10 @@ def address_history(messages: DataFrame) -> DataFrame:
 
 
 def _addresses_over_time(messages: DataFrame) -> DataFrame:
-    address = F.struct(*hl7.values(**ADDRESS)).alias("address")
-    sightings = about_patients(messages).select(
-        *PATIENT, "object_key", F.inline(F.array(F.struct("updated_at", address)))
-    )
+    dated = about_patients(messages).dropna(subset="updated_at")
+    stated = with_computed_once(dated, "address", F.struct(*hl7.values(**ADDRESS)))
     has_address = F.coalesce(*(f"address.{part}" for part in ADDRESS)).isNotNull()
-    usable = sightings.where(has_address & F.isnotnull("updated_at"))
+    usable = stated.where(has_address).select(*PATIENT, "updated_at", "object_key", "address")
     return last_per_key(usable, [*PATIENT, "updated_at"], ["object_key"]).drop("object_key")
 
 
@@ -108,6 +108,7 @@ def _moves_within_days(addresses: DataFrame) -> DataFrame:
         addresses.withColumn("day", F.floor(F.unix_seconds("updated_at") / SECONDS_PER_DAY))
         .withColumn("before", F.lag("address").over(in_day))
         .where("address IS DISTINCT FROM before")
+        .drop("before")
         .withColumn("move_no", F.row_number().over(in_day))
         .withColumn("next_move", F.lead("updated_at").over(in_day))
     )

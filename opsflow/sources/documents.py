@@ -4,6 +4,8 @@ An export has one row per document: its full path `document_name`, the last piec
 `document_id`, and its JSON text `document_data`.
 """
 
+import functools
+import operator
 import re
 from collections.abc import Mapping
 
@@ -25,17 +27,14 @@ def collection(documents: DataFrame, pattern: str, **members: json_members.Membe
     In `users/{user_id}/{kind:history|actions}/{child_id}` each placeholder stands for one
     non-empty piece of the path, optionally one of those listed.
     """
-    depth = ROOT.count("/")
-    shapes, captured = [], {}
-    for place, piece in enumerate(pattern.split("/")):
-        placeholder = _PLACEHOLDER.fullmatch(piece)
-        if placeholder:
-            captured[placeholder[1]] = F.expr(f"get(split({NAME}, '/'), {depth + place})")
-        shapes.append(_piece_shape(placeholder[2] if placeholder else piece))
-    # The prefix reaches the Parquet reader, which skips the row groups of other collections.
-    prefix = ROOT + pattern.partition("{")[0]
-    name = F.col(NAME)
-    found = documents.where(name.startswith(prefix) & name.rlike(rf"\A{ROOT}{'/'.join(shapes)}\z"))
+    allowed, captured = [], {}
+    for place, piece in enumerate(pattern.split("/"), start=ROOT.count("/")):
+        if placeholder := _PLACEHOLDER.fullmatch(piece):
+            captured[placeholder[1]] = F.expr(f"get(split({NAME}, '/'), {place})")
+            allowed.append(placeholder[2].split("|") if placeholder[2] else [])
+        else:
+            allowed.append([piece])
+    found = documents.where(_has_path(allowed))
     if members:
         found = json_members.read(found, DATA, **members)
     return found.withColumns(captured)
@@ -69,5 +68,11 @@ def as_documents(rows: DataFrame, name: Column, data: Column) -> DataFrame:
     return rows.withColumns(dict(zip(DOCUMENT_COLUMNS, values)))
 
 
-def _piece_shape(choices: str | None) -> str:
-    return f"(?:{'|'.join(map(re.escape, choices.split('|')))})" if choices else "[^/]++"
+def _has_path(allowed: list[list[str]]) -> Column:
+    """Whether each piece of a document's path is one of those allowed, or any if none is listed."""
+    shape = "/".join(
+        f"(?:{'|'.join(map(re.escape, pieces))})" if pieces else "[^/]++" for pieces in allowed
+    )
+    # The prefixes reach the Parquet reader, which skips the row groups of other collections.
+    prefixes = (F.startswith(NAME, F.lit(ROOT + first)) for first in allowed[0] or [""])
+    return functools.reduce(operator.or_, prefixes) & F.col(NAME).rlike(rf"\A{ROOT}{shape}\z")

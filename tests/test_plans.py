@@ -17,7 +17,7 @@ def test_the_daily_report_reads_only_the_newest_runs_partition(spark, data_dir):
 def test_lessons_are_parsed_once_behind_a_pushed_down_path(spark, data_dir):
     lessons = activity.lessons(read_table(spark, data_dir, "store_documents"))
     plan = plan_of(lessons.where("score > 0"), "formatted")
-    assert "StringStartsWith(document_name,db/main/documents/users/)" in plan
+    assert "StringStartsWith(document_name,db/main/documents/users)" in plan
     assert plan.count("parseJson") == 1 and "Exchange" not in plan
 
 
