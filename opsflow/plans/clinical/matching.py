@@ -1,15 +1,19 @@
 """Matching patient records that share no identifier, by names, birth date and address.
 
-Records that agree in one of several blocking keys form a group, and each is compared with its
-group's least record, so the work stays linear however large a group is. A comparison is reduced
-to an agreement pattern, as in Fellegi and Sunter's record linkage. How often each pattern means
-"same person" is learnt from the records that identifiers already link.
+Each *rule* turns a record into keys that survive one kind of error, and the records that share a
+key form a *group*. How often two records of a group are one person is learnt per rule from the
+records that identifiers already link. Groups that are reliable enough then join their records.
+
+No pair of records is ever formed, and none is left out. Pairs are counted from the sizes of
+groups, and since all members of a group agree with each other, linking each to the least of them
+gives the same persons as linking every pair.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opsflow.functions import hl7
+from opsflow.operators.graphs import connected_components
 from opsflow.operators.keyed import last_per_key, lookup
 from opsflow.plans.clinical.identity import identity_clusters
 from opsflow.plans.clinical.messages import PATIENT, RECENCY, about_patients
@@ -17,91 +21,141 @@ from opsflow.plans.clinical.patients import ADDRESS, NAME
 from opsflow.sinks.store import Store
 from opsflow.storage import materialize
 
-# Each key survives a different kind of error: swapped or misspelt names, a new last name, a
-# mistyped birth date.
-BLOCKING_KEYS = (
-    "least(last_name, first_name) || ' ' || greatest(last_name, first_name) || birth",
-    "soundex(last_name) || birth",
-    "soundex(first_name) || birth",
-    "last_name || ' ' || first_name || left(birth, 4)",
-    "last_name || ' ' || first_name || right(birth, 4)",
-    "soundex(last_name) || soundex(first_name) || street || ' ' || postal_code",
-    "birth || street || ' ' || postal_code",
-)
-
-# How far two records `a` and `b` agree.
-AGREEMENT = {
-    "names": """CASE WHEN a.last_name = b.last_name AND a.first_name = b.first_name THEN 'same'
-                     WHEN a.last_name = b.first_name AND a.first_name = b.last_name THEN 'swapped'
-                     WHEN levenshtein(a.last_name, b.last_name, 2) >= 0
-                          AND levenshtein(a.first_name, b.first_name, 2) >= 0 THEN 'similar'
-                     WHEN a.first_name = b.first_name THEN 'first'
-                     WHEN a.last_name = b.last_name THEN 'last'
-                     ELSE 'other' END""",
-    "birth": """CASE WHEN a.birth = b.birth THEN 'same'
-                     WHEN levenshtein(a.birth, b.birth) = 1 THEN 'similar'
-                     WHEN a.birth <> b.birth THEN 'other'
-                     ELSE 'unknown' END""",
-    "address": """CASE WHEN a.postal_code = b.postal_code AND a.street = b.street THEN 'same'
-                       WHEN a.postal_code = b.postal_code THEN 'near'
-                       ELSE 'other' END""",
+
+def _agreeing(*parts: str) -> str:
+    """SQL for one key that holds all parts; null if any is missing."""
+    return f"array({_joined(*parts)})"
+
+
+def _mistyped(part: str, *intact: str) -> str:
+    """SQL for keys of which two records share one if `part` differs by a single typing error.
+
+    Those are the text itself and the text without each one of its characters.
+    """
+    shortened = f"xxhash64(overlay({part}, '', place, 1))"
+    keys = f"transform(sequence(1, length({part}) + 1), place -> {_joined(shortened, *intact)})"
+    return f"array_distinct({keys})"
+
+
+def _joined(*parts: str) -> str:
+    return " || ' ' || ".join(parts)
+
+
+EXACT_RULES = {
+    "same_name_and_birth": _agreeing("last_name", "first_name", "birth"),
+    "same_name_birth_and_home": _agreeing("last_name", "first_name", "birth", "home"),
+}
+# These are judged only by the pairs whose names or birth dates differ, which is what they add.
+TOLERANT_RULES = {
+    "swapped_names": _agreeing(
+        "least(last_name || ' ' || first_name, first_name || ' ' || last_name)", "birth"
+    ),
+    "names_sound_alike": _agreeing("soundex(last_name)", "soundex(first_name)", "birth"),
+    "mistyped_last_name": _mistyped("last_name", "first_name", "birth"),
+    "mistyped_first_name": _mistyped("first_name", "last_name", "birth"),
+    "mistyped_birth": _mistyped("birth", "last_name", "first_name"),
+    "other_last_name": _agreeing("first_name", "birth", "home"),
+    "other_first_name": _agreeing("last_name", "birth", "home"),
+    "other_birth": _agreeing("last_name", "first_name", "home"),
 }
 
-# `crowd` is the order of magnitude of the group. Placeholder names agree with whole crowds.
-PATTERN = [*AGREEMENT, "crowd"]
+# `crowd` is the order of magnitude of a group's size. Placeholder names agree with whole crowds.
+PATTERN = ["rule", "crowd"]
 HELD_OUT_PERCENT = 20
 
+_GROUP = ["rule", "key"]
+
 
 def match_patients(messages: DataFrame, model_path: str, threshold: float = 0.5) -> DataFrame:
-    """Learn and store the model, and return the comparisons that it takes for one person.
+    """Learn and store the model, and return each patient that it takes for another one.
 
-    The new finds are those that are not `already_linked` by a chain of identifiers. Some persons
-    are held out of learning, and the store's `evaluation` table tells how well they are matched.
+    The match is the least patient of all that are connected by reliable groups, and `rule` and
+    `probability` tell the patient's best evidence. The new finds are those that are not
+    `already_linked` by a chain of identifiers. Some groups are held out of learning, and the
+    store's `evaluation` table tells how well their pairs are judged.
     """
-    compared = materialize(comparisons(messages), "comparisons")
-    is_match = F.col("probability") >= threshold
+    records = materialize(_records(messages), "records")
+    members = materialize(group_members(records), "groups")
+    counts = materialize(pair_counts(members), "pair-counts")
+    is_reliable = F.col("probability") >= threshold
     with Store(messages.sparkSession, model_path).commit() as commit:
-        model = commit.write("model", learn(compared.where("NOT held_out")))
-        scored = compared.join(model, PATTERN, "left").select(*compared.columns, "probability")
-        commit.write("evaluation", _evaluation(scored.where("held_out"), is_match))
-    return scored.where(is_match).drop("held_out")
+        model = commit.write("model", learn(counts.where("NOT held_out")))
+        judged = counts.where("held_out").join(model, PATTERN, "left")
+        commit.write("evaluation", _evaluation(judged, is_reliable))
+    return _matches(members.join(model.where(is_reliable), PATTERN))
+
+
+def group_members(records: DataFrame) -> DataFrame:
+    """The members of every group in which some two records differ in `spelling`."""
+    spelling = "xxhash64(last_name, 0, first_name, 0, birth)"
+    rules = [
+        *(f"'{name}', {keys}, xxhash64(patient)" for name, keys in EXACT_RULES.items()),
+        *(f"'{name}', {keys}, {spelling}" for name, keys in TOLERANT_RULES.items()),
+    ]
+    per_rule = records.selectExpr(
+        "patient", "person", f"stack({len(rules)}, {', '.join(rules)}) AS (rule, key, spelling)"
+    )
+    keyed = per_rule.withColumn("key", F.explode("key")).dropna(subset="key")
+    groups = keyed.groupBy(*_GROUP).agg(
+        F.log10(F.count("*")).cast("int").alias("crowd"),
+        (F.min("spelling") < F.max("spelling")).alias("varied"),
+    )
+    return lookup(keyed, groups.where("varied").drop("varied"), _GROUP, "inner")
 
 
-def comparisons(messages: DataFrame) -> DataFrame:
-    """Each patient's agreement pattern with the least patient of every group that it is in."""
-    records = materialize(_records(messages), "records")
-    pairs = (
-        _candidates(records)
-        .join(records.selectExpr("patient AS a_id", "struct(*) AS a"), "a_id")
-        .join(records.selectExpr("patient AS b_id", "struct(*) AS b"), "b_id")
+def pair_counts(members: DataFrame) -> DataFrame:
+    """Per pattern: the `pairs` within groups that differ in spelling, and those `confirmed`.
+
+    Both are all such pairs less the pairs of equal spelling. A pair is confirmed if identifiers
+    make its records one `person`.
+    """
+    group = [*_GROUP, "crowd"]
+    subsets = [group, [*group, "person"], [*group, "spelling"], [*group, "person", "spelling"]]
+    sizes = members.groupingSets(subsets, *subsets[-1]).agg(
+        F.count("*").cast("decimal(13,0)").alias("size")
     )
-    return pairs.selectExpr(
-        "a_id.*",
-        "b_id.tenantid AS match_tenantid",
-        "b_id.patientid AS match_patientid",
-        *(f"{level} AS {name}" for name, level in AGREEMENT.items()),
-        "crowd",
-        "a.person = b.person AS already_linked",
-        f"pmod(xxhash64(a.person), 100) < {HELD_OUT_PERCENT} AS held_out",
+    signed_pairs = "if(spelling IS NULL, 0.5, -0.5) * size * (size - 1)"
+    held_out = F.pmod(F.xxhash64(*_GROUP), 100) < HELD_OUT_PERCENT
+    return sizes.groupBy(*PATTERN, held_out.alias("held_out")).agg(
+        F.expr(f"double(sum({signed_pairs}) FILTER (WHERE person IS NULL)) AS pairs"),
+        F.expr(f"double(sum({signed_pairs}) FILTER (WHERE person IS NOT NULL)) AS confirmed"),
     )
 
 
-def learn(compared: DataFrame, doubt: float = 2.0) -> DataFrame:
-    """Each pattern's `probability`: the share of its comparisons that identifiers confirm.
+def learn(counts: DataFrame, doubt: float = 2.0) -> DataFrame:
+    """Each pattern's `probability`: the share of its pairs that identifiers confirm.
 
     Duplicates that no identifier reveals count against a pattern, and `doubt` adds unconfirmed
-    comparisons to thin evidence, so the probability errs on the low side.
+    pairs to thin evidence, so the probability errs on the low side.
     """
-    confirmed = F.count_if("already_linked") / (F.count("*") + doubt)
-    return compared.groupBy(*PATTERN).agg(confirmed.alias("probability"))
+    share = F.sum("confirmed") / (F.sum("pairs") + doubt)
+    return counts.groupBy(*PATTERN).agg(share.alias("probability"))
 
 
-def _evaluation(scored: DataFrame, is_match: Column) -> DataFrame:
-    confirmed = F.count_if(is_match & F.col("already_linked"))
-    return scored.agg(
-        F.count("*").alias("comparisons"),
-        F.try_divide(confirmed, F.count_if(is_match)).alias("precision"),
-        F.try_divide(confirmed, F.count_if("already_linked")).alias("recall"),
+def _evaluation(judged: DataFrame, is_reliable: Column) -> DataFrame:
+    right, taken = (F.sum(F.when(is_reliable, F.col(name))) for name in ("confirmed", "pairs"))
+    return judged.agg(
+        F.sum("pairs").alias("pairs"),
+        F.try_divide(right, taken).alias("precision"),
+        F.try_divide(F.zeroifnull(right), F.sum("confirmed")).alias("recall"),
+    )
+
+
+def _matches(reliable: DataFrame) -> DataFrame:
+    anchors = reliable.groupBy(*_GROUP).agg(F.min("patient").alias("target"))
+    links = lookup(reliable, anchors, _GROUP, "inner").withColumnRenamed("patient", "source")
+    evidence = reliable.selectExpr("patient AS node", "person", "rule", "probability")
+    best = last_per_key(evidence, ["node"], ["probability", "rule"])
+    matched = materialize(connected_components(links).join(best, "node"), "matched")
+    least = matched.groupBy("component").agg(F.min(F.struct("node", "person")).alias("least"))
+    others = lookup(matched, least, "component", "inner").where("node <> least.node")
+    return others.selectExpr(
+        "node.*",
+        "least.node.tenantid AS match_tenantid",
+        "least.node.patientid AS match_patientid",
+        "rule",
+        "probability",
+        "person = least.person AS already_linked",
     )
 
 
@@ -113,23 +167,13 @@ def _records(messages: DataFrame) -> DataFrame:
         return F.nullif(letters, F.lit(""))
 
     birth = F.coalesce(hl7.value("PID-7.1"), F.translate("dob", "-", ""))
-    positions = {**NAME, "street": ADDRESS["street"], "postal_code": ADDRESS["postal_code"]}
+    home = F.concat(plain(ADDRESS["street"]), F.lit(" "), plain(ADDRESS["postal_code"]))
     described = about_patients(messages).where(hl7.is_named("pid"))
     newest = last_per_key(described.select(*PATIENT, *RECENCY, "dob", "pid"), PATIENT, RECENCY)
     return newest.join(identity_clusters(messages), PATIENT).select(
         F.struct(*PATIENT).alias("patient"),
         F.struct("cluster_tenantid", "cluster_patientid").alias("person"),
         F.regexp_substr(birth, F.lit(r"\A\d{8}")).alias("birth"),
-        *(plain(position).alias(name) for name, position in positions.items()),
-    )
-
-
-def _candidates(records: DataFrame) -> DataFrame:
-    keys = f"posexplode(array({', '.join(BLOCKING_KEYS)})) AS (key_no, key)"
-    keyed = records.selectExpr("patient AS a_id", keys).dropna(subset="key")
-    groups = keyed.groupBy("key_no", "key").agg(
-        F.min("a_id").alias("b_id"), F.count("*").alias("size")
+        home.alias("home"),
+        *(plain(position).alias(name) for name, position in NAME.items()),
     )
-    pairs = lookup(keyed, groups.where("size > 1"), ["key_no", "key"], "inner")
-    crowd = F.log10(F.min("size")).cast("int").alias("crowd")
-    return pairs.where("a_id <> b_id").groupBy("a_id", "b_id").agg(crowd)

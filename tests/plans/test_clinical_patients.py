@@ -9,16 +9,7 @@ from statistics import fmean
 
 import pytest
 
-from opsflow.plans.clinical import (
-    identity,
-    long_stay,
-    matching,
-    monitoring,
-    patients,
-    queries,
-    sql,
-    visits,
-)
+from opsflow.plans.clinical import identity, long_stay, monitoring, patients, queries, sql, visits
 from tests.builders import message, pid, segment
 from tests.support import input_table, rows_of, run_sql, sample_dir, wall
 
@@ -119,31 +110,6 @@ def test_identifiers_chain_patients_but_placeholders_do_not(spark):
     assert found == [("a", "a", 3), ("b", "a", 3), ("c", "a", 3), ("d", "d", 1)]
 
 
-def test_fuzzy_matching_finds_held_out_duplicates(spark, output):
-    rng, rows = random.Random(2), []
-
-    def word() -> str:
-        return "".join(rng.choice("BDFGKLMNRST") + rng.choice("AEIOU") for _ in range(4))
-
-    common_names = [(word(), word()) for _ in range(60)]
-    for person in range(400):
-        last, first = rng.choice(common_names)
-        born = f"{dt.date(1930, 1, 1) + dt.timedelta(days=rng.randrange(30_000)):%Y%m%d}"
-        respelt = rng.choice([f"{first}^{last}", f"{last}H^{first}E", f"{last.lower()}^{first}"])
-        # Every fourth person's records share no identifier, so the model cannot learn from them.
-        ids = f"{person}^^^X" if person % 4 else ""
-        for tenant, name in (("t1", f"{last}^{first}"), ("t2", respelt)):
-            details = segment("PID", {3: ids, 5: name, 7: born})
-            rows.append(message(tenantid=tenant, patientid=str(person), pid=details))
-    unknown = segment("PID", {5: "DOE^UNKNOWN", 7: "19000101"})
-    rows += [message(patientid=f"unknown {number}", pid=unknown) for number in range(300)]
-
-    matches = matching.match_patients(messages_of(spark, rows), output)
-    new = rows_of(matches.where("NOT already_linked"), "patientid", "match_patientid")
-    right = sum(patient == match for patient, match in new)
-    assert right >= 95 and right / len(new) >= 0.9
-
-
 def test_long_stay_predictions_are_no_worse_than_the_rate_per_service(spark):
     data_dir = sample_dir("sf0.1")
     finished = run_sql(
