@@ -4,6 +4,7 @@ from decimal import Decimal
 import pytest
 from py4j.protocol import Py4JJavaError
 
+from opsflow.sinks import database as sink
 from opsflow.sinks.database import append_rows, replace_rows
 from opsflow.sources.database import (
     SETTING_PREFIX,
@@ -37,6 +38,37 @@ def test_replacing_and_reading_in_ranges(spark, database):
     assert rows_of(stored) == [(number,) for number in range(50)]
 
 
+def test_replacing_within_a_scope_leaves_other_runs_alone(spark, database):
+    for rows in ([(1, "old")], [(2, "early")], [(2, "early"), (2, "late")]):
+        replace_rows(table(spark, "run bigint, note string", rows), database, "runs", scope="run")
+    stored = read_database_table(spark, database, "runs")
+    assert rows_of(stored) == [(1, "old"), (2, "early"), (2, "late")]
+
+
+def repeat_a_task(monkeypatch, times: int) -> None:
+    """Make writes store a row twice, as a task does that is lost just after it has committed."""
+    save, repeats = sink._save, iter(range(1, times + 1))
+
+    def save_with_repeat(rows, *destination):
+        save(rows, *destination)
+        if not rows.isEmpty() and next(repeats, None):
+            save(rows.limit(1), *destination)
+
+    monkeypatch.setattr(sink, "_save", save_with_repeat)
+
+
+def test_a_repeated_task_stores_no_row_twice(spark, database, monkeypatch):
+    repeat_a_task(monkeypatch, times=2)
+    assert append_rows(spark.range(3), database, "numbers") == 3
+    assert rows_of(read_database_table(spark, database, "numbers")) == [(0,), (1,), (2,)]
+
+
+def test_a_write_fails_if_every_attempt_stores_a_row_twice(spark, database, monkeypatch):
+    repeat_a_task(monkeypatch, times=sink.STAGING_ATTEMPTS)
+    with pytest.raises(RuntimeError, match="3 rows were sent"):
+        append_rows(spark.range(3), database, "numbers")
+
+
 def test_a_failed_write_stores_nothing_and_leaves_no_staging_table(spark, database):
     append_rows(spark.range(1), database, "numbers", not_null=True)
     one_null = spark.range(0, 40, 1, 4).selectExpr("nullif(id, 39) AS id")
