@@ -20,12 +20,18 @@ from opsflow.plans.projects import timeline
 from opsflow.plans.registry import clients
 from opsflow.plans.rosters import reconcile
 from opsflow.plans.security import columns, files, pins
-from opsflow.sinks.database import append_rows
+from opsflow.sinks.database import replace_rows
 from opsflow.sinks.exports import write_json_lines
 from opsflow.sinks.outbox import Outbox, http_sender
 from opsflow.sources.binary_files import read_folder
 from opsflow.sources.database import Database
 from opsflow.sources.json_files import read_inferred
+from opsflow.sources.responses import (
+    read_cost_responses,
+    read_inventory_responses,
+    read_issues,
+    read_roster_files,
+)
 from opsflow.sources.tables import stream_table
 from opsflow.streaming import clinical as feed_streams
 from opsflow.streaming.costs import DailySpend
@@ -33,6 +39,14 @@ from opsflow.streaming.rate_limit import RateLimiter
 
 ALL: list[Callable] = []
 
+# The input tables that can be made from saved responses and uploads, and their readers.
+FILE_READERS = {
+    "cost_responses": read_cost_responses,
+    "inventory_responses": read_inventory_responses,
+    "tracker_issues": read_issues,
+    "roster_sheets": read_roster_files,
+}
+
 # The streaming jobs that follow an input table, and that table.
 TABLE_STREAMS = {
     "dead-letters": (feed_streams.DeadLetters, "adt_messages"),
@@ -54,6 +68,12 @@ def query(spark: SparkSession, name: str, data: str) -> DataFrame:
     return _choose(all_queries(), name)(spark, data)
 
 
+@_command
+def import_files(spark: SparkSession, table: str, folder: str, output: str) -> None:
+    """Turn a folder of saved API responses or uploaded rosters into a new input table."""
+    _choose(FILE_READERS, table)(spark, folder).write.parquet(output)
+
+
 @_command
 def load_feeds(
     spark: SparkSession, sources: dict[str, str], dictionary: DataFrame, output: str
@@ -128,11 +148,12 @@ def load_costs(
 
 @_command
 def publish_costs(spark: SparkSession, ledger: str, table: str = "costs") -> None:
-    """Append the ledger's newest run to a database table."""
+    """Store the ledger's newest run in a database table, in place of any earlier copy of it."""
     database = Database.from_settings(spark)
     if database is None:
         raise SystemExit("set spark.opsflow.database.url")
-    append_rows(reports.newest_run(Ledger(spark, ledger).rows()), database, table, not_null=True)
+    run = reports.newest_run(Ledger(spark, ledger).rows())
+    replace_rows(run, database, table, scope="run_timestamp", not_null=True)
 
 
 @_command

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from opsflow.functions import hl7
 from opsflow.functions.times import parse_clock_time
-from opsflow.operators.filters import keep_values
 
 # The members of an envelope as feeds spell them: seven about the message, then four raw segments.
 ENVELOPE_MEMBERS = (
@@ -43,7 +42,17 @@ RECENCY = ["updated_at", "id", "object_key"]
 
 def in_states(messages: DataFrame, states: Sequence[str] = SERVED_STATES) -> DataFrame:
     """The messages whose patient lives in one of the states."""
-    return keep_values(messages, hl7.value(STATE), states)
+    return messages.where(lives_in(states))
+
+
+def lives_in(states: Sequence[str] = SERVED_STATES) -> Column:
+    """Whether a message's patient lives in one of the states; null if it names no state."""
+    return hl7.value(STATE).isin(list(states))
+
+
+def envelope_digest() -> Column:
+    """32 bytes that are equal for the copies of an envelope within its feed, and for no others."""
+    return F.unhex(F.sha2(F.to_json(F.array("feed", *ENVELOPE_COLUMNS)), 256))
 
 
 def about_patients(messages: DataFrame) -> DataFrame:

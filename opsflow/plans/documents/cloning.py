@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from opsflow.operators import json_members, json_objects
 from opsflow.operators.filters import first_failed_rule
 from opsflow.operators.json_objects import all_except, copied, entries, object_of, quote
-from opsflow.operators.keyed import last_per_key
+from opsflow.operators.keyed import last_per_key, lookup
 from opsflow.plans.documents.state import commit_upsert, with_existed
 from opsflow.sinks.store import Store
 from opsflow.sources.documents import (
@@ -97,7 +97,10 @@ def clone_profiles(
 
 def _with_users(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     """Add the JSON of the users `target_id` and `donor_id`, and the side that is `missing`."""
-    users = collection(documents, "users/{user_id}")
+    pairs = materialize(pairs, "clone-pairs")
+    named = pairs.select(F.explode(F.array("target_id", "donor_id")).alias("user_id"))
+    # An outer join alone would shuffle every user's document, however few the pairs are.
+    users = lookup(collection(documents, "users/{user_id}"), named.distinct(), "user_id", "semi")
     for side in ("target", "donor"):
         of_side = users.selectExpr(f"user_id AS {side}_id", f"{DATA} AS {side}_data")
         pairs = pairs.join(of_side, f"{side}_id", "left")

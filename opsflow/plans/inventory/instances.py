@@ -19,12 +19,12 @@ LISTING_ORDER = ("response_id", "reservation_no", "instance_no")
 NAME_TAG = "Name"
 NOT_AVAILABLE = "N/A"
 
-_PAGE = ("response_id", "profile_name", "account_id", "region_name")
+_PAGE = ["response_id", "profile_name", "account_id", "region_name"]
 
 
 def compute_instances(responses: DataFrame) -> DataFrame:
     """One row per instance of every reservation, with its page's profile, account and region."""
-    reservations = responses.dropDuplicates(["response_id"]).select(
+    reservations = responses.dropDuplicates(_PAGE).select(
         *_PAGE, F.posexplode("reservations").alias("reservation_no", "reservation")
     )
     return _instances_in(reservations, "reservation.instances")
@@ -32,7 +32,7 @@ def compute_instances(responses: DataFrame) -> DataFrame:
 
 def database_instances(responses: DataFrame) -> DataFrame:
     """One row per database instance, with its page's profile, account and region."""
-    pages = responses.dropDuplicates(["response_id"]).withColumn("reservation_no", F.lit(0))
+    pages = responses.dropDuplicates(_PAGE).withColumn("reservation_no", F.lit(0))
     return _instances_in(pages, "db_instances")
 
 

@@ -30,6 +30,11 @@ def timeline_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.json(folder, series.schema)
 
 
+def timeline_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each project's Gantt series in pages of bounded size."""
+    return timeline.gantt_pages(_issues(spark, data_dir), PROJECT_KEYS)
+
+
 def issue_tree_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completion rolled up the whole hierarchy, from sub-tasks to initiatives."""
     return hierarchy.tree_rollup(_issues(spark, data_dir))

@@ -22,6 +22,9 @@ START_FIELD = "Start date"
 BROWSE_URL = "https://tracker.example/browse/"
 
 DATES = ("project_start", "project_finish", "task_start", "task_finish")
+TASKS_PER_PAGE = 500
+
+_BAR_ORDER = ["is_member", "task"]
 
 
 @dataclass(frozen=True)
@@ -155,11 +158,24 @@ def publish_timeline(
 def gantt_series(issues: DataFrame, project_keys: Sequence[str] | None) -> DataFrame:
     """One row per project with its tasks nested in chart order, as a chart library takes them.
 
-    A row is as large as its project. For projects too large to draw, use the flat task table.
+    A row is as large as its project. Where one may be too large for that, use `gantt_pages`.
     """
+    return _nested(_bars(issues, project_keys), ["project"])
+
+
+def gantt_pages(
+    issues: DataFrame, project_keys: Sequence[str] | None, tasks_per_page: int = TASKS_PER_PAGE
+) -> DataFrame:
+    """`gantt_series` cut into numbered pages, so that no row or task holds a whole project."""
+    numbered = number_within(_bars(issues, project_keys), ["project"], _BAR_ORDER, "row_num")
+    page_no = F.expr(f"(row_num - 1) div {tasks_per_page:d} + 1")
+    return _nested(numbered.withColumn("page_no", page_no), ["project", "page_no"])
+
+
+def _bars(issues: DataFrame, project_keys: Sequence[str] | None) -> DataFrame:
     rows = materialize(task_rows(issues, project_keys).drop("label"), "task-rows")
     is_member = ~_is_own_row()
-    element = F.struct(
+    bar = F.struct(
         F.concat_ws(" - ", "task", F.when(is_member, F.col("title"))).alias("name"),
         F.col("task").alias("id"),
         F.when(is_member, F.col("project")).alias("parent"),
@@ -168,11 +184,14 @@ def gantt_series(issues: DataFrame, project_keys: Sequence[str] | None) -> DataF
         F.col("task_finish").alias("end_date"),
         F.expr("cast(task_percent * 0.01 AS decimal(12,2))").alias("completed"),
     )
-    in_order = F.sort_array(F.collect_list(F.struct(is_member, "task", element.alias("element"))))
-    return (
-        with_progress(rows)
-        .groupBy("project")
-        .agg(F.count("*").cast("int").alias("task_count"), in_order["element"].alias("tasks"))
+    tasks = with_progress(rows)
+    return tasks.select("project", is_member.alias("is_member"), "task", bar.alias("bar"))
+
+
+def _nested(bars: DataFrame, keys: Sequence[str]) -> DataFrame:
+    in_order = F.sort_array(F.collect_list(F.struct(*_BAR_ORDER, "bar")))
+    return bars.groupBy(*keys).agg(
+        F.count("*").cast("int").alias("task_count"), in_order["bar"].alias("tasks")
     )
 
 

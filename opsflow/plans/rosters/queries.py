@@ -3,18 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from opsflow.plans.rosters import layouts, reconcile, sheets
-from opsflow.sources.tables import read_table
+from opsflow.sources.tables import read_for_parsing, read_table
 from opsflow.storage import scratch_folder
 
 
 def workbook_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every non-empty cell of every upload, with its heading."""
-    return sheets.filled_cells(sheets.upload_rows(_sheets(spark, data_dir)))
+    return sheets.filled_cells(sheets.upload_rows(_workbooks(spark, data_dir)))
 
 
 def unread_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uploads that are damaged or lack the expected sheet."""
-    return sheets.unread_uploads(sheets.upload_rows(_sheets(spark, data_dir)))
+    return sheets.unread_uploads(sheets.upload_rows(_workbooks(spark, data_dir)))
 
 
 def master_sheet_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,7 +24,7 @@ def master_sheet_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roster_conform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every upload's rows in the common roster layout."""
-    return layouts.conform(sheets.upload_rows(_sheets(spark, data_dir))).drop("org_name")
+    return layouts.conform(sheets.upload_rows(_workbooks(spark, data_dir))).drop("org_name")
 
 
 def roster_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,6 +48,9 @@ def _sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "roster_sheets")
 
 
+def _workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_for_parsing(spark, data_dir, "roster_sheets")
+
+
 def _rosters(spark: SparkSession, data_dir: str) -> reconcile.Rosters:
-    both_kinds = _sheets(spark, data_dir)
-    return reconcile.Rosters.read(both_kinds, both_kinds)
+    return reconcile.Rosters.read(_workbooks(spark, data_dir), _sheets(spark, data_dir))

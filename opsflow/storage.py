@@ -1,6 +1,7 @@
 """Folders on the cluster's file system, and scratch space for intermediate tables."""
 
 import atexit
+import math
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
@@ -12,6 +13,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# By default, Spark cuts no file into smaller pieces than this.
+_LEAST_SPLIT_BYTES = 4 << 20
+
 _process_roots: dict[str, str] = {}
 _scoped_root: ContextVar[str | None] = ContextVar("scoped_root", default=None)
 
@@ -30,15 +34,16 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def row_group_count(spark: SparkSession, path: str) -> int | None:
+def max_scan_tasks(spark: SparkSession, path: str) -> int | None:
     """How many tasks can share the Parquet file at `path`; None if it is a folder."""
     file_system, location = _locate(spark, path)
-    if not file_system.getFileStatus(location).isFile():
+    status = file_system.getFileStatus(location)
+    if not status.isFile():
         return None
     parquet = spark._jvm.org.apache.parquet.hadoop
     file = parquet.util.HadoopInputFile.fromPath(location, file_system.getConf())
     with closing(parquet.ParquetFileReader.open(file)) as reader:
-        return reader.getRowGroups().size()
+        return min(reader.getRowGroups().size(), math.ceil(status.getLen() / _LEAST_SPLIT_BYTES))
 
 
 def create_marker(spark: SparkSession, path: str) -> None:

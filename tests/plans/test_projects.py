@@ -1,4 +1,7 @@
 import datetime as dt
+import itertools
+
+import pytest
 
 from opsflow.plans.projects import hierarchy, timeline
 from opsflow.sinks.store import Store
@@ -57,6 +60,20 @@ def test_every_run_replaces_the_task_table(spark, output):
     assert rows_of(Store(spark, output).read_latest("tasks"), "task") == [("E2",)]
 
 
+@pytest.mark.usefixtures("many_partitions")
+def test_pages_are_the_series_cut_into_pieces(spark):
+    catch_all = [issue(f"T{number}", "E1", number or None) for number in range(60)]
+    undated = issue("T99", "E1", start=None)
+    tracker = issues(spark, issue("E1", blockers=["T7", "T7"]), issue("E2"), undated, *catch_all)
+    expected = [
+        (project, page_no, len(page), list(page))
+        for project, _, tasks in rows_of(timeline.gantt_series(tracker, ["APP"]))
+        for page_no, page in enumerate(itertools.batched(tasks, 25), start=1)
+    ]
+    assert [size for _, _, size, _ in expected] == [25, 25, 13, 1]
+    assert rows_of(timeline.gantt_pages(tracker, ["APP"], tasks_per_page=25)) == expected
+
+
 def test_only_leaves_count_towards_the_tree_mean(spark):
     tree = [issue("E1", "GONE", 99), issue("T1", "E1", 99), issue("T2", "T1", 10)]
     tracker = issues(spark, *tree, issue("T3", "E1"), issue("T9", "T9", 5))
