@@ -5,15 +5,17 @@ number of other columns, which become properties. Those with `_date` in their na
 epoch milliseconds.
 """
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opsflow.functions.sql_text import quoted, sql_literal
 from opsflow.functions.text import is_filled
 from opsflow.functions.times import iso_to_epoch_ms
 from opsflow.operators.filters import first_failed_rule
+from opsflow.operators.keyed import spread
 from opsflow.operators.ordering import number_rows
 from opsflow.sinks.exports import JSON_OPTIONS, json_array
 from opsflow.sinks.outbox import Outbox
@@ -56,30 +58,6 @@ def contact_properties(
     )
 
 
-def contact_documents(export: DataFrame, key: str, honor_offset: bool = False) -> DataFrame:
-    """Each record's `email`, dates in milliseconds, `contact_json` and any `reject_reason`."""
-    email = F.col(quoted(key)).alias("email")
-    properties, dates, faults = [], [], {"no_email": F.isnull(quoted(key))}
-    for name in _property_names(export, key):
-        # A variant lets one array hold numbers beside strings.
-        value = F.expr(f"cast({quoted(name)} AS variant)")
-        if DATE_MARK in name:
-            text = F.expr(f"string({quoted(name)})")
-            millis = iso_to_epoch_ms(text, honor_offset)
-            value = F.coalesce(millis.cast("variant"), value)
-            dates.append(millis.alias(name.replace(DATE_MARK, "_ms")))
-            faults[f"bad_{name}"] = is_filled(text) & millis.isNull()
-        properties.append(F.struct(F.lit(name).alias("property"), value.alias("value")))
-    contact = F.struct(email, F.array(*properties).alias("properties"))
-    return export.select(
-        RECORD_ID,
-        email,
-        *dates,
-        F.to_json(contact, JSON_OPTIONS).alias("contact_json"),
-        first_failed_rule(faults).alias("reject_reason"),
-    )
-
-
 def sync_contacts(
     export: DataFrame, outbox_path: str, key: str = EMAIL_COLUMN, honor_offset: bool = False
 ) -> ContactSync:
@@ -87,14 +65,27 @@ def sync_contacts(
 
     Records without an email or with an unreadable date go to the outbox's `rejected` table.
     """
+    names = _property_names(export, key)
+    dates = {
+        name: iso_to_epoch_ms(_field(name).cast("string"), honor_offset)
+        for name in names
+        if DATE_MARK in name
+    }
+    faults = {"no_email": _field(key).isNull()}
+    for name, millis in dates.items():
+        faults[f"bad_{name}"] = is_filled(_field(name).cast("string")) & millis.isNull()
+    records = export.select(RECORD_ID, F.struct("*").alias("record"))
+    checked = records.withColumn("reject_reason", first_failed_rule(faults))
     is_accepted = F.isnull("reject_reason")
-    records = contact_documents(export, key, honor_offset)
-    records, accepted = materialize_counting(records, "contacts", is_accepted)
-    contacts = assign_batches(records.where(is_accepted).drop("reject_reason"), accepted)
-    rejected = records.where(~is_accepted)
+    checked, accepted = materialize_counting(checked, "contacts", is_accepted)
+
+    # A contact's JSON is several times the size of its record, so it is made after the shuffles.
+    batched = assign_batches(checked.where(is_accepted), accepted)
+    contact = [RECORD_ID, "batch_no", "batch_position", *_contact_columns(key, names, dates)]
+    rejected = checked.where(~is_accepted)
     outbox = Outbox(export.sparkSession, outbox_path)
-    outbox.fill(_payloads(contacts), rejected=rejected)
-    return ContactSync(outbox, contacts, rejected)
+    outbox.fill(_payloads(spread(batched, "batch_no").select(contact)), rejected=rejected)
+    return ContactSync(outbox, batched.select(contact), rejected)
 
 
 def assign_batches(contacts: DataFrame, total: int) -> DataFrame:
@@ -120,6 +111,26 @@ def _property_names(export: DataFrame, key: str) -> list[str]:
     return [name for name in export.columns if name not in (key, RECORD_ID)]
 
 
+def _field(name: str) -> Column:
+    return F.col(f"record.{quoted(name)}")
+
+
+def _contact_columns(key: str, names: Sequence[str], dates: Mapping[str, Column]) -> list[Column]:
+    """A record's `email`, its dates in milliseconds, and its `contact_json`."""
+
+    def entry(name: str) -> Column:
+        # A variant lets one array hold numbers beside strings.
+        value = _field(name).cast("variant")
+        if name in dates:
+            value = F.coalesce(dates[name].cast("variant"), value)
+        return F.struct(F.lit(name).alias("property"), value.alias("value"))
+
+    email = _field(key).alias("email")
+    contact = F.struct(email, F.array(*map(entry, names)).alias("properties"))
+    in_millis = (millis.alias(name.replace(DATE_MARK, "_ms")) for name, millis in dates.items())
+    return [email, *in_millis, F.to_json(contact, JSON_OPTIONS).alias("contact_json")]
+
+
 def _payloads(contacts: DataFrame) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("batch_position", "contact_json")))
     return contacts.groupBy(F.col("batch_no").alias("message_no")).agg(

@@ -46,6 +46,13 @@ def test_batches_are_bounded_and_in_export_order(spark, output, sizes):
     assert sent == list(reversed(range(sum(sizes))))
 
 
+def test_properties_may_have_any_name(spark, output):
+    names = ["position", "batch_no", "reject_reason", "record", "a.b `c`"]
+    export = spark.createDataFrame([(1, "a@x.example", *names)], ["record_id", "mail", *names])
+    ((text,),) = rows_of(sync.sync_contacts(export, output, key="mail").contacts, "contact_json")
+    assert json.loads(text)["properties"] == [{"property": name, "value": name} for name in names]
+
+
 def test_the_key_column_must_exist(spark, output):
     with pytest.raises(ValueError, match="technical_contact_email"):
         sync.sync_contacts(table(spark, EXPORT, []), output)
