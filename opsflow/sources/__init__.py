@@ -1 +1 @@
-"""Readers for Parquet tables, JSON files, workbooks, databases and stored reports."""
+"""Readers for Parquet tables, JSON files, saved responses, workbooks, databases and reports."""
