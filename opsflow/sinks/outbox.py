@@ -17,6 +17,13 @@ Sender = Callable[[int, str], int]
 _ANSWER = pa.schema({"message_no": pa.int64(), "status": pa.int32(), "error": pa.string()})
 _DELIVERIES = "message_no bigint, status int, error string, delivered boolean, run_no int"
 
+# A payload may take megabytes, and Spark reads thousands of a row group's rows at once.
+_SMALL_ROW_GROUPS = {
+    "parquet.block.size": 4 << 20,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 1,
+}
+
 
 class Outbox:
     """One mailing: numbered payloads that are stored once and sent until they are accepted.
@@ -33,7 +40,8 @@ class Outbox:
         if self.store.commits_of("messages"):
             raise FileExistsError(f"the outbox {self.store.path} already holds a mailing")
         with self.store.commit() as commit:
-            for table, rows in {"messages": messages, **side_tables}.items():
+            commit.write("messages", messages, parquet_options=_SMALL_ROW_GROUPS)
+            for table, rows in side_tables.items():
                 commit.write(table, rows)
 
     def messages(self) -> DataFrame:

@@ -9,7 +9,7 @@ also holds on object stores. One job at a time may write to a store.
 """
 
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -80,10 +80,16 @@ class Commit:
     store: Store
     name: str
 
-    def write(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def write(
+        self,
+        table: str,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        parquet_options: Mapping[str, int] | None = None,
+    ) -> DataFrame:
         """Write this commit's rows of a table, and return them as read back."""
         folder = f"{self.store.path}/{table}/commit={self.name}"
-        rows.write.partitionBy(*partition_by).parquet(folder)
+        rows.write.options(**(parquet_options or {})).partitionBy(*partition_by).parquet(folder)
         return self.store.read(table, [self.name], rows.schema)
 
 

@@ -2,6 +2,7 @@ import csv
 import datetime as dt
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -88,3 +89,12 @@ def test_an_outbox_carries_on_after_failures_and_resends_only_those(spark, outpu
     assert rows_of(restarted.status()) == [(1, 2, 200, True), (2, 2, 200, True), (3, 1, 302, True)]
     with pytest.raises(FileExistsError):
         restarted.fill(messages)
+
+
+def test_large_payloads_are_stored_a_few_to_a_row_group(spark, output):
+    megabyte = "array_join(transform(sequence(1, 16384), n -> sha2(id || ' ' || n, 256)), '')"
+    messages = spark.range(0, 30, 1, 1).selectExpr("id AS message_no", f"{megabyte} AS payload")
+    Outbox(spark, output).fill(messages)
+    (layout,) = map(pq.read_metadata, Path(output).rglob("*.parquet"))
+    sizes = [layout.row_group(place).num_rows for place in range(layout.num_row_groups)]
+    assert sum(sizes) == 30 and max(sizes) <= 8
