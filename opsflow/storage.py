@@ -72,14 +72,16 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         _remove_scratch_root(*_locate(spark, root))
 
 
-def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def materialize(
+    rows: DataFrame, label: str, partition_by: Sequence[str] = (), compression: str | None = None
+) -> DataFrame:
     """Write `rows` to shared scratch space and read them back.
 
     This cuts lineage in a way that survives lost executors, and tells Spark the true size of
     the rows when it chooses how to join them. Partition columns come back last.
     """
     folder = scratch_folder(rows.sparkSession, label)
-    rows.write.partitionBy(*partition_by).parquet(folder)
+    rows.write.partitionBy(*partition_by).parquet(folder, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
