@@ -1,7 +1,7 @@
 """What the operators share on the Spark side: one row per document, shards and key counts."""
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,10 +14,11 @@ from opsflow.llm.arrays import bounded_slices
 KeyCounter = Callable[[pa.Array], tuple[np.ndarray | pa.Array, np.ndarray]]
 
 # Tasks work on this much text at a time, so their memory does not depend on Spark's batch size.
-BATCH_BYTES = 2 << 20
+BATCH_BYTES = 500_000
 
 # At most this many ids are broadcast. More are joined by a shuffle.
 _BROADCAST_IDS = 1_000_000
+_UNMERGED_COUNTS = 1_000_000
 
 
 def one_row_each(docs: DataFrame) -> DataFrame:
@@ -75,9 +76,23 @@ def count_keys(texts: DataFrame, counter: KeyCounter, key_type: str = "long") ->
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = [pa.table([*counter(b["text"])], ["key", "n"]) for b in small_batches([batch])]
-            grouped = pa.concat_tables(parts).group_by("key", use_threads=False)
-            yield from grouped.aggregate([("n", "sum")]).to_batches()
+            counts = (counter(part["text"]) for part in small_batches([batch]))
+            yield from merged_counts(counts).to_batches()
 
-    partial = texts.select("text").mapInArrow(count, f"key {key_type}, n_sum long")
-    return partial.groupBy("key").agg(F.sum("n_sum").alias("n"))
+    partial = texts.select("text").mapInArrow(count, f"key {key_type}, n long")
+    return partial.groupBy("key").agg(F.sum("n").alias("n"))
+
+
+def merged_counts(counts: Iterable[tuple[np.ndarray | pa.Array, np.ndarray]]) -> pa.Table:
+    """Each distinct `key` with the sum `n` of its counts, merged as they come to bound memory."""
+
+    def merged(tables: list[pa.Table]) -> pa.Table:
+        grouped = pa.concat_tables(tables).group_by("key", use_threads=False)
+        return grouped.aggregate([("n", "sum")]).rename_columns({"n_sum": "n"})
+
+    tables = []
+    for keys, n in counts:
+        tables.append(pa.table({"key": keys, "n": n}))
+        if sum(map(len, tables[1:])) > _UNMERGED_COUNTS:
+            tables = [merged(tables)]
+    return merged(tables)

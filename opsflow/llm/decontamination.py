@@ -39,7 +39,7 @@ class OverlapRules:
 
     phrase_words: int = 13
     contaminated_percent: int = 5
-    shard_bytes: int = 4 << 20
+    shard_bytes: int = 2 << 20
     block_bytes: int = 16 << 20
 
 

@@ -92,9 +92,8 @@ def _commonness(texts: DataFrame, width: int) -> np.ndarray:
     """For each cell of the sketch, the bit length of its count's excess over chance."""
 
     def count(batch: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        counts = np.bincount(shingle_sets(batch, width).shingles & (_SKETCH_CELLS - 1))
-        cells = np.flatnonzero(counts)
-        return cells, counts[cells]
+        cells = shingle_sets(batch, width).shingles & (_SKETCH_CELLS - 1)
+        return cells, np.ones_like(cells)
 
     cells, counts = count_keys(texts, count).toArrow(), np.zeros(_SKETCH_CELLS)
     counts[cells["key"].to_numpy()] = cells["n"].to_numpy()

@@ -13,12 +13,14 @@ from opsflow.llm.repetition import judge_repetition
 from opsflow.llm.scoring import score_documents, train_unigrams
 from opsflow.llm.token_files import read_token_files, write_token_files
 from opsflow.llm.tokens import tokenizer_file
+from opsflow.llm.toxicity import score_toxicity, train_toxicity
 from opsflow.sources.tables import read_table
 from opsflow.storage import scratch_folder
 
 END_ID = 2
 PACKING_TOKENIZER = "word_bpe_49k.json"
 TOKEN_FILE_TOKENIZER = "byte_bpe_50k.json"
+TOXIC_FROM = 0.3
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,5 +103,14 @@ def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_token_files(spark, folder).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic, learnt from three in four of the labels."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = _held_out(folds=4)
+    scored = score_toxicity(docs, train_toxicity(docs, labels.where(~held_out)))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
 def _held_out(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds == 2

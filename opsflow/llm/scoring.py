@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from opsflow.llm.arrays import distinct, reduce_segments
-from opsflow.llm.corpus import count_keys, shard_count, text_slices, texts_of
+from opsflow.llm.arrays import reduce_segments
+from opsflow.llm.corpus import count_keys, merged_counts, shard_count, text_slices, texts_of
 from opsflow.llm.words import Words, split_words
 from opsflow.storage import materialize
 
@@ -54,8 +54,8 @@ def score_documents(
 
     def list_keys(shard: pa.Table) -> pa.Table:
         slices = text_slices(shard["text"])
-        found = [keys_of(shard["text"][rows]) for rows in slices for keys_of in listers]
-        keys = distinct(np.concatenate(found))
+        found = (keys_of(shard["text"][rows]) for rows in slices for keys_of in listers)
+        keys = merged_counts((part, np.ones_like(part)) for part in found)["key"]
         return pa.table({"shard": pa.repeat(shard["shard"][0], len(keys)), "key": keys})
 
     def score(shard: pa.Table, excerpt: pa.Table) -> pa.Table:

@@ -41,7 +41,7 @@ _LONG = np.iinfo(np.int64)
 
 
 def write_token_files(
-    docs: DataFrame, folder: str, tokenizer_path: str, end_id: int, shard_bytes: int = 4 << 20
+    docs: DataFrame, folder: str, tokenizer_path: str, end_id: int, shard_bytes: int = 1 << 20
 ) -> None:
     """Tokenise the documents, end each with `end_id`, and write them to a new folder.
 

@@ -2,6 +2,8 @@
 
 import os
 import string
+from array import array
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -15,8 +17,9 @@ from opsflow.llm.words import bytes_among, utf8
 # Ids leave an operator as little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_BYTES = 48 << 20
-_CHUNKS_PER_CALL = 4096
+_REMEMBERED_BYTES = 128 << 20
+_BYTES_PER_ENTRY = 120
+_CHUNKS_PER_CALL = 200
 _CONTROLS_AND_SPACE = bytes(range(0x21))
 # The last byte but one of every white-space character beyond ASCII, in UTF-8.
 _IN_WIDE_SPACES = b"\x80\x81\x9a\xa0\xc2"
@@ -41,7 +44,8 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._end_id, self._cuts_texts = end_id, True
-        self._forget()
+        self._ids_of: dict[bytes, bytes] = {}
+        self._remembered_bytes = 0
         expected = self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
         self._cuts_texts = self.encode(pa.array([_PROBE]))[0][:-1].tolist() == expected
 
@@ -54,34 +58,31 @@ class Encoder:
             cuts[2:-1] = _word_ends(data)
         cuts[text_offsets] = True
         chunk_offsets = np.flatnonzero(cuts)
-        codes = self._codes(binary_column(chunk_offsets, np.frombuffer(data, np.uint8)))
-        starts = self._offsets[codes]
-        lengths = self._offsets[codes + 1] - starts
+        chunks = binary_column(chunk_offsets, np.frombuffer(data, np.uint8)).dictionary_encode()
+        known = self._chunk_ids(chunks.dictionary.to_numpy(zero_copy_only=False).tolist())
+        sizes = np.fromiter(map(len, known), np.int64, len(known)) // ID_TYPE.itemsize
+        codes = chunks.indices.to_numpy()
+        lengths = sizes[codes]
+        ids = np.frombuffer(b"".join(known), ID_TYPE)[ranges(offsets_of(sizes)[codes], lengths)]
         offsets = offsets_of(lengths)[np.searchsorted(chunk_offsets, text_offsets)]
-        ids = np.insert(self._ids[ranges(starts, lengths)], offsets[1:], self._end_id)
-        return ids, offsets + np.arange(len(offsets))
-
-    def _codes(self, chunks: pa.BinaryArray) -> np.ndarray:
-        """Each chunk's place among the remembered ones, to which new chunks are added."""
-        if self._chunks.nbytes + self._ids.nbytes + self._offsets.nbytes > _REMEMBERED_BYTES:
-            self._forget()
-        known, own = len(self._chunks), chunks.dictionary_encode()
-        merged = pa.concat_arrays([self._chunks, own.dictionary]).dictionary_encode()
-        self._chunks = merged.dictionary
-        ids, offsets = [self._ids], [self._offsets]
-        for begin in range(known, len(self._chunks), _CHUNKS_PER_CALL):
-            new = self._chunks[begin : begin + _CHUNKS_PER_CALL].to_numpy(zero_copy_only=False)
-            spelled = [chunk.decode(errors="replace") for chunk in new]
+        return np.insert(ids, offsets[1:], self._end_id), offsets + np.arange(len(offsets))
+
+    def _chunk_ids(self, chunks: list[bytes]) -> list[bytes]:
+        known = list(map(self._ids_of.get, chunks))
+        new = [place for place, ids in enumerate(known) if ids is None]
+        for places in batched(new, _CHUNKS_PER_CALL):
+            spelled = [chunks[place].decode(errors="replace") for place in places]
             encodings = self._tokenizer.encode_batch_fast(spelled, add_special_tokens=False)
-            lists = pa.array([encoding.ids for encoding in encodings], pa.large_list(pa.uint32()))
-            ids.append(lists.values.to_numpy())
-            offsets.append(offsets[-1][-1] + lists.offsets.to_numpy()[1:])
-        self._ids, self._offsets = np.concatenate(ids), np.concatenate(offsets)
-        return merged.indices.to_numpy()[known:][own.indices.to_numpy()]
-
-    def _forget(self) -> None:
-        self._chunks = pa.array([], pa.binary())
-        self._ids, self._offsets = np.empty(0, ID_TYPE), np.zeros(1, np.int64)
+            for place, encoding in zip(places, encodings):
+                chunk, ids = chunks[place], array("I", encoding.ids).tobytes()
+                known[place] = self._ids_of[chunk] = ids
+                self._remembered_bytes += _BYTES_PER_ENTRY + len(chunk) + len(ids)
+        # The newest chunks go first: the frequent ones were met early.
+        if self._remembered_bytes > _REMEMBERED_BYTES:
+            while self._remembered_bytes > 0.8 * _REMEMBERED_BYTES:
+                chunk, ids = self._ids_of.popitem()
+                self._remembered_bytes -= _BYTES_PER_ENTRY + len(chunk) + len(ids)
+        return known
 
 
 class SharedEncoder:
