@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import CountVectorizer, VectorAssembler, VectorSizeHint
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from opsflow.llm.corpus import count_keys, one_row_each, texts_of
 from opsflow.llm.spans import locate_matches
 from opsflow.llm.words import NOT_ALPHANUMERIC, split_words
-from opsflow.storage import materialize_counting
+from opsflow.storage import materialize_counting, scratch_folder
 
 # A long token with a digit, an underscore or a change to upper case, or a value that is assigned.
 CANDIDATE_FORM = (
@@ -35,6 +35,7 @@ CANDIDATE_FORM = (
 NEIGHBOURS = 3
 
 _KINDS = ("lower", "upper", "digit", "other")
+_SHAPE_SIZE = 3 + len(_KINDS) ** 2
 _SHORTEST_WORD, _LONGEST_WORD = 3, 30
 _CUE_VOCABULARY = 200
 
@@ -89,12 +90,15 @@ def find_candidates(docs: DataFrame, path: str | None = None) -> DataFrame:
 
 
 def train_filter(
-    findings: DataFrame, dictionary: Sequence[str], forest: Forest = Forest()
+    findings: DataFrame,
+    dictionary: Sequence[str],
+    forest: Forest = Forest(),
+    model_path: str | None = None,
 ) -> SecretFilter:
     """Learn from findings as `find_candidates` gives them, with a boolean `is_secret` each.
 
     Findings without a label are ignored, repeated ones count once, and other nulls count as empty.
-    Raises `ValueError` unless both labels occur.
+    Raises `ValueError` unless both labels occur. The forest is kept at `model_path` if given.
     """
     columns = ["value", "path", "before", "after", "is_secret"]
     labelled = findings.select(columns).dropna(subset="is_secret").distinct()
@@ -105,6 +109,7 @@ def train_filter(
         raise ValueError("the labelled findings must include secrets and false positives")
     stages = [
         CountVectorizer(inputCol="cues", outputCol="said", vocabSize=_CUE_VOCABULARY, binary=True),
+        VectorSizeHint(inputCol="shape", size=_SHAPE_SIZE),
         VectorAssembler(inputCols=["shape", "said"], outputCol="features"),
         RandomForestClassifier(
             numTrees=forest.trees,
@@ -114,7 +119,10 @@ def train_filter(
             seed=forest.seed,
         ),
     ]
-    return SecretFilter(Pipeline(stages=stages).fit(sample), dictionary)
+    # A fresh forest holds its training summary and with it the session, which tasks cannot take.
+    model_path = model_path or scratch_folder(findings.sparkSession, "forest")
+    Pipeline(stages=stages).fit(sample).save(model_path)
+    return SecretFilter(PipelineModel.load(model_path), dictionary)
 
 
 def scan_secrets(
