@@ -4,8 +4,9 @@ With A as the document-by-shingle incidence matrix, A Aᵀ holds the overlap of
 of it is too small to matter, so only the tiles that can hold a link are multiplied:
 
 1. Documents with equal sets become one row.
-2. Shingles are put in one order, common ones last. Two rows can link only if they share a shingle
-   so early that enough of both rows is left after it, which bounds the sizes of their partners.
+2. Shingles are put in one order, common ones last. Two rows can link only if they share a number
+   of shingles so early that enough of both rows is left after them. That discards most rows, and
+   bounds the sizes of the others' partners.
 3. Rows gather around an *anchor*, and are multiplied with it. Those that link to it are connected
    already and need not meet each other, so a huge group of near copies costs linear work.
 4. All other rows that pass the bounds meet in tiles of bounded size. A tile accumulates the exact
@@ -14,6 +15,7 @@ of it is too small to matter, so only the tiles that can hold a link are multipl
 Nothing is capped or sampled. Shingles are told apart by 64-bit keys.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -30,9 +32,14 @@ from opsflow.operators.graphs import connected_components
 from opsflow.storage import materialize
 
 # Shingles are counted in this many hashed cells, whatever the size of the corpus.
-_SKETCH_CELLS = 1 << 19
+_SKETCH_CELLS = 1 << 17
+# A row's *spare* shingles are those that a partner may lack. For this many of them, its prefix gets
+# one more shingle, and has to share one more.
+_SPARE_PER_PROOF = 3
 # In a block, a row weighs at least this many shingles, which bounds the cells of a tile.
 _LEAST_ROW_WEIGHT = 256
+# A large meeting is cut until it has a tile for every partition, but not into fewer rows than this.
+_LEAST_BLOCK_ROWS = 64
 # An anchor is cheap to copy, so the blocks that meet only it are this many times smaller.
 _ANCHOR_BLOCK_DIVISOR = 32
 _ROWS = "doc_id long, n_shingles long, digest binary, prefix array<long>, n_rare long"
@@ -114,7 +121,7 @@ def _matrix_rows(texts: DataFrame, similarity: Similarity) -> DataFrame:
         for batch in small_batches(batches):
             sets = shingle_sets(batch["text"], width)
             spare = sets.sizes * (100 - similarity.percent) // 100
-            lengths = np.minimum(spare + 1, sets.sizes)
+            lengths = np.minimum(spare + spare // _SPARE_PER_PROOF + 2, sets.sizes)
             digests, prefixes, n_rare = [], [], []
             for row, length in zip(sets.rows(), lengths.tolist()):
                 levels = commonness.value[row & (_SKETCH_CELLS - 1)]
@@ -130,9 +137,10 @@ def _matrix_rows(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _shared_entries(rows: DataFrame, similarity: Similarity) -> DataFrame:
-    """The prefix entries of columns that may have two, with the largest partner in `reach`.
+    """The entries that can be the first that a row shares with a partner of at most `reach`.
 
-    If a shingle is the first that two rows share, their overlap is at most what is left from it on.
+    The first `proofs` shared shingles of two linked rows lie in both prefixes, so in columns with
+    several entries. The overlap is at most those and what is left after the last of them.
     """
     size, place = F.col("n_shingles"), F.col("place")
     entry = F.posexplode("prefix").alias("place", "shingle")
@@ -141,8 +149,20 @@ def _shared_entries(rows: DataFrame, similarity: Similarity) -> DataFrame:
     rare = entries.where("place < n_rare").drop("n_rare")
     rare = rare.withColumn("n", F.count("*").over(Window.partitionBy("shingle")))
     shared = rare.where("n > 1").drop("n").union(entries.where("place >= n_rare").drop("n_rare"))
-    reach = F.floor((size - place) * (100 + similarity.percent) / similarity.percent) - size
-    return shared.select("shingle", "doc_id", size, reach.alias("reach"))
+
+    def spare(shingles: Column) -> Column:
+        return F.floor(shingles * (100 - similarity.percent) / 100)
+
+    least_partner, kept, proofs = size - spare(size), F.col("kept"), F.col("proofs")
+    needed = F.least(F.floor(spare(least_partner) / _SPARE_PER_PROOF) + 2, least_partner)
+    in_order = F.sort_array(F.collect_list(F.struct(place, "shingle"))).alias("kept")
+    listed = shared.groupBy("doc_id", size).agg(in_order).withColumn("proofs", needed.cast("int"))
+    count = F.greatest(F.size(kept) - proofs + 1, F.lit(0))
+    firsts, lasts = F.slice(kept.shingle, 1, count), F.slice(kept.place, proofs, count)
+    runs = listed.select("*", F.inline(F.arrays_zip(firsts, lasts)).alias("shingle", "place"))
+    overlap = proofs + size - 1 - place
+    reach = F.floor(overlap * (100 + similarity.percent) / similarity.percent) - size
+    return runs.select("shingle", "doc_id", size, reach.alias("reach"))
 
 
 def _anchors(entries: DataFrame) -> DataFrame:
@@ -217,11 +237,14 @@ def _multiply(
 
 def _in_tiles(meetings: DataFrame, block_shingles: int) -> DataFrame:
     """Cut both sides of each meeting into blocks, and list the `tiles` that each row is in."""
+    partitions = int(meetings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    side_of_cluster = math.isqrt(partitions)
 
     def blocks(side: str) -> Column:
         weight = F.when(F.col(side), F.greatest("n_shingles", F.lit(_LEAST_ROW_WEIGHT)))
-        needed = F.ceil(F.sum(weight) / block_shingles)
-        return F.least(needed, F.count_if(side)).alias(f"{side}_blocks")
+        needed = F.least(F.ceil(F.sum(weight) / block_shingles), F.count_if(side))
+        parallel = F.least(F.ceil(F.count_if(side) / _LEAST_BLOCK_ROWS), F.lit(side_of_cluster))
+        return F.greatest(needed, parallel).alias(f"{side}_blocks")
 
     shapes = meetings.groupBy("meeting").agg(blocks("left"), blocks("right"))
     shapes = materialize(shapes.where("left_blocks > 0 AND right_blocks > 0"), "tilings")
