@@ -1,7 +1,7 @@
 """The command line: `opsflow <command> --option value`.
 
 A command is a plain function in `commands` whose parameters are its options. A `DataFrame` option
-is the path of a Parquet table, or `<store>#<table>` for the latest state that a job has stored.
+is the path of a Parquet table, or `<store>#<table>` for a table that a job has stored.
 """
 
 import argparse
@@ -81,5 +81,5 @@ def _pair(text: str) -> tuple[str, str]:
 def _value(spark: SparkSession, kind: type, given: object) -> object:
     if kind is DataFrame:
         path, _, table = given.partition("#")
-        return Store(spark, path).read_latest(table) if table else spark.read.parquet(path)
+        return Store(spark, path).read_current(table) if table else spark.read.parquet(path)
     return dict(given) if kind is dict else given

@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from opsflow.catalog import all_queries
 from opsflow.plans.clinical import backlog, feed, growing, nightly, patients, samples
-from opsflow.plans.contacts import sync
+from opsflow.plans.clinical.messages import SERVED_STATES
+from opsflow.plans.clinical.naming import read_rules
+from opsflow.plans.contacts import export_files, sync
 from opsflow.plans.costs import reports
 from opsflow.plans.costs.ledger import AMORTIZED, COST_TYPES, Ledger
 from opsflow.plans.courses import progress
-from opsflow.plans.documents import cloning, exports, removal, state, users
-from opsflow.plans.inventory import instances, listings
+from opsflow.plans.documents import cloning, exports, removal, retention, state, users
+from opsflow.plans.inventory import attributes, instances, listings
 from opsflow.plans.projects import timeline
 from opsflow.plans.registry import clients
 from opsflow.plans.rosters import reconcile
@@ -25,7 +27,6 @@ from opsflow.sinks.exports import write_json_lines
 from opsflow.sinks.outbox import Outbox, http_sender
 from opsflow.sources.binary_files import read_folder
 from opsflow.sources.database import Database
-from opsflow.sources.json_files import read_inferred
 from opsflow.sources.responses import (
     read_cost_responses,
     read_inventory_responses,
@@ -76,19 +77,34 @@ def import_files(spark: SparkSession, table: str, folder: str, output: str) -> N
 
 @_command
 def load_feeds(
-    spark: SparkSession, sources: dict[str, str], dictionary: DataFrame, output: str
+    spark: SparkSession,
+    sources: dict[str, str],
+    dictionary: DataFrame,
+    output: str,
+    states: Sequence[str] = SERVED_STATES,
 ) -> DataFrame:
     """Append the JSON envelopes in each feed's folder to its patient table."""
-    return feed.load_feeds(sources, dictionary, output, Database.from_settings(spark)).rows_stored
+    database = Database.from_settings(spark)
+    return feed.load_feeds(sources, dictionary, output, database, states).rows_stored
 
 
 @_command
 def load_all_segments(
-    spark: SparkSession, sources: dict[str, str], dictionary: DataFrame, output: str
+    spark: SparkSession,
+    sources: dict[str, str],
+    dictionary: DataFrame,
+    output: str,
+    states: Sequence[str] = SERVED_STATES,
+    segments_file: str | None = None,
+    ignore_file: str | None = None,
+    rename_file: str | None = None,
+    number_repetitions: bool = False,
 ) -> DataFrame:
     """Append the JSON envelopes in each feed's folder to a table whose columns follow the data."""
+    rules = read_rules(segments_file, ignore_file, rename_file, number_repetitions)
     database = Database.from_settings(spark)
-    return growing.load_all_segments(sources, dictionary, output, database=database).catalog()
+    tables = growing.load_all_segments(sources, dictionary, output, rules, database, states)
+    return tables.rows_stored()
 
 
 @_command
@@ -100,9 +116,27 @@ def load_days(
     output: str,
     first_day: str,
     last_day: str | None = None,
+    states: Sequence[str] = SERVED_STATES,
 ) -> DataFrame:
-    """Load the feeds' day folders that have not been loaded yet."""
-    return nightly.load_days(landing, feeds, dictionary, output, first_day, last_day)
+    """Load the feeds' day folders that have not been loaded yet, and count files that came late."""
+    days, database = (output, first_day, last_day), Database.from_settings(spark)
+    runs = nightly.load_days(landing, feeds, dictionary, *days, states=states, database=database)
+    late = nightly.late_files(spark, landing, feeds, *days).groupBy("feed", "load_date").count()
+    late = late.withColumnRenamed("count", "late_files")
+    return runs.join(late, ["feed", "load_date"], "left").fillna({"late_files": 0})
+
+
+@_command
+def late_files(
+    spark: SparkSession,
+    landing: str,
+    feeds: list[str],
+    output: str,
+    first_day: str,
+    last_day: str | None = None,
+) -> DataFrame:
+    """List the files that reached a day folder after that day was loaded."""
+    return nightly.late_files(spark, landing, feeds, output, first_day, last_day)
 
 
 @_command
@@ -113,10 +147,23 @@ def load_backlog(
     output: str,
     feeds: list[str] | None = None,
     keys: str = backlog.ENVELOPE_KEYS,
+    states: Sequence[str] = SERVED_STATES,
+    segments_file: str | None = None,
+    ignore_file: str | None = None,
+    rename_file: str | None = None,
+    number_repetitions: bool = False,
 ) -> DataFrame:
     """Append a key-value dump of envelopes to tables whose columns follow the data."""
+    rules = read_rules(segments_file, ignore_file, rename_file, number_repetitions)
     database = Database.from_settings(spark)
-    return backlog.catch_up(dump, dictionary, output, feeds, keys, database=database).catalog()
+    tables = backlog.catch_up(dump, dictionary, output, feeds, keys, rules, database, states)
+    return tables.rows_stored()
+
+
+@_command
+def patient_table(spark: SparkSession, store: str, name: str) -> DataFrame:
+    """Show one feed's table from load-all-segments or load-backlog, with all its columns."""
+    return growing.GrowingTables(spark, store, "patientid string, dob string").table(name)
 
 
 @_command
@@ -177,6 +224,12 @@ def cost_totals(
     return reports.totals_by_period(Ledger(spark, ledger).rows(), granularity, cost_types, by)
 
 
+@_command
+def spend_spikes(spark: SparkSession, ledger: str, factor: int = 3) -> DataFrame:
+    """Show the days on which spend on a service exceeded a multiple of its recent median."""
+    return reports.spend_spikes(Ledger(spark, ledger).rows(), factor)
+
+
 @_command
 def course_progress(
     spark: SparkSession,
@@ -188,11 +241,13 @@ def course_progress(
     environment: str = "Production",
     excluded_schools: Sequence[str] = progress.TEST_SCHOOLS,
     excluded_courses: Sequence[str] = progress.TEST_COURSES,
+    blocks_per_message: int | None = None,
 ) -> DataFrame:
     """Put each school's course progress into an outbox, and post it if there is a webhook."""
     report = progress.progress_report(documents, catalog, as_of, excluded_schools, excluded_courses)
     blocks = progress.digest_blocks(report, environment)
-    return progress.post_digest(blocks, outbox, http_sender(webhook) if webhook else None).status()
+    send = http_sender(webhook) if webhook else None
+    return progress.post_digest(blocks, outbox, send, blocks_per_message).status()
 
 
 @_command
@@ -230,6 +285,20 @@ def delete_users(spark: SparkSession, documents: DataFrame, output: str) -> Data
     return removal.delete_listed_users(documents, output)
 
 
+@_command
+def apply_requests(
+    spark: SparkSession, documents: DataFrame, output: str, keep: int = 1
+) -> DataFrame:
+    """Carry out all writes, purges and deletes, then do as expire-states does."""
+    return _folders_left(retention.apply_requests(documents, output, keep))
+
+
+@_command
+def expire_states(spark: SparkSession, store: str, keep: int = 1) -> DataFrame:
+    """Expire a document store's earlier states, and show the folders that are yours to delete."""
+    return _folders_left(retention.expire_states(spark, store, keep))
+
+
 @_command
 def seed_users(
     spark: SparkSession,
@@ -278,13 +347,25 @@ def list_instances(
     return listings.export_listing(responses, kind, output, profiles, regions).without_instances
 
 
+@_command
+def export_attributes(
+    spark: SparkSession,
+    folder: str,
+    output: str,
+    profiles: list[str] | None = None,
+    regions: list[str] | None = None,
+) -> DataFrame:
+    """Export every attribute of the instances in saved responses, and show the unreadable ones."""
+    responses = attributes.read_saved_responses(spark, folder)
+    return attributes.export_attributes(responses, output, profiles, regions).unreadable
+
+
 @_command
 def find_instances(
     spark: SparkSession, responses: DataFrame, tags: dict[str, str], output: str | None = None
 ) -> DataFrame | None:
     """Summarise the compute instances with all given tags, as JSON if there is an output."""
-    tagged = instances.filter_by_tags(instances.compute_instances(responses), tags)
-    summary = instances.summarize(tagged)
+    summary = instances.summarize(instances.find_by_tags(responses, tags))
     return write_json_lines(summary, output) if output else summary
 
 
@@ -297,6 +378,18 @@ def publish_timeline(
     return timeline.publish_timeline(issues, projects, output, database).rejected
 
 
+@_command
+def export_gantt_pages(
+    spark: SparkSession,
+    issues: DataFrame,
+    projects: list[str],
+    output: str,
+    tasks_per_page: int = timeline.TASKS_PER_PAGE,
+) -> None:
+    """Write each project's Gantt series as JSON documents of bounded size."""
+    write_json_lines(timeline.gantt_pages(issues, projects, tasks_per_page), output)
+
+
 @_command
 def diff_rosters(
     spark: SparkSession,
@@ -313,13 +406,14 @@ def diff_rosters(
 @_command
 def sync_contacts(
     spark: SparkSession,
-    export: str,
+    paths: list[str],
     outbox: str,
     key: str = sync.EMAIL_COLUMN,
     honor_offset: bool = False,
 ) -> DataFrame:
-    """Batch a JSON contact export into an outbox, and count the rejected records."""
-    batched = sync.sync_contacts(read_inferred(spark, export), outbox, key, honor_offset)
+    """Batch JSON contact exports into an outbox in file order, and count the rejected records."""
+    arrays = export_files.read_export_files(spark, paths)
+    batched = export_files.sync_export_files(arrays, outbox, key, honor_offset)
     return batched.rejected.groupBy("reject_reason").count()
 
 
@@ -387,11 +481,17 @@ def touch_clients(
 
 @_command
 def stream_feeds(
-    spark: SparkSession, sources: dict[str, str], output: str, every: str | None = None
+    spark: SparkSession,
+    sources: dict[str, str],
+    output: str,
+    every: str | None = None,
+    states: Sequence[str] = SERVED_STATES,
 ) -> None:
     """Append newly landed envelopes to the patient table, periodically or until caught up."""
     envelopes = feed_streams.stream_envelopes(spark, sources)
-    feed_streams.PatientFeed(spark, output).start(envelopes, every).awaitTermination()
+    database = Database.from_settings(spark)
+    job = feed_streams.PatientFeed(spark, output, states=states, database=database)
+    job.start(envelopes, every).awaitTermination()
 
 
 @_command
@@ -417,6 +517,10 @@ def finish_rate_limit(spark: SparkSession, output: str) -> DataFrame:
     return job.decisions().groupBy("decision").count()
 
 
+def _folders_left(expiry: retention.Expiry) -> DataFrame:
+    return expiry.store.spark.createDataFrame(zip(expiry.folders_left), "expired_folder string")
+
+
 def _choose(choices: dict, name: str):
     if name not in choices:
         raise SystemExit(f"{name!r} is not one of: {', '.join(sorted(choices))}")

@@ -89,9 +89,25 @@ def merged_components(field: str) -> Column:
     return F.expr(_merged_sql(field))
 
 
-def merged_fields(all_fields: str) -> Column:
-    """`merged_components` of each field in an array column. For many values this beats `value`."""
-    return F.expr(f"transform({all_fields}, field -> if(field = '', NULL, {_merged_sql('field')}))")
+def cells(segment: str, numbered_repetitions: bool = False) -> Column:
+    """All filled positions of a segment, as an array of `key` and `value`.
+
+    A key is the position's code. With `numbered_repetitions` it is followed by `~2`, `~3` and so on
+    for later repetitions; otherwise the value is that of the last repetition that fills it.
+    """
+
+    def of_parts(parts: str, ending: str = "''") -> str:
+        key = f"concat('{segment.upper()}-', f, '.', c + 1, {ending})"
+        cell = f"if(part = '', NULL, named_struct('key', {key}, 'value', part))"
+        return f"transform({parts}, (part, c) -> {cell})"
+
+    of_field = of_parts(_merged_sql("field"))
+    if numbered_repetitions:
+        of_repetition = of_parts(r"split(repetition, r'\^')", "if(r = 0, '', '~' || (r + 1))")
+        of_field = f"flatten(transform(split(field, '~'), (repetition, r) -> {of_repetition}))"
+    named = f"if(startswith(`{segment}`, '{segment.upper()}|'), `{segment}`, '')"
+    each = f"(field, f) -> if(f = 0 OR field = '', array(), {of_field})"
+    return F.expr(rf"array_compact(flatten(transform(split({named}, r'\|'), {each})))")
 
 
 def _merged_sql(field: str) -> str:

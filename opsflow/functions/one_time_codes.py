@@ -1,6 +1,6 @@
 """Time-based one-time codes (RFC 6238) and their base32 secrets.
 
-Spark has neither HMAC nor a secure random function, so those two run in Python on Arrow batches.
+Spark has neither HMAC nor a secure random function, so those two run in tasks on Arrow batches.
 """
 
 import base64

@@ -20,14 +20,18 @@ def is_filled(text: Column) -> Column:
     return text.isNotNull() & (text != "")
 
 
-def fit_name(name: Column) -> Column:
-    """A name that is too long for a database column, cut between two characters."""
+def fit_name(name: Column, keep_distinct: bool = False) -> Column:
+    """A name that is too long for a database column, cut between two characters.
+
+    With `keep_distinct`, a cut name ends in a digest of the whole.
+    """
+    ending = F.concat(F.lit("_"), F.left(F.sha2(name, 256), F.lit(10))) if keep_distinct else ""
+    room = CUT_NAME_BYTES - F.length(F.lit(ending))
     fitting_lengths = F.filter(
-        F.sequence(F.lit(1), F.lit(CUT_NAME_BYTES)),
-        lambda length: F.octet_length(F.left(name, length)) <= CUT_NAME_BYTES,
+        F.sequence(F.lit(1), room), lambda length: F.octet_length(F.left(name, length)) <= room
     )
-    too_long = F.octet_length(name) > MAX_NAME_BYTES
-    return F.when(too_long, F.left(name, F.size(fitting_lengths))).otherwise(name)
+    cut = F.concat(F.left(name, F.size(fitting_lengths)), F.lit(ending))
+    return F.when(F.octet_length(name) > MAX_NAME_BYTES, cut).otherwise(name)
 
 
 def split_person_name(name: Column) -> dict[str, Column]:

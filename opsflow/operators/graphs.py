@@ -1,4 +1,4 @@
-"""Hierarchies, connected components and reachability, as repeated joins.
+"""Hierarchies, connected components, reachability and longest paths, as repeated joins.
 
 Every loop runs until its answer is complete, and stores each pass in shared scratch space, so
 plans stay short and a lost executor repeats one pass at most. No node's neighbours are ever
@@ -142,6 +142,39 @@ def reachable(origins: DataFrame, edges: DataFrame, max_shortcuts: int | None =
     return union_by_name(found)
 
 
+def longest_paths(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Raise each `node`'s `value` to at least `weight` more than that of each edge's `target`.
+
+    Edges lead from their `source`, and both ends must be nodes. A node that lies on a cycle, or
+    leads to one, gets null. Weights must not be negative.
+
+    A node is held as its *terms*: its own value, and its edges. Each pass replaces an edge by its
+    target's terms, which halves chains. Targets with many terms are passed only once those are
+    settled, so the table stays within a few times its first size.
+    """
+    values = nodes.selectExpr("node", "if(false, node, NULL) AS target", "bigint(value) AS weight")
+    terms = values.union(edges.select("source", "target", "weight"))
+    budget = open_before = None
+    while True:
+        heaviest = terms.groupBy("node", "target").agg(F.max("weight").alias("weight"))
+        terms, size = materialize_counting(heaviest, "terms")
+        degrees = terms.groupBy("node").agg(
+            F.count("target").alias("degree"), F.max("weight").alias("value")
+        )
+        degrees, still_open = materialize_counting(degrees, "degrees", F.col("degree") > 0)
+        # A pass settles some node unless every open one waits for a cycle.
+        if still_open in (0, open_before):
+            return degrees.selectExpr("node", "if(degree = 0, value, NULL) AS value")
+        budget = budget or max(_SHORTCUTS_PER_EDGE * size, _SHORTCUTS_FOR_ANY_GRAPH)
+        passed = degrees.where(F.col("degree") <= max(1, budget // size)).select("node")
+        onward = terms.join(passed, "node").toDF("target", "next", "further")
+        # Weights double on cycles, where they do not matter.
+        longer = F.least(F.col("weight") + F.col("further"), F.lit(1 << 61))
+        replaced = terms.join(onward, "target").select("node", "next", longer)
+        kept = terms.join(passed.toDF("target"), "target", "left_anti").select(terms.columns)
+        terms, open_before = kept.union(replaced), still_open
+
+
 def _onward(paths: DataFrame, shortcuts: DataFrame) -> DataFrame:
     longer = paths.join(shortcuts, "node")
     return _shortest(longer.selectExpr("origin", "next AS node", "steps + length AS steps"))

@@ -97,6 +97,15 @@ def token_text_sql(token: str) -> str:
                END"""
 
 
+def token_json_sql(token: str) -> str:
+    """SQL for a token as JSON text."""
+    return f"""CASE WHEN startswith({token}, ':') THEN {_quoted(f"substr({token}, 2)")}
+                    WHEN substr({token}, 1, 1) IN ('{{', '[')
+                        THEN regexp_replace({token}, r'{_TAGGED_STRING_OR_NUMBER}', '$1$2$3')
+                    ELSE coalesce(replace({token}, ':', ''), 'null')
+               END"""
+
+
 def quote(content: str) -> Column:
     """The JSON string, or JSON null, for the text in column `content`."""
     return F.expr(_quoted(content))
@@ -108,7 +117,7 @@ def copied(parsed: str, names: Sequence[str], absent: object = None) -> Column:
     return F.expr(
         f"""transform({sql_array(map(sql_literal, names))}, name -> {_quoted("name")} || ':' || if(
             array_contains({parsed}.names, ':' || name),
-            {_as_json(token)},
+            {token_json_sql(token)},
             {sql_literal(json.dumps(absent))}))"""
     )
 
@@ -119,12 +128,12 @@ def all_except(parsed: str, names: Sequence[str]) -> Column:
         f"""reverse(array_compact(zip_with({parsed}.names, {parsed}.tokens, (name, token) -> if(
             array_contains({sql_array(map(sql_literal, names))}, substr(name, 2)),
             NULL,
-            {_quoted("substr(name, 2)")} || ':' || {_as_json("token")}))))"""
+            {_quoted("substr(name, 2)")} || ':' || {token_json_sql("token")}))))"""
     )
 
 
 def entries(values: Mapping[str, object]) -> Column:
-    """Entries for `object_of`, from Python constants and from columns of JSON text."""
+    """Entries for `object_of`, from constants and from columns of JSON text."""
 
     def entry(name: str, value: object) -> Column:
         if isinstance(value, Column):
@@ -151,13 +160,5 @@ def _lookup(parsed: str, tagged_name: str) -> str:
     return f"get({parsed}.tokens, int(array_position({parsed}.names, {tagged_name})) - 1)"
 
 
-def _as_json(token: str) -> str:
-    return f"""CASE WHEN startswith({token}, ':') THEN {_quoted(f"substr({token}, 2)")}
-                    WHEN substr({token}, 1, 1) IN ('{{', '[')
-                        THEN regexp_replace({token}, r'{_TAGGED_STRING_OR_NUMBER}', '$1$2$3')
-                    ELSE coalesce(replace({token}, ':', ''), 'null')
-               END"""
-
-
 def _quoted(content: str) -> str:
     return f"trim(BOTH '[]' FROM to_json(array({content})))"

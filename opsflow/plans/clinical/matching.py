@@ -9,7 +9,7 @@ groups, and since all members of a group agree with each other, linking each to
 gives the same persons as linking every pair.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from opsflow.functions import hl7
@@ -63,26 +63,62 @@ TOLERANT_RULES = {
 PATTERN = ["rule", "crowd"]
 HELD_OUT_PERCENT = 20
 
+# The card number that front desks enter when no card is shown.
+PLACEHOLDER_CARD = "999999999"
+# Road types, in full and short. They are left out when streets are compared.
+ROAD_TYPES = """STREET ST ROAD RD AVENUE AVE DRIVE DR LANE LN BOULEVARD BLVD COURT CT PLACE PL
+                WAY""".split()
+
 _GROUP = ["rule", "key"]
 
 
 def match_patients(messages: DataFrame, model_path: str, threshold: float = 0.5) -> DataFrame:
-    """Learn and store the model, and return each patient that it takes for another one.
+    """`match_records` for the feeds' patients, learnt from their chains of shared identifiers."""
+    return match_records(_patient_records(messages), model_path, threshold).selectExpr(
+        "patient.*",
+        "match.tenantid AS match_tenantid",
+        "match.patientid AS match_patientid",
+        "rule",
+        "probability",
+        "already_linked",
+    )
+
 
-    The match is the least patient of all that are connected by reliable groups, and `rule` and
+def match_registrations(
+    registrations: DataFrame, model_path: str, threshold: float = 0.5
+) -> DataFrame:
+    """`match_records` for front-desk registrations, learnt from those that show a health card."""
+    card = F.trim("exchange_id")
+    year_first = F.regexp_replace(F.trim("dob"), r"\A(\d\d)/(\d\d)/(\d{4})\z", "$3$1$2")
+    names = F.col("last_name"), F.col("first_name")
+    records = registrations.select(
+        F.col("registration_id").alias("patient"),
+        F.when(~card.isin("", PLACEHOLDER_CARD), card).alias("person"),
+        *_compared(*names, year_first, F.col("street"), F.col("postal_code")),
+    )
+    renames = {"patient": "registration_id", "match": "match_registration_id"}
+    return match_records(records, model_path, threshold).withColumnsRenamed(renames)
+
+
+def match_records(records: DataFrame, model_path: str, threshold: float = 0.5) -> DataFrame:
+    """Learn and store the model, and return each `patient` that it takes for another one.
+
+    The `match` is the least patient of all that are connected by reliable groups, and `rule` and
     `probability` tell the patient's best evidence. The new finds are those that are not
-    `already_linked` by a chain of identifiers. Some groups are held out of learning, and the
-    store's `evaluation` table tells how well their pairs are judged.
+    `already_linked` by having the same `person`, which is null where it is unknown.
+
+    Some persons are hidden from learning. The store's `evaluation` table tells how many of all
+    their true pairs were found, and how many of the pairs found for them are true.
     """
-    records = materialize(_records(messages), "records")
+    records = materialize(records, "records")
     members = materialize(group_members(records), "groups")
-    counts = materialize(pair_counts(members), "pair-counts")
-    is_reliable = F.col("probability") >= threshold
-    with Store(messages.sparkSession, model_path).commit() as commit:
-        model = commit.write("model", learn(counts.where("NOT held_out")))
-        judged = counts.where("held_out").join(model, PATTERN, "left")
-        commit.write("evaluation", _evaluation(judged, is_reliable))
-    return _matches(members.join(model.where(is_reliable), PATTERN))
+    known = members.where(F.isnotnull("person") & ~_is_held_out())
+    with Store(records.sparkSession, model_path).commit() as commit:
+        model = commit.write("model", learn(pair_counts(known), members.select(PATTERN).distinct()))
+        reliable = members.join(model.where(F.col("probability") >= threshold), PATTERN)
+        matches = materialize(_matches(reliable), "matches")
+        commit.write("evaluation", _evaluation(records, matches))
+    return matches
 
 
 def group_members(records: DataFrame) -> DataFrame:
@@ -115,30 +151,51 @@ def pair_counts(members: DataFrame) -> DataFrame:
         F.count("*").cast("decimal(13,0)").alias("size")
     )
     signed_pairs = "if(spelling IS NULL, 0.5, -0.5) * size * (size - 1)"
-    held_out = F.pmod(F.xxhash64(*_GROUP), 100) < HELD_OUT_PERCENT
-    return sizes.groupBy(*PATTERN, held_out.alias("held_out")).agg(
+    return sizes.groupBy(*PATTERN).agg(
         F.expr(f"double(sum({signed_pairs}) FILTER (WHERE person IS NULL)) AS pairs"),
         F.expr(f"double(sum({signed_pairs}) FILTER (WHERE person IS NOT NULL)) AS confirmed"),
     )
 
 
-def learn(counts: DataFrame, doubt: float = 2.0) -> DataFrame:
-    """Each pattern's `probability`: the share of its pairs that identifiers confirm.
+def learn(counts: DataFrame, patterns: DataFrame, doubt: float = 2.0) -> DataFrame:
+    """Each of the patterns' `probability`: the share of its pairs that identifiers confirm.
 
     Duplicates that no identifier reveals count against a pattern, and `doubt` adds unconfirmed
-    pairs to thin evidence, so the probability errs on the low side.
+    pairs to thin evidence, so the probability errs on the low side. A pattern that was not `learnt`
+    from any pair takes its rule's nearest smaller crowd, divided by how much larger it is, or 0.
     """
-    share = F.sum("confirmed") / (F.sum("pairs") + doubt)
-    return counts.groupBy(*PATTERN).agg(share.alias("probability"))
+    learnt, crowd = F.col("learnt"), F.pow(10, "crowd")
+    share = F.when(learnt, F.col("confirmed") / (F.col("pairs") + doubt))
+    inherited = F.last(share * crowd, True).over(Window.partitionBy("rule").orderBy("crowd"))
+    return (
+        patterns.join(counts, PATTERN, "left")
+        .withColumn("learnt", F.zeroifnull("pairs") > 0)
+        .withColumn("probability", F.coalesce(share, inherited / crowd, F.lit(0.0)))
+    )
 
 
-def _evaluation(judged: DataFrame, is_reliable: Column) -> DataFrame:
-    right, taken = (F.sum(F.when(is_reliable, F.col(name))) for name in ("confirmed", "pairs"))
-    return judged.agg(
-        F.sum("pairs").alias("pairs"),
-        F.try_divide(right, taken).alias("precision"),
-        F.try_divide(F.zeroifnull(right), F.sum("confirmed")).alias("recall"),
+def _is_held_out() -> Column:
+    return F.pmod(F.xxhash64("person"), 100) < HELD_OUT_PERCENT
+
+
+def _evaluation(records: DataFrame, matches: DataFrame) -> DataFrame:
+    """Counts the ordered pairs that begin at a held-out record, from the sizes of groups."""
+    identified = records.dropna(subset="person").join(matches, "patient", "left")
+    cells = identified.groupBy("person", F.coalesce("match", "patient").alias("found")).count()
+    size = F.col("count").cast("double")
+    hidden = F.sum(F.when(_is_held_out(), size))
+
+    def pairs_within(*group: str) -> Column:
+        each = cells.groupBy(*group).agg((hidden * (F.sum(size) - 1)).alias("pairs"))
+        return each.agg(F.sum("pairs")).scalar()
+
+    counts = records.sparkSession.range(1).select(
+        pairs_within("person").alias("true_pairs"),
+        pairs_within("found").alias("found_pairs"),
+        pairs_within("person", "found").alias("right_pairs"),
     )
+    shares = {"precision": "found_pairs", "recall": "true_pairs"}
+    return counts.withColumns({name: F.try_divide("right_pairs", n) for name, n in shares.items()})
 
 
 def _matches(reliable: DataFrame) -> DataFrame:
@@ -150,30 +207,39 @@ def _matches(reliable: DataFrame) -> DataFrame:
     least = matched.groupBy("component").agg(F.min(F.struct("node", "person")).alias("least"))
     others = lookup(matched, least, "component", "inner").where("node <> least.node")
     return others.selectExpr(
-        "node.*",
-        "least.node.tenantid AS match_tenantid",
-        "least.node.patientid AS match_patientid",
+        "node AS patient",
+        "least.node AS match",
         "rule",
         "probability",
-        "person = least.person AS already_linked",
+        "(person = least.person) <=> true AS already_linked",
     )
 
 
-def _records(messages: DataFrame) -> DataFrame:
+def _patient_records(messages: DataFrame) -> DataFrame:
     """Each `patient` as its newest message describes it, and the `person` that it belongs to."""
-
-    def plain(position: str) -> Column:
-        letters = F.regexp_replace(F.upper(hl7.value(position)), r"[^\p{L}\p{N}]", "")
-        return F.nullif(letters, F.lit(""))
-
-    birth = F.coalesce(hl7.value("PID-7.1"), F.translate("dob", "-", ""))
-    home = F.concat(plain(ADDRESS["street"]), F.lit(" "), plain(ADDRESS["postal_code"]))
+    names = (hl7.value(NAME[name]) for name in ("last_name", "first_name"))
+    home = (hl7.value(ADDRESS[name]) for name in ("street", "postal_code"))
     described = about_patients(messages).where(hl7.is_named("pid"))
     newest = last_per_key(described.select(*PATIENT, *RECENCY, "dob", "pid"), PATIENT, RECENCY)
     return newest.join(identity_clusters(messages), PATIENT).select(
         F.struct(*PATIENT).alias("patient"),
         F.struct("cluster_tenantid", "cluster_patientid").alias("person"),
-        F.regexp_substr(birth, F.lit(r"\A\d{8}")).alias("birth"),
-        home.alias("home"),
-        *(plain(position).alias(name) for name, position in NAME.items()),
+        *_compared(*names, F.coalesce(hl7.value("PID-7.1"), "dob"), *home),
     )
+
+
+def _compared(
+    last_name: Column, first_name: Column, birth: Column, street: Column, postal_code: Column
+) -> list[Column]:
+    """The parts of a record that the rules compare, without case, punctuation and road type."""
+
+    def plain(text: Column) -> Column:
+        return F.nullif(F.regexp_replace(F.upper(text), r"[^\p{L}\p{N}]", ""), F.lit(""))
+
+    road = F.regexp_replace(street, rf"(?i) (?:{'|'.join(ROAD_TYPES)})\b", "")
+    return [
+        plain(last_name).alias("last_name"),
+        plain(first_name).alias("first_name"),
+        F.regexp_substr(F.translate(birth, "-/.", ""), F.lit(r"\A\d{8}")).alias("birth"),
+        F.concat(plain(road), F.lit(" "), plain(postal_code)).alias("home"),
+    ]

@@ -1,6 +1,7 @@
 """The clinical jobs, run on the message, backlog and dictionary tables of a data folder."""
 
 import datetime as dt
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,10 @@ from opsflow.storage import scratch_folder
 HISTORY_END = dt.date(2023, 10, 1)
 CENSUS_DAYS = (dt.date(2023, 8, 1), dt.date(2023, 10, 31))
 SAMPLE_SEED = 1
+RULE_FILES = [
+    Path(__file__).with_name("rules") / name
+    for name in ("segments.txt", "ignored.txt", "renames.txt")
+]
 
 
 def hl7_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,14 +51,25 @@ def hl7_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def hl7_repetition_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered columns that it would take to keep every repetition."""
     messages, dictionary = _messages(spark, data_dir), _dictionary(spark, data_dir)
-    return naming.column_usage(messages, dictionary, per_repetition=True)
+    return naming.column_usage(messages, dictionary, naming.NamingRules(numbered_repetitions=True))
 
 
 def patient_backlog_catchup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the backlog into per-feed tables, and return their filled cells as stored."""
     dump = read_for_parsing(spark, data_dir, "adt_backlog")
     tables = backlog.catch_up(dump, _dictionary(spark, data_dir), scratch_folder(spark, "backlog"))
-    return tables.cells()
+    return tables.cells().select(
+        "target_table", "doc_key", "patientid", "dob", "position_code", "column_name", "cell_value"
+    )
+
+
+def patient_repetition_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the feeds under the packaged rule files, with numbered columns for repetitions."""
+    messages, dictionary = _messages(spark, data_dir), _dictionary(spark, data_dir)
+    rules = naming.read_rules(*RULE_FILES, numbered_repetitions=True)
+    tables = growing.load_messages(messages, dictionary, scratch_folder(spark, "feeds"), rules)
+    place = ["target_table", "object_key", "position_code", "repetition_no"]
+    return tables.cells().selectExpr(*place, "full_name AS column_name", "cell_value")
 
 
 def patient_table_growth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,6 +130,12 @@ def patient_fuzzy_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.match_patients(_messages(spark, data_dir), scratch_folder(spark, "match-model"))
 
 
+def registration_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Front-desk registrations matched into persons, under a model learnt from health cards."""
+    registrations = read_table(spark, data_dir, "patient_registrations")
+    return matching.match_registrations(registrations, scratch_folder(spark, "match-model"))
+
+
 def distinct_patients_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct patients per feed and month, with totals."""
     return monitoring.distinct_patients(_messages(spark, data_dir))

@@ -47,7 +47,9 @@ def _components_of(messages: str) -> str:
         FROM components WHERE component_value <> '')"""
 
 
-def _named(positions: str, suffix: str = "''") -> str:
+def _named(positions: str, numbered: bool = False) -> str:
+    suffix = "if(repetition_no = 1, '', '_' || repetition_no)" if numbered else "''"
+    ending, room = ("'_' || sha256(full_name)[:10]", 51) if numbered else ("''", 62)
     return f"""(
         SELECT *,
             lower(segment_name || '_' || field_no || '_' || CASE
@@ -63,10 +65,11 @@ def _named(positions: str, suffix: str = "''") -> str:
                  WHEN generated_name IN ('pid_3_patient_identifier_list_cx_1_id_number',
                       'pv1_3_assigned_patient_location_pl_7_building') THEN 'name'
             END AS dropped_by,
-            coalesce(rename_to || {suffix}, generated_name) AS full_name,
+            coalesce(if({suffix} = '', rename_to, NULL), generated_name) AS full_name,
             CASE WHEN dropped_by IS NOT NULL THEN NULL
                  WHEN strlen(full_name) <= 63 THEN full_name
-                 ELSE [full_name[:n] FOR n IN range(63) IF strlen(full_name[:n]) <= 62][-1]
+                 ELSE [full_name[:n] FOR n IN range(63) IF strlen(full_name[:n]) <= {room}][-1]
+                      || {ending}
             END AS column_name
         FROM {positions} LEFT JOIN hl7_dictionary USING (position_code))"""
 
@@ -108,7 +111,21 @@ WITH used AS (
            count(*) AS rows_filled
     FROM {_components_of("adt_messages")} GROUP BY ALL)
 SELECT position_code, repetition_no, rows_filled, generated_name, dropped_by, column_name
-FROM {_named("used", "if(repetition_no = 1, '', '_' || repetition_no)")}
+FROM {_named("used", numbered=True)}
+"""
+
+PATIENT_REPETITION_LOAD = f"""
+WITH messages AS (
+    SELECT min(object_key) AS object_key, * EXCLUDE (object_key, landed_at) FROM adt_messages
+    WHERE {IS_SERVED} GROUP BY ALL
+), cells AS (
+    FROM {_components_of("messages")})
+SELECT 'v5_' || replace(feed, '-', '_') AS target_table, object_key, position_code, repetition_no,
+       if(full_name = 'pid_3_patient_identifier_list_cx_1_id_number_2', 'pt_id_2', full_name)
+           AS column_name,
+       component_value AS cell_value
+FROM {_named("cells", numbered=True)}
+WHERE dropped_by IS NULL AND generated_name <> 'pid_11_patient_address_xad_1_street_address_2'
 """
 
 _BACKLOG_ENVELOPES = f"""(

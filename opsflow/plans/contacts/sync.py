@@ -5,7 +5,7 @@ number of other columns, which become properties. Those with `_date` in their na
 epoch milliseconds.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -17,9 +17,8 @@ from opsflow.functions.times import iso_to_epoch_ms
 from opsflow.operators.filters import first_failed_rule
 from opsflow.operators.keyed import spread
 from opsflow.operators.ordering import number_rows
-from opsflow.sinks.exports import JSON_OPTIONS, json_array
+from opsflow.sinks.exports import JSON_OPTIONS, json_array, nested_columns
 from opsflow.sinks.outbox import Outbox
-from opsflow.storage import materialize_counting
 
 EMAIL_COLUMN = "technical_contact_email"
 RECORD_ID = "record_id"
@@ -77,26 +76,32 @@ def sync_contacts(
     records = export.select(RECORD_ID, F.struct("*").alias("record"))
     checked = records.withColumn("reject_reason", first_failed_rule(faults))
     is_accepted = F.isnull("reject_reason")
-    checked, accepted = materialize_counting(checked, "contacts", is_accepted)
+    # One stored sort serves everything: accepted records come first, and so are numbered from 1.
+    checked = number_rows(checked, [~is_accepted, RECORD_ID], "position")
+    accepted = checked.where(is_accepted)
 
     # A contact's JSON is several times the size of its record, so it is made after the shuffles.
-    batched = assign_batches(checked.where(is_accepted), accepted)
-    contact = [RECORD_ID, "batch_no", "batch_position", *_contact_columns(key, names, dates)]
-    rejected = checked.where(~is_accepted)
+    batched = accepted.withColumns(batch_places(F.col("position"), F.lit(accepted.count())))
+    contact = [RECORD_ID, "batch_no", "batch_position", *_contact_columns(export, key, dates)]
+    rejected = checked.where(~is_accepted).drop("position")
     outbox = Outbox(export.sparkSession, outbox_path)
     outbox.fill(_payloads(spread(batched, "batch_no").select(contact)), rejected=rejected)
     return ContactSync(outbox, batched.select(contact), rejected)
 
 
-def assign_batches(contacts: DataFrame, total: int) -> DataFrame:
-    """Add the `batch_no` and `batch_position`, both from 1, of each of `total` contacts."""
-    size = SINGLE_BATCH_LIMIT if total < SINGLE_BATCH_LIMIT else BATCH_SIZE
-    return number_rows(contacts, [RECORD_ID], "position").selectExpr(
-        RECORD_ID,
-        f"(position - 1) div {size} + 1 AS batch_no",
-        f"int((position - 1) % {size} + 1) AS batch_position",
-        *map(quoted, contacts.drop(RECORD_ID).columns),
-    )
+def batch_places(position: Column, total: Column) -> dict[str, Column]:
+    """The `batch_no` and `batch_position` of a position among `total` contacts, all from 1."""
+    size = F.when(total < SINGLE_BATCH_LIMIT, SINGLE_BATCH_LIMIT).otherwise(BATCH_SIZE)
+    return {
+        "batch_no": F.call_function("div", position - 1, size) + 1,
+        "batch_position": ((position - 1) % size + 1).cast("int"),
+    }
+
+
+def batch_payload() -> Column:
+    """An aggregate: the JSON array of a batch's `contact_json`, in order."""
+    in_order = F.sort_array(F.collect_list(F.struct("batch_position", "contact_json")))
+    return json_array(in_order["contact_json"]).alias("payload")
 
 
 def delivery_report(outbox: Outbox) -> DataFrame:
@@ -115,12 +120,13 @@ def _field(name: str) -> Column:
     return F.col(f"record.{quoted(name)}")
 
 
-def _contact_columns(key: str, names: Sequence[str], dates: Mapping[str, Column]) -> list[Column]:
+def _contact_columns(export: DataFrame, key: str, dates: Mapping[str, Column]) -> list[Column]:
     """A record's `email`, its dates in milliseconds, and its `contact_json`."""
+    names, nested = _property_names(export, key), nested_columns(export)
 
     def entry(name: str) -> Column:
-        # A variant lets one array hold numbers beside strings.
-        value = _field(name).cast("variant")
+        # A variant lets one array hold numbers beside strings and objects.
+        value = F.to_variant_object(_field(name)) if name in nested else _field(name).cast("variant")
         if name in dates:
             value = F.coalesce(dates[name].cast("variant"), value)
         return F.struct(F.lit(name).alias("property"), value.alias("value"))
@@ -132,10 +138,9 @@ def _contact_columns(key: str, names: Sequence[str], dates: Mapping[str, Column]
 
 
 def _payloads(contacts: DataFrame) -> DataFrame:
-    in_order = F.sort_array(F.collect_list(F.struct("batch_position", "contact_json")))
     return contacts.groupBy(F.col("batch_no").alias("message_no")).agg(
         F.count("*").cast("int").alias("contacts"),
         F.min(RECORD_ID).alias("first_record_id"),
         F.max(RECORD_ID).alias("last_record_id"),
-        json_array(in_order["contact_json"]).alias("payload"),
+        batch_payload(),
     )

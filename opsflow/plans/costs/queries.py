@@ -1,14 +1,12 @@
 """The cost jobs, run on the `cost_responses` table of a data folder."""
 
-from contextlib import nullcontext
-
 from pyspark.sql import DataFrame, SparkSession
 
 from opsflow.plans.costs import reports
 from opsflow.plans.costs.ledger import Ledger, ledger_rows
 from opsflow.plans.inventory.instances import compute_instances
 from opsflow.sinks.database import append_rows
-from opsflow.sources.database import Database, embedded_database, read_database_table
+from opsflow.sources.database import configured_or_embedded, read_database_table
 from opsflow.sources.tables import read_table
 from opsflow.storage import materialize, scratch_folder
 
@@ -37,16 +35,15 @@ def cost_ledger_database_report(spark: SparkSession, data_dir: str) -> DataFrame
 
     Without `spark.opsflow.database.url` the database is an embedded one, for local mode only.
     """
-    configured = Database.from_settings(spark)
-    with nullcontext(configured) if configured else embedded_database(spark) as database:
+    with configured_or_embedded(spark) as database:
         append_rows(_ledger(spark, data_dir), database, LEDGER_TABLE, not_null=True)
         stored = read_database_table(spark, database, LEDGER_TABLE, split_by="time_period")
         return materialize(reports.run_summary(stored), "run-summary")
 
 
 def cost_latest_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ledger rows of the newest run that reported each account's day."""
-    return reports.newest_run_per_day(_ledger(spark, data_dir))
+    """The stored ledger's rows of the newest run that reported each account's day."""
+    return reports.newest_run_per_day(cost_ledger_load(spark, data_dir))
 
 
 def cost_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,6 +68,11 @@ def spend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.forecast(_ledger(spark, data_dir))
 
 
+def spend_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which an account's spend on a service jumped above its recent level."""
+    return reports.spend_spikes(_ledger(spark, data_dir))
+
+
 def _loaded_ledger(spark: SparkSession, data_dir: str) -> Ledger:
     ledger = Ledger(spark, scratch_folder(spark, "ledger"))
     ledger.load(read_table(spark, data_dir, "cost_responses"))

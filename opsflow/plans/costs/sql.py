@@ -106,3 +106,20 @@ SELECT account_id, service, forecast_date, points,
        mean_y + slope * (forecast_date - DATE '2023-01-01' - mean_x) AS forecast_amount
 FROM coming
 """
+
+SPEND_SPIKES = f"""
+WITH usage AS (
+    SELECT account_id, service, time_period, usage_type, sum(amount) AS amount
+    FROM ({COST_LATEST_PER_DAY}) WHERE cost_type = 'AmortizedCost' GROUP BY ALL
+), points AS (
+    SELECT account_id, service, time_period, sum(amount) AS total_amount,
+           first(usage_type ORDER BY amount DESC, usage_type) AS top_usage_type
+    FROM usage GROUP BY ALL
+), compared AS (
+    SELECT p.*, median(b.total_amount::DECIMAL(36, 11)) AS usual, count(*)::INT AS baseline_days
+    FROM points AS p JOIN points AS b USING (account_id, service)
+    WHERE p.time_period - b.time_period BETWEEN 1 AND 14 GROUP BY ALL)
+SELECT account_id, service, time_period, total_amount, usual::DOUBLE AS baseline, baseline_days,
+       top_usage_type
+FROM compared WHERE baseline_days >= 7 AND usual > 0 AND total_amount > 3 * usual
+"""

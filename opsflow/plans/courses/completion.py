@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from opsflow.functions.numbers import rounded_mean
+from opsflow.operators.columns import union_by_name
 from opsflow.operators.json_members import text
 from opsflow.operators.keyed import lookup
 from opsflow.plans.courses import activity
@@ -104,7 +105,10 @@ def school_course_counts(
     current = groups.dropna(subset="current_students").drop("completers")
     current = current.withColumnRenamed("school_name", "current_name")
     head_counts = students.groupBy("school_id").agg(F.count("*").alias("active_students"))
-    return lookup(history.join(current, _SCHOOL_COURSE, "full"), head_counts, "school_id").select(
+    # Unlike a full join, these two can be split where a school is large.
+    only_current = current.join(history, _SCHOOL_COURSE, "left_anti")
+    paired = union_by_name([history.join(current, _SCHOOL_COURSE, "left"), only_current])
+    return lookup(paired, head_counts, "school_id").select(
         "school_id",
         F.coalesce("school_name", "current_name").alias("school_name"),
         "course",
@@ -125,15 +129,11 @@ def lowest_counts(groups: DataFrame) -> DataFrame:
         F.max("completers").alias("any_completers"),
         F.max(F.when(F.isnull("school_name"), F.col("completers"))).alias("nameless_completers"),
     )
-    beside = lookup(groups, across_names, _SCHOOL_COURSE)
-    history = (
-        beside.dropna(subset="completers")
-        .where("school_name IS NOT NULL OR fewest_current IS NULL")
-        .withColumn("current_students", F.col("fewest_current"))
-    )
-    current = (
-        beside.dropna(subset="current_students")
-        .where("nameless_completers IS NOT NULL OR any_completers IS NULL")
-        .withColumn("completers", F.col("nameless_completers"))
-    )
-    return history.union(current).select(*groups.columns)
+    both_sides = """stack(2,
+        completers, fewest_current,
+        completers IS NOT NULL AND (school_name IS NOT NULL OR fewest_current IS NULL),
+        nameless_completers, current_students,
+        current_students IS NOT NULL AND (nameless_completers IS NOT NULL OR any_completers IS NULL)
+    ) AS (completers, current_students, shown)"""
+    sides = lookup(groups, across_names, _SCHOOL_COURSE).selectExpr(*SCHOOL, "course", both_sides)
+    return sides.where("shown").drop("shown")

@@ -8,28 +8,21 @@ system `A x = b` in the lesson effects alone:
     w = the student's attempts per lesson / sqrt(all the student's attempts + penalty)
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from opsflow.operators.keyed import lookup
-from opsflow.storage import materialize, materialize_counting
+from opsflow.storage import materialize, materialize_measuring
 
 PENALTY = 5.0
 
-# Up to this many lessons, A takes at most 8 MB and is solved directly after one pass.
-MAX_DIRECT_LESSONS = 1_000
-TOLERANCE = 1e-9
-
-_STUDENTS_PER_PRODUCT = 1_000
+# The solver stops when the residual has shrunk by this factor, and fails if it does not get there.
+TOLERANCE = 1e-10
+MAX_STEPS = 1000
 
 
 def lesson_difficulty(
-    lessons: DataFrame, penalty: float = PENALTY, max_direct: int = MAX_DIRECT_LESSONS
+    lessons: DataFrame, penalty: float = PENALTY, max_steps: int = MAX_STEPS
 ) -> DataFrame:
     """Each lesson's `attempts`, and the `expected_score` of a student of average ability."""
     observed = lessons.where("score BETWEEN 0 AND 1").groupBy("student_id", "lesson_key")
@@ -39,9 +32,7 @@ def lesson_difficulty(
     mean = cells.agg(F.sum("total") / F.sum("n")).first()[0] or 0.0
     cells = materialize(_net_of_students(cells, mean, penalty), "cells")
     system = cells.groupBy("lesson_key").agg(F.sum("n").alias("attempts"), F.sum("b").alias("b"))
-    system, size = materialize_counting(system, "lessons")
-    solve = _solve_directly if size <= max_direct else _solve_by_conjugate_gradients
-    effects = solve(cells, system.withColumn("diagonal", F.col("attempts") + penalty))
+    effects = _solve(cells, system.withColumn("diagonal", F.col("attempts") + penalty), max_steps)
     return effects.select("lesson_key", "attempts", (mean + F.col("x")).alias("expected_score"))
 
 
@@ -60,51 +51,26 @@ def _net_of_students(cells: DataFrame, mean: float, penalty: float) -> DataFrame
     )
 
 
-def _solve_directly(cells: DataFrame, system: DataFrame) -> DataFrame:
-    spark, known = cells.sparkSession, system.toArrow().sort_by("lesson_key")
-    keys, size = known["lesson_key"].combine_chunks(), len(known)
-
-    def sum_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        products = np.zeros((size, size))
-        for batch in batches:
-            for start in range(0, len(batch), _STUDENTS_PER_PRODUCT):
-                taken = batch["taken"].slice(start, _STUDENTS_PER_PRODUCT)
-                lesson_keys, weights = taken.flatten().flatten()
-                w = np.zeros((len(taken), size))
-                w[taken.value_parent_indices(), pc.index_in(lesson_keys, keys)] = weights
-                products += w.T @ w
-        (places,) = products.ravel().nonzero()
-        yield pa.record_batch({"place": places, "product": products.ravel()[places]})
-
-    # A student's list has at most one entry per lesson.
-    lessons_taken = F.collect_list(F.struct("lesson_key", "w")).alias("taken")
-    students = cells.groupBy("student_id").agg(lessons_taken)
-    partial_sums = students.mapInArrow(sum_products, "place bigint, product double")
-    places, products = partial_sums.groupBy("place").sum("product").toArrow().columns
-    matrix = np.diag(known["diagonal"].to_numpy())
-    matrix.flat[places.to_numpy()] -= products.to_numpy()
-    effects = np.linalg.solve(matrix, known["b"].to_numpy())
-    return spark.createDataFrame(known.append_column("x", pa.array(effects)))
-
-
-def _solve_by_conjugate_gradients(cells: DataFrame, system: DataFrame) -> DataFrame:
-    """Every vector is a column of the lesson table: solution x, residual r and direction p."""
-
-    def total(state: DataFrame, term: str) -> float:
-        return state.selectExpr(f"sum({term})").first()[0] or 0.0
-
-    state = system.selectExpr("*", "0d AS x", "b AS r", "b / diagonal AS p")
-    error = total(state, "r * r / diagonal")
-    while error > TOLERANCE**2:
-        state = materialize(_with_product(cells, state), "gradient")
-        step = error / total(state, "p * product")
-        state = state.withColumns(
-            {"x": F.col("x") + step * F.col("p"), "r": F.col("r") - step * F.col("product")}
-        )
-        error, error_before = total(state, "r * r / diagonal"), error
-        direction = F.expr("r / diagonal") + error / error_before * F.col("p")
-        state = state.withColumn("p", direction).drop("product")
-    return state
+def _solve(cells: DataFrame, system: DataFrame, max_steps: int) -> DataFrame:
+    """Conjugate gradients, preconditioned by the diagonal, with one write per step.
+
+    Every vector is a column of the lesson table: solution x, residual r and direction p.
+    """
+    x, r, p, product, diagonal = map(F.col, ("x", "r", "p", "product", "diagonal"))
+    terms = [r * r / diagonal, p * product, r * product / diagonal, product * product / diagonal]
+    sums = [F.coalesce(F.sum(term), F.lit(0.0)) for term in terms]
+    state, target = system.selectExpr("*", "0d AS x", "b AS r", "b / diagonal AS p"), None
+    for _ in range(max_steps):
+        stored, measured = materialize_measuring(_with_product(cells, state), "gradient", *sums)
+        error, curvature, mixed, squared = measured
+        target = target or error * TOLERANCE**2
+        if error <= target:
+            return stored
+        step = error / curvature
+        next_error, next_r = error - 2 * step * mixed + step**2 * squared, r - step * product
+        moved = {"x": x + step * p, "r": next_r, "p": next_r / diagonal + next_error / error * p}
+        state = stored.withColumns(moved).drop("product")
+    raise ArithmeticError(f"the lesson effects have not converged after {max_steps} steps")
 
 
 def _with_product(cells: DataFrame, state: DataFrame) -> DataFrame:

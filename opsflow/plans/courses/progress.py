@@ -3,9 +3,10 @@
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from opsflow.functions.pairs import first_value
 from opsflow.operators.filters import drop_values
 from opsflow.operators.json_members import integer, texts
 from opsflow.operators.keyed import first_per_key, lookup
@@ -13,7 +14,6 @@ from opsflow.operators.ordering import number_rows
 from opsflow.plans.courses.completion import active_students, course_groups, lowest_counts
 from opsflow.sinks.outbox import Outbox, Sender
 from opsflow.sources.documents import NAME, collection, collection_name
-from opsflow.storage import materialize
 
 # Schools and courses that exist only for testing the app.
 TEST_SCHOOLS = ("Test School", "QA Test School", "Regression Test")
@@ -32,7 +32,6 @@ CAPTIONS = {
     "num_days_left": "Num days left   : ",
 }
 ACCEPTED = range(200, 201)
-BLOCKS_PER_MESSAGE = 250_000
 
 
 def course_sequence(catalog: DataFrame) -> DataFrame:
@@ -48,8 +47,8 @@ def course_sequence(catalog: DataFrame) -> DataFrame:
     from_the_end = Window.partitionBy(collection_name()).orderBy(F.desc("seq"))
     days_left = F.try_sum(F.coalesce("days", F.lit(0))).over(from_the_end)
     return entries.select(
-        NAME,
         "seq",
+        NAME,
         "name",
         "alias",
         F.count("*").over(from_the_end).cast("int").alias("courses_left"),
@@ -57,6 +56,30 @@ def course_sequence(catalog: DataFrame) -> DataFrame:
     )
 
 
+def course_outlook(catalog: DataFrame) -> DataFrame:
+    """Every `spelling` of a course in the sequence, with its `outlook`: name, successor and rest.
+
+    Where entries share a name, an alias or a place, the earliest counts.
+    """
+
+    def first_entry(member: str, value: Column) -> Column:
+        return first_value(F.col("entries")[member], F.col("entries"), value)
+
+    curriculum = course_sequence(catalog).groupBy(collection_name())
+    curriculum = curriculum.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("entries"))
+    spellings = F.array_compact(F.array_union("entries.name", "entries.alias"))
+    spelling, course, entry = F.col("spelling"), F.col("course"), F.col("entry")
+    aliased = first_entry("alias", spelling)
+    successor = first_entry("seq", F.try_add(entry["seq"], F.lit(1)))["name"].alias("next_course")
+    outlook = F.struct(course, successor, "entry.courses_left", "entry.num_days_left")
+    return (
+        curriculum.withColumn("spelling", F.explode(spellings))
+        .withColumn("course", F.when(aliased.isNull(), spelling).otherwise(aliased["name"]))
+        .withColumn("entry", first_entry("name", course))
+        .select(spelling, outlook.alias("outlook"))
+    )
+
+
 def progress_report(
     documents: DataFrame,
     catalog: DataFrame,
@@ -69,29 +92,15 @@ def progress_report(
     The current course is the one that the fewest students have completed, then the one that the
     fewest are on. A course outside the sequence keeps its row, without the rest.
     """
-    sequence = materialize(course_sequence(catalog), "sequence")
-
-    def first_entry_by(key: str, *columns: str) -> DataFrame:
-        return first_per_key(sequence, [key], ["seq", NAME]).selectExpr(*columns)
-
-    spellings = first_entry_by("alias", "alias AS course", "name AS proper_name", "seq")
     groups = course_groups(documents, active_students(documents, as_of), catalog)
-    counts = lookup(lowest_counts(groups), spellings, "course").selectExpr(
-        "school_name",
-        "if(seq IS NULL, course, proper_name) AS course",
-        "completers",
-        "current_students",
-    )
+    spelt = lowest_counts(groups).withColumnRenamed("course", "spelling")
+    course = F.expr("if(outlook IS NULL, spelling, outlook.course)")
+    counts = lookup(spelt, course_outlook(catalog), "spelling").select("*", "outlook.*")
+    counts = counts.withColumn("course", course).drop("outlook")
     counts = drop_values(counts, F.col("school_name"), excluded_schools)
     counts = drop_values(counts, F.col("course"), excluded_courses)
     current = first_per_key(counts, ["school_name"], ["completers", "current_students", "course"])
-
-    remaining = first_entry_by(
-        "name", "name AS course", "try_add(seq, 1) AS next_seq", "courses_left", "num_days_left"
-    )
-    successors = first_entry_by("seq", "seq AS next_seq", "name AS next_course")
-    enriched = lookup(lookup(current, remaining, "course"), successors, "next_seq")
-    return enriched.select("school_name", *CAPTIONS)
+    return current.select("school_name", *CAPTIONS)
 
 
 def digest_blocks(report: DataFrame, environment: str) -> DataFrame:
@@ -105,15 +114,22 @@ def digest_blocks(report: DataFrame, environment: str) -> DataFrame:
     return schools.union(report.sparkSession.range(0, 1, 1, 1).select("id", heading))
 
 
-def post_digest(blocks: DataFrame, outbox_path: str, send: Sender | None = None) -> Outbox:
+def post_digest(
+    blocks: DataFrame,
+    outbox_path: str,
+    send: Sender | None = None,
+    blocks_per_message: int | None = None,
+) -> Outbox:
     """Put the blocks into an outbox as one JSON message, and deliver it if there is a sender.
 
-    A digest too long for one task to hold continues in further messages.
+    One task builds that message. A caller with too many schools for that, or for the receiver, can
+    ask for pages of `blocks_per_message` instead.
     """
     in_order = F.sort_array(F.collect_list(F.struct("block_no", "block_text")))
     text = F.array_join(in_order["block_text"], "").alias("text")
     payload = F.to_json(F.struct(F.lit(DIGEST_NAME).alias("name"), text))
-    message_no = F.expr(f"block_no div {BLOCKS_PER_MESSAGE} + 1").alias("message_no")
+    page = f"block_no div {blocks_per_message:d}" if blocks_per_message else "0L"
+    message_no = F.expr(f"{page} + 1").alias("message_no")
     outbox = Outbox(blocks.sparkSession, outbox_path)
     outbox.fill(blocks.groupBy(message_no).agg(payload.alias("payload")))
     if send:

@@ -19,6 +19,7 @@ from opsflow.sources.documents import (
     DATA,
     DOCUMENT_COLUMNS,
     NAME,
+    ROOT,
     as_documents,
     collection,
     document_name,
@@ -81,26 +82,32 @@ def clone_profiles(
 
     Without `replace_users`, only the children are written.
     """
-    pairs = requested_pairs(documents) if pairs is None else pairs
-    requests = materialize(_with_users(pairs, documents), "clone-requests")
+    pairs = materialize(requested_pairs(documents) if pairs is None else pairs, "clone-pairs")
+    involved = materialize(_of_named_users(documents, pairs), "clone-sources")
+    requests = _with_users(pairs, involved)
     with Store(documents.sparkSession, output).commit() as commit:
         skipped = requests.dropna(subset="missing").select("target_id", "donor_id", "missing")
         profiles = commit.write("profiles", overlay_profiles(requests.where(F.isnull("missing"))))
-        children = commit.write("children", copy_children(documents, profiles))
+        children = commit.write("children", copy_children(involved, profiles))
         written = children.select(*DOCUMENT_COLUMNS)
         if replace_users:
             written = written.unionByName(profiles.select(*DOCUMENT_COLUMNS))
         commit_upsert(commit, documents, written)
         skipped = commit.write("skipped_requests", skipped)
-    return Cloned(profiles, with_existed(children, documents, "replaced"), skipped)
+    return Cloned(profiles, with_existed(children, involved, "replaced"), skipped)
+
+
+def _of_named_users(documents: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The targets and donors with their children: all that the job reads, found in one scan."""
+    named = pairs.select(F.explode(F.array("target_id", "donor_id")).alias("user_id")).distinct()
+    owner = F.split_part(NAME, F.lit("/"), F.lit(ROOT.count("/") + 2))
+    owned = documents.where(F.col(NAME).startswith(f"{ROOT}users/")).withColumn("user_id", owner)
+    return lookup(owned, named, "user_id", "semi").select(*DOCUMENT_COLUMNS)
 
 
 def _with_users(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     """Add the JSON of the users `target_id` and `donor_id`, and the side that is `missing`."""
-    pairs = materialize(pairs, "clone-pairs")
-    named = pairs.select(F.explode(F.array("target_id", "donor_id")).alias("user_id"))
-    # An outer join alone would shuffle every user's document, however few the pairs are.
-    users = lookup(collection(documents, "users/{user_id}"), named.distinct(), "user_id", "semi")
+    users = collection(documents, "users/{user_id}")
     for side in ("target", "donor"):
         of_side = users.selectExpr(f"user_id AS {side}_id", f"{DATA} AS {side}_data")
         pairs = pairs.join(of_side, f"{side}_id", "left")

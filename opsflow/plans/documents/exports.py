@@ -11,7 +11,7 @@ from opsflow.operators import json_members
 from opsflow.operators.filters import drop_patterns, keep_values
 from opsflow.operators.json_members import text, texts
 from opsflow.operators.ordering import number_rows
-from opsflow.sinks.exports import read_tsv_per_key, write_tsv_per_key
+from opsflow.sinks.exports import read_tsv, write_tsv_per_key
 from opsflow.sinks.files import write_files
 from opsflow.sources.binary_files import read_files
 from opsflow.sources.documents import DATA, NAME, collection, find_documents
@@ -77,14 +77,20 @@ def org_users(documents: DataFrame) -> DataFrame:
 def export_users(
     documents: DataFrame, output: str, org_id: str | None = None, epoch: int | None = None
 ) -> UserExport:
-    """Write the users of one or all orgs to `output/<epoch>_<org>_users.csv`, fully quoted."""
+    """Write the users of one or all orgs, fully quoted, with a folder of part files for each org.
+
+    That folder is `output/<epoch>/list=<epoch>_<org>_users`. An org without users gets none.
+    """
     users = keep_values(org_users(documents), F.col("org_id"), None if org_id is None else [org_id])
-    name = F.format_string(f"{epoch or int(time.time()):d}_%s_users", "org_id")
-    files = write_tsv_per_key(users, "org_id", name, USER_HEADINGS, output)
-    return UserExport(
-        read_tsv_per_key(files, "org_id", list(USER_HEADINGS), output),
-        files.groupBy("org_id").agg(F.sum("rows").alias("users")),
-    )
+    if org_id is None or not users.isEmpty():
+        epoch = epoch or int(time.time())
+        name = F.format_string(f"{epoch:d}_%s_users", "org_id").alias("list")
+        headed = users.select(*USER_HEADINGS, name).withColumnsRenamed(USER_HEADINGS)
+        write_tsv_per_key(headed.hint("rebalance", "list"), "list", f"{output}/{epoch}")
+        stored = read_tsv(users.sparkSession, f"{output}/{epoch}", [*USER_HEADINGS, "list"])
+        org = F.regexp_extract("list", r"(?s)_(.*)_users", 1).alias("org_id")
+        users = stored.select(org, *USER_HEADINGS)
+    return UserExport(users, users.groupBy("org_id").agg(F.count("*").alias("users")))
 
 
 def export_matching(

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from opsflow.plans.documents import audit, cloning, exports, removal, state, users
+from opsflow.plans.documents import audit, cloning, exports, removal, retention, state, users
 from opsflow.sources.documents import NAME, collection, find_documents
 from opsflow.sources.tables import read_for_parsing, read_table
 from opsflow.storage import scratch_folder
@@ -47,6 +47,12 @@ def delete_listed_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return removal.delete_listed_users(_documents(spark, data_dir), _output(spark))
 
 
+def store_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry out all requests, expire the earlier states, and tell what became of each version."""
+    expiry = retention.apply_requests(_documents(spark, data_dir), _output(spark))
+    return expiry.audit({"consumed": 0, "purged": 1, "deleted": 2})
+
+
 def orphan_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that are left without their user or organisation."""
     return removal.orphans(_documents(spark, data_dir))

@@ -25,6 +25,12 @@ def read_state(spark: SparkSession, path: str) -> DataFrame:
     return Store(spark, path).read_latest(STATE_TABLE).select(*DOCUMENT_COLUMNS)
 
 
+def store_state(documents: DataFrame, output: str) -> DataFrame:
+    """Store an export unchanged as the next state."""
+    with Store(documents.sparkSession, output).commit() as commit:
+        return commit.write(STATE_TABLE, documents.select(*DOCUMENT_COLUMNS))
+
+
 def commit_upsert(commit: Commit, documents: DataFrame, written: DataFrame) -> DataFrame:
     """Store the documents with the `written` ones inserted or replaced."""
     return commit.write(STATE_TABLE, upsert(documents.select(*DOCUMENT_COLUMNS), written, NAME))

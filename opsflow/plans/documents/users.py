@@ -26,7 +26,7 @@ NEW_USER_DEFAULTS = {
     "deactivatedAt": "",
     "debug": False,
     "email": "",
-    "employeePin": "ACCCBbBCBA==",
+    "employeePin": "bm8tcGlu",
     "externalId": "",
     "fcmTokens": [],
     "inviteCode": "",

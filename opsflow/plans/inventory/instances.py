@@ -51,10 +51,22 @@ def all_resources(responses: DataFrame) -> DataFrame:
 def filter_by_tags(instances: DataFrame, conditions: Mapping[str, str]) -> DataFrame:
     """Keep the instances that have a matching tag for every key. `prefix*` matches a prefix."""
     for key, wanted in conditions.items():
-        instances = instances.where(_has_tag(key, wanted))
+        instances = instances.where(_has_tag(F.col("tags"), key, wanted))
     return instances
 
 
+def find_by_tags(responses: DataFrame, conditions: Mapping[str, str]) -> DataFrame:
+    """`filter_by_tags` on the compute instances, without shuffling pages that lack such tags."""
+
+    def flat(lists: Column) -> Column:
+        return F.flatten(F.array_compact(lists))
+
+    page_tags = flat(flat(F.col("reservations.instances"))["tags"])
+    for key, wanted in conditions.items():
+        responses = responses.where(_has_tag(page_tags, key, wanted))
+    return filter_by_tags(compute_instances(responses), conditions)
+
+
 def summarize(instances: DataFrame) -> DataFrame:
     """Each instance's last name, private address, launch time and state, 'N/A' where unknown."""
     shown = {
@@ -113,13 +125,13 @@ def _instances_in(holders: DataFrame, instances: str) -> DataFrame:
     return present.select(*_PAGE, "reservation_no", "instance_no", "instance.*")
 
 
-def _has_tag(key: str, wanted: str) -> Column:
+def _has_tag(tags: Column, key: str, wanted: str) -> Column:
     def matches(tag: Column) -> Column:
         if wanted.endswith("*"):
             return (tag["tag_key"] == key) & tag["tag_value"].startswith(wanted[:-1])
         return (tag["tag_key"] == key) & (tag["tag_value"] == wanted)
 
-    return F.exists("tags", matches)
+    return F.exists(tags, matches)
 
 
 def _tag_lists() -> tuple[Column, Column]:

@@ -26,7 +26,7 @@ def database_inventory_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tagged_instance_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export a JSON summary of the staging servers, and return it as read back."""
-    tagged = instances.filter_by_tags(_compute(spark, data_dir), STAGE_SERVER_TAGS)
+    tagged = instances.find_by_tags(_responses(spark, data_dir), STAGE_SERVER_TAGS)
     summary, folder = instances.summarize(tagged), scratch_folder(spark, "summary")
     write_json_lines(summary, folder)
     return spark.read.json(folder, summary.schema)
@@ -34,7 +34,7 @@ def tagged_instance_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def instances_by_name_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type, state and addresses of the instances that are named like a staging server."""
-    named = instances.filter_by_tags(_compute(spark, data_dir), STAGE_SERVER_NAMES)
+    named = instances.find_by_tags(_responses(spark, data_dir), STAGE_SERVER_NAMES)
     return instances.addresses(named)
 
 

@@ -1,11 +1,13 @@
 """Questions that reach through the whole issue graph: parents at any depth, chains of blockers."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from opsflow.operators.graphs import climb, reachable
+from opsflow.functions.times import parse_date
+from opsflow.operators.graphs import climb, longest_paths, reachable
 from opsflow.operators.keyed import with_presence
-from opsflow.plans.projects.timeline import DONE, open_epics
+from opsflow.plans.projects.timeline import DONE, START_FIELD, custom_field, open_epics
+from opsflow.storage import materialize
 
 BLOCKS = "Blocks"
 
@@ -34,10 +36,8 @@ def tree_rollup(issues: DataFrame) -> DataFrame:
 
 def epic_blockers(issues: DataFrame) -> DataFrame:
     """Every other issue that blocks an open epic, with the length of its shortest chain."""
-    links = issues.select("issue_key", F.inline("issue_links")).where(F.col("link_type") == BLOCKS)
-    blocked_by = links.selectExpr("issue_key AS source", "inward_key AS target").dropna()
     epics = open_epics(issues).selectExpr("issue_key AS origin")
-    chains = reachable(epics, blocked_by).where("steps > 0")
+    chains = reachable(epics, _blocked_by(issues)).where("steps > 0")
     # A deleted issue has no links of its own, so it only ever ends a chain and drops out here.
     existing = issues.select(
         F.col("issue_key").alias("node"), (F.col("status_name") != DONE).alias("blocker_open")
@@ -45,3 +45,41 @@ def epic_blockers(issues: DataFrame) -> DataFrame:
     return chains.join(existing, "node").selectExpr(
         "origin AS epic_key", "node AS blocker_key", "steps", "blocker_open"
     )
+
+
+def schedule_slippage(issues: DataFrame) -> DataFrame:
+    """By how many days each open, dated issue must slip to start after all its blockers finish.
+
+    Blockers slip too, along chains of any length. `driver_key` is the blocker that finishes last,
+    the least on ties. An issue in or behind a cycle of blockers is `unschedulable`.
+    """
+    dates = {
+        "planned_start": parse_date(custom_field(START_FIELD)),
+        "planned_finish": parse_date(F.col("due_date")),
+    }
+    dated = issues.where(F.col("status_name") != DONE).withColumns(dates)
+    planned = dated.where("planned_start <= planned_finish")
+    planned = materialize(planned.select("issue_key", *dates, "issue_links"), "planned")
+    finishes = planned.selectExpr("issue_key AS node", "unix_date(planned_finish) AS value")
+    days_taken = F.expr("datediff(planned_finish, planned_start) + 1 AS weight")
+    edges = _blocked_by(planned, days_taken).join(finishes.selectExpr("node AS target"), "target")
+    moved = longest_paths(finishes, edges)
+
+    latest = F.min(F.struct(-F.col("value"), "target"))["target"].alias("latest_blocker")
+    blockers = _blocked_by(planned).join(moved.dropna().toDF("target", "value"), "target")
+    causes = blockers.groupBy(F.col("source").alias("issue_key")).agg(latest)
+    slipped = planned.join(moved.toDF("issue_key", "value"), "issue_key")
+    slipped = slipped.withColumn("slip_days", F.expr("value - unix_date(planned_finish)"))
+    return slipped.join(causes, "issue_key", "left").selectExpr(
+        "issue_key",
+        *dates,
+        "slip_days",
+        "if(slip_days > 0, latest_blocker, NULL) AS driver_key",
+        "slip_days IS NULL AS unschedulable",
+    )
+
+
+def _blocked_by(issues: DataFrame, *details: Column) -> DataFrame:
+    links = issues.select("*", F.inline("issue_links")).where(F.col("link_type") == BLOCKS)
+    ends = F.col("issue_key").alias("source"), F.col("inward_key").alias("target")
+    return links.select(*ends, *details).dropna()

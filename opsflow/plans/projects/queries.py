@@ -24,15 +24,12 @@ def project_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def timeline_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export each project's Gantt series as a JSON document, and return them as read back."""
-    series = timeline.gantt_series(_issues(spark, data_dir), PROJECT_KEYS)
-    folder = scratch_folder(spark, "series")
-    write_json_lines(series, folder)
-    return spark.read.json(folder, series.schema)
+    return _exported(timeline.gantt_series(_issues(spark, data_dir), PROJECT_KEYS))
 
 
 def timeline_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each project's Gantt series in pages of bounded size."""
-    return timeline.gantt_pages(_issues(spark, data_dir), PROJECT_KEYS)
+    """Export each project's Gantt series in pages of bounded size, and return them as read back."""
+    return _exported(timeline.gantt_pages(_issues(spark, data_dir), PROJECT_KEYS))
 
 
 def issue_tree_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,5 +42,16 @@ def epic_blocker_closure(spark: SparkSession, data_dir: str) -> DataFrame:
     return hierarchy.epic_blockers(_issues(spark, data_dir))
 
 
+def schedule_slippage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which issues must slip because of their blockers, by how much, and because of which."""
+    return hierarchy.schedule_slippage(_issues(spark, data_dir))
+
+
+def _exported(series: DataFrame) -> DataFrame:
+    folder = scratch_folder(series.sparkSession, "series")
+    write_json_lines(series, folder)
+    return series.sparkSession.read.json(folder, series.schema)
+
+
 def _issues(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "tracker_issues")

@@ -72,14 +72,8 @@ def with_org_layouts(rows: DataFrame, org_layouts: Mapping[str, str]) -> DataFra
     return rows.withColumn("layout", layout)
 
 
-def upload_status(rows: DataFrame, layouts: Mapping[str, Layout] = LAYOUTS) -> DataFrame:
-    """One row per upload: 'unknown_layout', 'unreadable', 'no_sheet', 'missing_header' or 'ok'."""
-    status = _status(layouts).alias("status")
-    return rows.where("row_no = 1").select("sheet_id", "org_name", "file_name", status)
-
-
-def conform(rows: DataFrame, layouts: Mapping[str, Layout] = LAYOUTS) -> DataFrame:
-    """The roster rows of the uploads that are 'ok', with a `reject_reason` where unusable."""
+def interpret(rows: DataFrame, layouts: Mapping[str, Layout] = LAYOUTS) -> DataFrame:
+    """Each row with its upload's `status` and, below the header of a good upload, its `roster`."""
 
     def roster_row(layout: Layout) -> Column:
         given = layout.to_roster(*map(cell, layout.headings))
@@ -87,9 +81,20 @@ def conform(rows: DataFrame, layouts: Mapping[str, Layout] = LAYOUTS) -> DataFra
         names = (*ROSTER_COLUMNS, "reject_reason")
         return F.struct(*(given.get(name, missing).alias(name) for name in names))
 
-    usable = rows.where((F.col("row_no") > 1) & (_status(layouts) == OK))
-    conformed = with_computed_once(usable, "roster", _by_layout(layouts, roster_row))
-    return conformed.select("sheet_id", "row_no", "org_name", "roster.*")
+    is_usable = (F.col("row_no") > 1) & (F.col("status") == OK)
+    roster = F.when(is_usable, _by_layout(layouts, roster_row))
+    read = with_computed_once(rows.withColumn("status", _status(layouts)), "roster", roster)
+    return read.select("sheet_id", "row_no", "org_name", "file_name", "status", "roster")
+
+
+def upload_status(interpreted: DataFrame) -> DataFrame:
+    """One row per upload: 'unknown_layout', 'unreadable', 'no_sheet', 'missing_header' or 'ok'."""
+    return interpreted.where("row_no = 1").select("sheet_id", "org_name", "file_name", "status")
+
+
+def roster_rows(interpreted: DataFrame) -> DataFrame:
+    """The roster rows of the uploads that are 'ok', with a `reject_reason` where unusable."""
+    return interpreted.dropna(subset="roster").select("sheet_id", "row_no", "org_name", "roster.*")
 
 
 def _by_layout(layouts: Mapping[str, Layout], value_of: Callable[[Layout], Column]) -> Column:

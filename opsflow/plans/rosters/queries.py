@@ -24,7 +24,8 @@ def master_sheet_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roster_conform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every upload's rows in the common roster layout."""
-    return layouts.conform(sheets.upload_rows(_workbooks(spark, data_dir))).drop("org_name")
+    interpreted = layouts.interpret(sheets.upload_rows(_workbooks(spark, data_dir)))
+    return layouts.roster_rows(interpreted).drop("org_name")
 
 
 def roster_new_users(spark: SparkSession, data_dir: str) -> DataFrame:

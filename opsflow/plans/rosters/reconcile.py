@@ -18,7 +18,7 @@ from opsflow.storage import materialize
 
 @dataclass(frozen=True)
 class Rosters:
-    """All uploads with their status, their roster rows, and the master records."""
+    """All uploads with their status, their roster rows, and the keys of the master records."""
 
     uploads: DataFrame
     roster: DataFrame
@@ -33,11 +33,11 @@ class Rosters:
         org_layouts: Mapping[str, str] | None = None,
     ) -> "Rosters":
         """Open every workbook once. Organisation names are compared in lower case."""
-        rows = materialize(sheets.upload_rows(workbooks), "upload-rows")
-        rows = layouts.with_org_layouts(rows, org_layouts or {})
-        masters = sheets.master_records(master_sheets).withColumn("org_name", F.lower("org_name"))
-        uploads = layouts.upload_status(rows, known_layouts)
-        return cls(uploads, layouts.conform(rows, known_layouts), masters)
+        rows = layouts.with_org_layouts(sheets.upload_rows(workbooks), org_layouts or {})
+        rows = materialize(layouts.interpret(rows, known_layouts), "roster")
+        keys = ["lower(org_name) AS org_name", "user_id", "email"]
+        masters = materialize(sheets.master_records(master_sheets).selectExpr(*keys), "master-keys")
+        return cls(layouts.upload_status(rows), layouts.roster_rows(rows), masters)
 
 
 @dataclass(frozen=True)
@@ -83,12 +83,14 @@ def id_collisions(rosters: Rosters) -> DataFrame:
     """User ids that stand for several emails in one organisation, and so would hide new users."""
     user = ["org_name", "user_id"]
     people = rosters.roster.dropna(subset=["user_id", "email"])
-    per_user = people.groupBy(*user).agg(
+    varied = people.groupBy(*user).agg((F.min("email") < F.max("email")).alias("varied"))
+    colliding = lookup(people, varied.where("varied"), user, "left_semi")
+    per_user = colliding.groupBy(*user).agg(
         F.sort_array(F.collect_set("email")).alias("emails"),
         F.count("*").alias("roster_rows"),
         F.count_distinct("sheet_id").alias("uploads"),
     )
-    return with_presence(per_user.where("size(emails) > 1"), rosters.masters, user, "in_master")
+    return with_presence(per_user, rosters.masters, user, "in_master")
 
 
 def export_differences(rosters: Rosters, output: str, epoch: int | None = None) -> Differences:

@@ -1,7 +1,7 @@
 """The encryption jobs, run on the tables of a data folder.
 
-The keys are the session's `spark.opsflow.secret.key` and `spark.opsflow.secret.newKey`, which
-Spark redacts in its logs. They default to the published keys of the sample tables.
+Keys that are not passed are the session's `spark.opsflow.secret.key` and `.newKey`, which Spark
+redacts in its logs. There is no default key.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,29 +12,25 @@ from opsflow.plans.security import columns, files, pins
 from opsflow.sources.tables import read_for_parsing, read_table
 from opsflow.storage import scratch_folder
 
-SAMPLE_KEY = "0123456789abcdef" * 4
-SAMPLE_NEW_KEY = "fedcba9876543210" * 4
+KEY_SETTING, NEW_KEY_SETTING = "spark.opsflow.secret.key", "spark.opsflow.secret.newKey"
 IDENTIFYING_COLUMNS = ("pid", "dob")
 
 
-def current_key(spark: SparkSession) -> str:
-    """The key that the data is encrypted with."""
-    return spark.conf.get("spark.opsflow.secret.key", SAMPLE_KEY)
-
-
-def encrypt_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def encrypt_files(spark: SparkSession, data_dir: str, key: str | None = None) -> DataFrame:
     """Encrypt every uploaded workbook, and check each stored file by decrypting it again."""
     workbooks = read_table(spark, data_dir, "roster_sheets").dropna(subset="workbook")
     plain = workbooks.selectExpr(
         "sheet_id", "array(sheet_id || '.xlsx.enc') AS place", "workbook AS content"
     )
-    output, key = scratch_folder(spark, "encrypted"), current_key(spark)
+    output, key = scratch_folder(spark, "encrypted"), _key(spark, key)
     return files.verify_files(files.encrypt_files(plain, output, key), output, key).drop("path")
 
 
-def encrypt_patient_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def encrypt_patient_columns(
+    spark: SparkSession, data_dir: str, key: str | None = None
+) -> DataFrame:
     """Store the messages with their identifying columns encrypted, and decrypt those again."""
-    messages, key = read_for_parsing(spark, data_dir, "adt_messages"), current_key(spark)
+    messages, key = read_for_parsing(spark, data_dir, "adt_messages"), _key(spark, key)
     output = scratch_folder(spark, "encrypted")
     stored = columns.store_encrypted(messages, IDENTIFYING_COLUMNS, key, output)
     return columns.with_decrypted(stored, IDENTIFYING_COLUMNS, key).selectExpr(
@@ -47,14 +43,22 @@ def encrypt_patient_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def decrypt_pins(spark: SparkSession, data_dir: str) -> DataFrame:
+def decrypt_pins(spark: SparkSession, data_dir: str, key: str | None = None) -> DataFrame:
     """Each user's PIN as hex, or the reason why it cannot be decrypted."""
-    opened = pins.decrypt_pins(read_table(spark, data_dir, "store_documents"), current_key(spark))
+    opened = pins.decrypt_pins(read_table(spark, data_dir, "store_documents"), _key(spark, key))
     return opened.select("user_id", "status", crypto.to_hex(F.col("pin")).alias("pin_hex"))
 
 
-def rotate_pin_key(spark: SparkSession, data_dir: str) -> DataFrame:
+def rotate_pin_key(
+    spark: SparkSession, data_dir: str, key: str | None = None, new_key: str | None = None
+) -> DataFrame:
     """Re-encrypt all stored PINs under the new key."""
     documents = read_table(spark, data_dir, "store_documents")
-    new_key = spark.conf.get("spark.opsflow.secret.newKey", SAMPLE_NEW_KEY)
-    return pins.rotate_key(documents, scratch_folder(spark, "pins"), current_key(spark), new_key)
+    new_key = _key(spark, new_key, NEW_KEY_SETTING)
+    return pins.rotate_key(documents, scratch_folder(spark, "pins"), _key(spark, key), new_key)
+
+
+def _key(spark: SparkSession, given: str | None, setting: str = KEY_SETTING) -> str:
+    if key := given or spark.conf.get(setting, None):
+        return key
+    raise ValueError(f"no key was given; pass one or set {setting}")

@@ -9,7 +9,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where that costs the following step a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording a Python call site per column expression dominates planning of wide tables.
+    # Recording a call site per column expression dominates planning of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streams and graph passes repeat more generated code than the default of 100 entries holds.
     "spark.sql.codegen.cache.maxEntries": "2000",

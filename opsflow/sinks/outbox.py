@@ -14,6 +14,8 @@ from opsflow.sinks.store import Store
 # Takes a message's number and payload, and returns the HTTP status of the answer.
 Sender = Callable[[int, str], int]
 
+MESSAGES_PER_WAVE = 1000
+
 _ANSWER = pa.schema({"message_no": pa.int64(), "status": pa.int32(), "error": pa.string()})
 _DELIVERIES = "message_no bigint, status int, error string, delivered boolean, run_no int"
 
@@ -48,11 +50,14 @@ class Outbox:
         """The stored messages."""
         return self.store.read_latest("messages")
 
-    def deliver(self, send: Sender, accepted: range = range(400)) -> None:
+    def deliver(
+        self, send: Sender, accepted: range = range(400), wave: int = MESSAGES_PER_WAVE
+    ) -> None:
         """Send every message that is not recorded as delivered, and record each answer.
 
-        `send` runs on the executors. Neither an answer outside `accepted` nor a network error
-        holds up the other messages.
+        `send` runs on the executors. Neither an answer outside `accepted` nor an error that it
+        raises holds up the other messages. Answers are committed after every `wave` message
+        numbers, so a job that is stopped sends at most one wave again.
         """
 
         def send_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -60,17 +65,18 @@ class Outbox:
                 answers = [_attempt(send, **message) for message in batch.to_pylist()]
                 yield pa.RecordBatch.from_pylist(answers, _ANSWER)
 
-        done = self.deliveries().where("delivered")
-        waiting = self.messages().join(done, "message_no", "left_anti")
-        answers = waiting.select("message_no", "payload").mapInArrow(
-            send_all, "message_no bigint, status int, error string"
-        )
+        earlier = self.deliveries()
+        waiting = self.messages().join(earlier.where("delivered"), "message_no", "left_anti")
         outcome = {
             "delivered": F.col("status").between(accepted[0], accepted[-1]).eqNullSafe(True),
-            "run_no": F.lit(len(self.store.commits_of("deliveries")) + 1),
+            "run_no": F.lit((earlier.agg(F.max("run_no")).first()[0] or 0) + 1),
         }
-        with self.store.commit() as commit:
-            commit.write("deliveries", answers.withColumns(outcome))
+        number = F.col("message_no")
+        for (first,) in sorted(waiting.select(number - F.pmod(number, wave)).distinct().collect()):
+            due = waiting.where(number.between(first, first + wave - 1)).select(number, "payload")
+            answers = due.mapInArrow(send_all, "message_no bigint, status int, error string")
+            with self.store.commit() as commit:
+                commit.append("deliveries", answers.withColumns(outcome))
 
     def deliveries(self) -> DataFrame:
         """One row per message and run that sent it."""
@@ -105,6 +111,6 @@ def http_sender(url: str, timeout_seconds: float = 60) -> Sender:
 
 def _attempt(send: Sender, message_no: int, payload: str) -> dict:
     try:
-        return {"message_no": message_no, "status": send(message_no, payload)}
-    except OSError as error:
+        return {"message_no": message_no, "status": int(send(message_no, payload))}
+    except Exception as error:
         return {"message_no": message_no, "error": repr(error)}

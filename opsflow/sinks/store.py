@@ -4,23 +4,27 @@
     <store>/_commits/00000003-5f2c9a1e           marker, created after all tables are written
 
 Readers look only at marked folders. A job that stops half-way therefore leaves the previous state
-readable, and its rerun writes to new folders. Nothing is renamed, overwritten or deleted, so this
-also holds on object stores. One job at a time may write to a store.
+readable, and its rerun writes to new folders. Nothing is renamed or overwritten, so this also holds
+on object stores. One job at a time may write to a store, and none deletes what another run wrote.
 """
 
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from opsflow.functions.sql_text import quoted
-from opsflow.storage import create_marker, empty_table, list_names
+from opsflow.storage import create_marker, empty_table, exists, list_names, own_folders
 
 Schema = StructType | str
 
+# Markers in a table's folder. Without one, each commit replaces the table.
+_APPENDED, _MERGED = "_appended", "_merged"
+
 
 @dataclass(frozen=True)
 class Store:
@@ -47,13 +51,30 @@ class Store:
         written = set(list_names(self.spark, f"{self.path}/{table}"))
         return [name for name in self._markers() if f"commit={name}" in written]
 
+    def newest_commits(self, table: str, after: str = "") -> Iterator[str]:
+        """`commits_of`, newest first. Only the markers of those that are taken are looked up."""
+        names = (name.removeprefix("commit=") for name in reversed(self._folders(table)))
+        later = (name for name in names if name > after)
+        return (name for name in later if exists(self.spark, f"{self.path}/_commits/{name}"))
+
+    def tables(self) -> list[str]:
+        """The names of all tables."""
+        return [name for name in list_names(self.spark, self.path) if not name.startswith("_")]
+
+    def read_current(self, table: str) -> DataFrame:
+        """All commits of a table that is appended to, or the latest of one that is replaced."""
+        if exists(self.spark, f"{self.path}/{table}/{_MERGED}"):
+            raise ValueError(f"{table} is kept as changes, which only the job that owns it merges")
+        appended = exists(self.spark, f"{self.path}/{table}/{_APPENDED}")
+        return self.read_all(table) if appended else self.read_latest(table)
+
     def read_all(self, table: str, schema: Schema | None = None) -> DataFrame:
         """A table that commits append to. Given a schema, a table never written is empty."""
         return self.read(table, self.commits_of(table), schema)
 
     def read_latest(self, table: str, schema: Schema | None = None) -> DataFrame:
         """A table that each commit replaces. Given a schema, a table never written is empty."""
-        return self.read(table, self.commits_of(table)[-1:], schema)
+        return self.read(table, list(islice(self.newest_commits(table), 1)), schema)
 
     def read(self, table: str, commits: Sequence[str], schema: Schema | None = None) -> DataFrame:
         """What the given commits wrote to a table. Columns that a commit lacks read null."""
@@ -69,6 +90,30 @@ class Store:
         fields = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
         return reader.schema(fields).parquet(*folders).selectExpr(*map(quoted, fields.names))
 
+    def expire(self, table: str, before: str) -> list[str]:
+        """Give up what attempts that sort `before` a commit wrote to a table that is replaced.
+
+        The folders that this run wrote are removed. Those of other runs are returned, for the
+        store's owner or a lifecycle rule to delete.
+        """
+        if exists(self.spark, f"{self.path}/{table}/{_APPENDED}"):
+            return []
+        expired = (name for name in self._folders(table) if name < f"commit={before}")
+        folders = (f"{self.path}/{table}/{name}" for name in expired)
+        return [folder for folder in folders if not own_folders.remove(self.spark, folder)]
+
+    def keep_newest(self, table: str, commits: int) -> list[str]:
+        """`expire` all but the newest few commits of a table."""
+        return self.expire(table, min(islice(self.newest_commits(table), commits), default=""))
+
+    def _folders(self, table: str) -> list[str]:
+        names = list_names(self.spark, f"{self.path}/{table}")
+        return [name for name in names if name.startswith("commit=")]
+
+    def _mark(self, table: str, kind: str) -> None:
+        if not exists(self.spark, marker := f"{self.path}/{table}/{kind}"):
+            create_marker(self.spark, marker)
+
     def _markers(self) -> list[str]:
         return list_names(self.spark, f"{self.path}/_commits")
 
@@ -87,11 +132,21 @@ class Commit:
         partition_by: Sequence[str] = (),
         parquet_options: Mapping[str, int] | None = None,
     ) -> DataFrame:
-        """Write this commit's rows of a table, and return them as read back."""
-        folder = f"{self.store.path}/{table}/commit={self.name}"
+        """Replace a table with these rows, and return them as read back."""
+        folder = self._folder(table)
         rows.write.options(**(parquet_options or {})).partitionBy(*partition_by).parquet(folder)
+        own_folders.add(folder)
         return self.store.read(table, [self.name], rows.schema)
 
+    def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Add these rows to a table, and return them as read back."""
+        self.store._mark(table, _APPENDED)
+        rows.write.partitionBy(*partition_by).parquet(self._folder(table))
+        return self.store.read(table, [self.name], rows.schema)
+
+    def _folder(self, table: str) -> str:
+        return f"{self.store.path}/{table}/commit={self.name}"
+
 
 @dataclass(frozen=True)
 class MergedTable:
@@ -113,18 +168,24 @@ class MergedTable:
 
     def update(self, commit: Commit, changes: DataFrame) -> None:
         """Add changes as part of `commit`."""
+        self.store._mark(self.name, _MERGED)
         snapshot, updates = self._live_commits()
         if len(updates) + 1 < self.snapshot_every:
             commit.write(f"{self.name}_changes", changes)
         else:
             everything = self._unmerged(snapshot, updates).unionByName(changes)
             commit.write(self.name, self.merge(everything))
+            # Readers may still be on the snapshot that this one follows, but on none before it.
+            for table in (self.name, f"{self.name}_changes"):
+                self.store.expire(table, before=max(snapshot, default=""))
 
     def _live_commits(self) -> tuple[list[str], list[str]]:
-        # Changes are listed first, so a snapshot committed meanwhile covers all of them.
-        updates = self.store.commits_of(f"{self.name}_changes")
-        snapshot = self.store.commits_of(self.name)[-1:]
-        return snapshot, [name for name in updates if [name] > snapshot]
+        while True:
+            snapshot = list(islice(self.store.newest_commits(self.name), 1))
+            updates = list(self.store.newest_commits(f"{self.name}_changes", *snapshot))
+            # A snapshot that was committed meanwhile holds a change that neither list has.
+            if not any(self.store.newest_commits(self.name, *snapshot)):
+                return snapshot, updates
 
     def _unmerged(self, snapshot: Sequence[str], updates: Sequence[str]) -> DataFrame:
         changes = self.store.read(f"{self.name}_changes", updates, self.schema)

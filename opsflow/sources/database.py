@@ -3,7 +3,7 @@
 import re
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager, suppress
+from contextlib import contextmanager, nullcontext, suppress
 from dataclasses import dataclass, field
 
 from py4j.protocol import Py4JJavaError
@@ -60,6 +60,14 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
             java.sql.DriverManager.getConnection(f"{url};drop=true")
 
 
+@contextmanager
+def configured_or_embedded(spark: SparkSession) -> Iterator[Database]:
+    """The database of the session's settings, or else an embedded one for a trial."""
+    configured = Database.from_settings(spark)
+    with nullcontext(configured) if configured else embedded_database(spark) as database:
+        yield database
+
+
 def read_query(spark: SparkSession, database: Database, query: str) -> DataFrame:
     """The result of a query that the database runs, read over one connection."""
     return _reader(spark, database).option("query", query).load()

@@ -56,6 +56,10 @@ SCHEMAS = {
         request_id bigint, requested_at timestamp, logged_at timestamp, client_ip string,
         endpoint string, client_name string, given_secret string, qr_text string,
         typed_code string""",
+    "patient_registrations": """
+        registration_id bigint, tenantid string, registered_at timestamp, exchange_id string,
+        last_name string, first_name string, dob string, sex string, street string, city string,
+        state string, postal_code string""",
 }
 
 

@@ -20,6 +20,29 @@ _process_roots: dict[str, str] = {}
 _scoped_root: ContextVar[str | None] = ContextVar("scoped_root", default=None)
 
 
+class _OwnFolders:
+    """The output folders that this process has made, and that it alone may therefore remove."""
+
+    def __init__(self):
+        self._folders: set[str] = set()
+
+    def add(self, folder: str) -> None:
+        self._folders.add(folder)
+
+    def remove(self, spark: SparkSession, folder: str) -> bool:
+        """Remove a folder if it is one of them, and say whether it was."""
+        if folder not in self._folders:
+            return False
+        file_system, location = _locate(spark, folder)
+        if not file_system.delete(location, True) and file_system.exists(location):
+            raise OSError(f"{folder} could not be removed")
+        self._folders.discard(folder)
+        return True
+
+
+own_folders = _OwnFolders()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """`path` made absolute, with the scheme of the file system that Spark would use for it."""
     file_system, location = _locate(spark, path)
@@ -34,6 +57,19 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at `path`."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def matching_uris(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that a path or pattern names, spelt as `_metadata.file_path` is."""
+    file_system, location = _locate(spark, pattern)
+    found = (status.getPath().toString() for status in file_system.globStatus(location) or ())
+    return [_locate(spark, path)[1].toUri().toString() for path in found]
+
+
 def max_scan_tasks(spark: SparkSession, path: str) -> int | None:
     """How many tasks can share the Parquet file at `path`; None if it is a folder."""
     file_system, location = _locate(spark, path)
@@ -89,10 +125,17 @@ def materialize_counting(
     rows: DataFrame, label: str, condition: Column | None = None
 ) -> tuple[DataFrame, int]:
     """Like `materialize`, also counting the rows that meet `condition` as they are written."""
-    counted = Observation()
     measure = F.count("*") if condition is None else F.count_if(condition)
-    stored = materialize(rows.observe(counted, measure.alias("rows")), label)
-    return stored, counted.get["rows"]
+    stored, (count,) = materialize_measuring(rows, label, measure)
+    return stored, count
+
+
+def materialize_measuring(rows: DataFrame, label: str, *measures: Column) -> tuple[DataFrame, list]:
+    """Like `materialize`, also computing aggregates of all rows as they are written."""
+    observation, names = Observation(), [f"measure_{place}" for place in range(len(measures))]
+    named = (measure.alias(name) for measure, name in zip(measures, names))
+    stored = materialize(rows.observe(observation, *named), label)
+    return stored, [observation.get[name] for name in names]
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -2,17 +2,20 @@
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opsflow.operators.rate_limit import apply_rate_limit
 from opsflow.plans.registry.requests import WINDOW_SECONDS, with_limits
 from opsflow.sinks.store import Commit, Store
-from opsflow.storage import materialize, scratch_scope
+from opsflow.storage import scratch_scope
+from opsflow.streaming.deduplication import first_arrivals
 from opsflow.streaming.job import StreamJob
 
 MAX_DELAY = dt.timedelta(minutes=10)
 
+_STATES_KEPT = 2
+
 _REQUEST = ["request_id", "key", "requested_at", "max_requests"]
 _REQUEST_SCHEMA = "request_id bigint, key string, requested_at timestamp, max_requests int"
 _WAITING = f"{_REQUEST_SCHEMA}, logged_at timestamp"
@@ -24,50 +27,55 @@ class RateLimiter(StreamJob):
 
     The stream is read in `logged_at` order. A request waits until the log has moved `MAX_DELAY`
     past it, since no earlier one can come after that. One that took longer to be logged is 'late'
-    and affects no other.
+    and affects no other. A request that is delivered again changes nothing. One that was logged in
+    time, but whose file arrives after later requests were decided, is reported as 'out_of_order'.
 
     The state is two tables that are committed with each batch's decisions: the `waiting` requests
     and the `recent` admitted ones. An idle address is in neither. Keeping state in tables lets a
     batch split a hot address over many tasks, which state per key would not.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path)
-        self._ending = Store(spark, f"{path}/ending")
-
     def prepare(self, stream: DataFrame) -> DataFrame:
-        if self._ending.commit_numbers():
+        if self.store.commits_of("finished"):
             raise RuntimeError(f"the stream at {self.store.path} has been finished")
-        return with_limits(stream).select(*_REQUEST, "logged_at")
+        hour = F.floor(F.unix_seconds("requested_at") / 3600).alias("hour")
+        return with_limits(stream).select(*_REQUEST, "logged_at", hour)
 
     def apply(self, batch: DataFrame, commit: Commit) -> None:
         waiting = self.store.read_latest("waiting", _WAITING)
-        # The log's time never runs backwards: a row that comes out of order is logged now.
-        arrived = batch.withColumn("logged_at", F.greatest("logged_at", _log_time(waiting)))
-        once = waiting.union(arrived).groupBy(*_REQUEST).agg(F.min("logged_at").alias("logged_at"))
-        known = materialize(once, "requests")
+        arrived = first_arrivals(batch, commit, key="request_id", scope="hour")
+        arrived = arrived.select(waiting.columns)
+        overtaken = F.col("requested_at") < _log_time(waiting) - MAX_DELAY
+        out_of_order = (overtaken & ~_is_late()).eqNullSafe(True)
+        known = waiting.union(arrived.where(~out_of_order))
         log_time = _log_time(known)
         settled_before = log_time - MAX_DELAY
-        # Rows of the newest log time wait too, as their copies may come in the next batch.
+        # Rows of the newest log time wait too, and so carry that time to the next batch.
         is_due = (F.col("requested_at") < settled_before) & (F.col("logged_at") < log_time)
 
-        decisions = commit.write("decisions", self._decide(known.where(is_due)))
+        reported = arrived.where(out_of_order).selectExpr(*_REQUEST, "'out_of_order'")
+        decisions = commit.append("decisions", self._decide(known.where(is_due)).union(reported))
         admitted = decisions.where("decision = 'admitted'").select(*_REQUEST).union(self._recent())
         still_counts = F.col("requested_at") > settled_before - dt.timedelta(seconds=WINDOW_SECONDS)
         commit.write("recent", admitted.where(still_counts))
         commit.write("waiting", known.where(~is_due))
 
+    def committed(self, commit: Commit) -> None:
+        for table in ("recent", "waiting"):
+            self.store.keep_newest(table, _STATES_KEPT)
+
     def finish(self) -> None:
         """Decide the requests that are still waiting. The stream cannot go on afterwards."""
-        if self._ending.commit_numbers():
+        if self.store.commits_of("finished"):
             return
-        with scratch_scope(self.store.spark), self._ending.commit() as commit:
-            commit.write("decisions", self._decide(self.store.read_latest("waiting", _WAITING)))
+        with scratch_scope(self.store.spark), self.store.commit() as commit:
+            commit.append("decisions", self._decide(self.store.read_latest("waiting", _WAITING)))
+            commit.write("finished", self.store.spark.sql("SELECT now() AS finished_at"))
 
     def decisions(self) -> DataFrame:
-        """Each decided request as 'admitted', 'rejected' or 'late'."""
-        so_far, at_end = (s.read_all("decisions", _DECISIONS) for s in (self.store, self._ending))
-        return so_far.union(at_end).selectExpr("request_id", "key AS client_ip", "decision")
+        """Each decided request as 'admitted', 'rejected', 'late' or 'out_of_order'."""
+        decided = self.store.read_all("decisions", _DECISIONS)
+        return decided.selectExpr("request_id", "key AS client_ip", "decision")
 
     def _recent(self) -> DataFrame:
         return self.store.read_latest("recent", _REQUEST_SCHEMA)
