@@ -1,5 +1,6 @@
 import csv
 import datetime as dt
+from http.client import BadStatusLine
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,6 +11,7 @@ from pyspark.sql.types import StructType
 from opsflow.sinks import exports
 from opsflow.sinks.files import write_files
 from opsflow.sinks.outbox import Outbox
+from opsflow.sinks.store import Commit
 from opsflow.sources import json_files
 from opsflow.sources.binary_files import read_files
 from tests.support import evaluate, rows_of, table
@@ -29,16 +31,15 @@ def test_tab_separated_text_survives_for_other_readers(spark, output):
     rows = table(spark, "text string, other string", [(text, "x") for text in AWKWARD_TEXTS])
     exports.write_tsv(rows, output)
     assert texts_in(output, "text") == AWKWARD_TEXTS
+    assert rows_of(exports.read_tsv(spark, output, rows.columns)) == rows_of(rows)
 
 
-def test_a_large_key_is_dealt_out_over_several_named_files(spark, output):
-    keyed = [("large", text, "") for text in AWKWARD_TEXTS * 5] + [("small", "", "")]
-    rows = table(spark, "key string, text string, other string", keyed)
-    headings = {"text": "Text", "other": "Other"}
-    files = exports.write_tsv_per_key(rows, "key", F.col("key"), headings, output, rows_per_file=30)
-    assert rows_of(files, "path") == [("large.2.csv",), ("large.csv",), ("small.csv",)]
-    assert sorted(texts_in(output, "Text")) == sorted(text for _, text, _ in keyed)
-    assert rows_of(exports.read_tsv_per_key(files, "key", list(headings), output)) == sorted(keyed)
+def test_each_key_has_one_folder_that_holds_all_its_rows(spark, output):
+    keyed = [(text, "", "large") for text in AWKWARD_TEXTS * 5] + [("", "", "007")]
+    rows = table(spark, "text string, other string, key string", keyed).repartition(3)
+    exports.write_tsv_per_key(rows, "key", output)
+    assert sorted(texts_in(f"{output}/key=large", "text")) == sorted(AWKWARD_TEXTS * 5)
+    assert rows_of(exports.read_tsv(spark, output, rows.columns)) == sorted(keyed)
 
 
 def test_named_files_stay_inside_their_folder_and_apart(spark, tmp_path, output):
@@ -91,6 +92,27 @@ def test_an_outbox_carries_on_after_failures_and_resends_only_those(spark, outpu
         restarted.fill(messages)
 
 
+def test_answers_outlast_a_sender_that_raises_and_a_job_that_stops(spark, output, monkeypatch):
+    def garbled(message_no: int, payload: str) -> int:
+        if message_no == 2:
+            raise BadStatusLine("?")
+        return 202
+
+    def stop_in_second_wave(commit, name, rows):
+        if commit.store.commits_of(name):
+            raise KeyboardInterrupt
+        return append(commit, name, rows)
+
+    outbox, append = Outbox(spark, output), Commit.append
+    outbox.fill(spark.range(1, 6).selectExpr("id AS message_no", "'[]' AS payload"))
+    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+        patched.setattr(Commit, "append", stop_in_second_wave)
+        outbox.deliver(garbled, wave=4)
+    outbox.deliver(lambda *_: 200, wave=4)
+    answers = [row[1:3] for row in rows_of(outbox.status())]
+    assert answers == [(1, 202), (2, 200), (1, 202), (1, 200), (1, 200)]
+
+
 def test_large_payloads_are_stored_a_few_to_a_row_group(spark, output):
     megabyte = "array_join(transform(sequence(1, 16384), n -> sha2(id || ' ' || n, 256)), '')"
     messages = spark.range(0, 30, 1, 1).selectExpr("id AS message_no", f"{megabyte} AS payload")

@@ -1,3 +1,4 @@
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -40,7 +41,24 @@ def test_a_merged_table_is_the_same_before_and_after_a_snapshot(spark, output):
         with store.commit() as commit:
             totals.update(commit, table(spark, schema, [("a", 1), ("b", 10)]))
         assert rows_of(totals.read()) == [("a", updates), ("b", 10 * updates)]
-    assert len(store.commits_of("totals")) == 2
+    assert len(store.commits_of("totals")) == len(store.commits_of("totals_changes")) == 2
+    with pytest.raises(ValueError, match="changes"):
+        store.read_current("totals")
+
+
+def test_a_table_is_read_as_it_was_written_and_only_replaced_ones_expire(spark, tmp_path, output):
+    store = Store(spark, output)
+    for number in range(2):
+        with store.commit() as commit:
+            commit.append("log", spark.range(number, number + 1))
+            commit.write("state", spark.range(number, number + 1))
+    of_another_run = Store(spark, shutil.copytree(output, str(tmp_path / "copy")))
+    (left,) = of_another_run.keep_newest("state", 1)
+    assert Path(left).is_dir() and "commit=00000000" in left
+
+    assert store.keep_newest("log", 1) == store.keep_newest("state", 1) == []
+    assert rows_of(store.read_current("log")) == [(0,), (1,)]
+    assert rows_of(store.read_current("state")) == rows_of(store.read_all("state")) == [(1,)]
 
 
 def test_a_scratch_scope_removes_only_its_own_folders(spark):

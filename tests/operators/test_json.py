@@ -1,4 +1,4 @@
-"""Both JSON readers against Python's parser, on generated and deliberately corrupted documents."""
+"""Both JSON readers against `json.loads`, on generated and deliberately corrupted documents."""
 
 import json
 import random

@@ -5,6 +5,8 @@ import json
 import pytest
 
 from opsflow.plans.contacts import sync
+from opsflow.plans.contacts.export_files import read_export_files, sync_export_files
+from opsflow.sinks.store import Store
 from tests.support import rows_of, table
 
 EXPORT = "record_id bigint, mail string, name string, seats int, start_date string, end_date string"
@@ -56,3 +58,56 @@ def test_properties_may_have_any_name(spark, output):
 def test_the_key_column_must_exist(spark, output):
     with pytest.raises(ValueError, match="technical_contact_email"):
         sync.sync_contacts(table(spark, EXPORT, []), output)
+
+
+def test_nested_columns_stay_nested(spark, output):
+    nested = ["named_struct('n', 1) AS plan", "array('x') AS tags"]
+    export = spark.range(1).selectExpr("id AS record_id", "'a@x.example' AS mail", *nested)
+    ((text,),) = rows_of(sync.sync_contacts(export, output, key="mail").contacts, "contact_json")
+    assert [pair["value"] for pair in json.loads(text)["properties"]] == [{"n": 1}, ["x"]]
+
+
+def test_the_delivery_report_shows_each_batch_and_its_attempts(spark, output):
+    export = spark.range(1000).selectExpr("2 * id AS record_id", "string(id) AS mail", "1 AS n")
+    outbox = sync.sync_contacts(export, output, key="mail").outbox
+    for _ in range(2):
+        outbox.deliver(lambda batch_no, payload: 202 if batch_no == 1 else 503)
+    expected = [(1, 900, 0, 1798, 1, 202, True), (2, 100, 1800, 1998, 2, 503, False)]
+    assert rows_of(sync.delivery_report(outbox)) == expected
+
+
+def export_files(spark, folder, **arrays: list):
+    folder.mkdir()
+    for name, records in arrays.items():
+        (folder / f"{name}.json").write_text(json.dumps(records, indent=1))
+    return read_export_files(spark, [str(folder)])
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_files_are_batched_apart_in_file_order_with_nested_dates(spark, tmp_path, output):
+    terms = [{"end_date": {"was": "pending"}, "other_date": "2018-01-01", "start_date": 1}]
+    nested = {"z": 1.5, "mail": "é", "end_date": "1970-01-02", "start_date": "", "terms": terms}
+    small = [{"mail": None}, nested, {"mail": "x", "end_date": 20180101}]
+    large = [{"mail": str(-number)} for number in range(1000)]
+    files = export_files(spark, tmp_path / "exports", a=small, b=large, empty=[])
+    synced = sync_export_files(files, output, key="mail")
+    rejected = rows_of(synced.rejected, "file_position", "reject_reason")
+    assert rejected == [(1, "no_email"), (3, "bad_end_date")]
+
+    messages = rows_of(synced.outbox.messages(), "message_no", "payload")
+    (contact,), *batches = (json.loads(payload) for _, payload in messages)
+    assert [len(batch) for batch in batches] == [900, 100]
+    assert [{"mail": sent["email"]} for batch in batches for sent in batch] == large
+    assert [tuple(pair.values()) for pair in contact["properties"]] == [
+        ("z", 1.5),
+        ("end_date", 86_400_000),
+        ("start_date", ""),
+        ("terms", [{"end_date": 86_400_000, "other_date": "2018-01-01", "start_date": ""}]),
+    ]
+
+
+def test_a_record_without_the_key_member_stops_all_batches(spark, tmp_path, output):
+    files = export_files(spark, tmp_path / "exports", a=[{"mail": "x"}, {"Mail": "y"}])
+    with pytest.raises(ValueError, match="record 2 of .*a.json"):
+        sync_export_files(files, output, key="mail")
+    assert not Store(spark, output).commit_numbers()

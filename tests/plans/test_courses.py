@@ -122,12 +122,18 @@ def test_the_digest_is_one_json_message_that_only_status_200_delivers(spark, out
     assert rows_of(outbox.status(), "last_status", "delivered") == [(202, False)]
 
 
-@pytest.mark.parametrize("max_direct", [100, 0], ids=["directly", "by_conjugate_gradients"])
-def test_lesson_effects_minimise_the_penalised_error(spark, max_direct):
-    rng, students, lessons = random.Random(4), 30, 4
+def test_a_digest_of_any_size_is_one_message_unless_pages_are_asked_for(spark, tmp_path, output):
+    blocks = spark.range(250_001).selectExpr("id AS block_no", "'x' AS block_text")
+    assert progress.post_digest(blocks, output).messages().count() == 1
+    paged = progress.post_digest(blocks, str(tmp_path / "paged"), blocks_per_message=100_000)
+    assert paged.messages().count() == 3
+
+
+def test_lesson_effects_minimise_the_penalised_error(spark):
+    rng, students, lessons = random.Random(4), 300, 1200
     attempts = [
-        (rng.randrange(students), rng.randrange(lessons), Decimal(rng.randrange(101)) / 100)
-        for _ in range(200)
+        (rng.randrange(students), lesson_no, Decimal(rng.randrange(101)) / 100)
+        for lesson_no in [*range(lessons), *rng.choices(range(lessons), k=2000)]
     ]
     design = np.zeros((len(attempts), students + lessons))
     for row, (who, what, _) in zip(design, attempts):
@@ -136,9 +142,11 @@ def test_lesson_effects_minimise_the_penalised_error(spark, max_direct):
     normal_matrix = design.T @ design + 5 * np.eye(students + lessons)
     effects = np.linalg.solve(normal_matrix, design.T @ (scores - scores.mean()))
 
-    rows = [(str(who), str(what), score) for who, what, score in attempts]
+    rows = [(str(who), f"{what:04d}", score) for who, what, score in attempts]
     ignored = [("0", "0", Decimal("1.5")), ("0", "unscored", None)]
     columns = "student_id string, lesson_key string, score decimal(22,2)"
     history = table(spark, columns, rows + ignored)
-    found = rows_of(difficulty.lesson_difficulty(history, max_direct=max_direct))
+    found = rows_of(difficulty.lesson_difficulty(history))
     assert [row[2] for row in found] == pytest.approx(scores.mean() + effects[students:], abs=1e-9)
+    with pytest.raises(ArithmeticError, match="converged"):
+        difficulty.lesson_difficulty(history, max_steps=1)

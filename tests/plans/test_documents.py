@@ -1,12 +1,15 @@
 """Document administration. Every user and organisation here is made up for the test."""
 
+import hashlib
 import json
 import re
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from opsflow.plans.documents import audit, cloning, exports, removal, state, users
+from opsflow.plans.documents import audit, cloning, exports, removal, retention, state, users
+from opsflow.sinks.store import Store
 from opsflow.sources.documents import ROOT
 from tests.support import documents, rows_of
 
@@ -50,6 +53,66 @@ def test_cloning_overlays_the_profile_and_rewrites_the_children(spark, output):
     assert {"id": "t", "fullName": "Target", "employeePin": None}.items() <= employee.items()
 
 
+def test_the_employee_snapshot_has_its_thirty_members_and_no_pin(spark):
+    repeated = """appVersion companyName debug deviceModel deviceName email employeeId firstName
+                  fullName hasPin inviteCode iv jobTitle language lastName location manager
+                  managerId mobilePhone orgId passwordAdmin role team""".split()
+    own = {name: f"own {name}" for name in repeated} | {"debug": True, "team": {"n": [1]}}
+    fixed = {"deactivatedAt": "", "employeePin": None, "mdm": False, "platform": "ios"}
+    fixed |= {"startDate": "2020-08-04", "timeZone": ""}
+    full = own | dict.fromkeys([*fixed, "id", "unlisted"], "overruled")
+    export = documents(spark, {"users/a": full, "users/b": {}, "users/c": "{"})
+    snapshots = cloning.with_context(export, "document_id")
+    a, b, c = (context for _, context in rows_of(snapshots, "document_id", "context"))
+    assert json.loads(a) == {"employee": {"id": "a", **own, **fixed}} and c is None
+    assert json.loads(b) == {"employee": {"id": "b", **dict.fromkeys(own), **fixed}}
+
+
+def test_after_retention_no_file_holds_removed_or_replaced_content(spark, output, monkeypatch):
+    export = {
+        "orgs/o": {"name": "GONE school"},
+        "users/purged": {"orgId": "o", "lastName": "GONE"},
+        "users/deleted": {"orgId": "p", "lastName": "GONE"},
+        "users/replaced": "GONE",
+        "users/rewritten": "same",
+        "users/null": None,
+        "pendingWrites/1": {"path": "users/replaced", "body": "new"},
+        "pendingWrites/2": {"path": "users/rewritten", "body": "same"},
+        "pendingWrites/3": {"body": "GONE"},
+        "purgeRequests/1": {"orgId": "o"},
+        "deleteRequests/1": {"orgId": "p", "values": ["deleted"]},
+    }
+
+    def stop(*_, **__):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+        patched.setattr(Store, "expire", stop)
+        retention.apply_requests(documents(spark, export), output)
+    newest = stored(spark, output)
+    expiry = retention.expire_states(spark, output)
+    assert stored(spark, output) == newest and expiry.folders_left == []
+    files = [pq.ParquetFile(path).read().to_pylist() for path in Path(output).rglob("*.parquet")]
+    assert "GONE" not in str(files)
+
+    audited = rows_of(expiry.audit({"consumed": 0, "purged": 1, "deleted": 2}))
+    assert audited[-1][3] == hashlib.sha256(b"same").hexdigest()
+    assert [(row[0].removeprefix(ROOT), *row[1:3], *row[4:]) for row in audited] == [
+        ("deleteRequests/1", 0, 3, None, True),
+        ("orgs/o", 0, 1, "purged", False),
+        *((f"pendingWrites/{number}", 0, 0, "consumed", False) for number in "123"),
+        ("purgeRequests/1", 0, 3, None, True),
+        ("users/deleted", 0, 2, "deleted", False),
+        ("users/null", 0, 3, None, True),
+        ("users/purged", 0, 1, "purged", False),
+        ("users/replaced", 0, 0, "replaced", False),
+        ("users/replaced", 1, 3, None, True),
+        ("users/rewritten", 0, 3, None, True),
+    ]
+    with pytest.raises(ValueError, match="newest"):
+        retention.expire_states(spark, output, keep=0)
+
+
 def test_the_latest_write_replaces_a_whole_document(spark, output):
     export = {
         "users/a": {"kept": False},
@@ -144,7 +207,8 @@ def test_user_lists_are_named_per_org_and_fully_quoted(spark, tmp_path, output):
         },
     )
     assert rows_of(exports.export_users(export, output, epoch=17).users_per_org) == [("o=1", 1)]
-    header, line = Path(output, "17_o=1_users.csv").read_text().splitlines()
+    (part,) = Path(output, "17", "list=17_o%3D1_users").glob("*.csv")
+    header, line = part.read_text().splitlines()
     assert header.startswith('"Org_Name"\t"User_Id"\t') and header.count("\t") == 9
     assert line == '"Oak"\t"a"\t"A\t""B"""' + '\t""' * 6 + '\t"user_never_logged_in"'
     assert exports.export_users(export, str(tmp_path / "none"), "gone").users.count() == 0

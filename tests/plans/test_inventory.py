@@ -2,7 +2,7 @@ import csv
 import json
 from pathlib import Path
 
-from opsflow.plans.inventory import instances
+from opsflow.plans.inventory import attributes, instances
 from opsflow.plans.inventory.listings import COMPUTE, DATABASE, export_listing
 from tests.support import input_table, rows_of, utc
 
@@ -68,3 +68,27 @@ def test_coverage_counts_a_resource_once_with_its_last_tags(spark):
     listed = [instance("a", ("old", "x")), instance("a", ("env", "x"), ("env", "")), instance("b")]
     coverage = instances.tag_coverage(instances.all_resources(pages(spark, north=listed)))
     assert rows_of(coverage) == [("main", "compute", "env", 0, 0, 2)]
+
+
+def test_saved_listings_are_exported_with_every_attribute(spark, tmp_path, output):
+    running = {"State": {"Name": "running"}}
+    older = {**running, "LaunchTime": "2023-01-01T12:00:00+02:00", "note": "[a\t\"b\"\n", "x": None}
+    newer = {**running, "LaunchTime": "2023-01-01T11:00:00Z", "Note": [], "region": 1.50}
+    listing = {"Reservations": [{"Instances": [older, {"gone": 1}]}, {"Instances": [newer]}]}
+    folder = tmp_path / "saved/main/007/west"
+    folder.mkdir(parents=True)
+    (folder / "1.json").write_text(json.dumps(listing, indent=1))
+    (folder / "2.json").write_text('{"Reservations": [')
+
+    responses = attributes.read_saved_responses(spark, str(tmp_path / "saved"))
+    export = attributes.export_attributes(responses, output, epoch=17)
+    assert rows_of(export.unreadable) == [("main", "west", "main/007/west/2.json")]
+    assert [path.name for path in Path(output).iterdir()] == ["17_ec2_instances"]
+    header = min(Path(output).rglob("*.csv")).read_text().partition("\n")[0]
+    assert header.split("\t") == "profile region LaunchTime Note State note region x".split()
+    cells = export.cells().where("attribute NOT IN ('State', 'LaunchTime')")
+    assert [row[3:] for row in rows_of(cells)] == [
+        (1, "Note", None, "[]"),
+        (1, "region", "1.5", None),
+        (2, "note", older["note"], None),
+    ]

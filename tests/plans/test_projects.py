@@ -1,5 +1,6 @@
 import datetime as dt
 import itertools
+import random
 
 import pytest
 
@@ -91,3 +92,39 @@ def test_an_epic_never_blocks_itself(spark):
     tracker = issues(spark, issue("E1", blockers=["T1"]), done, issue("T2", blockers=["E1"]))
     blockers = rows_of(hierarchy.epic_blockers(tracker))
     assert blockers == [("E1", "T1", 1, False), ("E1", "T2", 2, True)]
+
+
+def plain_slippage(plan: dict[str, tuple[int, int, list[str]]]) -> list[tuple]:
+    """Each issue's slip and its cause, by settling one issue after the other."""
+    finishes, slips = {}, {}
+    for _ in plan:
+        for key, (start, finish, linked) in plan.items():
+            blockers = sorted(set(linked) & plan.keys())
+            if key not in finishes and finishes.keys() >= set(blockers):
+                latest = max(blockers, key=finishes.get, default=None)
+                slip = max(0, finishes[latest] + 1 - start) if blockers else 0
+                finishes[key], slips[key] = finish + slip, (slip, latest if slip else None, False)
+    return [(key, *slips.get(key, (None, None, True))) for key in sorted(plan)]
+
+
+def test_slips_follow_long_chains_ladders_and_cycles(spark):
+    rng, plan = random.Random(3), {}
+
+    def add(key: str, blockers: list[str]) -> None:
+        start = rng.randrange(20)
+        plan[key] = (start, start + rng.randrange(3), blockers)
+
+    for n in range(100):
+        add(f"chain {n}", [f"chain {n - 1}"] * 2)
+        add(f"ladder {n}", [f"ladder {n - 1}", f"ladder {n - 2}", "done", "undated"])
+        add(f"tangle {n}", [f"tangle {rng.randrange(130)}" for _ in range(rng.randrange(4))])
+    add("loop", ["loop"])
+    add("behind", ["loop", "chain 5"])
+
+    def day(number: int) -> str:
+        return str(dt.date(2023, 1, 1) + dt.timedelta(days=number))
+
+    rows = [issue(key, start=day(a), due_date=day(b), blockers=c) for key, (a, b, c) in plan.items()]
+    rows += [issue("done", status_name="Done"), issue("undated", start="2023-02-02")]
+    found = hierarchy.schedule_slippage(issues(spark, *rows))
+    assert rows_of(found.drop("planned_start", "planned_finish")) == plain_slippage(plan)

@@ -5,18 +5,30 @@ import hashlib
 import json
 from pathlib import Path
 
+import pytest
+
 from opsflow.plans.documents.state import read_state
 from opsflow.plans.security import columns, files, pins, queries
-from opsflow.plans.security.queries import SAMPLE_KEY, SAMPLE_NEW_KEY
 from opsflow.sources.binary_files import read_folder
 from opsflow.sources.tables import read_table
 from tests.support import documents, rows_of, sample_rows, table
 
+SAMPLE_KEY = "0123456789abcdef" * 4
+SAMPLE_NEW_KEY = "fedcba9876543210" * 4
+
 
 def sealed_size(plain: bytes) -> int:
     return 16 + 16 * (len(plain) // 16 + 1)
 
 
+def test_no_job_runs_without_a_key(spark, data_dir):
+    for query in (queries.encrypt_files, queries.encrypt_patient_columns, queries.decrypt_pins):
+        with pytest.raises(ValueError, match=queries.KEY_SETTING):
+            query(spark, data_dir)
+    with pytest.raises(ValueError, match=queries.NEW_KEY_SETTING):
+        queries.rotate_pin_key(spark, data_dir, SAMPLE_KEY)
+
+
 def test_a_folder_of_files_survives_the_round_trip_and_damage_is_set_aside(spark, tmp_path):
     originals = {"empty": b"", "sub folder/a+b é.bin": bytes(range(256)), "_cut": b"x" * 16}
     for name, content in originals.items():
@@ -41,7 +53,7 @@ def test_a_folder_of_files_survives_the_round_trip_and_damage_is_set_aside(spark
 def test_every_sample_workbook_is_sealed_under_its_own_iv(spark, data_dir):
     sheets = sample_rows(data_dir, "roster_sheets")
     workbooks = {s["sheet_id"]: s["workbook"] for s in sheets if s["workbook"] is not None}
-    found = rows_of(queries.encrypt_files(spark, data_dir))
+    found = rows_of(queries.encrypt_files(spark, data_dir, SAMPLE_KEY))
     assert [(*row[:3], row[4]) for row in found] == [
         (sheet_id, len(plain), sealed_size(plain), hashlib.sha256(plain).hexdigest())
         for sheet_id, plain in sorted(workbooks.items())
@@ -51,7 +63,7 @@ def test_every_sample_workbook_is_sealed_under_its_own_iv(spark, data_dir):
 
 def test_sample_patient_columns_are_restored_exactly(spark, data_dir):
     messages = sorted(sample_rows(data_dir, "adt_messages"), key=lambda row: row["object_key"])
-    found = queries.encrypt_patient_columns(spark, data_dir)
+    found = queries.encrypt_patient_columns(spark, data_dir, SAMPLE_KEY)
     restored = rows_of(found, "object_key", "pid_restored", "dob_restored", "pid_sealed_bytes")
     for (_, pid, dob, size), original in zip(restored, messages, strict=True):
         assert (pid, dob) == (original["pid"], original["dob"])
@@ -74,7 +86,7 @@ def test_only_non_empty_strings_are_pins(spark):
 
 def test_rotation_changes_only_the_pin_and_iv_of_readable_pins(spark, data_dir, output):
     export = read_table(spark, data_dir, "store_documents")
-    before = rows_of(queries.decrypt_pins(spark, data_dir))
+    before = rows_of(queries.decrypt_pins(spark, data_dir, SAMPLE_KEY))
     clear = {user: bytes.fromhex(pin) for user, status, pin in before if status == "ok"}
     assert sum(pin.isdigit() for pin in clear.values()) > 0.8 * len(before)
 

@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from opsflow.sinks.store import Commit
+from opsflow.sources.database import embedded_database, read_database_table
 from opsflow.sources.tables import stream_table
 from opsflow.streaming import queries, sql
 from opsflow.streaming.clinical import (
@@ -23,7 +24,14 @@ from opsflow.streaming.costs import DailySpend
 from opsflow.streaming.rate_limit import RateLimiter
 from tests import brute_force
 from tests.builders import pid
-from tests.support import assert_matches_sql, input_table, rows_of, sample_rows, utc
+from tests.support import (
+    assert_matches_sql,
+    failing_second_table,
+    input_table,
+    rows_of,
+    sample_rows,
+    utc,
+)
 
 
 def forget_last_batch(output: str) -> None:
@@ -75,7 +83,7 @@ def test_shuffled_parts(spark, data_dir, tmp_path, output, job_type, name, resul
 
 
 def test_a_crash_between_the_good_and_the_failed_write(spark, data_dir, output, monkeypatch):
-    job, write = DeadLetters(spark, output), Commit.write
+    job, write = DeadLetters(spark, output), Commit.append
 
     def crash_before_failed(commit, name, rows):
         if name == "failed":
@@ -83,7 +91,7 @@ def test_a_crash_between_the_good_and_the_failed_write(spark, data_dir, output,
         return write(commit, name, rows)
 
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
-        patched.setattr(Commit, "write", crash_before_failed)
+        patched.setattr(Commit, "append", crash_before_failed)
         job.catch_up(stream_table(spark, data_dir, "adt_messages"))
     job.catch_up(stream_table(spark, data_dir, "adt_messages"))
     assert_matches_sql(routes(job), sql.DEAD_LETTER_STREAM, data_dir)
@@ -103,6 +111,22 @@ def test_a_copy_that_lands_after_a_restart_is_stored_once(spark, tmp_path, outpu
     assert rows_of(job.patients(), "feed", "patientid") == sorted(arrivals[1])
 
 
+def test_a_restart_completes_the_database_after_a_failed_write(spark, tmp_path, output, monkeypatch):
+    sources = {feed: str(tmp_path / feed) for feed in ("east", "west")}
+    for folder in map(Path, sources.values()):
+        folder.mkdir()
+        (folder / "1.json").write_text(json.dumps({"patientId": " é ", "dob": "", "PID": pid()}))
+    with embedded_database(spark) as database:
+        job = PatientFeed(spark, output, database=database)
+        with failing_second_table(monkeypatch), pytest.raises(StreamingQueryException):
+            job.catch_up(stream_envelopes(spark, sources))
+        for _ in range(2):
+            job.catch_up(stream_envelopes(spark, sources))
+        for feed in sources:
+            stored = read_database_table(spark, database, f"v4_{feed}")
+            assert rows_of(stored, "patientid", "dob", "pt_visit_number") == [(" é ", "", None)]
+
+
 def expected_decisions(log: list[dict]) -> list[tuple]:
     late = [row for row in log if row["logged_at"] - row["requested_at"] > dt.timedelta(minutes=10)]
     on_time = brute_force.limited_requests([row for row in log if row not in late])
@@ -141,11 +165,11 @@ def test_rate_limiting_across_batches_that_cut_through_bursts_and_copies(spark,
     assert rows_of(job.decisions(), "request_id", "decision") == expected_decisions(log)
 
 
-def test_a_request_that_arrives_behind_the_log_is_late(spark, tmp_path, output):
-    times = [utc("2024-01-01 12:00"), utc("2024-01-01 11:00"), utc("2024-01-01 11:55")]
+def test_a_file_that_comes_again_changes_nothing_and_a_stray_is_reported(spark, tmp_path, output):
+    times = [utc(f"2024-01-01 {time}") for time in ("10:00", "12:00", "11:00", "11:55")]
     log = [(number, at, at, "address", "get") for number, at in enumerate(times)]
     rows = input_table(spark, "otp_requests", log).toArrow()
-    job = run_in_parts(spark, RateLimiter, output, tmp_path, "otp_requests", [rows[:1], rows[1:]])
+    job = run_in_parts(spark, RateLimiter, output, tmp_path, "otp_requests", [rows[:2], rows])
     job.finish()
     decisions = rows_of(job.decisions(), "request_id", "decision")
-    assert decisions == [(0, "admitted"), (1, "late"), (2, "admitted")]
+    assert decisions == [(0, "admitted"), (1, "admitted"), (2, "out_of_order"), (3, "admitted")]

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import io
+import itertools
 import json
 import math
 import os
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from opsflow.sinks import database
 from opsflow.sources.documents import ROOT
 from opsflow.sources.tables import SCHEMAS
 
@@ -47,7 +49,7 @@ def documents(spark: SparkSession, by_path: Mapping[str, object]) -> DataFrame:
 
 
 def sample_rows(data_dir: str, name: str) -> list[dict]:
-    """A sample table as plain Python rows."""
+    """A sample table as a list of dicts."""
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
@@ -64,6 +66,21 @@ def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+@contextmanager
+def failing_second_table(monkeypatch) -> Iterator[None]:
+    """Make a write to a database fail after its first table has been staged."""
+    fill, calls = database._fill, itertools.count()
+
+    def fill_only_once(*arguments) -> None:
+        if next(calls):
+            raise OSError("made-up outage")
+        fill(*arguments)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(database, "_fill", fill_only_once)
+        yield
+
+
 def evaluate(spark: SparkSession, function, values: list, kind: str = "string") -> list:
     """A column function's result for each value."""
     numbered = table(spark, f"place int, value {kind}", list(enumerate(values)))

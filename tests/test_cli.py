@@ -8,9 +8,12 @@ from urllib.error import HTTPError
 import pytest
 
 from opsflow.cli import build_parser, main
+from opsflow.plans.costs.ledger import Ledger
 from opsflow.plans.documents.state import read_state
 from opsflow.sinks import outbox
-from tests.support import documents, rows_of, sample_dir
+from opsflow.sinks.store import Store
+from tests.builders import cost_page
+from tests.support import documents, input_table, rows_of, sample_dir
 
 
 @pytest.fixture
@@ -37,6 +40,16 @@ def test_loading_a_ledger_and_reporting_on_it(run, output):
     assert "2023-09-10" in shown and "2023-09-11" not in shown
 
 
+def test_a_table_that_is_appended_to_is_read_with_all_its_commits(spark, run, tmp_path, output):
+    for day in (1, 2):
+        page = cost_page(day, 100, f"2023-09-0{day}", {"Compute": "1"})
+        Ledger(spark, output).load(input_table(spark, "cost_responses", [page]))
+    Path(tmp_path, "key").write_text("ab" * 32)
+    sealed = f"--output {tmp_path}/sealed --key-file {tmp_path}/key"
+    run(f"encrypt-columns --table {output}#entries --names service {sealed}")
+    assert Store(spark, f"{tmp_path}/sealed").read_current("encrypted").count() == 6
+
+
 def test_one_job_reads_the_state_that_another_stored(spark, run, tmp_path, output):
     export = {"orgs/o": {}, "users/donor": {"platform": "android"}, "users/target": {}}
     documents(spark, export).write.parquet(f"{tmp_path}/export")

@@ -9,7 +9,7 @@ import pytest
 from opsflow.catalog import all_queries
 from tests.support import assert_matches_sql, plan_of
 
-# Operators that pair all rows, run Python row by row, or sort a whole table in one task.
+# Operators that pair all rows, call a UDF row by row, or sort a whole table in one task.
 UNSCALABLE = re.compile(
     r"CartesianProduct|NestedLoopJoin|BatchEvalPython|Sort .*\n.*Exchange SinglePartition"
 )
