@@ -1,6 +1,6 @@
 """Matching patient records that share no identifier, by names, birth date and address.
 
-Each *rule* turns a record into keys that survive one kind of error, and the records that share a
+Each *rule* turns a record into keys that survive certain errors, and the records that share a
 key form a *group*. How often two records of a group are one person is learnt per rule from the
 records that identifiers already link. Groups that are reliable enough then join their records.
 
@@ -57,6 +57,10 @@ TOLERANT_RULES = {
     "other_last_name": _agreeing("first_name", "birth", "home"),
     "other_first_name": _agreeing("last_name", "birth", "home"),
     "other_birth": _agreeing("last_name", "first_name", "home"),
+    "mistyped_first_name_other_last_name": _mistyped("first_name", "birth", "home"),
+    "mistyped_first_name_other_birth": _mistyped("first_name", "last_name", "home"),
+    "mistyped_last_name_other_birth": _mistyped("last_name", "first_name", "home"),
+    "mistyped_last_name_same_initial": _mistyped("last_name", "left(first_name, 1)", "birth"),
 }
 
 # `crowd` is the order of magnitude of a group's size. Placeholder names agree with whole crowds.
@@ -65,9 +69,6 @@ HELD_OUT_PERCENT = 20
 
 # The card number that front desks enter when no card is shown.
 PLACEHOLDER_CARD = "999999999"
-# Road types, in full and short. They are left out when streets are compared.
-ROAD_TYPES = """STREET ST ROAD RD AVENUE AVE DRIVE DR LANE LN BOULEVARD BLVD COURT CT PLACE PL
-                WAY""".split()
 
 _GROUP = ["rule", "key"]
 
@@ -231,15 +232,18 @@ def _patient_records(messages: DataFrame) -> DataFrame:
 def _compared(
     last_name: Column, first_name: Column, birth: Column, street: Column, postal_code: Column
 ) -> list[Column]:
-    """The parts of a record that the rules compare, without case, punctuation and road type."""
+    """The parts of a record that the rules compare, without case and punctuation.
+
+    A home is a house number and a postal code, which street spellings and flats do not change.
+    """
 
     def plain(text: Column) -> Column:
         return F.nullif(F.regexp_replace(F.upper(text), r"[^\p{L}\p{N}]", ""), F.lit(""))
 
-    road = F.regexp_replace(street, rf"(?i) (?:{'|'.join(ROAD_TYPES)})\b", "")
+    house = F.substring_index(F.trim(street), " ", 1)
     return [
         plain(last_name).alias("last_name"),
         plain(first_name).alias("first_name"),
         F.regexp_substr(F.translate(birth, "-/.", ""), F.lit(r"\A\d{8}")).alias("birth"),
-        F.concat(plain(road), F.lit(" "), plain(postal_code)).alias("home"),
+        F.concat(plain(house), F.lit(" "), plain(postal_code)).alias("home"),
     ]

@@ -5,8 +5,11 @@ import itertools
 import random
 from collections import Counter
 
+import pytest
+
 from opsflow.plans.clinical import matching
 from opsflow.sinks.store import Store
+from opsflow.sources.tables import read_table
 from tests.builders import message, segment
 from tests.support import input_table, rows_of, table
 
@@ -20,7 +23,8 @@ def messages_of(spark, rows):
 def random_details(rng: random.Random) -> tuple:
     """Names, birth date and home from so few choices that many records nearly agree."""
     last, first = ("".join(rng.choices("BDKL", k=rng.choice([3, 4]))) for _ in range(2))
-    details = (last, first, f"19{rng.choice([70, 71, 85])}010{rng.randint(1, 3)}", rng.choice("XY"))
+    birth = f"19{rng.randint(70, 85)}010{rng.randint(1, 6)}"
+    details = (last, first, birth, rng.choice("UVWXYZ"))
     return tuple(part if rng.random() < 0.95 else None for part in details)
 
 
@@ -36,6 +40,7 @@ def agreeing_rules(left: tuple, right: tuple) -> set[str]:
     parts = list(zip(left, right))
     last, first, birth, home = (a is not None and a == b for a, b in parts)
     near = [bool(a and b) and one_slip_apart(a, b) for a, b in parts]
+    initial = all(parts[1]) and left[1][0] == right[1][0]
     # Each letter of these names has a sound of its own, so only doubled letters sound alike.
     sounds = [[a and [key for key, _ in itertools.groupby(a)] for a in pair] for pair in parts[:2]]
     holds = {
@@ -49,6 +54,10 @@ def agreeing_rules(left: tuple, right: tuple) -> set[str]:
         "other_last_name": first and birth and home,
         "other_first_name": last and birth and home,
         "other_birth": last and first and home,
+        "mistyped_first_name_other_last_name": near[1] and birth and home,
+        "mistyped_first_name_other_birth": near[1] and last and home,
+        "mistyped_last_name_other_birth": near[0] and first and home,
+        "mistyped_last_name_same_initial": near[0] and initial and birth,
     }
     return {rule for rule, agrees in holds.items() if agrees}
 
@@ -114,3 +123,32 @@ def test_fuzzy_matching_finds_held_out_duplicates(spark, output):
     new = rows_of(matches.where("NOT already_linked"), "patientid", "match_patientid")
     right = sum(patient == match for patient, match in new)
     assert right >= 95 and right / len(new) >= 0.9
+
+
+def test_persons_whose_cards_were_hidden_from_learning_are_found(spark, data_dir, output):
+    registrations = read_table(spark, data_dir, "patient_registrations")
+    matches = matching.match_registrations(registrations, output)
+    match_of = dict(rows_of(matches, "registration_id", "match_registration_id"))
+    carded = registrations.selectExpr("registration_id", "trim(exchange_id) AS card")
+    carded = carded.where(f"card NOT IN ('', '{matching.PLACEHOLDER_CARD}')")
+    hidden = f"pmod(xxhash64(card), 100) < {matching.HELD_OUT_PERCENT}"
+    pairs = Counter(
+        (card == other_card, match_of.get(own, own) == match_of.get(other, other))
+        for (own, card), (other, other_card) in itertools.product(
+            rows_of(carded.where(hidden)), rows_of(carded)
+        )
+        if own != other
+    )
+    right = pairs[True, True]
+    precision, recall = right / (right + pairs[False, True]), right / (right + pairs[True, False])
+    assert right > 100 and precision > 0.93 and recall > 0.8
+    stored = Store(spark, output).read_latest("evaluation").first()
+    assert (stored.precision, stored.recall) == pytest.approx((precision, recall))
+
+
+def test_a_pattern_without_evidence_leans_on_the_smaller_crowds_of_its_rule(spark):
+    columns = "rule string, crowd int, pairs double, confirmed double"
+    patterns = table(spark, "rule string, crowd int", [("a", 0), ("a", 2), ("b", 0)])
+    model = matching.learn(table(spark, columns, [("a", 0, 8.0, 8.0)]), patterns)
+    found = [row[2:] for row in rows_of(model, *matching.PATTERN, "learnt", "probability")]
+    assert found == [(True, 0.8), (False, pytest.approx(0.008)), (False, 0)]
