@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from opsflow.session import build_session
-from tests.support import sample_dir, settings
+from tests.support import plan_of, sample_dir, settings
 
 
 @pytest.fixture(scope="session")
@@ -31,6 +31,20 @@ def many_partitions(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def written_plans(spark: SparkSession, monkeypatch) -> list[str]:
+    """The plan of everything that is written while a test runs."""
+    plans, table_type = [], type(spark.range(0))
+    writer_of = table_type.write.fget
+
+    def record(rows):
+        plans.append(plan_of(rows))
+        return writer_of(rows)
+
+    monkeypatch.setattr(table_type, "write", property(record))
+    return plans
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     return sample_dir("sf0.01")

@@ -1,10 +1,17 @@
 """Scans read only what they need, and costly parsing happens once."""
 
+import re
+
+import pytest
+
+from opsflow.catalog import all_queries
 from opsflow.plans.clinical import queries as clinical
+from opsflow.plans.clinical.feed import load_feeds
+from opsflow.plans.contacts.sync import sync_contacts
 from opsflow.plans.costs import queries as costs
 from opsflow.plans.courses import activity
 from opsflow.sources.tables import read_table
-from tests.support import plan_of
+from tests.support import plan_of, sample_dir, settings
 
 
 def test_the_daily_report_reads_only_the_newest_runs_partition(spark, data_dir):
@@ -26,3 +33,49 @@ def test_visits_read_one_segment_and_aggregate_before_shuffling(spark, data_dir)
     read_columns = plan.split("ReadSchema:")[1].splitlines()[0]
     assert "pv1" in read_columns and ",pid" not in read_columns
     assert "partial_max_by" in plan
+
+
+def scans_of(source: str, plans: list[str]) -> int:
+    return len(re.findall(rf"FileScan .*{source}", "\n".join(plans)))
+
+
+@pytest.fixture
+def whole_paths(spark):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        yield
+
+
+@pytest.mark.usefixtures("whole_paths")
+@pytest.mark.parametrize(
+    ("name", "source", "scans", "writes"),
+    [
+        ("roster_new_users", "roster_sheets", 2, 6),
+        ("clone_profiles", "store_documents", 3, 6),
+        ("course_progress_report", "store_documents", 2, 1),
+        ("cost_monthly_totals", "cost_responses", 1, 0),
+        ("cost_latest_per_day", "cost_responses", 1, 1),
+        ("spend_spikes", "cost_responses", 1, 0),
+    ],
+)
+def test_a_job_makes_few_passes(spark, written_plans, name, source, scans, writes):
+    result = all_queries()[name](spark, sample_dir("sf0.001"))
+    assert 0 < scans_of(source, [*written_plans, plan_of(result)]) <= scans
+    assert len(written_plans) <= writes
+
+
+@pytest.mark.usefixtures("whole_paths")
+def test_all_feeds_share_one_scan_and_contacts_one_sort(spark, tmp_path, output, written_plans):
+    for feed in "abc":
+        (tmp_path / f"landed-{feed}.json").write_text("{}")
+    sources = {feed: f"{tmp_path}/landed-{feed}*" for feed in "abc"}
+    load_feeds(sources, read_table(spark, sample_dir("sf0.001"), "hl7_dictionary"), output)
+    assert (scans_of("landed", written_plans), len(written_plans)) == (1, 3)
+
+    written_plans.clear()
+    sync_contacts(read_table(spark, sample_dir("sf0.001"), "contact_exports"), f"{tmp_path}/outbox")
+    assert (scans_of("contact_exports", written_plans), len(written_plans)) == (1, 3)
+
+
+def test_a_tag_search_filters_pages_before_it_shuffles_them(spark, data_dir):
+    plan = plan_of(all_queries()["instances_by_name_prefix"](spark, data_dir))
+    assert "exists(" in plan.partition("Exchange")[2]

@@ -23,20 +23,6 @@ def _cases():
             yield pytest.param(query, statements[name.upper()], id=name)
 
 
-@pytest.fixture
-def written_plans(spark, monkeypatch) -> list[str]:
-    """The plan of everything that is written while a test runs."""
-    plans, table_type = [], type(spark.range(0))
-    writer_of = table_type.write.fget
-
-    def record(rows):
-        plans.append(plan_of(rows))
-        return writer_of(rows)
-
-    monkeypatch.setattr(table_type, "write", property(record))
-    return plans
-
-
 @pytest.mark.parametrize(("query", "sql"), list(_cases()))
 def test_query_matches_its_sql_with_scalable_plans(spark, data_dir, written_plans, query, sql):
     result = query(spark, data_dir)
