@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from opsflow.llm.decontamination import decontaminate
 from opsflow.llm.jaccard import drop_near_duplicates
 from opsflow.llm.line_dedup import drop_repeated_runs
-from opsflow.llm.queries import packing_layout
+from opsflow.llm.packing import pack_documents
+from opsflow.llm.queries import END_ID, PACKING_TOKENIZER
 from opsflow.llm.repetition import drop_repetitive
+from opsflow.llm.tokens import tokenizer_file
 from opsflow.sources.tables import read_table
 from opsflow.storage import materialize
 
@@ -42,8 +44,9 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every document in a sequence of 4,096 tokens."""
-    return packing_layout(docs)
+    """Every piece of every document, with its token `ids` and its place in a sequence of 4,096."""
+    packed = pack_documents(docs, tokenizer_file(PACKING_TOKENIZER), END_ID)
+    return packed.layout(F.crc32("ids").alias("ids_crc32"), F.col("ids"))
 
 
 STAGES = [
