@@ -70,8 +70,9 @@ def sync_export_files(
     payloads = spread(contacts, *_BATCH).groupBy(_BATCH)
     payloads = payloads.agg(F.count("*").cast("int").alias("contacts"), batch_payload())
     rejected = checked.dropna(subset="reject_reason").select(*_PLACE, "reject_reason", "record")
+    messages = number_rows(batches, _BATCH, "message_no").join(payloads, _BATCH)
     outbox = Outbox(files.sparkSession, outbox_path)
-    outbox.fill(number_rows(batches, _BATCH, "message_no").join(payloads, _BATCH), rejected=rejected)
+    outbox.fill(messages, rejected=rejected)
     return ContactSync(outbox, contacts, rejected)
 
 
@@ -91,8 +92,8 @@ def _checked(records: DataFrame, key: str, honor_offset: bool) -> DataFrame:
     dates = F.map_filter("texts", lambda name, text: name.contains(DATE_MARK) & (name != key))
     parsed = with_computed_once(parsed, "dates", F.transform_values(dates, as_json))
     bad_date = F.get(F.map_keys(F.map_filter("dates", lambda name, value: value.isNull())), 0)
-    email = F.col("texts")[key]
-    faults = {_NO_KEY: ~F.map_contains_key("texts", key).eqNullSafe(True), "no_email": email.isNull()}
+    email, has_key = F.col("texts")[key], F.map_contains_key("texts", key).eqNullSafe(True)
+    faults = {_NO_KEY: ~has_key, "no_email": email.isNull()}
     reason = F.coalesce(first_failed_rule(faults), F.concat(F.lit("bad_"), bad_date))
     return parsed.select(
         *_PLACE,

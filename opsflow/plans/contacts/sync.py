@@ -126,7 +126,8 @@ def _contact_columns(export: DataFrame, key: str, dates: Mapping[str, Column]) -
 
     def entry(name: str) -> Column:
         # A variant lets one array hold numbers beside strings and objects.
-        value = F.to_variant_object(_field(name)) if name in nested else _field(name).cast("variant")
+        given = _field(name)
+        value = F.to_variant_object(given) if name in nested else given.cast("variant")
         if name in dates:
             value = F.coalesce(dates[name].cast("variant"), value)
         return F.struct(F.lit(name).alias("property"), value.alias("value"))

@@ -28,7 +28,8 @@ def clone_child_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def employee_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshot of each readable user that lesson documents carry."""
     everyone = collection(read_for_parsing(spark, data_dir, "store_documents"), "users/{user_id}")
-    return cloning.with_context(everyone, "user_id").select("user_id", "context").dropna()
+    snapshots = cloning.with_context(everyone, "user_id")
+    return snapshots.selectExpr("user_id", "context AS context_json").dropna()
 
 
 def document_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

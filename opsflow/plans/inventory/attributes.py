@@ -3,7 +3,6 @@
 import time
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -91,7 +90,7 @@ class AttributeExport:
 
 
 def read_saved_responses(spark: SparkSession, folder: str) -> DataFrame:
-    """The text of each listing `folder/<profile>/<account>/<region>/<page>.json`, whatever it is."""
+    """The text of each listing `folder/<profile>/<account>/<region>/<page>.json`."""
     files = read_files(spread(list_files(spark, folder), "path"), folder)
     return files.selectExpr(
         "split_part(path, '/', -4) AS profile_name",
@@ -133,7 +132,7 @@ def export_attributes(
 
 
 def _listed(pages: DataFrame, form: ListingForm) -> DataFrame:
-    """Each instance's place in the list, its `cells` by member, and the members that are `nested`."""
+    """Each instance's place in the list, its `cells` by member, and which are `nested`."""
     instance = F.posexplode(_instance_texts(form.lists)).alias("instance_no", "instance")
     rows = pages.select(*_SCOPE, "response_id", instance)
     rows = json_objects.with_object(rows, "instance", "parsed").dropna(subset="parsed")
@@ -146,8 +145,9 @@ def _listed(pages: DataFrame, form: ListingForm) -> DataFrame:
     # A time without an offset is in UTC.
     times = F.concat(text(form.created), F.lit("Z")), text(form.created)
     is_nested = "left(member.token, 1) IN ('{', '[')"
-    as_json, as_text = json_objects.token_json_sql, json_objects.token_text_sql
-    cell = f"struct(member.name, if({is_nested}, {as_json('member.token')}, {as_text('member.token')}))"
+    as_json = json_objects.token_json_sql("member.token")
+    as_text = json_objects.token_text_sql("member.token")
+    cell = f"struct(member.name, if({is_nested}, {as_json}, {as_text}))"
     described = with_computed_once(rows, "members", json_objects.members("parsed")).select(
         *_SCOPE,
         F.coalesce(*(written.try_cast("timestamp") for written in times)).alias("created"),
@@ -165,7 +165,9 @@ def _listed(pages: DataFrame, form: ListingForm) -> DataFrame:
 
 def _instance_texts(lists: Sequence[str]) -> Column:
     """The JSON text of every element of the innermost lists of a `response`, in order."""
-    schema = reduce(lambda item, name: f"struct<{quoted(name)}: array<{item}>>", lists[::-1], "string")
+    schema = "string"
+    for name in reversed(lists):
+        schema = f"struct<{quoted(name)}: array<{schema}>>"
     elements = F.from_json("response", schema)[lists[0]]
     for name in lists[1:]:
         elements = F.flatten(F.array_compact(elements[name]))

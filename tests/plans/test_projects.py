@@ -124,7 +124,10 @@ def test_slips_follow_long_chains_ladders_and_cycles(spark):
     def day(number: int) -> str:
         return str(dt.date(2023, 1, 1) + dt.timedelta(days=number))
 
-    rows = [issue(key, start=day(a), due_date=day(b), blockers=c) for key, (a, b, c) in plan.items()]
+    rows = [
+        issue(key, start=day(start), due_date=day(finish), blockers=blockers)
+        for key, (start, finish, blockers) in plan.items()
+    ]
     rows += [issue("done", status_name="Done"), issue("undated", start="2023-02-02")]
     found = hierarchy.schedule_slippage(issues(spark, *rows))
     assert rows_of(found.drop("planned_start", "planned_finish")) == plain_slippage(plan)

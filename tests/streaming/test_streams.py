@@ -111,7 +111,7 @@ def test_a_copy_that_lands_after_a_restart_is_stored_once(spark, tmp_path, outpu
     assert rows_of(job.patients(), "feed", "patientid") == sorted(arrivals[1])
 
 
-def test_a_restart_completes_the_database_after_a_failed_write(spark, tmp_path, output, monkeypatch):
+def test_a_restart_completes_a_failed_database_write(spark, tmp_path, output, monkeypatch):
     sources = {feed: str(tmp_path / feed) for feed in ("east", "west")}
     for folder in map(Path, sources.values()):
         folder.mkdir()
