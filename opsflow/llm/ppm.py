@@ -92,9 +92,9 @@ def _weights(nodes: DataFrame) -> DataFrame:
     offered = F.coalesce("fallback_total", F.lit(_ALPHABET_SIZE))
     remaining = F.greatest(offered - F.col("excluded"), F.lit(1))
     escape = F.col("escapes") / F.col("total") * offered / remaining
-    escapes = contexts.join(fallbacks, "fallback", "left").select(-F.col("context"), F.log10(escape))
+    escapes = contexts.join(fallbacks, "fallback", "left")
     symbols = nodes.join(contexts, "context").selectExpr("key", "log10(share / total) AS weight")
-    return symbols.union(escapes)
+    return symbols.union(escapes.select(-F.col("context"), F.log10(escape)))
 
 
 def _log_probabilities(leaves: np.ndarray, order: int, lookup: Lookup) -> np.ndarray:

@@ -17,7 +17,7 @@ WITH RECURSIVE worded AS (
     HAVING 100 * count(*) >= 85 * (a.size + b.size - count(*))
 ), reached AS (
     FROM links
-    UNION SELECT reached.doc_id, links.other FROM reached JOIN links ON reached.other = links.doc_id)
+    UNION SELECT r.doc_id, links.other FROM reached AS r JOIN links ON r.other = links.doc_id)
 SELECT doc_id, coalesce(size, 0) AS n_shingles, coalesce(min(other), doc_id) AS component_id
 FROM documents LEFT JOIN (SELECT DISTINCT doc_id, size FROM incidence) USING (doc_id)
 LEFT JOIN reached USING (doc_id) GROUP BY doc_id, size

@@ -43,14 +43,14 @@ def common_prefixes(symbols: np.ndarray, order: np.ndarray) -> np.ndarray:
     begin there. Only the other pairs are compared, which takes O(n log n) steps on any input
     (Kärkkäinen, Manzini and Puglisi, "Permuted longest-common-prefix array").
     """
-    last = len(symbols) - 1
     compared = np.flatnonzero(run_starts(symbols[order - 1]))[1:]
     own, other = order[compared], order[compared - 1]
     match_end = np.arange(len(symbols))
     shift, width = other - own, 1
     while len(own):
         places = match_end[own, None] + np.arange(width)
-        differs = symbols[places.clip(max=last)] != symbols[(places + shift[:, None]).clip(max=last)]
+        ahead = symbols.take(places, mode="clip")
+        differs = ahead != symbols.take(places + shift[:, None], mode="clip")
         ended = differs.any(axis=1)
         match_end[own] += np.where(ended, differs.argmax(axis=1), width)
         own, shift = own[~ended], shift[~ended]

@@ -17,7 +17,7 @@ CLASHING_COLUMNS = """doc row rank count key shard start end kind value spans hi
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
-def corpus(spark: SparkSession, texts: Mapping[int, str | None] | Sequence[str | None]) -> DataFrame:
+def corpus(spark: SparkSession, texts: Mapping | Sequence) -> DataFrame:
     """The texts as documents, among odd rows and columns that must make no difference.
 
     The first document comes twice more, once without its text. One row has no id, and there are

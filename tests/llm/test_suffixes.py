@@ -11,7 +11,8 @@ from opsflow.llm.fm_index import FmIndex
 from opsflow.llm.suffixes import common_prefixes, suffix_array
 
 SYMBOLS = st.lists(st.integers(0, 2), max_size=40)
-SEQUENCES = st.builds(lambda head, unit, n: [*head, *unit * n, 3], SYMBOLS, SYMBOLS, st.integers(0, 6))
+REPEATS = st.integers(0, 6)
+SEQUENCES = st.builds(lambda head, unit, n: [*head, *unit * n, 3], SYMBOLS, SYMBOLS, REPEATS)
 
 
 @settings(deadline=None, database=None)
