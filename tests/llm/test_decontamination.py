@@ -19,11 +19,11 @@ def brute_force(text: str | None, items: list[tuple], size: int) -> tuple:
     for item_id, item in items:
         own = WORD.findall(folded(item))
         length = min(size, len(own))
-        for phrase in (own[at : at + length] for at in range(len(own) - length + 1) if own):
-            for at in range(len(words)):
-                if words[at : at + length] == phrase:
-                    hit.update(range(at, at + length))
-                    item_ids.add(item_id)
+        phrases = {tuple(own[at : at + length]) for at in range(len(own) - length + 1) if own}
+        for at in range(len(words)):
+            if tuple(words[at : at + length]) in phrases:
+                hit.update(range(at, at + length))
+                item_ids.add(item_id)
     firsts, lasts = (sorted(at for at in hit if at + step not in hit) for step in (-1, 1))
     spans = [(found[a].start(), found[b].end(), a, b + 1) for a, b in zip(firsts, lasts)]
     listed = sorted(map(str, item_ids - {None}))
