@@ -9,7 +9,7 @@ from functools import cached_property
 
 import numpy as np
 
-from opsflow.llm.arrays import offsets_of, places_in, run_starts
+from opsflow.llm.arrays import offsets_of, run_starts
 
 # A rule takes about three symbols to store, so a rarer pair would not pay for it.
 _MIN_PAIR_COUNT = 4
@@ -17,6 +17,7 @@ _MIN_PAIR_COUNT = 4
 _FREQUENCY_STEP = 5
 # Once all pairs are admitted, passes go on while they shorten the sequence by this share.
 _MIN_GAIN = 0.02
+_SLOT_BITS = 18
 
 
 @dataclass(frozen=True)
@@ -71,8 +72,8 @@ def compress(ids: np.ndarray) -> Grammar:
     while len(sequence) > _MIN_PAIR_COUNT:
         key_type = np.uint32 if len(sizes) < 1 << 16 else np.uint64
         pairs = sequence[:-1] * key_type(len(sizes)) + sequence[1:]
-        keys, counts = np.unique(pairs, return_counts=True)
-        floor = max(_MIN_PAIR_COUNT, min(floor, counts.max()) // _FREQUENCY_STEP)
+        keys, counts = _repeated(pairs)
+        floor = max(_MIN_PAIR_COUNT, min(floor, counts.max(initial=0)) // _FREQUENCY_STEP)
         frequent = np.flatnonzero(counts >= floor)
         keys = keys[frequent[np.argsort(-counts[frequent], kind="stable")]]
         places, ranks = _disjoint_occurrences(pairs, keys)
@@ -98,9 +99,29 @@ def symbol_type(n_symbols: int) -> np.dtype:
     return np.dtype("<u2" if n_symbols < 1 << 16 else "<u4")
 
 
+def _repeated(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs that are frequent enough for a rule, and their counts."""
+    ordered, surplus = np.sort(pairs), _MIN_PAIR_COUNT - 1
+    within_run = ordered[surplus:] == ordered[:-surplus]
+    edges = np.flatnonzero(np.diff(within_run, prepend=False, append=False))
+    return ordered[edges[0::2]], edges[1::2] - edges[0::2] + surplus
+
+
+def _ranks(pairs: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Each pair's place among `keys`, or their number. Of two keys in one slot the rarer waits."""
+    bits = 8 * pairs.itemsize
+    golden_ratio = pairs.dtype.type(0x9E3779B97F4A7C15 >> 64 - bits)
+    table = np.full(1 << _SLOT_BITS, len(keys), np.int32)
+    places = np.arange(len(keys), dtype=np.int32)
+    np.minimum.at(table, (keys * golden_ratio) >> bits - _SLOT_BITS, places)
+    ranks = table.take((pairs * golden_ratio) >> bits - _SLOT_BITS)
+    is_other = np.pad(keys, (0, 1)).take(ranks) != pairs
+    return np.maximum(ranks, is_other * np.int32(len(keys)))
+
+
 def _disjoint_occurrences(pairs: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where pairs among `keys` stand that outrank both their neighbours, and their ranks."""
-    ranks = np.pad(places_in(pairs, keys), 1, constant_values=len(keys))
+    ranks = np.pad(_ranks(pairs, keys), 1, constant_values=len(keys))
     own = ranks[1:-1]
     # In a run of one symbol, every second pair gives way.
     again = np.flatnonzero(pairs[1:] == pairs[:-1]) + 1

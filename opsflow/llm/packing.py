@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from opsflow.llm.arrays import binary_column, offsets_of, owners_of, ranges
-from opsflow.llm.corpus import small_batches, texts_of
+from opsflow.llm.corpus import texts_of
 from opsflow.llm.pack_plan import plan_packing
 from opsflow.llm.tokens import ID_TYPE, SharedEncoder
 from opsflow.operators.ordering import number_rows
@@ -61,8 +61,8 @@ def pack_documents(
     encoder = SharedEncoder(docs.sparkSession, tokenizer_path, end_id)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            yield _pieces(batch["doc_id"], *encoder.encode(batch["text"]), window)
+        for batch, (ids, offsets) in encoder.encode(batches):
+            yield _pieces(batch["doc_id"], ids, offsets, window)
 
     pieces = materialize(texts_of(docs).mapInArrow(cut, _PIECES), "pieces", compression="zstd")
     return Packing(pieces, _placements(pieces.select(*_PIECE_KEY, "length"), window, depth), window)

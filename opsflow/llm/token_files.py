@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsflow.llm.arrays import binary_column
-from opsflow.llm.corpus import shard_count, small_batches, texts_of
+from opsflow.llm.corpus import shard_count, texts_of
 from opsflow.llm.grammar import Grammar, compress, symbol_type
 from opsflow.llm.tokens import ID_TYPE, SharedEncoder
 
@@ -36,6 +36,7 @@ _WRITER_OPTIONS = {
     "parquet.page.size.row.check.min": 1,
     "parquet.page.size.row.check.max": 1,
     "parquet.enable.dictionary": "false",
+    "compression": "uncompressed",
 }
 _LONG = np.iinfo(np.int64)
 
@@ -54,8 +55,7 @@ def write_token_files(
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         written = 0
-        for batch in small_batches(batches, shard_bytes):
-            ids, offsets = encoder.encode(batch["text"])
+        for batch, (ids, offsets) in encoder.encode(batches, shard_bytes):
             yield _shard(batch["doc_id"].to_numpy(), offsets[1:], compress(ids), written)
             written += len(ids)
 
@@ -84,9 +84,8 @@ def read_token_files(
                 yield _documents(shard.as_py(), first_doc_id, last_doc_id)
 
     wanted = (F.col("last_doc_id") >= first_doc_id) & (F.col("first_doc_id") <= last_doc_id)
-    one_per_task = spark.read.schema(_PARTS).parquet(f"{folder}/parts")
-    shards = _shards(spark, folder).where(wanted).join(F.broadcast(one_per_task), "part")
-    return shards.mapInArrow(read, _DOCUMENTS)
+    parts = spark.read.schema(_PARTS).parquet(f"{folder}/parts")
+    return _shards(spark, folder).where(wanted).join(parts, "part").mapInArrow(read, _DOCUMENTS)
 
 
 def _shards(spark: SparkSession, folder: str) -> DataFrame:

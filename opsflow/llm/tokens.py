@@ -2,7 +2,7 @@
 
 import os
 import string
-from array import array
+from collections.abc import Iterator, Sequence
 from itertools import batched
 from pathlib import Path
 
@@ -12,18 +12,25 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from opsflow.llm.arrays import binary_column, offsets_of, ranges
+from opsflow.llm.corpus import BATCH_BYTES, small_batches
 from opsflow.llm.words import bytes_among, utf8
 
 # Ids leave an operator as little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_BYTES = 128 << 20
-_BYTES_PER_ENTRY = 120
-_CHUNKS_PER_CALL = 200
+# The ids of several texts, and the offsets at which those of each text begin.
+Encoded = tuple[np.ndarray, np.ndarray]
+
+_REMEMBERED_BYTES = 56 << 20
+_LOOKED_UP_AT_ONCE = 24 << 20
+_CHUNKS_PER_CALL = 100
 _CONTROLS_AND_SPACE = bytes(range(0x21))
+_STOPS = b".,;:!?#$%&*)"
 # The last byte but one of every white-space character beyond ASCII, in UTF-8.
 _IN_WIDE_SPACES = b"\x80\x81\x9a\xa0\xc2"
-_PROBE = "It's 12,5 km.  Far?\n\n  Él said: no, thanks!\tBye... ok\n"
+# How byte-level and sentence-piece vocabularies spell the space before a word.
+_SPACE_SIGNS = ("Ġ", "▁")
+_PROBE = "It's 12,5 km.  Far?\n\n  Él said: no, unquestionably not!\tBye... ok (a*b) c$\n"
 
 
 def tokenizer_file(name: str) -> str:
@@ -44,45 +51,88 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._end_id, self._cuts_texts = end_id, True
-        self._ids_of: dict[bytes, bytes] = {}
-        self._remembered_bytes = 0
-        expected = self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
-        self._cuts_texts = self.encode(pa.array([_PROBE]))[0][:-1].tolist() == expected
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, each followed by the end id, and the offsets of the texts' ids."""
+        self._chunks = pa.array([], pa.binary())
+        self._ids, self._places = np.empty(0, ID_TYPE), np.empty((0, 2), np.int32)
+
+        # The tokens that end a word, or if the vocabulary marks none, those that begin one.
+        vocabulary = self._tokenizer.get_vocab()
+        self._suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        self._marks_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._marks_word[list(vocabulary.values())] = [
+            token.endswith(self._suffix) if self._suffix else token.startswith(_SPACE_SIGNS)
+            for token in vocabulary
+        ]
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        probe = _PROBE + " and ".join(["", *(token.content for token in added), ""])
+        ((ids, _),) = self.encode([pa.array([probe])])
+        self._cuts_texts = [ids[:-1].tolist()] == self._run([probe])
+
+    def encode(self, groups: Sequence[pa.Array]) -> Iterator[Encoded]:
+        """For each group of texts their ids, those of every text followed by the end id."""
+        chunks, chunk_offsets = zip(*map(self._cut, groups))
+        for codes, of_texts in zip(self._codes(chunks), chunk_offsets):
+            starts, lengths = self._places.take(codes, axis=0).T
+            offsets = offsets_of(lengths)[of_texts]
+            ids = np.insert(self._ids.take(ranges(starts, lengths)), offsets[1:], self._end_id)
+            yield ids, offsets + np.arange(len(offsets))
+
+    def _cut(self, texts: pa.Array) -> tuple[pa.BinaryArray, np.ndarray]:
         encoded = utf8(texts)
         data, text_offsets = b"".join(encoded), offsets_of([len(text) for text in encoded])
         cuts = np.zeros(len(data) + 1, bool)
         if self._cuts_texts:
             cuts[2:-1] = _word_ends(data)
         cuts[text_offsets] = True
-        chunk_offsets = np.flatnonzero(cuts)
-        chunks = binary_column(chunk_offsets, np.frombuffer(data, np.uint8)).dictionary_encode()
-        known = self._chunk_ids(chunks.dictionary.to_numpy(zero_copy_only=False).tolist())
-        sizes = np.fromiter(map(len, known), np.int64, len(known)) // ID_TYPE.itemsize
-        codes = chunks.indices.to_numpy()
-        lengths = sizes[codes]
-        ids = np.frombuffer(b"".join(known), ID_TYPE)[ranges(offsets_of(sizes)[codes], lengths)]
-        offsets = offsets_of(lengths)[np.searchsorted(chunk_offsets, text_offsets)]
-        return np.insert(ids, offsets[1:], self._end_id), offsets + np.arange(len(offsets))
-
-    def _chunk_ids(self, chunks: list[bytes]) -> list[bytes]:
-        known = list(map(self._ids_of.get, chunks))
-        new = [place for place, ids in enumerate(known) if ids is None]
-        for places in batched(new, _CHUNKS_PER_CALL):
-            spelled = [chunks[place].decode(errors="replace") for place in places]
-            encodings = self._tokenizer.encode_batch_fast(spelled, add_special_tokens=False)
-            for place, encoding in zip(places, encodings):
-                chunk, ids = chunks[place], array("I", encoding.ids).tobytes()
-                known[place] = self._ids_of[chunk] = ids
-                self._remembered_bytes += _BYTES_PER_ENTRY + len(chunk) + len(ids)
-        # The newest chunks go first: the frequent ones were met early.
-        if self._remembered_bytes > _REMEMBERED_BYTES:
-            while self._remembered_bytes > 0.8 * _REMEMBERED_BYTES:
-                chunk, ids = self._ids_of.popitem()
-                self._remembered_bytes -= _BYTES_PER_ENTRY + len(chunk) + len(ids)
-        return known
+        offsets = np.flatnonzero(cuts)
+        chunks = binary_column(offsets, np.frombuffer(data, np.uint8))
+        return chunks, np.searchsorted(offsets, text_offsets)
+
+    def _codes(self, groups: Sequence[pa.BinaryArray]) -> list[np.ndarray]:
+        """Each chunk's place among the remembered ones, to which the new chunks are added."""
+        while self._chunks.nbytes + self._ids.nbytes + self._places.nbytes > _REMEMBERED_BYTES:
+            # The newest chunks go: the frequent ones were met early.
+            kept = len(self._chunks) * 3 // 4
+            self._chunks, (starts, lengths) = self._chunks[:kept], self._places[:kept].T
+            self._ids = self._ids[ranges(starts, lengths)]
+            self._places = np.column_stack([offsets_of(lengths)[:-1], lengths]).astype(np.int32)
+        known = len(self._chunks)
+        coded = pa.chunked_array([self._chunks, *groups]).dictionary_encode()
+        if len(coded):
+            self._chunks = coded.chunks[-1].dictionary
+            self._learn(self._chunks[known:].cast(pa.string()).to_numpy(zero_copy_only=False))
+        codes = pa.chunked_array([part.indices for part in coded.chunks], pa.int32())
+        starts = known + offsets_of([len(group) for group in groups])
+        return [codes.slice(start, len(group)).to_numpy() for start, group in zip(starts, groups)]
+
+    def _learn(self, chunks: np.ndarray) -> None:
+        is_word = np.array([chunk[0] == " " and chunk[1:].isalpha() for chunk in chunks], bool)
+        is_word &= self._cuts_texts
+        words, others = np.flatnonzero(is_word), np.flatnonzero(~is_word)
+        parts = [
+            *map(self._encode_together, batched(chunks[words], _CHUNKS_PER_CALL)),
+            *map(self._encode_apart, batched(chunks[others], _CHUNKS_PER_CALL)),
+        ]
+        offsets = offsets_of(np.concatenate([[len(self._ids)], *(np.diff(o) for _, o in parts)]))
+        places = np.empty((len(chunks), 2), np.int32)
+        places[np.append(words, others)] = np.column_stack([offsets[1:-1], np.diff(offsets[1:])])
+        self._places = np.concatenate([self._places, places])
+        self._ids = np.concatenate([self._ids, *(ids for ids, _ in parts)])
+
+    def _encode_together(self, words: Sequence[str]) -> Encoded:
+        """Plain words cost half as much as one text, whose marked tokens then tell them apart."""
+        ids = np.array(self._run(["".join(words)])[0], ID_TYPE)
+        marks = np.flatnonzero(self._marks_word[ids])
+        if len(marks) != len(words):
+            return self._encode_apart(words)
+        return ids, np.append(0, marks + 1) if self._suffix else np.append(marks, len(ids))
+
+    def _encode_apart(self, chunks: Sequence[str]) -> Encoded:
+        lists = pa.array(self._run(chunks), pa.large_list(pa.uint32()))
+        return lists.values.to_numpy(), lists.offsets.to_numpy()
+
+    def _run(self, texts: Sequence[str]) -> list[list[int]]:
+        encodings = self._tokenizer.encode_batch_fast(list(texts), add_special_tokens=False)
+        return [encoding.ids for encoding in encodings]
 
 
 class SharedEncoder:
@@ -92,13 +142,18 @@ class SharedEncoder:
         definition = Path(tokenizer_path).read_text(encoding="utf-8")
         self._shared = spark.sparkContext.broadcast({"arguments": (definition, end_id)})
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def encode(
+        self, batches: Iterator[pa.RecordBatch], limit: int = BATCH_BYTES
+    ) -> Iterator[tuple[pa.RecordBatch, Encoded]]:
+        """The rows in runs of at most `limit` bytes of `text`, each run with its ids."""
         of_worker = self._shared.value
         if "encoder" not in of_worker:
             # Spark already runs one task per core.
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             of_worker["encoder"] = Encoder(*of_worker["arguments"])
-        return of_worker["encoder"].encode(texts)
+        for batch in small_batches(batches, max(limit, _LOOKED_UP_AT_ONCE)):
+            runs = list(small_batches([batch], limit))
+            yield from zip(runs, of_worker["encoder"].encode([run["text"] for run in runs]))
 
 
 def _word_ends(data: bytes) -> np.ndarray:
@@ -107,5 +162,5 @@ def _word_ends(data: bytes) -> np.ndarray:
     maybe_wide_space = wide & bytes_among(data, _IN_WIDE_SPACES)[:-2]
     after_space = bytes_among(data, _CONTROLS_AND_SPACE)[1:-1] | maybe_wide_space
     after_letter = bytes_among(data, string.ascii_letters.encode())[1:-1]
-    at_space, at_stop = bytes_among(data, b" \n")[2:], bytes_among(data, b".,;:!?")[2:]
+    at_space, at_stop = bytes_among(data, b" \n")[2:], bytes_among(data, _STOPS)[2:]
     return (at_space & ~after_space) | (at_stop & after_letter)

@@ -21,7 +21,7 @@ from opsflow.llm.tokens import ID_TYPE, Encoder, tokenizer_file
 from tests.llm.support import corpus, prose
 from tests.support import rows_of, sample_dir, sample_rows
 
-PIECES = [*"aB1é.,!'s \n\t\r\x1c\x85\xa0 　́Σİß😀", "  ", "'ll", "<|endoftext|>"]
+PIECES = [*"aB1é.,!$)'s \n\t\r\x1c\x85\xa0 　́Σİß😀", "  ", "'ll", "<|endoftext|>"]
 
 
 def ids_of(name: str, texts: list[str | None]) -> list[list[int]]:
@@ -44,15 +44,15 @@ def test_remembered_chunks_give_the_ids_of_whole_texts(name, monkeypatch):
     monkeypatch.setattr(tokens, "_REMEMBERED_BYTES", 50_000)
     rng, encoder = random.Random(10), Encoder(Tokenizer.from_file(tokenizer_file(name)).to_str(), 2)
     mixed = ["".join(rng.choices(PIECES, k=rng.randrange(12))) for _ in range(6000)]
-    for texts in (mixed[:3000], mixed, [None], ["a"], ["", ""]):
-        ids, offsets = encoder.encode(pa.array(texts, pa.string()))
+    for texts in (mixed[:3000], mixed, odd_texts(10), [None], ["a"], ["", ""]):
+        ((ids, offsets),) = encoder.encode([pa.array(texts, pa.string())])
         assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == ids_of(name, texts)
 
 
 def test_a_tokenizer_that_marks_the_start_of_a_text_gets_whole_texts():
     tokenizer = Tokenizer.from_file(tokenizer_file(TOKEN_FILE_TOKENIZER))
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
-    ids, _ = Encoder(tokenizer.to_str(), 2).encode(pa.array(["Yes, no.\nMaybe"]))
+    ((ids, _),) = Encoder(tokenizer.to_str(), 2).encode([pa.array(["Yes, no.\nMaybe"])])
     assert ids.tolist() == [*tokenizer.encode("Yes, no.\nMaybe").ids, 2]
 
 
