@@ -43,6 +43,7 @@ _LEAST_BLOCK_ROWS = 64
 # An anchor is cheap to copy, so the blocks that meet only it are this many times smaller.
 _ANCHOR_BLOCK_DIVISOR = 32
 _ROWS = "doc_id long, n_shingles long, digest binary, prefix array<long>, n_rare long"
+_LINKS = "source long, target long, jaccard double"
 
 
 @dataclass(frozen=True)
@@ -61,8 +62,25 @@ class Similarity:
             raise ValueError("shingles need a word, and the percentage must be from 1 to 100")
 
 
-def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Each document's `n_shingles`, and the least id that its links lead to as `component_id`.
+@dataclass(frozen=True)
+class JaccardJoin:
+    """Each document's `n_shingles` in `sizes`, and `links`: `source`, `target` and `jaccard`.
+
+    Every link is exact. A pair that other links already connect may be left out, so a group has
+    about as many links as members.
+    """
+
+    sizes: DataFrame
+    links: DataFrame
+
+    def components(self) -> DataFrame:
+        """`sizes`, with the least id that each document's links lead to as its `component_id`."""
+        labelled = self.sizes.join(_least_ids(self.links), "doc_id", "left")
+        return labelled.withColumn("component_id", F.coalesce("component_id", "doc_id"))
+
+
+def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> JaccardJoin:
+    """Link the documents whose shingle sets are similar enough.
 
     Words are split at white space, with A to Z lowered. A text that is shorter than a shingle is
     one shingle. A text that is null or has no words has none and links to nothing. Rows without an
@@ -82,16 +100,13 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     to_anchors = _multiply(_anchor_meetings(anchored), candidates, similarity, small_blocks)
     meetings = _group_meetings(entries, anchored, to_anchors)
     others = _multiply(meetings, candidates, similarity, similarity.block_shingles)
-
-    labels = _least_ids(to_anchors.union(others).union(copies))
-    labelled = rows.join(labels, "doc_id", "left")
-    component = F.coalesce("component_id", "doc_id").alias("component_id")
-    return labelled.select("doc_id", "n_shingles", component)
+    links = to_anchors.union(others).union(copies.withColumn("jaccard", F.lit(1.0)))
+    return JaccardJoin(rows.select("doc_id", "n_shingles"), links)
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The document with the least id of each component, with all its columns."""
-    surplus = find_near_duplicates(docs, similarity).where("doc_id <> component_id")
+    surplus = jaccard_join(docs, similarity).components().where("doc_id <> component_id")
     return join_ids(one_row_each(docs), materialize(surplus.select("doc_id"), "surplus"), "anti")
 
 
@@ -218,21 +233,22 @@ def _multiply(
     def multiply(tile: pa.Table) -> pa.Table:
         left, right = tile.filter(tile["on_left"]), tile.filter(tile["on_right"])
         sources, targets = left["doc_id"].to_numpy(), right["doc_id"].to_numpy()
-        linked = sources[:, None] != targets
-        if linked.any():
-            own = other = shingle_sets(left["text"], similarity.shingle_words)
-            if not np.array_equal(sources, targets):
-                other = shingle_sets(right["text"], similarity.shingle_words)
-            shared = overlaps(own, other)
-            union = own.sizes[:, None] + other.sizes - shared
-            linked &= 100 * shared >= similarity.percent * union
-        rows, columns = spanning_links(linked)
-        return pa.table({"source": sources[rows], "target": targets[columns]})
+        if not (len(sources) and len(targets)):
+            return pa.table({"source": sources[:0], "target": targets[:0], "jaccard": np.empty(0)})
+        own = other = shingle_sets(left["text"], similarity.shingle_words)
+        if not np.array_equal(sources, targets):
+            other = shingle_sets(right["text"], similarity.shingle_words)
+        shared = overlaps(own, other)
+        union = own.sizes[:, None] + other.sizes - shared
+        similar = 100 * shared >= similarity.percent * union
+        rows, columns = kept = spanning_links(similar & (sources[:, None] != targets))
+        jaccard = shared[kept] / union[kept]
+        return pa.table({"source": sources[rows], "target": targets[columns], "jaccard": jaccard})
 
     placed = _in_tiles(materialize(meetings, "meetings"), block_shingles)
     tiles = placed.join(texts, "doc_id").select("meeting", "doc_id", "text", F.inline("tiles"))
     links = tiles.groupBy("meeting", "row", "column")
-    return materialize(links.applyInArrow(multiply, "source long, target long"), "links")
+    return materialize(links.applyInArrow(multiply, _LINKS), "links")
 
 
 def _in_tiles(meetings: DataFrame, block_shingles: int) -> DataFrame:

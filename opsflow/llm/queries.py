@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsflow.llm.decontamination import find_contamination
-from opsflow.llm.jaccard import Similarity, find_near_duplicates
+from opsflow.llm.jaccard import Similarity, jaccard_join
 from opsflow.llm.line_dedup import find_repeated_runs
 from opsflow.llm.packing import pack_documents
 from opsflow.llm.personal_data import SEED_FORMS, find_personal_data
@@ -75,7 +75,7 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The components of documents whose four-word shingles overlap by 85 percent."""
     docs = read_table(spark, data_dir, "documents")
-    return find_near_duplicates(docs, Similarity(shingle_words=4, percent=85))
+    return jaccard_join(docs, Similarity(shingle_words=4, percent=85)).components()
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from opsflow.llm import queries, sql
-from opsflow.llm.jaccard import Similarity, find_near_duplicates
+from opsflow.llm.jaccard import Similarity, jaccard_join
 from opsflow.llm.shingles import overlaps, shingle_sets, spanning_links
 from tests.llm.support import corpus, folded, prose, words_of
 from tests.support import assert_matches_sql, rows_of
@@ -65,7 +65,10 @@ def test_components_equal_those_of_brute_force(spark, similarity):
     pairs = itertools.combinations(range(len(sets)), 2)
     least = least_reachable(len(sets), (pair for pair in pairs if linked(*(sets[i] for i in pair))))
     expected = list(zip(range(len(sets)), map(len, sets), least))
-    assert rows_of(find_near_duplicates(corpus(spark, texts), similarity)) == expected
+    joined = jaccard_join(corpus(spark, texts), similarity)
+    assert rows_of(joined.components()) == expected
+    for a, b, jaccard in rows_of(joined.links):
+        assert jaccard == len(sets[a] & sets[b]) / len(sets[a] | sets[b])
 
 
 def test_a_tile_holds_the_exact_overlaps():
