@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from opsflow.llm.arrays import bounded_slices
+from opsflow.storage import materialize
 
 KeyCounter = Callable[[pa.Array], tuple[np.ndarray | pa.Array, np.ndarray]]
 
@@ -24,14 +25,17 @@ _UNMERGED_COUNTS = 1_000_000
 def one_row_each(docs: DataFrame) -> DataFrame:
     """One whole row per `doc_id`: the one with the greatest text. Rows without an id go.
 
-    Only the ids are shuffled to find out whether any repeats, which is rare.
+    Only the ids are shuffled to find those that repeat, which is rare, and only their rows after.
     """
     docs = docs.where(F.col("doc_id").isNotNull())
-    if docs.groupBy("doc_id").count().where("count > 1").isEmpty():
+    repeated = docs.groupBy("doc_id").count().where("count > 1")
+    if repeated.isEmpty():
         return docs
-    row = F.struct("*")
-    rows = docs.select("doc_id", row.alias("row"), F.struct("text", F.to_json(row)).alias("rank"))
-    return rows.groupBy("doc_id").agg(F.max_by("row", "rank").alias("row")).select("row.*")
+    repeated, row = materialize(repeated, "repeated-ids"), F.struct("*")
+    ranked = [row.alias("row"), F.struct("text", F.xxhash64(F.to_json(row))).alias("rank")]
+    rivals = join_ids(docs, repeated, "semi").select("doc_id", *ranked).groupBy("doc_id")
+    chosen = rivals.agg(F.max_by("row", "rank").alias("row")).select("row.*")
+    return join_ids(docs, repeated, "anti").union(materialize(chosen, "chosen-rows"))
 
 
 def texts_of(docs: DataFrame) -> DataFrame:
