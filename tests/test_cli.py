@@ -2,6 +2,8 @@
 
 import io
 import json
+import re
+import shutil
 from pathlib import Path
 from urllib.error import HTTPError
 
@@ -9,10 +11,10 @@ import pytest
 
 from opsflow.cli import build_parser, main
 from opsflow.plans.costs.ledger import Ledger
-from opsflow.plans.documents.state import read_state
+from opsflow.plans.documents.state import read_state, store_state
 from opsflow.sinks import outbox
 from opsflow.sinks.store import Store
-from tests.builders import cost_page
+from tests.builders import cost_page, pid
 from tests.support import documents, input_table, rows_of, sample_dir
 
 
@@ -60,6 +62,35 @@ def test_one_job_reads_the_state_that_another_stored(spark, run, tmp_path, outpu
     assert len(stored) == 6 and json.loads(stored["target"])["platform"] == "android"
 
 
+def test_feeds_are_loaded_by_day_or_in_full_for_chosen_states(run, tmp_path, output):
+    day = tmp_path / "landing/east/2023/9/1"
+    day.mkdir(parents=True)
+    (day / "1.json").write_text(json.dumps({"PID": pid("LEE~LI", address="^^^NV")}))
+    shared = f"--dictionary {sample_dir('sf0.001')}/hl7_dictionary.parquet --states NV"
+    run(f"load-all-segments --sources east={day} --output {output} --number-repetitions {shared}")
+    assert re.search(r"LEE\| +LI\|", run(f"patient-table --store {output} --name v5_east"))
+
+    days = f"--landing {tmp_path}/landing --feeds east --first-day 2023-09-01 --output {output}2"
+    run(f"load-days {days} {shared}")
+    (day / "2.json").write_text("{}")
+    assert "|east|2023-09-01|1|1|1|1|" in run(f"load-days {days} {shared}").replace(" ", "")
+
+
+def test_a_contact_export_needs_no_record_numbers(run, tmp_path, output):
+    (tmp_path / "export.json").write_text('[{"mail": null}, {"mail": "a", "plan": {"n": 1}}]')
+    shown = run(f"sync-contacts --paths {tmp_path}/export.json --key mail --outbox {output}")
+    assert "|no_email|1|" in shown.replace(" ", "")
+
+
+def test_expiry_names_the_folders_of_another_run_and_leaves_them(spark, run, tmp_path, output):
+    for _ in range(2):
+        store_state(documents(spark, {"users/a": {}}), output)
+    of_another_run = shutil.copytree(output, tmp_path / "copy")
+    run(f"expire-states --store {of_another_run} --report {tmp_path}/left")
+    ((folder,),) = rows_of(spark.read.parquet(f"{tmp_path}/left"))
+    assert "/documents/commit=00000000-" in folder and Path(folder).is_dir()
+
+
 def test_files_are_encrypted_with_the_key_in_a_file(run, tmp_path):
     Path(tmp_path, "plain").mkdir()
     Path(tmp_path, "plain", "note").write_text("hello")
