@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from opsflow.plans.documents import audit, cloning, exports, removal, retention, state, users
 from opsflow.sources.documents import NAME, collection, find_documents
-from opsflow.sources.tables import read_for_parsing, read_table
+from opsflow.sources.tables import read_table
 from opsflow.storage import scratch_folder
 
 SEARCHED_SUBCOLLECTION, SEARCH_WORD = "actions", "Risk"
@@ -27,7 +27,7 @@ def clone_child_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def employee_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshot of each readable user that lesson documents carry."""
-    everyone = collection(read_for_parsing(spark, data_dir, "store_documents"), "users/{user_id}")
+    everyone = collection(read_table(spark, data_dir, "store_documents"), "users/{user_id}")
     snapshots = cloning.with_context(everyone, "user_id")
     return snapshots.selectExpr("user_id", "context AS context_json").dropna()
 
@@ -92,12 +92,12 @@ def workflow_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_json_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document is valid JSON, and of which kind."""
-    return audit.json_validity(read_for_parsing(spark, data_dir, "store_documents"))
+    return audit.json_validity(read_table(spark, data_dir, "store_documents"))
 
 
 def collection_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members, and their kinds, that the documents of each collection have."""
-    return audit.schema_profile(read_for_parsing(spark, data_dir, "store_documents"))
+    return audit.schema_profile(read_table(spark, data_dir, "store_documents"))
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:

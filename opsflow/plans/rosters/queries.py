@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from opsflow.operators.keyed import spread
 from opsflow.plans.rosters import layouts, reconcile, sheets
-from opsflow.sources.tables import read_for_parsing, read_table
+from opsflow.sources.tables import read_table
 from opsflow.storage import scratch_folder
 
 
@@ -50,7 +51,8 @@ def _sheets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_for_parsing(spark, data_dir, "roster_sheets")
+    # A workbook is small as stored but slow to open, so uploads are dealt out evenly.
+    return spread(_sheets(spark, data_dir), "sheet_id")
 
 
 def _rosters(spark: SparkSession, data_dir: str) -> reconcile.Rosters:

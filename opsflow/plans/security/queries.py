@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from opsflow.functions import crypto
 from opsflow.plans.security import columns, files, pins
-from opsflow.sources.tables import read_for_parsing, read_table
+from opsflow.sources.tables import read_table
 from opsflow.storage import scratch_folder
 
 KEY_SETTING, NEW_KEY_SETTING = "spark.opsflow.secret.key", "spark.opsflow.secret.newKey"
@@ -30,7 +30,7 @@ def encrypt_patient_columns(
     spark: SparkSession, data_dir: str, key: str | None = None
 ) -> DataFrame:
     """Store the messages with their identifying columns encrypted, and decrypt those again."""
-    messages, key = read_for_parsing(spark, data_dir, "adt_messages"), _key(spark, key)
+    messages, key = read_table(spark, data_dir, "adt_messages"), _key(spark, key)
     output = scratch_folder(spark, "encrypted")
     stored = columns.store_encrypted(messages, IDENTIFYING_COLUMNS, key, output)
     return columns.with_decrypted(stored, IDENTIFYING_COLUMNS, key).selectExpr(

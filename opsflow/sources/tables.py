@@ -2,8 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from opsflow.storage import max_scan_tasks
-
 _DOCUMENTS = "document_name string, document_id string, document_data string"
 _METRIC = "struct<amount: string, unit: string>"
 _TAGS = "array<struct<tag_key: string, tag_value: string>>"
@@ -69,17 +67,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Like `read_table`, for a job that does much work on every row.
-
-    A table in a single file that is too small, or has too few row groups, to keep the cores busy
-    is spread over them. Any other table is left as it is.
-    """
-    rows, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    tasks = max_scan_tasks(spark, f"{data_dir}/{name}.parquet")
-    return rows.repartition(cores) if tasks and 2 * tasks <= cores else rows
-
-
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:

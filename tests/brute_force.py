@@ -1,7 +1,11 @@
 """Plain, one-row-at-a-time versions of jobs that several test modules check against."""
 
+import io
+import zipfile
 from collections import defaultdict
 from operator import itemgetter
+from xml.dom import minidom
+from xml.parsers.expat import ExpatError
 
 
 def rate_limit(requests: list[tuple], window) -> dict:
@@ -19,3 +23,35 @@ def limited_requests(log: list[dict]) -> list[tuple]:
     """The distinct requests of a log, as `rate_limit` takes them."""
     identity = itemgetter("client_ip", "requested_at", "request_id")
     return list({(*identity(row), 10 if row["endpoint"] == "token" else 100) for row in log})
+
+
+def first_sheet(workbook: bytes | None) -> tuple[str, dict[int, list]]:
+    """A workbook's status and the filled rows of its `Sheet1`, up to column Z, from whole trees."""
+
+    def elements(part: str, tag: str) -> list:
+        return minidom.parse(archive.open(f"xl/{part}")).getElementsByTagNameNS("*", tag)
+
+    def text(element, tag: str = "t") -> str:
+        holders = element.getElementsByTagNameNS("*", tag)
+        return "".join(node.data for holder in holders for node in holder.childNodes)
+
+    try:
+        archive = zipfile.ZipFile(io.BytesIO(workbook or b""))
+        sheets = [dict(sheet.attributes.items()) for sheet in elements("workbook.xml", "sheet")]
+        links = elements("_rels/workbook.xml.rels", "Relationship")
+        targets = {link.getAttribute("Id"): link.getAttribute("Target") for link in links}
+        parts = [targets[sheet["r:id"]] for sheet in sheets if sheet["name"] == "Sheet1"]
+        if not parts:
+            return "no_sheet", {}
+        has_shared = "xl/sharedStrings.xml" in archive.namelist()
+        shared = elements("sharedStrings.xml", "si") if has_shared else []
+        cells = elements(parts[0].removeprefix("/xl/"), "c")
+    except (zipfile.BadZipFile, KeyError, ExpatError):
+        return "unreadable", {}
+    rows = {}
+    for cell in cells:
+        value, address = text(cell, "v") or text(cell), cell.getAttribute("r")
+        if value := text(shared[int(value)]) if cell.getAttribute("t") == "s" else value:
+            row = rows.setdefault(int(address[1:]), [])
+            row += [*[None] * (ord(address[0]) - ord("A") - len(row)), value]
+    return "ok", rows

@@ -9,7 +9,7 @@ import pytest
 from opsflow.plans.rosters import queries, reconcile
 from opsflow.plans.rosters.layouts import LAYOUTS, ROSTER_COLUMNS, Layout
 from opsflow.sinks.workbooks import workbook_bytes
-from opsflow.sources.workbooks import read_sheet
+from tests.brute_force import first_sheet
 from tests.support import input_table, rows_of, sample_rows
 
 HEADER_A = ["Email", "Name", "Loc", "Job Title", "Org Level 1", "Email"]
@@ -57,7 +57,7 @@ def test_a_user_is_new_only_if_neither_email_nor_id_is_in_the_master(spark, outp
     ]
     (file,) = Path(output).rglob("*.xlsx")
     assert file.name == "17_acme_difference_s.xlsx"
-    _, written = read_sheet(file.read_bytes(), "Sheet1")
+    _, written = first_sheet(file.read_bytes())
     assert written[1] == list(ROSTER_COLUMNS)
     assert [written[2][0], written[3][0]] == ["DiDale", "CyCedar"]
 
@@ -88,7 +88,7 @@ def plain(data_dir):
         sheet_id, kind = sheet["sheet_id"], sheet["sheet_kind"]
         if kind == "master":
             continue
-        status, rows = read_sheet(sheet["workbook"], "Sheet1")
+        status, rows = first_sheet(sheet["workbook"])
         header = dict(enumerate(rows.pop(1, []), 1))
         if kind not in LAYOUTS:
             status = "unknown_layout"
