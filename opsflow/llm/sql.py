@@ -6,11 +6,15 @@ WITH RECURSIVE worded AS (
                translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
                '[^\x20\x09-\x0D]+') AS words
     FROM documents
+), placed AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS n, len(words) AS total
+    FROM worded
+), shingled AS (
+    SELECT DISTINCT doc_id, concat_ws(' ', word, lead(word, 1) OVER own, lead(word, 2) OVER own,
+                                      lead(word, 3) OVER own) AS shingle
+    FROM placed WINDOW own AS (PARTITION BY doc_id ORDER BY n) QUALIFY n <= greatest(total - 3, 1)
 ), incidence AS (
-    SELECT doc_id, unnest(shingles) AS shingle, len(shingles) AS size
-    FROM (SELECT doc_id, list_distinct([array_to_string(words[n : n + 3], ' ')
-                                        FOR n IN range(1, greatest(len(words) - 2, 2))]) AS shingles
-          FROM worded WHERE len(words) > 0)
+    SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingled
 ), links AS (
     SELECT a.doc_id, b.doc_id AS other FROM incidence AS a JOIN incidence AS b USING (shingle)
     GROUP BY a.doc_id, other, a.size, b.size
