@@ -69,13 +69,11 @@ def score_documents(
         return pa.concat_tables(parts)
 
     count = shard_count(texts, shard_bytes)
-    # With more partitions than shards, few shards have to share a task.
-    partitions = 4 * count
-    sharded = texts.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(count)))
-    sharded = sharded.repartition(partitions, "shard")
-    wanted = sharded.groupBy("shard").applyInArrow(list_keys, "shard long, key long")
+    sharded = texts.withColumn("shard", F.pmod(F.hash("doc_id"), F.lit(count)))
+    sharded = sharded.repartitionById(count, "shard")
+    wanted = sharded.groupBy("shard").applyInArrow(list_keys, "shard int, key long")
     weights = reduce(DataFrame.unionByName, (model.weights for model in models))
-    excerpts = wanted.join(weights, "key").repartition(partitions, "shard")
+    excerpts = wanted.join(weights, "key").repartitionById(count, "shard")
     schema = ", ".join(["doc_id long", *(model.columns for model in models)])
     return sharded.groupBy("shard").cogroup(excerpts.groupBy("shard")).applyInArrow(score, schema)
 

@@ -9,7 +9,7 @@ import pytest
 from opsflow.llm.ppm import train_ppm
 from opsflow.llm.scoring import score_documents, train_unigrams
 from tests.llm.support import corpus, folded, prose, words_of
-from tests.support import rows_of
+from tests.support import plan_of, rows_of
 
 ORDER = 3
 
@@ -51,7 +51,9 @@ def test_scores_equal_those_of_the_plain_models(spark):
 
     known = corpus(spark, training)
     models = train_unigrams(known), train_ppm(known, ORDER)
-    found = rows_of(score_documents(corpus(spark, texts), *models))
+    scored = score_documents(corpus(spark, texts), *models)
+    assert "hashpartitioning(shard" not in plan_of(scored)
+    found = rows_of(scored)
     for row, (doc_id, text) in zip(found, enumerate(texts), strict=True):
         tokens, symbols = [*words_of(folded(text)), None], Counter(symbols_of(text))
         score = sum(n * math.log10(probability(*pair)) for pair, n in symbols.items())
