@@ -38,7 +38,7 @@ _SKETCH_CELLS = 1 << 17
 _SPARE_PER_PROOF = 3
 # In a block, a row weighs at least this many shingles, which bounds the cells of a tile.
 _LEAST_ROW_WEIGHT = 256
-# A large meeting is cut until it has a tile for every partition, but not into fewer rows than this.
+# A large meeting is cut until it has a tile for every task, but not into fewer rows than this.
 _LEAST_BLOCK_ROWS = 64
 # An anchor is cheap to copy, so the blocks that meet only it are this many times smaller.
 _ANCHOR_BLOCK_DIVISOR = 32
@@ -245,21 +245,23 @@ def _multiply(
         jaccard = shared[kept] / union[kept]
         return pa.table({"source": sources[rows], "target": targets[columns], "jaccard": jaccard})
 
-    placed = _in_tiles(materialize(meetings, "meetings"), block_shingles)
+    tasks = int(meetings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = _in_tiles(materialize(meetings, "meetings"), block_shingles, tasks)
     tiles = placed.join(texts, "doc_id").select("meeting", "doc_id", "text", F.inline("tiles"))
-    links = tiles.groupBy("meeting", "row", "column")
+    links = tiles.repartitionById(tasks, "task").groupBy("task", "meeting", "tile")
     return materialize(links.applyInArrow(multiply, _LINKS), "links")
 
 
-def _in_tiles(meetings: DataFrame, block_shingles: int) -> DataFrame:
-    """Cut both sides of each meeting into blocks, and list the `tiles` that each row is in."""
-    partitions = int(meetings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    side_of_cluster = math.isqrt(partitions)
+def _in_tiles(meetings: DataFrame, block_shingles: int, tasks: int) -> DataFrame:
+    """Cut both sides of each meeting into blocks, and list the `tiles` that each row is in.
+
+    A meeting's tiles are dealt to the tasks in turn, so no task gets more than its share of them.
+    """
 
     def blocks(side: str) -> Column:
         weight = F.when(F.col(side), F.greatest("n_shingles", F.lit(_LEAST_ROW_WEIGHT)))
         needed = F.least(F.ceil(F.sum(weight) / block_shingles), F.count_if(side))
-        parallel = F.least(F.ceil(F.count_if(side) / _LEAST_BLOCK_ROWS), F.lit(side_of_cluster))
+        parallel = F.least(F.ceil(F.count_if(side) / _LEAST_BLOCK_ROWS), F.lit(math.isqrt(tasks)))
         return F.greatest(needed, parallel).alias(f"{side}_blocks")
 
     shapes = meetings.groupBy("meeting").agg(blocks("left"), blocks("right"))
@@ -272,9 +274,11 @@ def _in_tiles(meetings: DataFrame, block_shingles: int) -> DataFrame:
     def tile(other: Column) -> Column:
         # A group that meets itself needs only the tiles on and above the diagonal.
         on_left, on_right = left & (~right | (own <= other)), right & (~left | (own >= other))
+        width = F.col("right_blocks")
+        number = F.when(on_left, own * width + other).otherwise(other * width + own)
         return F.struct(
-            F.when(on_left, own).otherwise(other).alias("row"),
-            F.when(on_left, other).otherwise(own).alias("column"),
+            number.alias("tile"),
+            F.pmod(F.hash("meeting") + number, F.lit(tasks)).cast("int").alias("task"),
             on_left.alias("on_left"),
             on_right.alias("on_right"),
         )
