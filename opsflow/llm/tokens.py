@@ -21,8 +21,9 @@ ID_TYPE = np.dtype("<u4")
 # The ids of several texts, and the offsets at which those of each text begin.
 Encoded = tuple[np.ndarray, np.ndarray]
 
-_REMEMBERED_BYTES = 56 << 20
-_LOOKED_UP_AT_ONCE = 24 << 20
+# Together these keep a lookup below a million distinct chunks, where Arrow's table would quadruple.
+_REMEMBERED_BYTES = 32 << 20
+_LOOKED_UP_AT_ONCE = 18 << 20
 _CHUNKS_PER_CALL = 100
 _CONTROLS_AND_SPACE = bytes(range(0x21))
 _STOPS = b".,;:!?#$%&*)"
@@ -154,6 +155,8 @@ class SharedEncoder:
         for batch in small_batches(batches, max(limit, _LOOKED_UP_AT_ONCE)):
             runs = list(small_batches([batch], limit))
             yield from zip(runs, of_worker["encoder"].encode([run["text"] for run in runs]))
+        # The worker may now lie idle beside those of other stages.
+        pa.default_memory_pool().release_unused()
 
 
 def _word_ends(data: bytes) -> np.ndarray:
