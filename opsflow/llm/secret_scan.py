@@ -23,9 +23,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opsflow.llm.corpus import count_keys, one_row_each, texts_of
+from opsflow.llm.sampling import hashed_sample, most_frequent
 from opsflow.llm.spans import locate_matches
 from opsflow.llm.words import NOT_ALPHANUMERIC, split_words
-from opsflow.storage import materialize_counting, scratch_folder
+from opsflow.storage import materialize, materialize_counting, scratch_folder
 
 # A long token with a digit, an underscore or a change to upper case, or a value that is assigned.
 CANDIDATE_FORM = (
@@ -74,8 +75,7 @@ def common_words(docs: DataFrame, size: int = 20_000) -> list[str]:
         wanted = pc.indices_nonzero(pc.match_substring_regex(words.vocabulary, form))
         return words.vocabulary.take(wanted).cast(pa.string()), words.frequencies()[wanted]
 
-    ranked = count_keys(texts_of(docs), count, "string").orderBy(F.desc("n"), "key")
-    return ranked.limit(size).toArrow()["key"].to_pylist()
+    return most_frequent(materialize(count_keys(texts_of(docs), count, "string"), "words"), size)
 
 
 def find_candidates(docs: DataFrame, path: str | None = None) -> DataFrame:
@@ -101,8 +101,8 @@ def train_filter(
     Raises `ValueError` unless both labels occur. The forest is kept at `model_path` if given.
     """
     columns = ["value", "path", "before", "after", "is_secret"]
-    labelled = findings.select(columns).dropna(subset="is_secret").distinct()
-    drawn = labelled.orderBy(F.xxhash64(*columns), *columns).limit(forest.sample_findings)
+    labelled = findings.select(columns).dropna(subset="is_secret")
+    drawn = hashed_sample(labelled, columns, forest.sample_findings)
     rows = _described(drawn, dictionary).withColumn("label", F.expr("double(finding.is_secret)"))
     sample, secrets = materialize_counting(rows.drop("finding"), "findings", F.col("label") == 1)
     if secrets in (0, sample.count()):

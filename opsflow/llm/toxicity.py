@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from opsflow.llm.arrays import offsets_of, ranges, reduce_segments, scramble
 from opsflow.llm.corpus import text_slices, texts_of
+from opsflow.llm.sampling import hashed_sample
 from opsflow.llm.words import NOT_ALPHANUMERIC, split_words
 from opsflow.storage import materialize
 
@@ -79,8 +80,8 @@ def train_toxicity(
     sizes = materialize(sizes.where(F.col("size") <= share), "labelled")
     chosen = []
     for label in (0, 1):
-        drawn = sizes.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id")
-        drawn = drawn.limit(training.sample_documents).toArrow()
+        of_label = sizes.where(F.col("toxic") == label)
+        drawn = hashed_sample(of_label, ["doc_id"], training.sample_documents).toArrow()
         chosen.append(drawn.filter(np.cumsum(drawn["size"].to_numpy()) <= share))
     ids = docs.sparkSession.createDataFrame(pa.concat_tables(chosen).combine_chunks(), sizes.schema)
     sample = texts.join(F.broadcast(ids), "doc_id").toArrow().sort_by("doc_id")
