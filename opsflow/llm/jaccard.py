@@ -12,12 +12,13 @@ of it is too small to matter, so only the tiles that can hold a link are multipl
 4. All other rows that pass the bounds meet in tiles of bounded size. A tile accumulates the exact
    overlaps of whole rows, and hands on a spanning forest of its links instead of all pairs.
 
-Nothing is capped or sampled. Shingles are told apart by 64-bit keys.
+That is all that components need. `similar_pairs` and `count_links` skip step 3 and report every link
+of a tile. Nothing is capped or sampled. Shingles are told apart by 64-bit keys.
 """
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,8 @@ from pyspark.sql import functions as F
 
 from opsflow.llm.arrays import list_column, offsets_of
 from opsflow.llm.corpus import count_keys, join_ids, one_row_each, small_batches, texts_of
-from opsflow.llm.shingles import overlaps, shingle_sets, spanning_links
+from opsflow.llm.shingles import shingle_sets
+from opsflow.llm.tiles import LINK_COUNTS, LINKS, Tile
 from opsflow.operators.graphs import connected_components
 from opsflow.storage import materialize
 
@@ -43,7 +45,6 @@ _LEAST_BLOCK_ROWS = 64
 # An anchor is cheap to copy, so the blocks that meet only it are this many times smaller.
 _ANCHOR_BLOCK_DIVISOR = 32
 _ROWS = "doc_id long, n_shingles long, digest binary, prefix array<long>, n_rare long"
-_LINKS = "source long, target long, jaccard double"
 
 
 @dataclass(frozen=True)
@@ -79,6 +80,18 @@ class JaccardJoin:
         return labelled.withColumn("component_id", F.coalesce("component_id", "doc_id"))
 
 
+@dataclass(frozen=True)
+class SimilarPairs:
+    """The whole join, with documents of equal sets standing behind one of them.
+
+    `members` has each document's `n_shingles` and `representative`: the least id with its set.
+    `pairs` has every link between representatives once: `source`, a greater `target`, `jaccard`.
+    """
+
+    members: DataFrame
+    pairs: DataFrame
+
+
 def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> JaccardJoin:
     """Link the documents whose shingle sets are similar enough.
 
@@ -86,22 +99,47 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> Jacc
     one shingle. A text that is null or has no words has none and links to nothing. Rows without an
     id are left out, and rows that share one give one result.
     """
-    texts = texts_of(docs)
-    rows = materialize(_matrix_rows(texts, similarity), "shingle-rows")
-    equal = rows.where("n_shingles > 0").groupBy("digest")
-    firsts = equal.agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    copies = rows.join(materialize(firsts, "first-copies"), "digest").where("doc_id <> first")
-    copies = materialize(copies.select("doc_id", "first"), "copies")
+    matrix = _Matrix(docs, similarity)
+
+    def connect(meetings: DataFrame, block_shingles: int) -> DataFrame:
+        blocked = replace(similarity, block_shingles=block_shingles)
+        return _multiply(meetings, matrix.candidates, blocked, Tile.spanning_links, LINKS)
 
-    entries = materialize(_shared_entries(join_ids(rows, copies, "anti"), similarity), "entries")
-    anchored = materialize(_anchors(entries), "anchors")
-    candidates = materialize(join_ids(texts, anchored, "semi"), "candidates", compression="zstd")
     small_blocks = max(1, similarity.block_shingles // _ANCHOR_BLOCK_DIVISOR)
-    to_anchors = _multiply(_anchor_meetings(anchored), candidates, similarity, small_blocks)
-    meetings = _group_meetings(entries, anchored, to_anchors)
-    others = _multiply(meetings, candidates, similarity, similarity.block_shingles)
-    links = to_anchors.union(others).union(copies.withColumn("jaccard", F.lit(1.0)))
-    return JaccardJoin(rows.select("doc_id", "n_shingles"), links)
+    to_anchors = connect(_anchor_meetings(matrix.anchored), small_blocks)
+    meetings = _group_meetings(matrix.entries, _with_ties(matrix.anchored, to_anchors))
+    others = connect(meetings, similarity.block_shingles)
+    links = to_anchors.union(others).union(matrix.copies.withColumn("jaccard", F.lit(1.0)))
+    return JaccardJoin(matrix.sizes, links)
+
+
+def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> SimilarPairs:
+    """Every link between different sets, with texts and odd rows taken as in `jaccard_join`.
+
+    A text without words represents itself. The pairs of a group of near copies grow with the
+    square of its size, so `count_links` is the way to learn first how many there are.
+    """
+    matrix = _Matrix(docs, similarity)
+    pairs = _multiply(matrix.all_meetings(), matrix.candidates, similarity, Tile.all_links, LINKS)
+    return SimilarPairs(matrix.members(), pairs)
+
+
+def count_links(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """Each document's `n_shingles`, and `n_links`: the other documents that it links to.
+
+    Copies count, and a text without words has no links; see `jaccard_join`. Tiles hand on only the
+    sums of their rows, so no pair is stored, though all pairs of near copies are multiplied.
+    """
+    matrix = _Matrix(docs, similarity)
+    copies = matrix.copies.groupBy(F.col("first").alias("doc_id")).agg(F.count("*").alias("n"))
+    copies = materialize(copies, "copy-counts")
+    n_members = (F.coalesce("n", F.lit(0)) + 1).alias("n_members")
+    weighted = matrix.candidates.join(copies, "doc_id", "left").select("doc_id", "text", n_members)
+    partial = _multiply(matrix.all_meetings(), weighted, similarity, Tile.link_counts, LINK_COUNTS)
+    totals = partial.union(copies).groupBy(F.col("doc_id").alias("representative"))
+    totals = materialize(totals.agg(F.sum("n_links").alias("n_links")), "link-counts")
+    counted = matrix.members().join(totals, "representative", "left").fillna(0, "n_links")
+    return counted.select("doc_id", "n_shingles", "n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -110,6 +148,38 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return join_ids(one_row_each(docs), materialize(surplus.select("doc_id"), "surplus"), "anti")
 
 
+class _Matrix:
+    """The stored incidence matrix, cut down to the `entries` and `candidates` that could link."""
+
+    def __init__(self, docs: DataFrame, similarity: Similarity):
+        texts = texts_of(docs)
+        rows = materialize(_matrix_rows(texts, similarity), "shingle-rows")
+        self.sizes = rows.select("doc_id", "n_shingles")
+        self.copies = materialize(_copies(rows), "copies")
+        originals = join_ids(rows, self.copies, "anti")
+        self.entries = materialize(_shared_entries(originals, similarity), "entries")
+        self.anchored = materialize(_anchors(self.entries), "anchors")
+        candidates = join_ids(texts, self.anchored, "semi")
+        self.candidates = materialize(candidates, "candidates", compression="zstd")
+
+    def members(self) -> DataFrame:
+        """`sizes`, with each document's `representative`."""
+        joined = self.sizes.join(self.copies, "doc_id", "left")
+        return joined.withColumn("representative", F.coalesce("first", "doc_id")).drop("first")
+
+    def all_meetings(self) -> DataFrame:
+        """Meetings that take no link for granted. Two linked rows face each other in just one."""
+        return _group_meetings(self.entries, self.anchored.withColumn("tied", F.lit(False)))
+
+
+def _copies(rows: DataFrame) -> DataFrame:
+    """The rows whose set a smaller id has too, each with the `first` such id."""
+    equal = rows.where("n_shingles > 0").groupBy("digest")
+    firsts = equal.agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
+    copies = rows.join(materialize(firsts, "first-copies"), "digest").where("doc_id <> first")
+    return copies.select("doc_id", "first")
+
+
 def _commonness(texts: DataFrame, width: int) -> np.ndarray:
     """For each cell of the sketch, the bit length of its count's excess over chance."""
 
@@ -200,16 +270,20 @@ def _anchor_meetings(anchored: DataFrame) -> DataFrame:
     return left.union(around.selectExpr("anchor", "false", "true", "doc_id", "n_shingles"))
 
 
-def _group_meetings(entries: DataFrame, anchored: DataFrame, to_anchors: DataFrame) -> DataFrame:
+def _with_ties(anchored: DataFrame, to_anchors: DataFrame) -> DataFrame:
+    """Mark as `tied` the rows that are their own anchor or link to it."""
+    linked = to_anchors.selectExpr("target AS doc_id", "true AS linked")
+    tied = (F.col("doc_id") == F.col("anchor")) | F.col("linked").isNotNull()
+    return anchored.join(linked, "doc_id", "left").withColumn("tied", tied)
+
+
+def _group_meetings(entries: DataFrame, anchored: DataFrame) -> DataFrame:
     """For each two groups, their rows that share a column with the other within the bounds.
 
     The rows around an anchor form two groups: those that are `tied` to it, and the rest. Only the
     rest also meets itself.
     """
-    linked = to_anchors.selectExpr("target AS doc_id", "true AS linked")
-    tied = (F.col("doc_id") == F.col("anchor")) | F.col("linked").isNotNull()
-    group = F.struct("anchor", tied.alias("tied")).alias("own")
-    groups = anchored.join(linked, "doc_id", "left").select("doc_id", group)
+    groups = anchored.select("doc_id", F.struct("anchor", "tied").alias("own"))
     entries = materialize(entries.join(groups, "doc_id"), "grouped-entries")
     offers = entries.groupBy("shingle", F.col("own").alias("other")).agg(
         F.min("n_shingles").alias("least_size"),
@@ -226,30 +300,23 @@ def _group_meetings(entries: DataFrame, anchored: DataFrame, to_anchors: DataFra
 
 
 def _multiply(
-    meetings: DataFrame, texts: DataFrame, similarity: Similarity, block_shingles: int
+    meetings: DataFrame,
+    texts: DataFrame,
+    similarity: Similarity,
+    report: Callable[[Tile], pa.Table],
+    schema: str,
 ) -> DataFrame:
-    """Links from the `left` rows to the `right` rows of each `meeting`, enough to connect them."""
-
-    def multiply(tile: pa.Table) -> pa.Table:
-        left, right = tile.filter(tile["on_left"]), tile.filter(tile["on_right"])
-        sources, targets = left["doc_id"].to_numpy(), right["doc_id"].to_numpy()
-        if not (len(sources) and len(targets)):
-            return pa.table({"source": sources[:0], "target": targets[:0], "jaccard": np.empty(0)})
-        own = other = shingle_sets(left["text"], similarity.shingle_words)
-        if not np.array_equal(sources, targets):
-            other = shingle_sets(right["text"], similarity.shingle_words)
-        shared = overlaps(own, other)
-        union = own.sizes[:, None] + other.sizes - shared
-        similar = 100 * shared >= similarity.percent * union
-        rows, columns = kept = spanning_links(similar & (sources[:, None] != targets))
-        jaccard = shared[kept] / union[kept]
-        return pa.table({"source": sources[rows], "target": targets[columns], "jaccard": jaccard})
+    """The `report` of every tile of each `meeting`'s `left` rows times its `right` rows."""
+
+    def multiply(rows: pa.Table) -> pa.Table:
+        left, right = rows.filter(rows["on_left"]), rows.filter(rows["on_right"])
+        return report(Tile(left, right, similarity.shingle_words, similarity.percent))
 
     tasks = int(meetings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    placed = _in_tiles(materialize(meetings, "meetings"), block_shingles, tasks)
-    tiles = placed.join(texts, "doc_id").select("meeting", "doc_id", "text", F.inline("tiles"))
-    links = tiles.repartitionById(tasks, "task").groupBy("task", "meeting", "tile")
-    return materialize(links.applyInArrow(multiply, _LINKS), "links")
+    placed = _in_tiles(materialize(meetings, "meetings"), similarity.block_shingles, tasks)
+    tiles = placed.join(texts, "doc_id").select("meeting", *texts.columns, F.inline("tiles"))
+    dealt = tiles.repartitionById(tasks, "task").groupBy("task", "meeting", "tile")
+    return materialize(dealt.applyInArrow(multiply, schema), "links")
 
 
 def _in_tiles(meetings: DataFrame, block_shingles: int, tasks: int) -> DataFrame:

@@ -2,13 +2,14 @@
 
 import itertools
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from opsflow.llm import queries, sql
-from opsflow.llm.jaccard import Similarity, jaccard_join
+from opsflow.llm.jaccard import Similarity, count_links, jaccard_join, similar_pairs
 from opsflow.llm.shingles import overlaps, shingle_sets, spanning_links
 from tests.llm.support import corpus, folded, prose, words_of
 from tests.support import assert_matches_sql, rows_of
@@ -19,6 +20,16 @@ def shingles_of(text: str | None, width: int) -> set[tuple]:
     return {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, 1)) if words}
 
 
+def all_links(sets: list[set], percent: int) -> list[tuple[int, int, float]]:
+    links = []
+    for (a, own), (b, other) in itertools.combinations(enumerate(sets), 2):
+        shared = len(own & other)
+        union = len(own) + len(other) - shared
+        if shared > 0 and 100 * shared >= percent * union:
+            links.append((a, b, shared / union))
+    return links
+
+
 def least_reachable(size: int, links) -> list[int]:
     least = list(range(size))
     for left, right in links:
@@ -57,13 +68,7 @@ def test_components_equal_those_of_brute_force(spark, similarity):
     book = prose(rng, 100_000)
     texts = [*mixed_texts(rng), book, edited(rng, book, 30)]
     sets = [shingles_of(text, similarity.shingle_words) for text in texts]
-
-    def linked(a: set, b: set) -> bool:
-        shared = len(a & b)
-        return shared > 0 and 100 * shared >= similarity.percent * (len(a) + len(b) - shared)
-
-    pairs = itertools.combinations(range(len(sets)), 2)
-    least = least_reachable(len(sets), (pair for pair in pairs if linked(*(sets[i] for i in pair))))
+    least = least_reachable(len(sets), (link[:2] for link in all_links(sets, similarity.percent)))
     expected = list(zip(range(len(sets)), map(len, sets), least))
     joined = jaccard_join(corpus(spark, texts), similarity)
     assert rows_of(joined.components()) == expected
@@ -71,6 +76,28 @@ def test_components_equal_those_of_brute_force(spark, similarity):
         assert jaccard == len(sets[a] & sets[b]) / len(sets[a] | sets[b])
 
 
+def test_no_pair_of_different_sets_is_lost(spark):
+    texts, similarity = mixed_texts(random.Random(6)), Similarity(3, 85, block_shingles=4000)
+    sets = [shingles_of(text, 3) for text in texts]
+    firsts = [sets.index(own) if own else doc_id for doc_id, own in enumerate(sets)]
+    found = similar_pairs(corpus(spark, texts), similarity)
+    assert rows_of(found.members) == list(zip(range(len(sets)), map(len, sets), firsts))
+    assert rows_of(found.pairs) == [link for link in all_links(sets, 85) if {*link[:2]} <= {*firsts}]
+
+
+def test_link_counts_equal_those_of_brute_force(spark):
+    texts = mixed_texts(random.Random(7))
+    sets = [shingles_of(text, 5) for text in texts]
+    counts = Counter(end for link in all_links(sets, 80) for end in link[:2])
+    found = count_links(corpus(spark, texts), Similarity(block_shingles=4000))
+    assert rows_of(found) == [(doc_id, len(own), counts[doc_id]) for doc_id, own in enumerate(sets)]
+
+
+def test_an_empty_table_has_no_pairs_and_no_counts(spark):
+    assert rows_of(similar_pairs(corpus(spark, [])).pairs) == []
+    assert rows_of(count_links(corpus(spark, []))) == []
+
+
 def test_a_tile_holds_the_exact_overlaps():
     texts = mixed_texts(random.Random(8))
     sides = texts[:200], texts[200:]
