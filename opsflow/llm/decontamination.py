@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from opsflow.llm.arrays import distinct, offsets_of, owners_of, places_in, ranges
 from opsflow.llm.corpus import one_row_each, text_slices, texts_of
 from opsflow.llm.fm_index import FmIndex
-from opsflow.llm.spans import cut_spans
+from opsflow.llm.spans import cut_spans, once
 from opsflow.llm.words import NOT_ALPHANUMERIC, Words, split_words
 from opsflow.storage import materialize
 
@@ -109,18 +109,28 @@ def _with_further_hits(found: DataFrame, further: DataFrame) -> DataFrame:
         both = F.coalesce(F.concat(name, F.flatten(f"further.{name}")), name)
         return F.array_sort(F.array_distinct(both))
 
-    def add_span(merged: Column, span: Column) -> Column:
-        last = F.try_element_at(merged, F.lit(-1))
-        longer = last.withField("end", F.greatest(last.end, span.end))
-        longer = longer.withField("end_word", F.greatest(last.end_word, span.end_word))
-        extended = F.array_append(F.slice(merged, 1, F.size(merged) - 1), longer)
-        touches = span.first_word <= last.end_word
-        return F.when(touches, extended).otherwise(F.array_append(merged, span))
-
-    spans = F.aggregate(of_all_blocks("spans"), F.array().cast(_SPANS), add_span)
+    spans = once(of_all_blocks("spans"), _united)
     return joined.withColumns({"spans": spans, "item_ids": of_all_blocks("item_ids")})
 
 
+def _united(spans: Column) -> Column:
+    """Merge sorted spans that overlap or touch. A gap lies where as many have ended as began."""
+
+    def merge(by_end: Column) -> Column:
+        def gap_before(place: Column) -> Column:
+            apart = F.get(spans, place).first_word > F.get(by_end, place - 1).end_word
+            return F.coalesce(apart, F.lit(True))
+
+        def extended(first: Column, last: Column) -> Column:
+            return first.withField("end", last.end).withField("end_word", last.end_word)
+
+        firsts = F.filter(spans, lambda _, place: gap_before(place))
+        lasts = F.filter(by_end, lambda _, place: gap_before(place + 1))
+        return F.zip_with(firsts, lasts, extended)
+
+    return once(F.array_sort(spans, lambda a, b: F.sign(a.end - b.end).cast("int")), merge)
+
+
 def _hits(block: Broadcast, rules: OverlapRules) -> Column:
     @F.arrow_udf(_HITS)
     def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -3,6 +3,7 @@
 Offsets count code points from 0, and a span's end is exclusive.
 """
 
+import codecs
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,6 +11,9 @@ from pyspark.sql import functions as F
 
 CONTEXT_CHARS = 48
 
+# Decoding drops one leading byte order mark, so each piece is given one to keep any of its own.
+_WIDE, _WIDE_BYTES = "UTF-32", 4
+
 
 def locate_matches(texts: DataFrame, patterns: Mapping[str, str]) -> DataFrame:
     """One row for each leftmost, non-overlapping match of each named pattern in `text`.
@@ -32,19 +36,31 @@ def locate_matches(texts: DataFrame, patterns: Mapping[str, str]) -> DataFrame:
 def cut_spans(
     text: Column, spans: Column, filler: Callable[[Column], Column] = lambda span: F.lit("")
 ) -> Column:
-    """Replace each span, sorted by `start`, with its `filler`. Overlapping spans get one."""
+    """Replace each span, sorted by `start`, with its `filler`. Overlapping spans get one.
+
+    The work is linear however many spans there are. Pieces are cut from a copy of the text in
+    fixed-width characters, and a span overlaps none before it if as many have ended as began.
+    """
+
+    def join_pieces(wide: Column, ends: Column) -> Column:
+        def piece_up_to(span: Column, place: Column) -> Column:
+            begin = F.coalesce(F.get(ends, place - 1), F.lit(0))
+            kept = F.substring(wide, _WIDE_BYTES * begin + 1, _WIDE_BYTES * (span.start - begin))
+            kept = F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), kept), _WIDE)
+            return F.when(span.start >= begin, F.concat(kept, filler(span)))
+
+        rest = F.substr(text, F.element_at(ends, -1) + 1)
+        return F.concat(F.array_join(F.transform(spans, piece_up_to), ""), rest)
+
+    def with_ends(wide: Column) -> Column:
+        return once(F.sort_array(spans.getField("end")), lambda ends: join_pieces(wide, ends))
 
-    def cut(done: Column, span: Column) -> Column:
-        kept = F.substring(text, done.end + 1, span.start - done.end)
-        longer = F.when(span.start >= done.end, F.concat(done.text, kept, filler(span)))
-        end = F.greatest(done.end, span.end)
-        return F.struct(longer.otherwise(done.text).alias("text"), end.alias("end"))
+    return F.when(F.size(spans) > 0, once(F.encode(text, _WIDE), with_ends)).otherwise(text)
 
-    def finish(done: Column) -> Column:
-        return F.concat(done.text, F.substr(text, done.end + 1))
 
-    nothing = F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("end"))
-    return F.when(F.size(spans) > 0, F.aggregate(spans, nothing, cut, finish)).otherwise(text)
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with `value` evaluated once even if a lambda refers to it."""
+    return F.get(F.transform(F.array(value), use), 0)
 
 
 def _matches(kind: str, pattern: str) -> Column:
@@ -63,11 +79,6 @@ def _matches(kind: str, pattern: str) -> Column:
 
     def with_gaps(values: Column) -> Column:
         gaps = F.when(F.size(values) > 0, F.split("text", pattern)).otherwise(F.array())
-        return _once(gaps, lambda bound: describe(values, bound))
-
-    return _once(F.regexp_extract_all("text", F.lit(pattern), 0), with_gaps)
+        return once(gaps, lambda bound: describe(values, bound))
 
-
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)`, with `value` evaluated once even if a lambda refers to it."""
-    return F.get(F.transform(F.array(value), use), 0)
+    return once(F.regexp_extract_all("text", F.lit(pattern), 0), with_gaps)
