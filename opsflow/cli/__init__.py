@@ -21,8 +21,15 @@ ROWS_SHOWN = 50
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run one of the operational jobs."""
+    run_command(build_parser(), arguments, spark)
+
+
+def run_command(
+    parser: argparse.ArgumentParser, arguments: Sequence[str] | None, spark: SparkSession | None
+) -> None:
     """Run one command, and write its report or show the first rows."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(parser.parse_args(arguments))
     command, report_path = options.pop("command"), options.pop("report")
     spark = spark or build_session(f"opsflow {command.__name__}")
     with scratch_scope(spark):
@@ -35,11 +42,13 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
             report.show(ROWS_SHOWN, truncate=80)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one subcommand per command."""
-    parser = argparse.ArgumentParser("opsflow", description="Run one Spark job.")
+def build_parser(
+    program: str = "opsflow", functions: Sequence[Callable] = commands.ALL
+) -> argparse.ArgumentParser:
+    """A parser with one subcommand per function."""
+    parser = argparse.ArgumentParser(program, description="Run one Spark job.")
     subcommands = parser.add_subparsers(required=True, metavar="command")
-    for command in commands.ALL:
+    for command in functions:
         summary = inspect.getdoc(command)
         name = command.__name__.replace("_", "-")
         _add_options(subcommands.add_parser(name, help=summary, description=summary), command)
@@ -54,6 +63,7 @@ def _add_options(parser: argparse.ArgumentParser, command: Callable) -> None:
         form = {
             bool: {"action": "store_true"},
             int: {"type": int},
+            float: {"type": float},
             DataFrame: {"metavar": "TABLE", "help": "a Parquet path, or <store>#<table>"},
             list: {"nargs": "+"},
             dict: {"nargs": "+", "metavar": "NAME=VALUE", "type": _pair},
