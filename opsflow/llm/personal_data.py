@@ -11,8 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from opsflow.llm.corpus import texts_of
-from opsflow.llm.spans import cut_spans, locate_matches
+from opsflow.llm.corpus import one_row_each, texts_of
+from opsflow.llm.spans import locate_matches, with_spans_cut
 from opsflow.storage import materialize, materialize_counting
 
 # The forms of the seeds. Look-behinds and possessive repeats keep the scan linear and off the
@@ -65,18 +65,24 @@ def find_personal_data(
     A null or empty text has no spans. Rows without an id are left out, and rows that share one give
     one result. Copies of a text add no evidence, because the graph's edges are distinct.
     """
-    return _spans(texts_of(docs), bootstrap, seeds).drop("text")
+    texts = texts_of(docs)
+    found = texts.select("doc_id").join(_spans(texts, bootstrap, seeds), "doc_id", "left")
+    return found.withColumn("spans", F.coalesce("spans", F.array()))
 
 
 def redact_personal_data(
     docs: DataFrame, bootstrap: Bootstrap = Bootstrap(), seeds: DataFrame | None = None
 ) -> DataFrame:
-    """`doc_id` and `text`, with `[kind]` in place of each span of `find_personal_data`."""
-    text = cut_spans(F.col("text"), F.col("spans"), lambda span: F.format_string("[%s]", span.kind))
-    return _spans(texts_of(docs), bootstrap, seeds).select("doc_id", text.alias("text"))
+    """All columns, with `[kind]` in each text in place of the spans of `find_personal_data`.
+
+    A document without a span, one with a null text included, is unchanged.
+    """
+    found = materialize(_spans(texts_of(docs), bootstrap, seeds), "personal-data")
+    return with_spans_cut(one_row_each(docs), found, lambda s: F.format_string("[%s]", s.kind))
 
 
 def _spans(texts: DataFrame, bootstrap: Bootstrap, seeds: DataFrame | None) -> DataFrame:
+    """The `spans` of each document that has any."""
     mentions = materialize(_mentions(texts), "mentions")
     well_formed = mentions.where("well_formed").withColumn("confidence", F.lit(1.0))
     known = well_formed.select("instance", "kind")
@@ -89,8 +95,7 @@ def _spans(texts: DataFrame, bootstrap: Bootstrap, seeds: DataFrame | None) -> D
     rank = F.array_position(F.lit(list(SEED_FORMS)), F.col("kind"))
     span = F.struct("kind", "start", "end", "confidence", "well_formed").alias("span")
     ordered = F.array_sort(F.collect_list(F.struct("start", rank, span))).getField("span")
-    found = well_formed.unionByName(discovered).groupBy("doc_id").agg(ordered.alias("spans"))
-    return texts.join(found, "doc_id", "left").withColumn("spans", F.coalesce("spans", F.array()))
+    return well_formed.unionByName(discovered).groupBy("doc_id").agg(ordered.alias("spans"))
 
 
 def _mentions(texts: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsflow.llm.arrays import distinct, offsets_of, reduce_segments
@@ -72,6 +72,13 @@ def ppm_model(weights: DataFrame, order: int) -> LanguageModel:
     return LanguageModel(weights, "score double, bits_per_byte double", keys_of, score)
 
 
+def load_ppm(spark: SparkSession, path: str) -> LanguageModel:
+    """The model whose `weights` were written to a Parquet path. Its longest key gives the order."""
+    weights = spark.read.parquet(path)
+    longest = weights.agg(F.max("key")).first()[0]
+    return ppm_model(weights, longest.bit_length() // 8 - 1 if longest else 0)
+
+
 def _weights(nodes: DataFrame) -> DataFrame:
     """Method D gives a symbol seen n times 2n - 1 shares, and the escape one per symbol."""
     nodes = nodes.withColumns(

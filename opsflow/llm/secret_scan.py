@@ -19,12 +19,12 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import CountVectorizer, VectorAssembler, VectorSizeHint
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsflow.llm.corpus import count_keys, one_row_each, texts_of
 from opsflow.llm.sampling import hashed_sample, most_frequent
-from opsflow.llm.spans import locate_matches
+from opsflow.llm.spans import locate_matches, with_spans_cut
 from opsflow.llm.words import NOT_ALPHANUMERIC, split_words
 from opsflow.storage import materialize, materialize_counting, scratch_folder
 
@@ -58,6 +58,12 @@ class SecretFilter:
     model: PipelineModel
     dictionary: Sequence[str]
 
+    @classmethod
+    def load(cls, spark: SparkSession, model_path: str) -> "SecretFilter":
+        """The filter that `train_filter` kept in a folder."""
+        words = spark.read.parquet(f"{model_path}/dictionary").toArrow()["word"].to_pylist()
+        return cls(PipelineModel.load(f"{model_path}/forest"), words)
+
     def judge(self, findings: DataFrame) -> DataFrame:
         """Add the `probability` that each `value` is a secret, given `path`, `before`, `after`."""
         judged = self.model.transform(_described(findings, self.dictionary))
@@ -98,7 +104,7 @@ def train_filter(
     """Learn from findings as `find_candidates` gives them, with a boolean `is_secret` each.
 
     Findings without a label are ignored, repeated ones count once, and other nulls count as empty.
-    Raises `ValueError` unless both labels occur. The forest is kept at `model_path` if given.
+    Raises `ValueError` unless both labels occur. The filter is kept at `model_path` if given.
     """
     columns = ["value", "path", "before", "after", "is_secret"]
     labelled = findings.select(columns).dropna(subset="is_secret")
@@ -119,10 +125,13 @@ def train_filter(
             seed=forest.seed,
         ),
     ]
+    spark = findings.sparkSession
+    model_path = model_path or scratch_folder(spark, "secret-filter")
     # A fresh forest holds its training summary and with it the session, which tasks cannot take.
-    model_path = model_path or scratch_folder(findings.sparkSession, "forest")
-    Pipeline(stages=stages).fit(sample).save(model_path)
-    return SecretFilter(PipelineModel.load(model_path), dictionary)
+    Pipeline(stages=stages).fit(sample).save(f"{model_path}/forest")
+    words = spark.createDataFrame(pa.table({"word": pa.array(dictionary, pa.string())}))
+    words.write.parquet(f"{model_path}/dictionary")
+    return SecretFilter.load(spark, model_path)
 
 
 def scan_secrets(
@@ -138,6 +147,19 @@ def scan_secrets(
     return judged.select("doc_id", "start", "end", "probability", is_secret)
 
 
+def redact_secrets(
+    docs: DataFrame, secret_filter: SecretFilter, path: str | None = None, threshold: float = 0.5
+) -> DataFrame:
+    """All columns, with `[secret]` in each text in place of what `scan_secrets` flags.
+
+    A document without a secret, one with a null text included, is unchanged.
+    """
+    secrets = scan_secrets(docs, secret_filter, path, threshold).where("is_secret")
+    spans = F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")
+    found = materialize(secrets.groupBy("doc_id").agg(spans), "secrets")
+    return with_spans_cut(one_row_each(docs), found, lambda span: F.lit("[secret]"))
+
+
 def shape_of(value: str, dictionary: ahocorasick.Automaton) -> list[float]:
     """Length, entropy, dictionary coverage, and the share of each change of character kind."""
     size = max(len(value), 1)

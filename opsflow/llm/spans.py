@@ -58,6 +58,15 @@ def cut_spans(
     return F.when(F.size(spans) > 0, once(F.encode(text, _WIDE), with_ends)).otherwise(text)
 
 
+def with_spans_cut(
+    docs: DataFrame, found: DataFrame, filler: Callable[[Column], Column]
+) -> DataFrame:
+    """All columns of `docs`, after `cut_spans` with the `spans` that `found` has for a `doc_id`."""
+    rows = docs.select("doc_id", F.struct("*").alias("doc")).join(found, "doc_id", "left")
+    text = cut_spans(F.col("doc.text"), F.col("spans"), filler)
+    return rows.select(F.col("doc").withField("text", text).alias("doc")).select("doc.*")
+
+
 def once(value: Column, use: Callable[[Column], Column]) -> Column:
     """`use(value)`, with `value` evaluated once even if a lambda refers to it."""
     return F.get(F.transform(F.array(value), use), 0)

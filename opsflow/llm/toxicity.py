@@ -9,10 +9,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opsflow.llm.arrays import offsets_of, ranges, reduce_segments, scramble
+from opsflow.llm.arrays import list_column, offsets_of, ranges, reduce_segments, scramble
 from opsflow.llm.corpus import text_slices, texts_of
 from opsflow.llm.sampling import hashed_sample
 from opsflow.llm.words import NOT_ALPHANUMERIC, split_words
@@ -63,6 +63,24 @@ class ToxicityModel:
         by_bucket[self.buckets] = self.embeddings @ (self.weights[1] - self.weights[0])
         return by_bucket, float(self.bias[1] - self.bias[0])
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model to a new folder, as the Parquet tables `embeddings` and `softmax`."""
+        tables = {
+            "embeddings": {"bucket": self.buckets, "vector": _vectors(self.embeddings)},
+            "softmax": {"label": [0, 1], "vector": _vectors(self.weights), "bias": self.bias},
+        }
+        for name, columns in tables.items():
+            spark.createDataFrame(pa.table(columns)).write.parquet(f"{folder}/{name}")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "ToxicityModel":
+        """The model that was saved in a folder. It has at most `BUCKETS` rows."""
+        softmax = spark.read.parquet(f"{folder}/softmax").toArrow().sort_by("label")
+        embeddings = spark.read.parquet(f"{folder}/embeddings").toArrow().sort_by("bucket")
+        weights = pc.list_flatten(softmax["vector"]).to_numpy().reshape(2, -1)
+        vectors = pc.list_flatten(embeddings["vector"]).to_numpy().reshape(-1, weights.shape[1])
+        return cls(embeddings["bucket"].to_numpy(), vectors, weights, softmax["bias"].to_numpy())
+
 
 def train_toxicity(
     docs: DataFrame, labels: DataFrame, training: Training = Training()
@@ -178,5 +196,9 @@ class _Adam:
         self._values *= np.maximum(1 - rates * self._sparsity / norms, 0)[:, None]
 
 
+def _vectors(matrix: np.ndarray) -> pa.ListArray:
+    return list_column(matrix.shape[1] * np.arange(len(matrix) + 1), matrix.ravel())
+
+
 def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -log_odds))

@@ -61,8 +61,11 @@ def test_patterns_lead_from_seeds_to_unseen_identifiers_in_several_steps(spark):
     weak = ["see +1 555 010 0001", "see 2020-2021"] * 20
     texts = ["Our fax: 777 8888!", "Invoice 123-4567", None, *named, *seeded, *one_step, *bridge]
     seeds = table(spark, "kind string, value string", [("staff", text[6:]) for text in named[1:]])
-    redacted = dict(rows_of(redact_personal_data(corpus(spark, texts + weak), seeds=seeds)))
-    expected = ["Our fax: [phone]!", "Invoice 123-4567", "", "badge [staff]"]
+    docs = corpus(spark, texts + weak)
+    rewritten = redact_personal_data(docs, seeds=seeds)
+    assert rewritten.columns == docs.columns
+    redacted = dict(rows_of(rewritten, "doc_id", "text"))
+    expected = ["Our fax: [phone]!", "Invoice 123-4567", None, "badge [staff]"]
     assert [redacted[doc_id] for doc_id in range(4)] == expected
     others = {"Please ring [phone]", "Our fax: [phone]", "see [phone]", "see 2020-2021"}
     assert set(redacted.values()) == {*expected, *others}
