@@ -12,7 +12,7 @@ of it is too small to matter, so only the tiles that can hold a link are multipl
 4. All other rows that pass the bounds meet in tiles of bounded size. A tile accumulates the exact
    overlaps of whole rows, and hands on a spanning forest of its links instead of all pairs.
 
-That is all that components need. `similar_pairs` and `count_links` skip step 3 and report every link
+Components need no more. `similar_pairs` and `count_links` let all rows meet, and report every link
 of a tile. Nothing is capped or sampled. Shingles are told apart by 64-bit keys.
 """
 

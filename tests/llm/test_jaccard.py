@@ -82,7 +82,8 @@ def test_no_pair_of_different_sets_is_lost(spark):
     firsts = [sets.index(own) if own else doc_id for doc_id, own in enumerate(sets)]
     found = similar_pairs(corpus(spark, texts), similarity)
     assert rows_of(found.members) == list(zip(range(len(sets)), map(len, sets), firsts))
-    assert rows_of(found.pairs) == [link for link in all_links(sets, 85) if {*link[:2]} <= {*firsts}]
+    between_firsts = [link for link in all_links(sets, 85) if {*link[:2]} <= {*firsts}]
+    assert rows_of(found.pairs) == between_firsts
 
 
 def test_link_counts_equal_those_of_brute_force(spark):
