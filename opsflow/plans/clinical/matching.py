@@ -137,7 +137,9 @@ def group_members(records: DataFrame) -> DataFrame:
         F.log10(F.count("*")).cast("int").alias("crowd"),
         (F.min("spelling") < F.max("spelling")).alias("varied"),
     )
-    return lookup(keyed, groups.where("varied").drop("varied"), _GROUP, "inner")
+    # A record has dozens of keys, but Spark takes them to be no larger than the records and would
+    # broadcast them all.
+    return lookup(keyed, groups.where("varied").drop("varied").hint("merge"), _GROUP, "inner")
 
 
 def pair_counts(members: DataFrame) -> DataFrame:

@@ -152,3 +152,16 @@ def test_a_pattern_without_evidence_leans_on_the_smaller_crowds_of_its_rule(spar
     model = matching.learn(table(spark, columns, [("a", 0, 8.0, 8.0)]), patterns)
     found = [row[2:] for row in rows_of(model, *matching.PATTERN, "learnt", "probability")]
     assert found == [(True, 0.8), (False, pytest.approx(0.008)), (False, 0)]
+
+
+def assert_keys_stay_distributed(plans: list[str]) -> None:
+    keyed = [plan for plan in plans if "Generate stack(" in plan]
+    assert keyed and not any("BroadcastExchange" in plan for plan in keyed)
+
+
+def test_the_keys_of_patients_are_not_broadcast(spark, output, written_plans):
+    details = segment("PID", {3: "7^^^X", 5: "BDK^KLM", 7: "19700101"})
+    rows = [message(patientid=patient, pid=details) for patient in "ab"]
+    matches = matching.match_patients(messages_of(spark, rows), output, threshold=0)
+    assert rows_of(matches, "patientid", "match_patientid") == [("b", "a")]
+    assert_keys_stay_distributed(written_plans)
