@@ -165,3 +165,14 @@ def test_the_keys_of_patients_are_not_broadcast(spark, output, written_plans):
     matches = matching.match_patients(messages_of(spark, rows), output, threshold=0)
     assert rows_of(matches, "patientid", "match_patientid") == [("b", "a")]
     assert_keys_stay_distributed(written_plans)
+
+
+def test_the_keys_of_registrations_are_not_broadcast(spark, output, written_plans):
+    rows = [
+        {"registration_id": number, "last_name": name, "first_name": "KLM", "dob": "1970-01-01"}
+        for number, name in enumerate(["BDKL", "BDK"])
+    ]
+    registrations = input_table(spark, "patient_registrations", rows)
+    matches = matching.match_registrations(registrations, output, threshold=0)
+    assert rows_of(matches, "registration_id", "match_registration_id") == [(1, 0)]
+    assert_keys_stay_distributed(written_plans)
