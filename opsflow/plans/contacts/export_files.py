@@ -1,6 +1,6 @@
 """Syncing contact exports as they come: JSON arrays of any members, taken in file order.
 
-A file is split into its records by one task. Everything after that is spread over the cluster.
+A large file is read in pieces, so every step is spread over the cluster.
 """
 
 import json
@@ -25,6 +25,7 @@ from opsflow.plans.contacts.sync import (
     batch_places,
 )
 from opsflow.sinks.outbox import Outbox
+from opsflow.sources.json_arrays import read_array_pieces
 from opsflow.storage import materialize, materialize_counting
 
 _PLACE = ["file", "file_position"]
@@ -33,9 +34,8 @@ _NO_KEY = "no_key_member"
 
 
 def read_export_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Each `file` under the paths, with its `content` as text."""
-    files = spark.read.text(list(paths), wholetext=True, recursiveFileLookup=True)
-    return files.selectExpr("_metadata.file_path AS file", "value AS content")
+    """Each `file` under the paths, as the `content` of short arrays after `elements_before`."""
+    return read_array_pieces(spark, paths)
 
 
 def sync_export_files(
@@ -47,10 +47,15 @@ def sync_export_files(
     of the same name inside nested objects. Records with a null key or an unreadable date go to the
     outbox's `rejected` table. A file that is no JSON array, or a record without the key member,
     fails the job before any batch is written.
+
+    `files` are the pieces of `read_export_files`, or one row per `file` with its whole `content`.
     """
+    if "elements_before" not in files.columns:
+        files = files.withColumn("elements_before", F.lit(0))
     elements = F.from_json("content", "array<string>", {"mode": "FAILFAST"})
-    records = files.select("file", F.posexplode(elements).alias("place", "record"))
-    checked = _checked(records.withColumn("file_position", F.expr("place + 1L")), key, honor_offset)
+    records = files.select("*", F.posexplode(elements).alias("place", "record"))
+    records = records.withColumn("file_position", F.expr("elements_before + place + 1L"))
+    checked = _checked(records, key, honor_offset)
     lacks_key = F.col("reject_reason") == _NO_KEY
     checked, lacking = materialize_counting(checked, "records", lacks_key)
     if lacking:

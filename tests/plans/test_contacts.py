@@ -111,3 +111,18 @@ def test_a_record_without_the_key_member_stops_all_batches(spark, tmp_path, outp
     with pytest.raises(ValueError, match="record 2 of .*a.json"):
         sync_export_files(files, output, key="mail")
     assert not Store(spark, output).commit_numbers()
+
+
+def test_a_large_file_is_never_held_whole(spark, tmp_path, output):
+    records = [{"mail": str(number), "note": '"},{' * 20} for number in range(1, 2001)]
+    files = export_files(spark, tmp_path / "exports", a=records)
+    longest = max(len(content) for (content,) in rows_of(files, "content"))
+    assert longest < (tmp_path / "exports" / "a.json").stat().st_size / 5
+    contacts = sync_export_files(files, output, key="mail").contacts
+    assert rows_of(contacts, "file_position", "email") == [(n, str(n)) for n in range(1, 2001)]
+
+
+def test_whole_texts_can_be_synced_without_files(spark, output):
+    files = table(spark, "file string, content string", [("a", '[{"mail": null}, {"mail": "x"}]')])
+    contacts = sync_export_files(files, output, key="mail").contacts
+    assert rows_of(contacts, "file", "file_position", "email") == [("a", 2, "x")]
