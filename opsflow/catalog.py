@@ -30,6 +30,7 @@ def all_queries() -> dict[str, Query]:
         for package in PACKAGES
         for name, function in vars(import_module(f"{package}.queries")).items()
         if inspect.isfunction(function)
+        and function.__module__ == f"{package}.queries"
         and not name.startswith("_")
         and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
     }
