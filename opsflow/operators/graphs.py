@@ -17,6 +17,7 @@ _PATH_ENDS = ["origin", "node"]
 _SHORTCUTS_PER_EDGE = 4
 _SHORTCUTS_FOR_ANY_GRAPH = 1_000_000
 _PASSES_PER_TABLE = 16
+_EDGES_FOR_BROADCAST = 50_000
 
 
 def climb(nodes: DataFrame, totals: Sequence[str] = ()) -> DataFrame:
@@ -72,9 +73,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     itself and its neighbours has the least hash, which shrinks the graph by a constant factor
     whatever its shape (Bögeholz, Brand and Todor, "In-database connected component analysis").
     """
-    edges, merges = materialize(_simple_edges(edges), "edges"), []
+    edges, remaining = materialize_counting(_simple_edges(edges), "edges")
+    merges = []
     while True:
-        merges.append(materialize(_least_neighbours(edges, pass_no=len(merges)), "merges"))
+        merge = materialize(_least_neighbours(edges, pass_no=len(merges)), "merges")
+        # Labels compress so well that Spark, going by file size, would broadcast millions of them.
+        merges.append(merge.hint("merge") if remaining > _EDGES_FOR_BROADCAST else merge)
         edges, remaining = materialize_counting(_contracted(edges, merges[-1]), "edges")
         if not remaining:
             break

@@ -23,18 +23,13 @@ from opsflow.storage import materialize
 
 
 def _agreeing(*parts: str) -> str:
-    """SQL for one key that holds all parts; null if any is missing."""
-    return f"array({_joined(*parts)})"
+    """Like `_mistyped`, for a rule in which no part may differ."""
+    return _mistyped("''", *parts)
 
 
 def _mistyped(part: str, *intact: str) -> str:
-    """SQL for keys of which two records share one if `part` differs by a single typing error.
-
-    Those are the text itself and the text without each one of its characters.
-    """
-    shortened = f"xxhash64(overlay({part}, '', place, 1))"
-    keys = f"transform(sequence(1, length({part}) + 1), place -> {_joined(shortened, *intact)})"
-    return f"array_distinct({keys})"
+    """SQL for the text that may differ by a typing error, and for the one that must agree."""
+    return f"{part}, {_joined(*intact)}"
 
 
 def _joined(*parts: str) -> str:
@@ -70,7 +65,13 @@ HELD_OUT_PERCENT = 20
 # The card number that front desks enter when no card is shown.
 PLACEHOLDER_CARD = "999999999"
 
-_GROUP = ["rule", "key"]
+_BLOCK = ["intact", "rule"]
+_FORM = [*_BLOCK, "form"]
+_GROUP = [*_BLOCK, "key"]
+
+# Texts that differ by one typing error share a key: the text itself, or without one character.
+_KEYS = """array_distinct(
+    transform(sequence(1, length(text) + 1), place -> xxhash64(overlay(text, '', place, 1))))"""
 
 
 def match_patients(messages: DataFrame, model_path: str, threshold: float = 0.5) -> DataFrame:
@@ -116,30 +117,37 @@ def match_records(records: DataFrame, model_path: str, threshold: float = 0.5) -
     known = members.where(F.isnotnull("person") & ~_is_held_out())
     with Store(records.sparkSession, model_path).commit() as commit:
         model = commit.write("model", learn(pair_counts(known), members.select(PATTERN).distinct()))
-        reliable = members.join(model.where(F.col("probability") >= threshold), PATTERN)
+        trusted = model.where(F.col("probability") >= threshold)
+        reliable = members.join(F.broadcast(trusted), PATTERN)
         matches = materialize(_matches(reliable), "matches")
         commit.write("evaluation", _evaluation(records, matches))
     return matches
 
 
 def group_members(records: DataFrame) -> DataFrame:
-    """The members of every group in which some two records differ in `spelling`."""
+    """The members of every group in which some two records differ in `spelling`.
+
+    A group lies within a *block*, the records that agree in a rule's `intact` parts. Its keys are
+    therefore made after the shuffle, and once per *form*, a distinct text of the block, however
+    many records have it.
+    """
     spelling = "xxhash64(last_name, 0, first_name, 0, birth)"
     rules = [
-        *(f"'{name}', {keys}, xxhash64(patient)" for name, keys in EXACT_RULES.items()),
-        *(f"'{name}', {keys}, {spelling}" for name, keys in TOLERANT_RULES.items()),
+        *(f"'{name}', {texts}, xxhash64(patient)" for name, texts in EXACT_RULES.items()),
+        *(f"'{name}', {texts}, {spelling}" for name, texts in TOLERANT_RULES.items()),
     ]
-    per_rule = records.selectExpr(
-        "patient", "person", f"stack({len(rules)}, {', '.join(rules)}) AS (rule, key, spelling)"
+    stacked = f"stack({len(rules)}, {', '.join(rules)}) AS (rule, text, intact, spelling)"
+    per_rule = records.selectExpr("patient", "person", stacked).dropna(subset=["text", "intact"])
+    forms = per_rule.groupBy(*_BLOCK, "text").agg(
+        F.count("*").alias("size"), F.min("spelling").alias("low"), F.max("spelling").alias("high")
     )
-    keyed = per_rule.withColumn("key", F.explode("key")).dropna(subset="key")
-    groups = keyed.groupBy(*_GROUP).agg(
-        F.log10(F.count("*")).cast("int").alias("crowd"),
-        (F.min("spelling") < F.max("spelling")).alias("varied"),
+    form = F.xxhash64("text").alias("form")
+    keyed = _varied(forms, _BLOCK).select(
+        *_BLOCK, form, "size", "low", "high", F.explode(F.expr(_KEYS)).alias("key")
     )
-    # A record has dozens of keys, but Spark takes them to be no larger than the records and would
-    # broadcast them all.
-    return lookup(keyed, groups.where("varied").drop("varied").hint("merge"), _GROUP, "inner")
+    groups = _varied(keyed, _GROUP).select(*_FORM, "key", "crowd")
+    placed = per_rule.select(*_BLOCK, form, "patient", "person", "spelling")
+    return lookup(placed, _shuffled(groups), _FORM, "inner").drop("form")
 
 
 def pair_counts(members: DataFrame) -> DataFrame:
@@ -177,13 +185,32 @@ def learn(counts: DataFrame, patterns: DataFrame, doubt: float = 2.0) -> DataFra
     )
 
 
+def _varied(forms: DataFrame, within: list[str]) -> DataFrame:
+    """The forms of the blocks or groups that hold several spellings, with their `crowd`."""
+    together = Window.partitionBy(*within)
+    measured = forms.select(
+        "*",
+        F.log10(F.sum("size").over(together)).cast("int").alias("crowd"),
+        (F.min("low").over(together) < F.max("high").over(together)).alias("varied"),
+    )
+    return measured.where("varied").drop("varied")
+
+
+def _shuffled(rows: DataFrame) -> DataFrame:
+    """Keep both sides of the next join out of broadcasts, as they grow with the patients.
+
+    Spark goes by their compressed size, and a broadcast of them takes many times that in memory.
+    """
+    return rows.hint("merge")
+
+
 def _is_held_out() -> Column:
     return F.pmod(F.xxhash64("person"), 100) < HELD_OUT_PERCENT
 
 
 def _evaluation(records: DataFrame, matches: DataFrame) -> DataFrame:
     """Counts the ordered pairs that begin at a held-out record, from the sizes of groups."""
-    identified = records.dropna(subset="person").join(matches, "patient", "left")
+    identified = records.dropna(subset="person").join(_shuffled(matches), "patient", "left")
     cells = identified.groupBy("person", F.coalesce("match", "patient").alias("found")).count()
     size = F.col("count").cast("double")
     hidden = F.sum(F.when(_is_held_out(), size))
@@ -203,12 +230,13 @@ def _evaluation(records: DataFrame, matches: DataFrame) -> DataFrame:
 
 def _matches(reliable: DataFrame) -> DataFrame:
     anchors = reliable.groupBy(*_GROUP).agg(F.min("patient").alias("target"))
-    links = lookup(reliable, anchors, _GROUP, "inner").withColumnRenamed("patient", "source")
+    anchored = lookup(reliable, _shuffled(anchors), _GROUP, "inner")
+    links = anchored.withColumnRenamed("patient", "source")
     evidence = reliable.selectExpr("patient AS node", "person", "rule", "probability")
     best = last_per_key(evidence, ["node"], ["probability", "rule"])
-    matched = materialize(connected_components(links).join(best, "node"), "matched")
+    matched = materialize(connected_components(links).join(_shuffled(best), "node"), "matched")
     least = matched.groupBy("component").agg(F.min(F.struct("node", "person")).alias("least"))
-    others = lookup(matched, least, "component", "inner").where("node <> least.node")
+    others = lookup(matched, _shuffled(least), "component", "inner").where("node <> least.node")
     return others.selectExpr(
         "node AS patient",
         "least.node AS match",

@@ -49,6 +49,16 @@ def test_components_of_a_path_a_star_and_random_edges(spark):
     assert set(map(frozenset, found.values())) == expected
 
 
+def test_the_labels_of_a_large_graph_are_not_broadcast(spark, written_plans):
+    pairs = spark.range(60_000).selectExpr("2 * id AS source", "2 * id + 1 AS target")
+    path = spark.range(-9, -1).selectExpr("id AS source", "id + 1 AS target")
+    labelled = graphs.connected_components(pairs.union(path))
+    sizes = labelled.groupBy("component").count().toDF("component", "size").groupBy("size").count()
+    assert rows_of(sizes) == [(2, 60_000), (9, 1)]
+    first_pass = next(plan for plan in written_plans if "Join" in plan)
+    assert "BroadcastExchange" not in first_pass
+
+
 def test_a_graph_without_edges_has_no_components(spark):
     assert rows_of(graphs.connected_components(table(spark, "source int, target int", []))) == []
 

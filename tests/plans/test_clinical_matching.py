@@ -3,6 +3,7 @@
 import datetime as dt
 import itertools
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -11,7 +12,7 @@ from opsflow.plans.clinical import matching
 from opsflow.sinks.store import Store
 from opsflow.sources.tables import read_table
 from tests.builders import message, segment
-from tests.support import input_table, rows_of, table
+from tests.support import input_table, plan_of, rows_of, settings, table
 
 RECORD = "patient int, person int, last_name string, first_name string, birth string, home string"
 
@@ -176,3 +177,28 @@ def test_the_keys_of_registrations_are_not_broadcast(spark, output, written_plan
     matches = matching.match_registrations(registrations, output, threshold=0)
     assert rows_of(matches, "registration_id", "match_registration_id") == [(1, 0)]
     assert_keys_stay_distributed(written_plans)
+
+
+def test_matched_patients_are_not_broadcast(spark, output, written_plans):
+    rows = [(0, 1, "BDKL", "KLM", "19700101", "X"), (1, 1, "BDK", "KLM", "19700101", "X")]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1g"}):
+        matches = matching.match_records(table(spark, RECORD, rows), output, threshold=0)
+    assert rows_of(matches, "patient", "match") == [(1, 0)]
+    broadcast_by = set(re.findall(r"BroadcastHashJoin \[(\w+)", "".join(written_plans)))
+    # Only the model, and the labels of a graph that was counted and found small.
+    assert broadcast_by == {"rule", "source", "target"}
+
+
+def test_the_keys_of_typing_errors_are_not_all_shuffled(spark):
+    members = matching.group_members(table(spark, RECORD, [(0, 1, "BDK", "KLM", "19700101", "X")]))
+    steps = re.findall(r"Exchange|Window|Generate explode", plan_of(members))
+    assert steps.count("Generate explode") == 1
+    assert steps[steps.index("Generate explode") - 1] == "Window"
+
+
+def test_copies_and_near_spellings_add_up_to_one_crowd(spark, many_partitions):
+    names = ["BDKL"] * 6 + ["BDKM"] * 3 + ["BDK", "LMBB", "LMB", "MMMM", "MMMM", None]
+    rows = [(patient, None, name, "KLM", "19700101", None) for patient, name in enumerate(names)]
+    members = matching.group_members(table(spark, RECORD, rows))
+    found = rows_of(members.where("rule = 'mistyped_last_name'"), "patient", "crowd")
+    assert found == [(patient, int(patient < 10)) for patient in range(12)]
